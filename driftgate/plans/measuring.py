@@ -3,24 +3,32 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
 
-from driftgate.checkbook import DUPLICATES, FRESHNESS, STANDARD_CHECKS, VOLUME, CheckBook
-from driftgate.columns import SNAPSHOT
+from driftgate.checkbook import (
+    DUPLICATES,
+    FRESHNESS,
+    STANDARD_BOOK,
+    STANDARD_CHECKS,
+    VOLUME,
+    CheckBook,
+)
+from driftgate.columns import SNAPSHOT, TARGET, Snapshot
 from driftgate.operators.assignment import check_inputs, numbered_tables, snapshots_to_measure
 from driftgate.operators.checks import (
     checked_columns,
     measure_duplicates,
     measure_freshness,
     measure_volume,
+    table_overview,
 )
-from driftgate.operators.frames import Pinned, pin, stack
+from driftgate.operators.frames import Pinned, local_frame, pin, stack
 from driftgate.profiles import Profile, Table
 from driftgate.session import concurrently
 from driftgate.sources.base import Source, named_snapshots
-from driftgate.sources.frames import stack_snapshots
+from driftgate.sources.frames import FrameSource, stack_snapshots
 
 
 def measure_snapshots(source: Source, inputs: DataFrame, book: CheckBook) -> DataFrame:
@@ -56,6 +64,31 @@ def measure_profile(
     return measure_snapshots(source, check_inputs(targets, source.catalog(), book), book)
 
 
+def check_frames(
+    profile: Profile, new: Mapping[str, DataFrame], previous: Mapping[str, DataFrame]
+) -> DataFrame:
+    """Run the standard checks on two releases given as DataFrames by table name.
+
+    This needs no registry and no log. It returns ``table_overview`` for the profile's tables.
+    """
+    given = {
+        Snapshot("", "", table, version): rows
+        for version, tables in (("previous", previous), ("new", new))
+        for table, rows in tables.items()
+    }
+    source = FrameSource(next(iter(given.values())).sparkSession, given)
+    target = local_frame(
+        source.spark,
+        [("", "", profile.name, "new", "previous")],
+        ", ".join(f"{name} string" for name in (*TARGET, "profile", "new_suffix", "previous_suffix")),
+    )
+    book = STANDARD_BOOK.with_profile(profile)
+    inputs = pin(check_inputs(target, source.catalog(), book))
+    if errors := {row["check_name"]: row["error"] for row in inputs.records() if row["error"]}:
+        raise ValueError(f"the frames do not fit profile {profile.name!r}: {errors}")
+    return table_overview(pin(measure_snapshots(source, inputs.frame, book)).frame).drop(*TARGET)
+
+
 def _rows(source: Source, wanted: Pinned, tables: list[Table], checks: tuple[str, ...]) -> DataFrame:
     """Stack the rows that ``checks`` read, each with the ``id`` of its snapshot.
 

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from driftgate.operators import expectations
+from driftgate.operators import expectations, rejection, shift
 from driftgate.operators.frames import pin
-from driftgate.queries.inputs import open_history
+from driftgate.queries.inputs import open_comparison, open_history
 from driftgate.sources.stacked import StackedSource
 
 
@@ -23,3 +23,15 @@ def volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def learned_delta_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge the newest row changes by each table's usual change instead of a flat threshold."""
     return expectations.learned_delta_limits(_row_counts(spark, data_dir))
+
+
+def release_rejection_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn from past decisions how likely each release is to be rejected, to rank the queue."""
+    symptoms = pin(rejection.release_symptoms(*open_history(spark, data_dir))).frame
+    log = StackedSource(spark, data_dir).release_log()
+    return rejection.rejection_risks(rejection.with_labels(symptoms, log))
+
+
+def release_shift_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the columns, alone or in twos, by which a model can tell new rows from the baseline's."""
+    return shift.release_shift(open_comparison(spark, data_dir))
