@@ -6,7 +6,7 @@ parentheses. Spark's JSON reader does the parsing, with two precautions:
 * Asked for text, it returns the number 7 and the string "7" alike. Every string is therefore
   marked with a leading '#' beforehand, which no other JSON value can start with.
 * It ignores whatever follows a complete value. The manifest is therefore read as the first item
-  of a list whose second item must be the unmarked string "end".
+  of a list whose second item must hold the unmarked string "end".
 """
 
 from __future__ import annotations
@@ -14,29 +14,34 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from driftgate.functions.text import quote_text
+from driftgate.functions.text import quote_name, quote_text
 
-_PARENTHESES = quote_text(r"(?s)^\s*+\((.*[^\s,])\s*+,?\s*+\)\s*+\z")
+_PARENTHESES = quote_text(r"(?s)^\((.*[^\s,])\s*+,?\s*+\)\z")
 _STRING = quote_text(r"""(?s)(")((?:[^"\\]++|\\.)*+")|(')((?:[^'\\]++|\\.)*+')""")
 _OPTIONS = "map('allowSingleQuotes', 'true', 'allowNonNumericNumbers', 'false')"
+_QUOTES = ", ".join(map(quote_text, "\"'"))
 
 
-def _opened_sql(value: str) -> str:
-    """Return SQL for the values of an object, or for any other JSON value on its own."""
-    members = f"map_values(from_json({value}, 'map<string,string>', {_OPTIONS}))"
-    return f"if(startswith({value}, '{{'), {members}, array({value}))"
+def _marked_sql(text: str) -> str:
+    """Return SQL for the text with a list in square brackets and with its strings marked."""
+    bracketed = rf"regexp_replace(btrim({text}, ' \t\n\r'), {_PARENTHESES}, '[$1]')"
+    return f"regexp_replace({bracketed}, {_STRING}, '$1$3#$2$4')"
 
 
 def _names_sql(text: str) -> str:
-    bracketed = f"regexp_replace({text}, {_PARENTHESES}, '[$1]')"
-    marked = f"regexp_replace({bracketed}, {_STRING}, '$1$3#$2$4')"
-    parsed = f"""from_json(concat('[', {marked}, ',"end"]'), 'array<string>', {_OPTIONS})"""
-    members = f"""flatten(transform(array({parsed}), pair ->
-        CASE WHEN get(pair, 1) IS DISTINCT FROM 'end' THEN NULL
-             WHEN startswith(pair[0], '[') THEN from_json(pair[0], 'array<string>', {_OPTIONS})
-             ELSE {_opened_sql("pair[0]")}
-        END))"""
-    leaves = f"flatten(transform({members}, member -> {_opened_sql('member')}))"
+    def parsed(kind: str, end: str) -> str:
+        return f"from_json(concat('[', marked, ',{end}]'), 'array<{kind}>', {_OPTIONS})"
+
+    pairs = f"""transform(array({_marked_sql(text)}), marked -> CASE
+        WHEN startswith(marked, '{{')
+            THEN transform({parsed("map<string,string>", '{"":"end"}')}, item -> map_values(item))
+        WHEN startswith(marked, '[') THEN {parsed("array<string>", '["end"]')}
+        WHEN left(marked, 1) IN ({_QUOTES})
+            THEN transform({parsed("string", '"end"')}, item -> array(item))
+        END)"""
+    members = f"get(filter({pairs}, pair -> get(get(pair, 1), 0) = 'end'), 0)[0]"
+    leaves = f"""flatten(transform({members}, member -> if(startswith(member, '{{'),
+        map_values(from_json(member, 'map<string,string>', {_OPTIONS})), array(member))))"""
     strings = f"filter({leaves}, leaf -> startswith(leaf, '#'))"
     return f"coalesce(transform({strings}, leaf -> substr(leaf, 2)), array())"
 
@@ -62,6 +67,8 @@ def parse_table_info(manifest: Column | str) -> Column:
 
 def table_suffix(name: Column | str) -> Column:
     """Return the text after the last underscore; null if there is no such text."""
+    if isinstance(name, str):
+        return F.expr(_suffix_sql(quote_name(name)))
     return _applied(f"name -> {_suffix_sql('name')}", name)
 
 

@@ -107,12 +107,12 @@ def merge_release(
     ``state`` becomes 'inserted', 'updated' if a ``compared`` column differs, 'unchanged', or
     'deleted' for a row that stays although the release lacks it. Without ``current``, the release
     is the starting point and all is 'unchanged'. Merging a release again changes nothing. Among
-    the release's rows of one key, the latest loaded wins, then the greatest in ``compared``.
+    the release's rows of one key, ``PREFERENCE`` decides, then the greatest in ``compared``.
 
     Choosing and merging are one aggregate, so each row crosses the network at most once.
     """
     identity = [*TARGET, *key]
-    ranking = _ranking(release, ["loaded_at", *compared], [*identity, "table_name"])
+    ranking = _ranking(release, [*PREFERENCE, *compared], [*identity, "table_name"])
     identity, values = list(map(quote_name, identity)), f"struct({', '.join(ranking)})"
     arriving = release.selectExpr(*identity, f"{values} AS arrived")
     if current is None:

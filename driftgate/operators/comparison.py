@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from driftgate.columns import SERIES, SNAPSHOT
+from driftgate.functions.keys import SNAPSHOT_ID, with_snapshot_id
 from driftgate.operators.frames import Pinned, pin
 
 PAIR = ["pair_id"]
@@ -48,7 +49,8 @@ class Comparison:
 
     @classmethod
     def of(cls, sides: Pinned, events: DataFrame) -> Comparison:
-        return cls(sides, events.join(sides.for_join(), SNAPSHOT))
+        marks = sides.for_join(with_snapshot_id(sides.frame).selectExpr(*SNAPSHOT_ID, *_MARKS))
+        return cls(sides, with_snapshot_id(events).join(marks, SNAPSHOT_ID).drop(*SNAPSHOT_ID))
 
     @property
     def pairs(self) -> DataFrame:

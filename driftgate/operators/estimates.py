@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftgate.columns import BUSINESS_KEY, PATIENT, SERIES, SNAPSHOT
-from driftgate.functions.keys import key_fraction, key_hash
+from driftgate.functions.keys import SNAPSHOT_ID, key_fraction, key_hash, with_snapshot_id
 from driftgate.functions.numbers import change_pct
 from driftgate.operators.catalog import IN_SERIES
 from driftgate.operators.frames import aggregate
@@ -34,9 +34,8 @@ def _patient_hash() -> Column:
 def approx_patient_drift(series: DataFrame, events: DataFrame) -> DataFrame:
     """Estimate each snapshot's patients to within 1 %, and their change from its predecessor."""
     estimate = F.hll_sketch_estimate(F.hll_sketch_agg(_patient_hash(), HLL_BITS))
-    counts = events.groupBy(*SNAPSHOT).agg(
-        F.expr("count(*) AS row_count"), estimate.alias("patient_estimate")
-    )
+    snapshots = with_snapshot_id(events).groupBy(*SNAPSHOT_ID)
+    counts = snapshots.agg(F.expr("count(*) AS row_count"), estimate.alias("patient_estimate"))
     measures = ["row_count", "patient_estimate"]
     change = change_pct("patient_estimate", F.expr(f"lag(patient_estimate) {IN_SERIES}"))
     return along_series(series, counts, measures).select(
@@ -113,8 +112,8 @@ def amount_quantile_drift(
     """Give quantiles of each snapshot's paid amounts, beside those of its predecessor."""
     fractions = ", ".join(f"{percentile / 100}D" for percentile in percentiles)
     amounts = aggregate(
-        events.where("paid_cents IS NOT NULL"),
-        SNAPSHOT,
+        with_snapshot_id(events.where("paid_cents IS NOT NULL")),
+        SNAPSHOT_ID,
         "count(*) AS value_count",
         f"percentile_approx(paid_cents, array({fractions}), {QUANTILE_ACCURACY}) AS amounts",
     )

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 
 from driftgate.columns import SERIES, SNAPSHOT
 from driftgate.functions.dates import utc_day_sql
+from driftgate.functions.keys import SNAPSHOT_ID, with_snapshot_id
 from driftgate.functions.numbers import change_pct
 from driftgate.operators.catalog import IN_SERIES
 from driftgate.operators.frames import aggregate
 from driftgate.operators.history import along_series
 from driftgate.operators.metrics import row_count
-from driftgate.operators.releases import release_statuses
+from driftgate.operators.releases import with_release_status
 
 # Three standard deviations of normal data, in median absolute deviations.
 LIMIT_SPREADS = 4.4478
@@ -21,7 +22,7 @@ _NEGLIGIBLE = 1e-6
 
 def row_counts(series: DataFrame, events: DataFrame) -> DataFrame:
     """Add to each listed snapshot its ``row_count``."""
-    return along_series(series, row_count(events, SNAPSHOT), ["row_count"])
+    return along_series(series, row_count(with_snapshot_id(events), SNAPSHOT_ID), ["row_count"])
 
 
 def volume_forecast(counts: DataFrame, log: DataFrame) -> DataFrame:
@@ -30,8 +31,7 @@ def volume_forecast(counts: DataFrame, log: DataFrame) -> DataFrame:
     The line runs over days of delivery, so uneven gaps between releases do not distort it, and it
     leaves out releases that ``log`` calls rejected. Its sums are exact integers.
     """
-    own_log = log.join(counts, "db_name", "left_semi")
-    points = counts.join(release_statuses(own_log), ["db_name", "suffix"], "left").selectExpr(
+    points = with_release_status(counts, log).selectExpr(
         "*",
         f"CAST(unix_date({utc_day_sql('created_at')}) AS decimal(7,0)) AS day",
         "NOT is_last AND ever_rejected IS NOT TRUE AS trains",

@@ -29,7 +29,12 @@ def local_frame(
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    return _from_arrow(spark, pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def _from_arrow(spark: SparkSession, rows: pa.Table, schema: StructType) -> DataFrame:
+    """As a single partition, a small table is grouped, ranked and joined without any shuffle."""
+    return spark.createDataFrame(rows, schema).coalesce(1)
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -117,7 +122,7 @@ def pin(frame: DataFrame, max_rows: int | None = None) -> Pinned:
     head = frame.limit(limit + 1).toArrow()
     if head.num_rows > limit or head.nbytes > MAX_PINNED_BYTES:
         return Pinned(checkpoint(frame), None)
-    return Pinned(spark.createDataFrame(head, frame.schema), head)
+    return Pinned(_from_arrow(spark, head, frame.schema), head)
 
 
 def stack_pinned(tables: Iterable[Pinned]) -> list[DataFrame]:
@@ -130,5 +135,5 @@ def stack_pinned(tables: Iterable[Pinned]) -> list[DataFrame]:
             small[table.frame.schema.json()].append(table)
     for alike in small.values():
         rows = pa.concat_tables(table.local for table in alike).combine_chunks()
-        frames.append(alike[0].frame.sparkSession.createDataFrame(rows, alike[0].frame.schema))
+        frames.append(_from_arrow(alike[0].frame.sparkSession, rows, alike[0].frame.schema))
     return frames

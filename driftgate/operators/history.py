@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from driftgate.columns import BUSINESS_KEY, PATIENT, SERIES, SNAPSHOT
 from driftgate.functions.dates import utc_day_sql
+from driftgate.functions.keys import SNAPSHOT_ID, with_snapshot_id
 from driftgate.functions.numbers import beyond, safe_pct
 from driftgate.functions.text import normalize_code, quote_name
 from driftgate.operators.catalog import IN_SERIES
@@ -31,14 +32,14 @@ BACKTEST_THRESHOLDS = (0.5, 1.0, 2.0, 3.0, 5.0, 10.0)
 
 
 def along_series(series: DataFrame, measured: DataFrame, counts: Sequence[str] = ()) -> DataFrame:
-    """Attach one row of measurements to each listed snapshot; ``counts`` are 0 for an empty one."""
-    joined = series.join(measured, SNAPSHOT, "left")
+    """Attach measurements by ``SNAPSHOT_ID`` to the listed snapshots; ``counts`` default to 0."""
+    joined = with_snapshot_id(series).join(measured, SNAPSHOT_ID, "left")
     return joined.fillna(0, list(counts)) if counts else joined
 
 
 def volume_history(series: DataFrame, events: DataFrame) -> DataFrame:
     """Count each snapshot's rows and patients, and compare them with its predecessor's."""
-    counts = distinct_entities(events, PATIENT, SNAPSHOT, "has_patient")
+    counts = distinct_entities(with_snapshot_id(events), PATIENT, SNAPSHOT_ID, "has_patient")
     compared = along_series(series, counts, ["row_count", "patient_count"]).selectExpr(
         "*",
         f"lag(row_count) {IN_SERIES} AS previous_rows",
@@ -50,7 +51,8 @@ def volume_history(series: DataFrame, events: DataFrame) -> DataFrame:
 def duplicate_rate_history(series: DataFrame, events: DataFrame) -> DataFrame:
     """Measure each snapshot's duplicates; ``since_suffix`` is the release that brought them in."""
     measures = ["total_rows", "duplicate_keys", "duplicate_rows"]
-    counts = along_series(series, duplicate_counts(events, BUSINESS_KEY, SNAPSHOT), measures)
+    measured = duplicate_counts(with_snapshot_id(events), BUSINESS_KEY, SNAPSHOT_ID)
+    counts = along_series(series, measured, measures)
     after_clean = f"lag(duplicate_rows, 1, 0) {IN_SERIES} = 0 AS after_clean"
     onset = f"last(if(after_clean, suffix, NULL)) IGNORE NULLS {IN_SERIES}"
     return with_duplicate_percentage(counts.selectExpr("*", after_clean)).selectExpr(
@@ -63,7 +65,8 @@ def duplicate_rate_history(series: DataFrame, events: DataFrame) -> DataFrame:
 
 def freshness_history(series: DataFrame, events: DataFrame) -> DataFrame:
     """Track each snapshot's date range, its lag behind delivery, its advance and its stale streak."""
-    dated = along_series(series, date_range(events, ["business_date"], SNAPSHOT)).selectExpr(
+    ranges = date_range(with_snapshot_id(events), ["business_date"], SNAPSHOT_ID)
+    dated = along_series(series, ranges).selectExpr(
         "*",
         f"datediff({utc_day_sql('created_at')}, max_date) AS lag_days",
         f"datediff(max_date, lag(max_date) {IN_SERIES}) AS advance_days",
@@ -119,7 +122,9 @@ def null_rate_drift(series: DataFrame, tables: Mapping[str, DataFrame]) -> DataF
         for table, rows in tables.items()
     )
     nulls = ", ".join(f"count_if(null_{i})" for i in range(max(map(len, columns.values()))))
-    counts = aggregate(flags, SNAPSHOT, "count(*) AS total", f"array({nulls}) AS nulls")
+    counts = aggregate(
+        with_snapshot_id(flags), SNAPSHOT_ID, "count(*) AS total", f"array({nulls}) AS nulls"
+    )
     places = local_frame(
         series.sparkSession,
         ((table, name, i) for table, names in columns.items() for i, name in enumerate(names)),
@@ -139,7 +144,7 @@ def null_rate_drift(series: DataFrame, tables: Mapping[str, DataFrame]) -> DataF
     )
 
 
-def with_successor(series: DataFrame, counts: DataFrame, by: Sequence[str]) -> DataFrame:
+def beside_predecessor(series: DataFrame, counts: DataFrame, by: Sequence[str]) -> DataFrame:
     """Put each snapshot's ``events`` per value of ``by`` beside those of its predecessor.
 
     Returns one row per snapshot with a predecessor and value, with ``later`` and ``earlier``.
@@ -147,9 +152,9 @@ def with_successor(series: DataFrame, counts: DataFrame, by: Sequence[str]) -> D
     steps = series.where("previous_suffix IS NOT NULL").selectExpr(
         *SERIES,
         "struct(suffix, previous_suffix) AS step",
-        "posexplode(array(previous_suffix, suffix)) AS (is_later, member)",
+        "posexplode(array(previous_suffix, suffix)) AS (is_later, suffix)",
     )
-    sided = counts.withColumnRenamed("suffix", "member").join(steps, [*SERIES, "member"])
+    sided = counts.join(with_snapshot_id(steps).drop("suffix"), SNAPSHOT_ID)
     return aggregate(
         sided.selectExpr("*", "step.*"),
         [*SNAPSHOT, "previous_suffix", *by],
@@ -182,8 +187,8 @@ def mix_distance(mix: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def code_mix_drift(series: DataFrame, events: DataFrame) -> DataFrame:
     """Measure from 0 to 1 how far each snapshot's mix of codes lies from its predecessor's."""
-    as_written = aggregate(events, [*SNAPSHOT, "code"], "count(*) AS events")
-    mix = with_successor(series, as_written.withColumn("code", normalize_code("code")), ["code"])
+    as_written = aggregate(with_snapshot_id(events), [*SNAPSHOT_ID, "code"], "count(*) AS events")
+    mix = beside_predecessor(series, as_written.withColumn("code", normalize_code("code")), ["code"])
     return mix_distance(mix, [*SNAPSHOT, "previous_suffix"]).withColumnsRenamed(
         {"new_values": "new_codes", "lost_values": "lost_codes"}
     )

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from driftgate.columns import BUSINESS_KEY, PATIENT, RELEASE, SNAPSHOT
+from driftgate.columns import BUSINESS_KEY, PATIENT, RELEASE
 from driftgate.functions.dates import utc_day_sql
+from driftgate.functions.keys import SNAPSHOT_ID, key_hash, with_snapshot_id
 from driftgate.operators.catalog import IN_SERIES
+from driftgate.operators.estimates import THETA_BITS
 from driftgate.operators.frames import aggregate
 from driftgate.operators.history import along_series
-from driftgate.operators.metrics import distinct_entities, duplicate_counts
-from driftgate.operators.releases import release_statuses
+from driftgate.operators.releases import with_release_status
 
 _WATCHED_FOR_NULLS = [*BUSINESS_KEY, "business_date", "feed", "provider_id", "code", "paid_cents"]
 
@@ -31,30 +32,31 @@ GRADE_LIMITS = (0.02, 0.1)
 
 
 def _snapshot_traits(series: DataFrame, events: DataFrame) -> DataFrame:
-    nulls = [f"nulls_{name}" for name in _WATCHED_FOR_NULLS]
-    # Logarithms are summed as whole thousandths, so that the order of the rows cannot matter.
-    per_feed = aggregate(
-        events,
-        [*SNAPSHOT, "feed"],
+    """Describe each snapshot in one scan, in ways that the order of the rows cannot affect.
+
+    Sketches count finely enough for ``GRADE_LIMITS``, and logarithms are summed as integers.
+    """
+
+    def distinct(value: str) -> str:
+        return f"theta_sketch_estimate(theta_sketch_agg({value}, {THETA_BITS}))"
+
+    hashed = with_snapshot_id(events).withColumns(
+        {"patient_hash": key_hash(PATIENT), "key_hash": key_hash(BUSINESS_KEY)}
+    )
+    nulls = ", ".join(f"count_if({name} IS NULL) / count(*)" for name in _WATCHED_FOR_NULLS)
+    traits = aggregate(
+        hashed,
+        SNAPSHOT_ID,
         "count(*) AS events",
-        "count_if(paid_cents > 0) AS paid",
-        "sum(bigint(1000 * ln(paid_cents))) AS log_amounts",
+        f"{distinct('if(has_patient, patient_hash, NULL)')} AS patients",
+        f"{distinct('feed')} AS feeds",
+        f"1 - try_divide({distinct('if(is_keyed, key_hash, NULL)')}, count_if(is_keyed)) AS repeated",
+        "try_divide(sum(bigint(1000 * ln(paid_cents))), 1000 * count_if(paid_cents > 0)) AS log_amount",
         f"max(business_date) FILTER (WHERE business_date <= {utc_day_sql('loaded_at')}) AS newest",
-        *(f"count_if({name} IS NULL) AS nulls_{name}" for name in _WATCHED_FOR_NULLS),
-    )
-    sums = (f"sum({name}) AS {name}" for name in ["events", "paid", "log_amounts", *nulls])
-    measured = (
-        aggregate(per_feed, SNAPSHOT, "count(feed) AS feeds", "max(newest) AS newest", *sums)
-        .join(distinct_entities(events, PATIENT, SNAPSHOT, "has_patient"), SNAPSHOT)
-        .join(duplicate_counts(events.where("is_keyed"), BUSINESS_KEY, SNAPSHOT), SNAPSHOT, "left")
+        f"array({nulls}) AS nulls",
     )
-    null_shares = ", ".join(f"try_divide({name}, events)" for name in nulls)
-    traits = f"""struct(events, patient_count AS patients, feeds, newest,
-                        try_divide(duplicate_rows, events) AS repeated,
-                        try_divide(log_amounts, 1000 * paid) AS log_amount,
-                        array({null_shares}) AS nulls) AS now"""
-    counted = along_series(series, measured, ["events", "patient_count", "feeds"])
-    return counted.selectExpr(*SNAPSHOT, "created_at", "previous_suffix", traits)
+    counted = along_series(series, traits, ["events", "patients", "feeds"])
+    return counted.selectExpr(*series.columns, f"struct({', '.join(traits.columns)}) AS now")
 
 
 def release_symptoms(series: DataFrame, events: DataFrame) -> DataFrame:
@@ -66,10 +68,8 @@ def release_symptoms(series: DataFrame, events: DataFrame) -> DataFrame:
 
 def with_labels(releases: DataFrame, log: DataFrame) -> DataFrame:
     """Add the ``label`` 1 to rejected releases, 0 to those that went live, and null to the rest."""
-    statuses = release_statuses(log.join(releases, "db_name", "left_semi"))
     label = "CASE WHEN status = 'REJECTED' THEN 1 WHEN status IN ('ARCHIVED', 'LATEST') THEN 0 END"
-    labels = statuses.selectExpr("db_name", "suffix", f"{label} AS label")
-    return releases.join(labels, ["db_name", "suffix"], "left")
+    return with_release_status(releases, log).selectExpr(*releases.columns, f"{label} AS label")
 
 
 def rejection_risks(labelled: DataFrame) -> DataFrame:

@@ -102,17 +102,22 @@ def release_history(log: DataFrame) -> DataFrame:
     )
 
 
-def release_statuses(log: DataFrame) -> DataFrame:
-    """Return per database and suffix the ``status`` of its newest entry, and ``ever_rejected``."""
-    entries = log.withColumns(
-        {"suffix": first_suffix("table_info"), "state": trimmed_or_empty("status")}
+def with_release_status(releases: DataFrame, log: DataFrame) -> DataFrame:
+    """Add by ``db_name`` and ``suffix`` the newest entry's ``status``, and ``ever_rejected``."""
+    release = ["db_name", "suffix"]
+    # Coming out of a generator, the suffix draws no filter down to the entries of other databases.
+    entries = log.join(releases, "db_name", "left_semi").select(
+        "*",
+        F.explode(F.array(first_suffix("table_info"))).alias("suffix"),
+        trimmed_or_empty("status").alias("state"),
     )
-    return aggregate(
+    statuses = aggregate(
         entries,
-        ["db_name", "suffix"],
+        release,
         "max_by(state, struct(run_start_time, cohort_id, status)) AS status",
         "bool_or(state = 'REJECTED') AS ever_rejected",
     )
+    return releases.join(statuses, release, "left")
 
 
 def deciding_entries(log: DataFrame) -> DataFrame:

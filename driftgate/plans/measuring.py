@@ -15,7 +15,8 @@ from driftgate.checkbook import (
     VOLUME,
     CheckBook,
 )
-from driftgate.columns import SNAPSHOT, TARGET, Snapshot
+from driftgate.columns import TARGET, Snapshot
+from driftgate.functions.keys import SNAPSHOT_ID, with_snapshot_id
 from driftgate.operators.assignment import check_inputs, numbered_tables, snapshots_to_measure
 from driftgate.operators.checks import (
     checked_columns,
@@ -28,7 +29,7 @@ from driftgate.operators.frames import Pinned, local_frame, pin, stack
 from driftgate.profiles import Profile, Table
 from driftgate.session import concurrently
 from driftgate.sources.base import Source, named_snapshots
-from driftgate.sources.frames import FrameSource, stack_snapshots
+from driftgate.sources.frames import FrameSource
 
 
 def measure_snapshots(source: Source, inputs: DataFrame, book: CheckBook) -> DataFrame:
@@ -107,15 +108,12 @@ def _rows(source: Source, wanted: Pinned, tables: list[Table], checks: tuple[str
             alike[shapes.index(shape)].append(table.name)
 
     def scan(shape: int) -> DataFrame:
-        rows = source.read(sorted(set(alike[shape])), among)
-        return checked_columns(rows, tables[shape]).selectExpr("*", f"{shape} AS shape")
-
-    if not alike:
-        nothing = checked_columns(stack_snapshots(source.spark, {}), tables[0])
-        return nothing.selectExpr("*", "bigint(NULL) AS id")
-    shape_by_number = ", ".join(str(shapes.index(shape)) for shape in shapes)
-    ids = wanted.frame.where(" OR ".join(checks)).selectExpr(
-        "id", *SNAPSHOT, f"array({shape_by_number})[spec.number] AS shape"
+        rows = checked_columns(source.read(sorted(set(alike[shape])), among), tables[shape])
+        return rows.selectExpr("*", f"{SNAPSHOT_ID[0]} ^ {shape} AS scan_key")
+
+    own_shape = f"array({', '.join(str(shapes.index(shape)) for shape in shapes)})[spec.number]"
+    ids = with_snapshot_id(wanted.frame.where(" OR ".join(checks))).selectExpr(
+        "id", f"{SNAPSHOT_ID[0]} ^ {own_shape} AS scan_key"
     )
-    rows = stack(concurrently(source.spark, scan, alike))
-    return rows.join(wanted.for_join(ids), [*SNAPSHOT, "shape"])
+    rows = stack(concurrently(source.spark, scan, list(alike) or [0]))
+    return rows.join(wanted.for_join(ids), "scan_key")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from driftgate.columns import BUSINESS_KEY, PATIENT, SNAPSHOT
+from driftgate.functions.keys import SNAPSHOT_ID, with_snapshot_id
 from driftgate.functions.text import is_among
 from driftgate.operators.frames import Pinned, pin
 from driftgate.operators.metrics import distinct_entities, duplicate_counts, row_count
@@ -17,13 +18,16 @@ _SCHEMA = (
 )
 
 
-def snapshot_metrics(events: DataFrame) -> DataFrame:
-    """Measure each snapshot that has rows. A table without a key has null ``duplicate_rows``."""
+def snapshot_metrics(snapshots: DataFrame, events: DataFrame) -> DataFrame:
+    """Measure the ``events`` of ``snapshots``. A table without a key has null ``duplicate_rows``."""
+    events = with_snapshot_id(events)
     newest = {"max_date": "business_date"}
-    volume = distinct_entities(events, PATIENT, SNAPSHOT, "has_patient", newest)
-    duplicates = duplicate_counts(events.where("is_keyed"), BUSINESS_KEY, SNAPSHOT)
-    return volume.join(duplicates, SNAPSHOT, "left").selectExpr(
-        *SNAPSHOT, "row_count", "patient_count", "duplicate_rows", "max_date"
+    volume = distinct_entities(events, PATIENT, SNAPSHOT_ID, "has_patient", newest)
+    duplicates = duplicate_counts(events.where("is_keyed"), BUSINESS_KEY, SNAPSHOT_ID)
+    return (
+        with_snapshot_id(snapshots)
+        .join(volume.join(duplicates, SNAPSHOT_ID, "left"), SNAPSHOT_ID)
+        .selectExpr(*SNAPSHOT, "row_count", "patient_count", "duplicate_rows", "max_date")
     )
 
 
@@ -49,8 +53,9 @@ class MetricsTable:
             .selectExpr(*SNAPSHOT, "if(known_rows IS NULL, 'inserted', 'updated') AS action")
         )
         if not changed.frame.isEmpty():
-            metrics = snapshot_metrics(only_selected(_narrowed(events, changed), changed))
-            self._stored.replace_keys(metrics, changed.frame.selectExpr(*SNAPSHOT))
+            names = changed.frame.selectExpr(*SNAPSHOT)
+            rows = only_selected(_narrowed(events, changed), changed)
+            self._stored.replace_keys(snapshot_metrics(names, rows), names)
         return self.read().join(changed.frame, SNAPSHOT, "left").fillna({"action": "kept"})
 
 

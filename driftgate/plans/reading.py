@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from driftgate.columns import SNAPSHOT, TARGET
+from driftgate.functions.keys import SNAPSHOT_ID, with_snapshot_id
 from driftgate.functions.text import quote_text
 from driftgate.operators.catalog import listed_snapshots
 from driftgate.operators.comparison import Comparison, pair_sides
@@ -32,9 +33,9 @@ def read_selected(source: Source, table: Table, selection: Pinned) -> DataFrame:
 
 
 def only_selected(rows: DataFrame, selection: Pinned) -> DataFrame:
-    """Keep the rows of the snapshots in ``selection``, with their columns in the same order."""
-    same = [rows[name] == selection.frame[name] for name in SNAPSHOT]
-    return rows.join(selection.for_join(), same, "left_semi")
+    """Keep the rows of the snapshots in ``selection``, which must name each of them once."""
+    ids = selection.for_join(with_snapshot_id(selection.frame).selectExpr(*SNAPSHOT_ID))
+    return with_snapshot_id(rows).join(ids, SNAPSHOT_ID).drop(*SNAPSHOT_ID)
 
 
 def read_events(

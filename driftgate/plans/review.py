@@ -6,7 +6,7 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 
@@ -20,6 +20,7 @@ from driftgate.operators.gate import release_gate, running_targets
 from driftgate.operators.registry import update_target_status
 from driftgate.operators.summary import notification_outbox, run_summary
 from driftgate.plans.checking import run_checks
+from driftgate.session import concurrently
 from driftgate.sources.base import Source
 from driftgate.sources.registry import read_targets, write_targets
 from driftgate.sources.reports import Reports
@@ -27,6 +28,10 @@ from driftgate.sources.reports import Reports
 logger = logging.getLogger(__name__)
 
 
+def _log_step(step: str) -> None:
+    logger.info("wrote the %s", step)
+
+
 def gate_registry(source: Source, registry: DataFrame) -> DataFrame:
     """Pass the pending targets of ``registry`` through the release gate."""
     return release_gate(registry, source.release_log(), source.catalog())
@@ -92,9 +97,21 @@ class Review:
         outbox = notification_outbox(self.gated.frame, self.breaches, reports.attachments())
         reports.write_outbox(outbox, self.gated)
 
+    def write_reports(self, reports: Reports, on_step: Callable[[str], None] = _log_step) -> None:
+        """Write all reports, the independent ones side by side, and tell ``on_step`` of each."""
+        writers = {
+            "details": partial(reports.write_details, self.details),
+            "alerts": partial(self.write_alerts, reports),
+            "summary": partial(self.write_summary, reports),
+        }
 
-def _log_step(step: str) -> None:
-    logger.info("wrote the %s", step)
+        def write(step: str) -> None:
+            writers[step]()
+            on_step(step)
+
+        concurrently(self.source.spark, write, writers)
+        self.write_outbox(reports)
+        on_step("outbox")
 
 
 def run_qa(
@@ -127,16 +144,7 @@ def run_qa(
     registry = pin(read_targets(source.spark, registry_path)).frame
     review = Review.of_registry(source, registry, run_time, book, threshold)
     reports = Reports(source.spark, output_folder, run_time)
-    steps = {
-        "details": review.write_details,
-        "alerts": review.write_alerts,
-        "summary": review.write_summary,
-        "outbox": review.write_outbox,
-    }
-    for step, write in steps.items():
-        write(reports)
-        on_step(step)
-
+    review.write_reports(reports, on_step)
     failed = review.details.where("error IS NOT NULL") if retry_failed else None
     write_targets(update_target_status(registry, review.gated.frame, failed), registry_path)
     on_step("registry")

@@ -82,10 +82,7 @@ def notification_outbox(
 ) -> DataFrame:
     """Write the reports, and return for each target's owner a message that points to them."""
     reports = Reports(spark, output or work_folder(spark, "reports"), run_time)
-    review = _review(spark, data_dir, run_time)
-    review.write_details(reports)
-    review.write_alerts(reports)
-    review.write_outbox(reports)
+    _review(spark, data_dir, run_time).write_reports(reports)
     return reports.outbox.read()
 
 
