@@ -42,7 +42,8 @@ def deduplicate(rows: DataFrame, table: Table) -> DataFrame:
     two heats, within each input split and then among the splits' winners, while the losers stay
     apart by split. No task ever sees more of one key than one split held.
     """
-    key = ", ".join(map(quote_name, [*RELEASE, *table.key]))
+    # Sorting is fastest when the first column already tells most rows apart.
+    key = ", ".join(map(quote_name, [*table.key, *RELEASE]))
     ranking = _ranking(rows, PREFERENCE, [*SNAPSHOT, *table.key])
     order = ", ".join(f"{name} DESC" for name in [*ranking, "_split"])
     heat = f"PARTITION BY {key}, _split ORDER BY {order}"
@@ -111,7 +112,7 @@ def merge_release(
 
     Choosing and merging are one aggregate, so each row crosses the network at most once.
     """
-    identity = [*TARGET, *key]
+    identity = [*key, *TARGET]
     ranking = _ranking(release, [*PREFERENCE, *compared], [*identity, "table_name"])
     identity, values = list(map(quote_name, identity)), f"struct({', '.join(ranking)})"
     arriving = release.selectExpr(*identity, f"{values} AS arrived")

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftgate.columns import BUSINESS_KEY, PATIENT, SERIES, SNAPSHOT
+from driftgate.functions.dates import utc_day_sql
 from driftgate.functions.keys import key_hash
+from driftgate.functions.numbers import safe_pct
 from driftgate.functions.text import normalize_code, quote_name
 from driftgate.operators.comparison import PAIR, ROWS_PER_SIDE, SUM_PER_SIDE, Comparison
 from driftgate.operators.events import CONTENT, PATIENT_IDENTIFIED
@@ -16,6 +18,7 @@ from driftgate.operators.frames import aggregate, slot_names
 from driftgate.operators.skew import lookup, top_rows
 
 _RECORD = [*PAIR, *BUSINESS_KEY]
+_RESTATABLE = ("business_date", "feed", "provider_id", "code", "paid_cents")
 
 
 def record_diff(comparison: Comparison) -> DataFrame:
@@ -39,6 +42,57 @@ def record_diff(comparison: Comparison) -> DataFrame:
     )
 
 
+def restated_columns(comparison: Comparison) -> DataFrame:
+    """Count per column the records whose value was ``filled`` in, ``emptied`` or ``altered``.
+
+    Only ``matched_records`` take part: the keys with exactly one row in each release.
+    """
+    values = f"struct({', '.join(_RESTATABLE)})"
+    matched = aggregate(
+        comparison.rows,
+        [*BUSINESS_KEY, *PAIR],
+        f"any_value({values}) FILTER (WHERE is_new) AS now",
+        f"any_value({values}) FILTER (WHERE is_previous) AS was",
+        *ROWS_PER_SIDE,
+    ).where("new_rows = 1 AND previous_rows = 1")
+    changes = ", ".join(
+        f"""struct('{name}' AS column_name,
+                   count_if(was.{name} IS NULL AND now.{name} IS NOT NULL) AS filled,
+                   count_if(was.{name} IS NOT NULL AND now.{name} IS NULL) AS emptied,
+                   count_if(was.{name} != now.{name}) AS altered)"""
+        for name in _RESTATABLE
+    )
+    counts = aggregate(matched, PAIR, "count(*) AS matched_records", f"array({changes}) AS changes")
+    restated_pct = safe_pct(F.expr("filled + emptied + altered"), "matched_records")
+    per_column = counts.selectExpr(*PAIR, "inline(changes)", "matched_records")
+    return comparison.named(per_column.withColumn("restated_pct", restated_pct))
+
+
+def claim_runout(comparison: Comparison) -> DataFrame:
+    """Count the records that a release added by how many calendar months late they were loaded.
+
+    ``cumulative_pct`` tells how many months must pass before a month can be taken as complete.
+    A record counts by its earliest business date and load time, and not at all without them.
+    """
+    records = aggregate(
+        comparison.rows,
+        _RECORD,
+        "bool_or(is_previous) AS known",
+        "min(business_date) AS day",
+        "min(loaded_at) AS loaded_at",
+    )
+    loaded = utc_day_sql("loaded_at")
+    months = f"12 * (year({loaded}) - year(day)) + month({loaded}) - month(day)"
+    lags = aggregate(
+        records.where("NOT known AND day IS NOT NULL AND loaded_at IS NOT NULL"),
+        [*PAIR, F.expr(f"{months} AS months_late")],
+        "count(*) AS added_records",
+    )
+    so_far = F.expr("sum(added_records) OVER (PARTITION BY pair_id ORDER BY months_late)")
+    in_all = F.expr("sum(added_records) OVER (PARTITION BY pair_id)")
+    return comparison.named(lags.withColumn("cumulative_pct", safe_pct(so_far, in_all)))
+
+
 def duplicate_causes(comparison: Comparison) -> DataFrame:
     """Count the new release's repeated keys by ``cause``, and by whether they are ``inherited``.
 
@@ -101,6 +155,21 @@ def rekeyed_duplicates(events: DataFrame) -> DataFrame:
     ).where("event_ids > 1")
 
 
+def shared_event_ids(events: DataFrame) -> DataFrame:
+    """Find event ids that a snapshot gives to several identified patients.
+
+    The business key includes the patient, so the duplicate check takes these for distinct claims.
+    """
+    event = [*SNAPSHOT, "event_id"]
+    claimed = events.where(f"event_id IS NOT NULL AND {PATIENT_IDENTIFIED}")
+    return aggregate(
+        aggregate(claimed, [*event, *PATIENT], "count(*) AS copies"),
+        event,
+        "count(*) AS patients",
+        "sum(copies) AS row_count",
+    ).where("patients > 1")
+
+
 def review_sample(comparison: Comparison, size: int = 5, seed: str = "review") -> DataFrame:
     """Draw ``size`` of each feed's new business keys, with the feed's number of ``candidates``.
 
@@ -110,8 +179,8 @@ def review_sample(comparison: Comparison, size: int = 5, seed: str = "review") -
     seen = comparison.rows.selectExpr(
         *_RECORD, "if(is_previous, NULL, feed) AS feed", "is_previous"
     ).distinct()
-    in_baseline = f"bool_or(is_previous) OVER (PARTITION BY {', '.join(_RECORD)}) AS in_baseline"
-    added = seen.selectExpr("*", in_baseline).where("NOT in_baseline")
+    in_baseline = f"bool_or(is_previous) OVER (PARTITION BY {', '.join(BUSINESS_KEY + PAIR)})"
+    added = seen.selectExpr("*", f"{in_baseline} AS in_baseline").where("NOT in_baseline")
     feed = [*PAIR, "feed"]
     drawn = top_rows(added, feed, [key_hash(["feed", *BUSINESS_KEY], seed), *BUSINESS_KEY], size)
     counted = lookup(drawn, aggregate(added, feed, "count(*) AS candidates"), feed)
@@ -127,7 +196,7 @@ def version_history(rows: DataFrame, series: DataFrame, version: Sequence[str])
     releases = series.selectExpr(*SNAPSHOT, "position")
     held = aggregate(
         rows.join(releases, SNAPSHOT),
-        [*SERIES, *version],
+        [*version, *SERIES],
         "sort_array(collect_set(position)) AS held",
     )
     runs = held.selectExpr(

@@ -9,6 +9,10 @@ from driftgate.columns import TARGET
 from driftgate.functions.text import normalize_profile, translated, trimmed, trimmed_or_empty
 from driftgate.operators.skew import top_rows
 
+REGISTRY_SCHEMA = (
+    "line_no bigint, db_name string, schema_name string, fabric string, status string, email string"
+)
+
 DONE = "QA done"
 
 # The status that each outcome of the release gate leaves in the registry.

@@ -61,6 +61,17 @@ def record_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.record_diff(open_comparison(spark, data_dir, KEYED_TABLES, content_columns))
 
 
+def restated_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show in which columns a release restated the records that it shares with its baseline."""
+    return records.restated_columns(open_comparison(spark, data_dir, KEYED_TABLES))
+
+
+def claim_runout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how late newly added claims arrive, and so which recent months are still incomplete."""
+    tables = [table for table in KEYED_TABLES if table.dates]
+    return records.claim_runout(open_comparison(spark, data_dir, tables))
+
+
 def duplicate_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain a duplicate alert by its causes, and say whether the baseline had them already."""
     return records.duplicate_causes(open_comparison(spark, data_dir, KEYED_TABLES, content_columns))

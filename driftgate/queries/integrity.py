@@ -31,6 +31,11 @@ def rekeyed_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.rekeyed_duplicates(open_events(spark, data_dir, tables))
 
 
+def shared_event_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find event ids that were given to several patients, which the duplicate check lets pass."""
+    return records.shared_event_ids(open_events(spark, data_dir, KEYED_TABLES))
+
+
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the claims whose patient or provider is on no roster of the same release."""
     source = StackedSource(spark, data_dir)
@@ -51,6 +56,14 @@ def events_outside_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.events_outside_coverage(read_events(source, DATED_TABLES), spans)
 
 
+def events_after_death(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find patients with claims after their recorded death, a sign of wrongly linked records."""
+    source = StackedSource(spark, data_dir)
+    tables = [table for table in DATED_TABLES if table not in TOKEN_TABLES]
+    deaths = source.read(integrity.DEATH_TABLES)
+    return integrity.events_after_death(read_events(source, tables), deaths)
+
+
 def token_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link the token pairs that share a token into persons, over all targets and releases."""
     linked = identity.link_pairs(open_events(spark, data_dir, TOKEN_TABLES))

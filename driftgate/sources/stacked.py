@@ -11,6 +11,7 @@ from driftgate.columns import RELEASE, Snapshot
 from driftgate.functions.text import is_among, quote_text
 from driftgate.operators.catalog import CATALOG_SCHEMA
 from driftgate.operators.frames import stack
+from driftgate.operators.registry import REGISTRY_SCHEMA
 from driftgate.operators.releases import LOG_SCHEMA
 from driftgate.profiles import EVENT_TABLES
 from driftgate.session import concurrently
@@ -42,7 +43,8 @@ class StackedSource(Source):
         return self._opened[name]
 
     def registry(self) -> DataFrame:
-        return self.table("qa_targets")
+        """Return the columns of the registry that a run needs."""
+        return self.spark.read.schema(REGISTRY_SCHEMA).parquet(self._path("qa_targets"))
 
     def release_log(self) -> DataFrame:
         return self.spark.read.schema(LOG_SCHEMA).parquet(self._path("cohort_metadata"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -9,8 +10,10 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from driftgate.operators.frames import aggregate, stack
+from driftgate.session import is_local
 from driftgate.sources.stored import StoredTable
 
 # State that never expires has to live on disk, and be saved by its changes rather than whole.
@@ -21,10 +24,11 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = threading.Lock()
 
 
 def arriving_files(
-    spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None
+    spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read the Parquet files that appear anywhere below ``folder`` as a stream."""
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
@@ -36,14 +40,19 @@ def arriving_files(
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Lend the session the state settings that it leaves open; a query copies them as it starts."""
-    unset = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_DEFAULTS[name])
-    try:
-        yield
-    finally:
+    defaults = dict(_STATE_DEFAULTS)
+    if is_local(spark):
+        # Each shuffle partition opens a state store of its own, and these are never coalesced.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with _STARTING:
+        unset = [name for name in defaults if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.unset(name)
+            spark.conf.set(name, defaults[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
 
 
 @dataclass(frozen=True)
