@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 from driftgate.checkbook import STANDARD_BOOK
 from driftgate.columns import TARGET
 from driftgate.operators.alerts import DEFAULT_THRESHOLD
+from driftgate.operators.registry import pending_targets
 from driftgate.plans.review import run_qa
 from driftgate.queries.index import reports
 from driftgate.session import build_session
@@ -62,7 +63,7 @@ def _parser() -> argparse.ArgumentParser:
 def _source(spark: SparkSession, options: argparse.Namespace) -> Source:
     if options.stacked:
         return StackedSource(spark, options.stacked)
-    registry = read_targets(spark, options.registry)
+    registry = pending_targets(read_targets(spark, options.registry))
     if options.folders:
         return FolderSource(spark, registry, options.folders, options.format)
     return CatalogSource(spark, registry, options.catalog)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -14,7 +12,6 @@ from driftgate.failures import NO_DEFINITION
 from driftgate.functions.dates import instant
 from driftgate.functions.text import quote_name
 from driftgate.operators.assignment import CHECK
-from driftgate.operators.frames import stack
 
 _ROW_LABELS = ["test", "table_name", "version"]
 _PROVENANCE = ["tablename", "qa_table", "prev_table", "error", "checked_at"]
@@ -50,23 +47,6 @@ def as_result(rows: DataFrame) -> DataFrame:
     return rows.toDF(*names).selectExpr(*cells, "monotonically_increasing_id() + 1 AS row_no")
 
 
-def combine_details(results: Sequence[DataFrame]) -> DataFrame:
-    """Stack results with different columns. A column on whose type they disagree becomes text."""
-    kinds = defaultdict(set)
-    for result in results:
-        for field in result.schema:
-            numeric = isinstance(field.dataType, T.NumericType)
-            kinds[field.name].add("number" if numeric else field.dataType.typeName())
-
-    def agreed(name: str) -> str:
-        quoted = quote_name(name)
-        return f"string({quoted}) AS {quoted}" if len(kinds[name]) > 1 else quoted
-
-    if all(len(seen) == 1 for seen in kinds.values()):
-        return stack(results)
-    return stack(result.selectExpr(*map(agreed, result.columns)) for result in results)
-
-
 def unresolved_releases(gated: DataFrame) -> DataFrame:
     """Return the one failure row of each target whose releases could not be named."""
     return gated.where("outcome = 'ERROR_SUFFIX'").selectExpr(

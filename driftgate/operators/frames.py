@@ -12,8 +12,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StructType
 
+from driftgate.functions.text import quote_name
 from driftgate.session import checkpoint
 
 # The session setting that limits the rows which ``pin`` holds in memory, and its default.
@@ -49,6 +50,25 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return stack(frames[:middle]).unionByName(stack(frames[middle:]), allowMissingColumns=True)
 
 
+def stack_mixed(frames: Iterable[DataFrame]) -> DataFrame:
+    """Stack frames of foreign origin. A column on whose type they disagree becomes text.
+
+    Left to itself, Spark would refuse such a union or cast the text to the other type.
+    """
+    frames = list(frames)
+    kinds = defaultdict(set)
+    for field in (field for frame in frames for field in frame.schema):
+        numeric = isinstance(field.dataType, NumericType)
+        kinds[field.name.lower()].add("number" if numeric else field.dataType.simpleString())
+
+    def agreed(frame: DataFrame) -> DataFrame:
+        disputed = [name for name in frame.columns if len(kinds[name.lower()]) > 1]
+        as_text = {name: F.col(quote_name(name)).cast("string") for name in disputed}
+        return frame.withColumns(as_text) if as_text else frame
+
+    return stack(map(agreed, frames))
+
+
 def aggregate(rows: DataFrame, by: Sequence[Column | str], *measures: str) -> DataFrame:
     """Group ``rows`` and compute measures written in SQL, such as ``count(*) AS row_count``."""
     return rows.groupBy(*by).agg(*map(F.expr, measures))

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from driftgate.columns import BUSINESS_KEY, PATIENT, SERIES, SNAPSHOT
 from driftgate.functions.dates import utc_day_sql
-from driftgate.functions.keys import key_hash
+from driftgate.functions.keys import SNAPSHOT_ID, key_hash, with_snapshot_id
 from driftgate.functions.numbers import safe_pct
 from driftgate.functions.text import normalize_code, quote_name
 from driftgate.operators.comparison import PAIR, ROWS_PER_SIDE, SUM_PER_SIDE, Comparison
 from driftgate.operators.events import CONTENT, PATIENT_IDENTIFIED
-from driftgate.operators.frames import aggregate, slot_names
+from driftgate.operators.frames import aggregate, pin, slot_names
 from driftgate.operators.skew import lookup, top_rows
 
 _RECORD = [*PAIR, *BUSINESS_KEY]
@@ -193,9 +193,10 @@ def version_history(rows: DataFrame, series: DataFrame, version: Sequence[str])
     Each version is shuffled once, with the positions of the releases that hold it: a set no larger
     than the series, however many rows repeat the version.
     """
-    releases = series.selectExpr(*SNAPSHOT, "position")
+    listed = pin(series)
+    positions = listed.for_join(with_snapshot_id(listed.frame).selectExpr(*SNAPSHOT_ID, "position"))
     held = aggregate(
-        rows.join(releases, SNAPSHOT),
+        with_snapshot_id(rows).join(positions, SNAPSHOT_ID),
         [*version, *SERIES],
         "sort_array(collect_set(position)) AS held",
     )
@@ -205,7 +206,7 @@ def version_history(rows: DataFrame, series: DataFrame, version: Sequence[str])
         "filter(held, (position, i) -> get(held, i + 1) IS DISTINCT FROM position + 1) AS closes",
     ).selectExpr(*SERIES, *map(quote_name, version), "inline(arrays_zip(opens, closes))")
     in_order = "sort_array(collect_list(struct(position, suffix))).suffix AS suffixes"
-    return runs.join(aggregate(series, SERIES, in_order), SERIES).selectExpr(
+    return runs.join(listed.for_join(aggregate(listed.frame, SERIES, in_order)), SERIES).selectExpr(
         *SERIES,
         *map(quote_name, version),
         "element_at(suffixes, opens) AS first_suffix",

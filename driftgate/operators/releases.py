@@ -20,7 +20,7 @@ from driftgate.functions.manifests import (
 from driftgate.functions.text import trimmed_or_empty
 from driftgate.operators.frames import aggregate
 from driftgate.operators.registry import pending_targets
-from driftgate.operators.skew import lookup, number_rows, top_rows
+from driftgate.operators.skew import lookup, number_rows, spread, top_rows
 
 LOG_SCHEMA = (
     "db_name string, cohort_id string, status string, table_info string, run_start_time timestamp"
@@ -74,7 +74,7 @@ def _shortlist(log: DataFrame) -> DataFrame:
 def manifest_tables(log: DataFrame) -> DataFrame:
     """Return one row per table name in each entry's manifest, with its place and its suffix."""
     names = F.posexplode(parse_table_info("table_info")).alias("index", "object_name")
-    return log.select("db_name", "cohort_id", names).select(
+    return spread(log).select("db_name", "cohort_id", names).select(
         "db_name",
         "cohort_id",
         F.expr("index + 1 AS ordinal"),

@@ -26,6 +26,12 @@ def lookup(rows: DataFrame, values: DataFrame, keys: Sequence[str], how: str = "
     return rows.join(values.withColumnsRenamed(twins), F.expr(same), how).drop(*twins.values())
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Give every core a share of a scan before costly work per row. Large scans are left alone."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+
+
 def top_rows(
     rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], count: int
 ) -> DataFrame:

@@ -16,8 +16,8 @@ from driftgate.functions.text import quote_text
 from driftgate.operators.assignment import CHECK, assign_checks, check_inputs
 from driftgate.operators.catalog import listed_snapshots
 from driftgate.operators.checks import duplicate_scorecard, freshness_report, volume_report
-from driftgate.operators.details import as_result, combine_details
-from driftgate.operators.frames import Pinned, local_frame, pin, stack_pinned
+from driftgate.operators.details import as_result
+from driftgate.operators.frames import Pinned, local_frame, pin, stack, stack_mixed, stack_pinned
 from driftgate.plans.measuring import measure_snapshots
 from driftgate.profiles import Profile
 from driftgate.session import concurrently
@@ -45,7 +45,7 @@ def run_checks(source: Source, targets: DataFrame, book: CheckBook) -> DataFrame
     if any(not isinstance(definition, Profile) for definition in book.definitions.values()):
         results += _user_results(source, assigned.where("kind = 'user'"), book)
     results.append(assigned.where("error IS NOT NULL").selectExpr(*CHECK, "error"))
-    return combine_details(results)
+    return stack_mixed(results)
 
 
 def _standard_results(source: Source, inputs: DataFrame, book: CheckBook) -> list[DataFrame]:
@@ -61,7 +61,7 @@ def _standard_results(source: Source, inputs: DataFrame, book: CheckBook) -> lis
         logger.warning("running the checks one by one after: %s", describe(failure))
     measured, failures = _one_by_one(assign_checks(inputs).where("error IS NULL"), measure_one)
     measured.append(pin(measure_snapshots(source, inputs.where("false"), book)))
-    return [*_reports(combine_details(stack_pinned(measured)), book), failures]
+    return [*_reports(stack(stack_pinned(measured)), book), failures]
 
 
 def _reports(metrics: DataFrame, book: CheckBook) -> list[DataFrame]:

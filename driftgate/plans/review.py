@@ -14,10 +14,10 @@ from driftgate.checkbook import STANDARD_BOOK, CheckBook
 from driftgate.columns import TARGET
 from driftgate.functions.dates import instant
 from driftgate.operators.alerts import ALERT_COLUMNS, DEFAULT_THRESHOLD, AlertRules, combine_alerts
-from driftgate.operators.details import combine_details, tag_provenance, unresolved_releases
-from driftgate.operators.frames import Pinned, pin
+from driftgate.operators.details import tag_provenance, unresolved_releases
+from driftgate.operators.frames import Pinned, pin, stack
 from driftgate.operators.gate import release_gate, running_targets
-from driftgate.operators.registry import update_target_status
+from driftgate.operators.registry import classify_lines, update_target_status
 from driftgate.operators.summary import notification_outbox, run_summary
 from driftgate.plans.checking import run_checks
 from driftgate.session import concurrently
@@ -63,7 +63,7 @@ class Review:
         """Every result and failure, with its provenance."""
         gated = self.gated.frame
         checked = run_checks(self.source, running_targets(gated), self.book)
-        results = combine_details([checked, unresolved_releases(gated)])
+        results = stack([checked, unresolved_releases(gated)])
         return pin(tag_provenance(results, self.gated.for_join(), self.run_time)).frame
 
     @cached_property
@@ -142,6 +142,8 @@ def run_qa(
             been written.
     """
     registry = pin(read_targets(source.spark, registry_path)).frame
+    for line in pin(classify_lines(registry).where("disposition = 'REPEATED'")).records():
+        logger.warning("line %(line_no)s is rejected: it repeats %(db_name)s.%(schema_name)s", line)
     review = Review.of_registry(source, registry, run_time, book, threshold)
     reports = Reports(source.spark, output_folder, run_time)
     review.write_reports(reports, on_step)

@@ -1,16 +1,18 @@
-"""A source made of DataFrames that the caller already has."""
+"""Sources made of one DataFrame per snapshot."""
 
 from __future__ import annotations
 
+from abc import abstractmethod
 from collections.abc import Collection, Mapping, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from driftgate.columns import SNAPSHOT, Snapshot
+from driftgate.failures import MissingSnapshot
 from driftgate.functions.text import quote_text
 from driftgate.operators.catalog import CATALOG_SCHEMA
-from driftgate.operators.frames import local_frame, stack
+from driftgate.operators.frames import column_types, local_frame, stack_mixed
 from driftgate.operators.releases import LOG_SCHEMA
 from driftgate.sources.base import Source
 
@@ -19,7 +21,7 @@ def stack_snapshots(spark: SparkSession, snapshots: Mapping[Snapshot, DataFrame]
     """Union separate snapshots, adding the four columns that address each."""
     if not snapshots:
         return local_frame(spark, [], ", ".join(f"{name} string" for name in SNAPSHOT))
-    return stack(
+    return stack_mixed(
         rows.drop(*SNAPSHOT).selectExpr(
             "*", *(f"{quote_text(value)} AS {name}" for name, value in snapshot._asdict().items())
         )
@@ -27,33 +29,45 @@ def stack_snapshots(spark: SparkSession, snapshots: Mapping[Snapshot, DataFrame]
     )
 
 
-class FrameSource(Source):
-    """Snapshots given as DataFrames, oldest first. It has no release log."""
+class SeparateSnapshots(Source):
+    """A source in which each snapshot is a DataFrame of its own."""
 
-    def __init__(self, spark: SparkSession, snapshots: Mapping[Snapshot, DataFrame]) -> None:
-        super().__init__(spark)
-        self._snapshots = dict(snapshots)
+    @property
+    @abstractmethod
+    def snapshots(self) -> Mapping[Snapshot, DataFrame]:
+        """Every snapshot that can be read."""
 
-    def release_log(self) -> DataFrame:
-        return local_frame(self.spark, [], LOG_SCHEMA)
+    def read(self, tables: Sequence[str], among: Collection[Snapshot] | None = None) -> DataFrame:
+        known = {at: rows for at, rows in self.snapshots.items() if at.table_name in tables}
+        chosen = {at: rows for at, rows in known.items() if among is None or at in among}
+        if chosen:
+            return stack_snapshots(self.spark, chosen)
+        return stack_snapshots(self.spark, known).where("false")
+
+    def read_snapshot(self, snapshot: Snapshot) -> DataFrame:
+        if snapshot not in self.snapshots:
+            raise MissingSnapshot(str(snapshot))
+        return self.snapshots[snapshot]
 
     def catalog(self) -> DataFrame:
+        """List the snapshots, with made-up creation times that keep them in their given order."""
         listed = (
-            (
-                snapshot.db_name,
-                snapshot.schema_name,
-                snapshot.object_name,
-                [name.lower() for name in rows.columns],
-                datetime.fromtimestamp(place, UTC),
-            )
-            for place, (snapshot, rows) in enumerate(self._snapshots.items())
+            (*at[:2], at.object_name, list(column_types(rows)), datetime.fromtimestamp(place, UTC))
+            for place, (at, rows) in enumerate(self.snapshots.items())
         )
         return local_frame(self.spark, listed, CATALOG_SCHEMA)
 
-    def read(self, tables: Sequence[str], among: Collection[Snapshot] | None = None) -> DataFrame:
-        chosen = {
-            snapshot: rows
-            for snapshot, rows in self._snapshots.items()
-            if snapshot.table_name in tables and (among is None or snapshot in among)
-        }
-        return stack_snapshots(self.spark, chosen)
+
+class FrameSource(SeparateSnapshots):
+    """Snapshots that the caller already has as DataFrames, oldest first, without a release log."""
+
+    def __init__(self, spark: SparkSession, snapshots: Mapping[Snapshot, DataFrame]) -> None:
+        super().__init__(spark)
+        self._given = dict(snapshots)
+
+    @property
+    def snapshots(self) -> Mapping[Snapshot, DataFrame]:
+        return self._given
+
+    def release_log(self) -> DataFrame:
+        return local_frame(self.spark, [], LOG_SCHEMA)

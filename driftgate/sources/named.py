@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 from abc import abstractmethod
-from collections.abc import Collection, Sequence
 from datetime import UTC, datetime
 from functools import cached_property
 
@@ -17,18 +16,17 @@ from driftgate.functions.manifests import first_suffix, table_suffix
 from driftgate.functions.text import quote_name, quote_text
 from driftgate.operators.catalog import CATALOG_SCHEMA, LOG_OBJECT_NAME, LOG_SCHEMA_NAME
 from driftgate.operators.frames import local_frame, stack
-from driftgate.operators.releases import LOG_SCHEMA
+from driftgate.operators.releases import ENTRY_ORDER, LOG_SCHEMA
 from driftgate.session import concurrently
-from driftgate.sources.base import Source
 from driftgate.sources.files import FileSystem
-from driftgate.sources.frames import stack_snapshots
+from driftgate.sources.frames import SeparateSnapshots
 
 logger = logging.getLogger(__name__)
 
 _EPOCH = datetime.fromtimestamp(0, UTC)
 
 
-class NamedTableSource(Source):
+class NamedTableSource(SeparateSnapshots):
     """The tables of the targets in a registry, opened one by one and checked together.
 
     Each database keeps its log in ``INTERNAL.COHORT_METADATA``. A log or snapshot that cannot be
@@ -52,31 +50,21 @@ class NamedTableSource(Source):
         return stack([local_frame(self.spark, [], LOG_SCHEMA), *self._logs.values()])
 
     def catalog(self) -> DataFrame:
-        tables = {(*at[:2], at.object_name): rows for at, rows in self._snapshots.items()}
-        tables |= {(db, LOG_SCHEMA_NAME, LOG_OBJECT_NAME): log for db, log in self._logs.items()}
-        described = (
-            (*address, [name.lower() for name in rows.columns], _EPOCH)
-            for address, rows in tables.items()
-        )
         released = (
             self.release_log()
             .groupBy("db_name", first_suffix("table_info").alias("suffix"))
             .agg(F.min("run_start_time").alias("released_at"))
         )
-        return (
-            local_frame(self.spark, described, CATALOG_SCHEMA)
+        snapshots = (
+            super()
+            .catalog()
             .withColumn("suffix", table_suffix("object_name"))
             .join(released, ["db_name", "suffix"], "left")
             .withColumn("created_at", F.coalesce("released_at", "created_at"))
             .drop("suffix", "released_at")
         )
-
-    def read(self, tables: Sequence[str], among: Collection[Snapshot] | None = None) -> DataFrame:
-        known = {at: rows for at, rows in self._snapshots.items() if at.table_name in tables}
-        chosen = {at: rows for at, rows in known.items() if among is None or at in among}
-        if chosen:
-            return stack_snapshots(self.spark, chosen)
-        return stack_snapshots(self.spark, known).where("false")
+        logs = ((db, LOG_SCHEMA_NAME, LOG_OBJECT_NAME, ENTRY_ORDER, _EPOCH) for db in self._logs)
+        return stack([snapshots, local_frame(self.spark, logs, CATALOG_SCHEMA)])
 
     @cached_property
     def _logs(self) -> dict[str, DataFrame]:
@@ -85,7 +73,7 @@ class NamedTableSource(Source):
         return {db: log for db, log in zip(databases, logs, strict=True) if log is not None}
 
     @cached_property
-    def _snapshots(self) -> dict[Snapshot, DataFrame]:
+    def snapshots(self) -> dict[Snapshot, DataFrame]:
         listings = concurrently(self.spark, self._try_listing, self._targets)
         found = [snapshot for listing in listings for snapshot in listing]
         opened = concurrently(self.spark, self._try_snapshot, found)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,8 @@ from driftgate.functions.dates import as_utc
 from driftgate.operators.frames import Pinned, local_frame
 from driftgate.sources.stored import Partition, StoredTable
 
+_ROW_ORDER = [*TARGET, "check_name", "row_no", "table_name", "version", "test", "alert_type"]
+
 
 def _targets(handled: Pinned) -> set[Partition]:
     return {(record["db_name"], record["schema_name"]) for record in handled.records()}
@@ -29,9 +32,10 @@ class Reports:
         self.spark = spark
         self.folder = folder.rstrip("/")
         run = f"{self.folder}/runs/{as_utc(run_time):%Y%m%dT%H%M%SZ}"
-        self.details = StoredTable(spark, f"{self.folder}/details", TARGET, "csv", compact=True)
-        self.alerts = StoredTable(spark, f"{run}/alerts", TARGET, "csv", compact=True)
-        self.summary = StoredTable(spark, f"{run}/summary", file_format="csv", compact=True)
+        report = partial(StoredTable, spark, file_format="csv", compact=True, order_by=_ROW_ORDER)
+        self.details = report(f"{self.folder}/details", TARGET)
+        self.alerts = report(f"{run}/alerts", TARGET)
+        self.summary = report(f"{run}/summary")
         self.outbox = StoredTable(spark, f"{run}/outbox", compact=True)
 
     def write_details(self, details: DataFrame) -> None:

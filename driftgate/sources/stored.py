@@ -66,6 +66,7 @@ class StoredTable:
         partition_by: Columns, never null, by which parts of the table are read and replaced.
         schema: What to read before anything has been written; without it, that is an error.
         compact: Shuffle before writing, so that a small partition becomes a single file.
+        order_by: Sort each file by those of these columns that it has.
     """
 
     def __init__(
@@ -76,6 +77,7 @@ class StoredTable:
         file_format: str = "parquet",
         schema: StructType | str | None = None,
         compact: bool = False,
+        order_by: Sequence[str] = (),
     ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
@@ -83,6 +85,7 @@ class StoredTable:
         self._format = file_format
         self._schema = schema
         self._compact = compact
+        self._order_by = order_by
         self._files = FileSystem(spark, path)
         self._head: _Commit | None = None
         self._own_writes: dict[str, int] = {}
@@ -181,6 +184,8 @@ class StoredTable:
             rows = rows.selectExpr("*", f"concat_ws('{_SEPARATOR}', {values}) AS {_LABEL}")
         if self._compact:
             rows = rows.hint("rebalance", *labels)
+        if order := [name for name in self._order_by if name in rows.columns]:
+            rows = rows.sortWithinPartitions(*labels, *order)
         options = CSV_OPTIONS if self._format == "csv" else {}
         rows.write.save(f"{self.path}/{name}", self._format, "errorifexists", labels, **options)
         self._own_writes[name] = 0

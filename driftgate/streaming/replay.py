@@ -46,4 +46,5 @@ def replay(
             streams.append(arriving_files(spark, f"{folder}/inbox/{number}", schema))
         job = build(*streams, f"{folder}/result")
         job.catch_up()
+    files.remove_own(f"{folder}/inbox")
     return job.table.read()

@@ -8,7 +8,7 @@ from typing import Any
 
 import pyarrow as pa
 
-from driftgate.columns import PLACEHOLDER_ID, PLACEHOLDER_TOKEN
+from driftgate.columns import PLACEHOLDER_ID, PLACEHOLDER_TOKEN, Snapshot
 from driftgate.profiles import BUILT_IN_PROFILES, Profile
 from tests.support import SCHEMAS, START, Warehouse
 

@@ -54,7 +54,7 @@ def test_the_business_date_is_the_first_by_priority_and_not_the_greatest(spark):
 @pytest.fixture(scope="module")
 def borderline_dir(tmp_path_factory) -> str:
     warehouse = Warehouse()
-    sizes = {"at_limit": (100, 102), "rounds_down": (25_000, 25_501), "over": (20_000, 20_401)}
+    sizes = {"at_limit": (100, 102), "slightly_over": (25_000, 25_501), "over": (20_000, 20_401)}
     sizes |= {"emptied": (100, 0), "born": (0, 100), "rare_duplicate": (50_000, 50_000)}
     for db_name, counts in sizes.items():
         warehouse.under_review(db_name, PLAID)
@@ -93,7 +93,7 @@ def test_silent_breaches_find_what_the_alerts_let_pass(spark, borderline_dir):
         ("backwards", "DATE_BACKWARDS", "2024-05-01", "2024-06-01"),
         ("born", "GROWTH_FROM_ZERO", "100", "0"),
         ("rare_duplicate", "ROUNDED_DUPLICATES", "2", None),
-        ("rounds_down", "ROUNDED_ROW_DELTA", "25501", "25000"),
+        ("slightly_over", "ROUNDED_ROW_DELTA", "25501", "25000"),
         ("undated", "DATE_LOST", None, "2024-05-01"),
     ]
 

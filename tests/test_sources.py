@@ -8,6 +8,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from driftgate import CatalogSource, CheckBook, FolderSource, Profile, Review, StackedSource, Table
 from driftgate.operators.catalog import snapshot_series
@@ -79,6 +80,18 @@ def test_catalog_tables_agree_with_stacked_tables(spark, stacked, root):
     assert results(source, registry) == results(stacked, registry)
 
 
+def test_snapshots_may_differ_in_their_column_types(spark, stacked, root):
+    texts = {"medical_event_id": ["007", "7"], "patient_id": ["x", "x"], "feed": [[1], [2]]}
+    retyped = pa.table({**texts, "service_date": ["2024-06-01", None], "suffix": ["Jr", "Sr"]})
+    pq.write_table(retyped, root / "A/S/MEDICAL_EVENTS_V10/part.parquet")
+    registry = stacked.registry()
+    review = Review.of_registry(FolderSource(spark, registry, str(root)), registry, START, BOOK)
+    found = review.details.groupBy("db_name").agg(
+        F.max("medical_duplicate_rows"), F.max("result"), F.count("error")
+    )
+    assert rows_of(found) == [("A", 0, "2024-06-01", 0), ("B", 3, "2024-05-03", 0)]
+
+
 def test_a_damaged_log_stops_no_other_database(spark, stacked, root):
     (root / "A/INTERNAL/COHORT_METADATA/z.parquet").write_text("deliberately corrupted for this test")
     registry = stacked.registry()
