@@ -106,7 +106,9 @@ class CheckBook:
         """Check the tables of ``profile`` wherever a target's own profile defines no check."""
         return self._with({(None, name): profile for name in STANDARD_CHECKS})
 
-    def with_check(self, name: str, check: str | UserCheck, profile: str | None = None) -> CheckBook:
+    def with_check(
+        self, name: str, check: str | UserCheck, profile: str | None = None
+    ) -> CheckBook:
         """Add SQL text or a function as a check, or put it in the place of one of that name."""
         return self._with({(profile, name): SqlCheck(check) if isinstance(check, str) else check})
 
@@ -130,7 +132,7 @@ class CheckBook:
         return list(dict.fromkeys(name for profile in self.profiles for name in profile.prefixes))
 
     def checks_of(self, profile: str | None) -> dict[str, Profile | UserCheck | None]:
-        """Return a profile's checks by name; None stands for a required check without definition."""
+        """Return a profile's checks by name, with None for a required one that is not defined."""
         checks: dict[str, Profile | UserCheck | None] = dict.fromkeys(self.required)
         for owner in (None, profile):
             checks |= {name: d for (of, name), d in self.definitions.items() if of == owner}

@@ -55,8 +55,10 @@ class AlertRules:
     scorecard_tables: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
-    def covering(cls, profiles: Iterable[Profile], threshold: float = DEFAULT_THRESHOLD) -> AlertRules:
-        """Return rules under which the tables of newly declared profiles alert by their own names."""
+    def covering(
+        cls, profiles: Iterable[Profile], threshold: float = DEFAULT_THRESHOLD
+    ) -> AlertRules:
+        """Return rules under which the tables of new profiles alert by their own names."""
         buckets, sides, tables = {}, {}, {}
         for profile in (profile for profile in profiles if profile not in BUILT_IN_PROFILES):
             for table in profile.tables:

@@ -66,7 +66,7 @@ def measure_duplicates(rows: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def with_deltas(counts: DataFrame) -> DataFrame:
-    """Compare ``row_count`` and ``patient_count`` with ``previous_rows`` and ``previous_patients``."""
+    """Add the changes from ``previous_rows`` and ``previous_patients`` to the present counts."""
     return counts.selectExpr(
         "*",
         "row_count - previous_rows AS row_delta",

@@ -83,7 +83,9 @@ def validate(rows: DataFrame, table: Table) -> DataFrame:
         "future_date": f"{day} > {business_date_sql(['loaded_at'], types)}",
         "reversed_dates": " OR ".join(periods),
     }
-    found = ", ".join(f"if({broken[rule]}, array('{rule}'), array())" for rule in ROW_RULES if broken[rule])
+    found = ", ".join(
+        f"if({broken[rule]}, array('{rule}'), array())" for rule in ROW_RULES if broken[rule]
+    )
     return rows.selectExpr("*", f"concat({found}) AS reasons").selectExpr(
         "*", f"if(array_size(reasons) = 0, '{ACCEPTED}', '{QUARANTINED}') AS verdict"
     )

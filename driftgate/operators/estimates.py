@@ -55,7 +55,8 @@ def patient_retention(sketches: DataFrame) -> DataFrame:
     The pairs are formed between a series' few summaries, whatever the size of its snapshots.
     """
     first, second = (
-        sketches.selectExpr(*SERIES, f"suffix AS suffix_{side}", f"sketch AS {side}") for side in "ab"
+        sketches.selectExpr(*SERIES, f"suffix AS suffix_{side}", f"sketch AS {side}")
+        for side in ("a", "b")
     )
     either = f"theta_sketch_estimate(theta_union(a, b, {THETA_BITS})) AS union_estimate"
     both = "least(theta_sketch_estimate(theta_intersection(a, b)), union_estimate)"

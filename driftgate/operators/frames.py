@@ -82,7 +82,7 @@ def column_types(rows: DataFrame) -> dict[str, str]:
 def with_columns_present(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Add as typed nulls those of the lower-case columns ``types`` that ``rows`` lacks."""
     held = column_types(rows)
-    lacking = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in types.items() if name not in held)
+    lacking = (f"CAST(NULL AS {types[name]}) AS {name}" for name in types if name not in held)
     return rows.selectExpr("*", *lacking)
 
 

@@ -20,12 +20,7 @@ from driftgate.functions.text import normalize_code, quote_name
 from driftgate.operators.catalog import IN_SERIES
 from driftgate.operators.checks import VOLUME_MEASURES, with_deltas
 from driftgate.operators.frames import aggregate, local_frame, stack
-from driftgate.operators.metrics import (
-    date_range,
-    distinct_entities,
-    duplicate_counts,
-    with_duplicate_percentage,
-)
+from driftgate.operators.metrics import date_range, distinct_entities, duplicate_rate
 from driftgate.operators.skew import lookup
 
 BACKTEST_THRESHOLDS = (0.5, 1.0, 2.0, 3.0, 5.0, 10.0)
@@ -51,11 +46,11 @@ def volume_history(series: DataFrame, events: DataFrame) -> DataFrame:
 def duplicate_rate_history(series: DataFrame, events: DataFrame) -> DataFrame:
     """Measure each snapshot's duplicates; ``since_suffix`` is the release that brought them in."""
     measures = ["total_rows", "duplicate_keys", "duplicate_rows"]
-    measured = duplicate_counts(with_snapshot_id(events), BUSINESS_KEY, SNAPSHOT_ID)
+    measured = duplicate_rate(with_snapshot_id(events), BUSINESS_KEY, SNAPSHOT_ID)
     counts = along_series(series, measured, measures)
     after_clean = f"lag(duplicate_rows, 1, 0) {IN_SERIES} = 0 AS after_clean"
     onset = f"last(if(after_clean, suffix, NULL)) IGNORE NULLS {IN_SERIES}"
-    return with_duplicate_percentage(counts.selectExpr("*", after_clean)).selectExpr(
+    return counts.selectExpr("*", after_clean).selectExpr(
         *SNAPSHOT,
         *measures,
         "duplicate_percentage",
@@ -64,7 +59,7 @@ def duplicate_rate_history(series: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def freshness_history(series: DataFrame, events: DataFrame) -> DataFrame:
-    """Track each snapshot's date range, its lag behind delivery, its advance and its stale streak."""
+    """Track each snapshot's date range, its lag behind delivery, its advance and stale streak."""
     ranges = date_range(with_snapshot_id(events), ["business_date"], SNAPSHOT_ID)
     dated = along_series(series, ranges).selectExpr(
         "*",
@@ -188,7 +183,8 @@ def mix_distance(mix: DataFrame, by: Sequence[str]) -> DataFrame:
 def code_mix_drift(series: DataFrame, events: DataFrame) -> DataFrame:
     """Measure from 0 to 1 how far each snapshot's mix of codes lies from its predecessor's."""
     as_written = aggregate(with_snapshot_id(events), [*SNAPSHOT_ID, "code"], "count(*) AS events")
-    mix = beside_predecessor(series, as_written.withColumn("code", normalize_code("code")), ["code"])
+    normalized = as_written.withColumn("code", normalize_code("code"))
+    mix = beside_predecessor(series, normalized, ["code"])
     return mix_distance(mix, [*SNAPSHOT, "previous_suffix"]).withColumnsRenamed(
         {"new_values": "new_codes", "lost_values": "lost_codes"}
     )

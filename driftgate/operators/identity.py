@@ -45,7 +45,7 @@ def with_group_sizes(linked: DataFrame) -> DataFrame:
 
 
 def linked_patient_churn(comparison: Comparison, linked: DataFrame) -> DataFrame:
-    """Count the persons kept, added and lost, and the lost pairs whose person merely changed tokens."""
+    """Count the persons kept, added and lost, and the lost pairs whose person is still there."""
     sides = ("bool_or(is_new) AS is_new", "bool_or(is_previous) AS is_previous")
     pairs = aggregate(comparison.rows, [*PAIR, *TOKENS], *sides)
     persons = aggregate(

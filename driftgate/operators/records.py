@@ -100,7 +100,8 @@ def duplicate_causes(comparison: Comparison) -> DataFrame:
     'conflicting' content. The comparison must have been read with ``content_columns``.
     """
     new_content = [
-        F.expr(f"if(is_new, {name}, NULL) AS {name}") for name in slot_names(comparison.rows, CONTENT)
+        F.expr(f"if(is_new, {name}, NULL) AS {name}")
+        for name in slot_names(comparison.rows, CONTENT)
     ]
     variants = aggregate(
         comparison.rows,

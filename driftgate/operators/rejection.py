@@ -22,7 +22,7 @@ SYMPTOMS = {
     "patients_lost": "1 - try_divide(now.patients, was.patients)",
     "feeds_lost": "1 - try_divide(now.feeds, was.feeds)",
     "duplicates_gained": "now.repeated - was.repeated",
-    "nulls_gained": "array_max(zip_with(now.nulls, was.nulls, (later, earlier) -> later - earlier))",
+    "nulls_gained": "array_max(zip_with(now.nulls, was.nulls, (a, b) -> a - b))",
     "amounts_moved": "1 - exp(-abs(now.log_amount - was.log_amount))",
     "dates_stalled": "int(now.newest <= was.newest)",
 }
@@ -44,14 +44,16 @@ def _snapshot_traits(series: DataFrame, events: DataFrame) -> DataFrame:
         {"patient_hash": key_hash(PATIENT), "key_hash": key_hash(BUSINESS_KEY)}
     )
     nulls = ", ".join(f"count_if({name} IS NULL) / count(*)" for name in _WATCHED_FOR_NULLS)
+    keys = distinct("if(is_keyed, key_hash, NULL)")
+    log_thousandths = "sum(bigint(1000 * ln(paid_cents)))"
     traits = aggregate(
         hashed,
         SNAPSHOT_ID,
         "count(*) AS events",
         f"{distinct('if(has_patient, patient_hash, NULL)')} AS patients",
         f"{distinct('feed')} AS feeds",
-        f"1 - try_divide({distinct('if(is_keyed, key_hash, NULL)')}, count_if(is_keyed)) AS repeated",
-        "try_divide(sum(bigint(1000 * ln(paid_cents))), 1000 * count_if(paid_cents > 0)) AS log_amount",
+        f"1 - try_divide({keys}, count_if(is_keyed)) AS repeated",
+        f"try_divide({log_thousandths}, 1000 * count_if(paid_cents > 0)) AS log_amount",
         f"max(business_date) FILTER (WHERE business_date <= {utc_day_sql('loaded_at')}) AS newest",
         f"array({nulls}) AS nulls",
     )

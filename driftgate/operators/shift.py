@@ -28,7 +28,8 @@ FEATURES = {
     "feed": "feed",
     "code": "code",
     "quarter": "trunc(business_date, 'quarter')",
-    "amount": "bigint(sign(paid_cents) * pow(2, floor(log2(greatest(abs(double(paid_cents)), 1)))))",
+    "amount": "coalesce(try_cast(sign(paid_cents) * pow(2, floor(log2(abs(double(paid_cents))))) "
+    "AS bigint), paid_cents)",
     "unknowns": f"""concat_ws(' ', if(event_id IS NULL, 'id', NULL),
                               if({PATIENT_IDENTIFIED}, NULL, 'patient'),
                               if(provider_id IS NULL, 'provider', NULL))""",

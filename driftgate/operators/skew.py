@@ -14,7 +14,9 @@ from driftgate.session import checkpoint
 MAX_WINDOW_ROWS = 50_000
 
 
-def lookup(rows: DataFrame, values: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, values: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Join ``rows`` to ``values``, which has at most one row per key. Null keys match each other.
 
     Adaptive execution splits a hot partition of a join only if both sides come straight from a

@@ -16,7 +16,7 @@ from driftgate.operators.gate import UNDER_REVIEW
 
 # The subject and the text of a message; %s is the target.
 SUBJECT = "QA Report & Alerts for %s"
-BODY = "The release of %s that awaits review has been processed. Alerts raised: %d. See the reports."
+BODY = "The reports on the release of %s that awaits review are attached. Alerts raised: %d."
 
 
 def run_summary(gated: DataFrame, details: DataFrame, run_time: datetime) -> DataFrame:

@@ -62,7 +62,7 @@ def write_deduplicated(
 
 
 def write_validated(source: Source, tables: Sequence[Table], folder: str) -> list[SortedCopy]:
-    """Copy the valid rows of ``tables`` and quarantine the others, in one pass without a shuffle."""
+    """Copy the valid rows of ``tables`` and quarantine the rest, in one pass without a shuffle."""
 
     def judged(table: Table) -> DataFrame:
         return validate(source.read([table.name]), table)

@@ -81,7 +81,8 @@ def check_frames(
     target = local_frame(
         source.spark,
         [("", "", profile.name, "new", "previous")],
-        ", ".join(f"{name} string" for name in (*TARGET, "profile", "new_suffix", "previous_suffix")),
+        "db_name string, schema_name string, profile string, "
+        "new_suffix string, previous_suffix string",
     )
     book = STANDARD_BOOK.with_profile(profile)
     inputs = pin(check_inputs(target, source.catalog(), book))
@@ -90,7 +91,7 @@ def check_frames(
     return table_overview(pin(measure_snapshots(source, inputs.frame, book)).frame).drop(*TARGET)
 
 
-def _rows(source: Source, wanted: Pinned, tables: list[Table], checks: tuple[str, ...]) -> DataFrame:
+def _rows(source: Source, wanted: Pinned, tables: list[Table], checks: Sequence[str]) -> DataFrame:
     """Stack the rows that ``checks`` read, each with the ``id`` of its snapshot.
 
     Tables that are checked by the same columns have the same *shape*, and share a scan.

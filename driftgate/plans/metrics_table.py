@@ -19,7 +19,7 @@ _SCHEMA = (
 
 
 def snapshot_metrics(snapshots: DataFrame, events: DataFrame) -> DataFrame:
-    """Measure the ``events`` of ``snapshots``. A table without a key has null ``duplicate_rows``."""
+    """Measure the ``events`` of ``snapshots``; ``duplicate_rows`` is null where there is no key."""
     events = with_snapshot_id(events)
     newest = {"max_date": "business_date"}
     volume = distinct_entities(events, PATIENT, SNAPSHOT_ID, "has_patient", newest)

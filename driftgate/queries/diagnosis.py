@@ -12,7 +12,7 @@ from driftgate.queries.inputs import open_comparison, open_gated
 
 
 def silent_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find faults that raise no alert: falling dates, growth from zero, breaches lost in rounding."""
+    """Find faults that raise no alert: falling dates, growth from zero, breaches rounded away."""
     return drift.silent_breaches(open_comparison(spark, data_dir))
 
 

@@ -23,7 +23,7 @@ def duplicate_rate_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def freshness_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how far each release's dates lag, how far they advanced, and how long they stood still."""
+    """Show how far each release's dates lag, how far they advanced, and how long they stalled."""
     return history.freshness_history(*open_history(spark, data_dir, DATED_TABLES))
 
 

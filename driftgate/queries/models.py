@@ -33,5 +33,5 @@ def release_rejection_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def release_shift_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the columns, alone or in twos, by which a model can tell new rows from the baseline's."""
+    """Find the columns, alone or in twos, by which a model tells new rows from the baseline's."""
     return shift.release_shift(open_comparison(spark, data_dir))

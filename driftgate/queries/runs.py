@@ -49,7 +49,7 @@ def _review(
 def qa_run(
     spark: SparkSession, data_dir: str, output: str | None = None, run_time: datetime = REPORT_TIME
 ) -> DataFrame:
-    """Run the whole review from a CSV copy of the registry, and return the summary that it wrote."""
+    """Run the whole review from a CSV copy of the registry, and return the written summary."""
     source = StackedSource(spark, data_dir)
     output = output or work_folder(spark, "reports")
     return run_qa(export_registry(source), source, output, run_time).summary.read()

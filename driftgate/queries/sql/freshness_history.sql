@@ -15,6 +15,7 @@ runs AS (
 SELECT db_name, schema_name, table_name, suffix, min_date, max_date,
        (make_timestamp(epoch_us(created_at))::DATE - max_date)::INT AS lag_days,
        advance_days,
-       (row_number() OVER (PARTITION BY db_name, schema_name, table_name, run ORDER BY place) - 1)::INT
+       row_number() OVER (PARTITION BY db_name, schema_name, table_name, run
+                          ORDER BY place)::INT - 1
            AS stale_streak
 FROM runs

@@ -2,31 +2,38 @@
 -- uses: event_snapshots
 WITH flags AS (
     SELECT 'MEDICAL_EVENTS' AS table_name, db_name, schema_name, suffix,
-           count(*) - count(COLUMNS(* EXCLUDE (db_name, schema_name, suffix))) AS "\0", count(*) AS n
+           count(*) - count(COLUMNS(* EXCLUDE (db_name, schema_name, suffix))) AS "\0",
+           count(*) AS n
     FROM medical_events GROUP BY GROUPING SETS ((db_name, schema_name, suffix), ())
     UNION ALL BY NAME
     SELECT 'PHARMACY_EVENTS' AS table_name, db_name, schema_name, suffix,
-           count(*) - count(COLUMNS(* EXCLUDE (db_name, schema_name, suffix))) AS "\0", count(*) AS n
+           count(*) - count(COLUMNS(* EXCLUDE (db_name, schema_name, suffix))) AS "\0",
+           count(*) AS n
     FROM pharmacy_events GROUP BY GROUPING SETS ((db_name, schema_name, suffix), ())
     UNION ALL BY NAME
     SELECT 'INPATIENT_EVENTS' AS table_name, db_name, schema_name, suffix,
-           count(*) - count(COLUMNS(* EXCLUDE (db_name, schema_name, suffix))) AS "\0", count(*) AS n
+           count(*) - count(COLUMNS(* EXCLUDE (db_name, schema_name, suffix))) AS "\0",
+           count(*) AS n
     FROM inpatient_events GROUP BY GROUPING SETS ((db_name, schema_name, suffix), ())
     UNION ALL BY NAME
     SELECT 'NON_INPATIENT_EVENTS' AS table_name, db_name, schema_name, suffix,
-           count(*) - count(COLUMNS(* EXCLUDE (db_name, schema_name, suffix))) AS "\0", count(*) AS n
+           count(*) - count(COLUMNS(* EXCLUDE (db_name, schema_name, suffix))) AS "\0",
+           count(*) AS n
     FROM non_inpatient_events GROUP BY GROUPING SETS ((db_name, schema_name, suffix), ())
     UNION ALL BY NAME
     SELECT 'MEDICAL_HEADERS' AS table_name, db_name, schema_name, suffix,
-           count(*) - count(COLUMNS(* EXCLUDE (db_name, schema_name, suffix))) AS "\0", count(*) AS n
+           count(*) - count(COLUMNS(* EXCLUDE (db_name, schema_name, suffix))) AS "\0",
+           count(*) AS n
     FROM medical_headers GROUP BY GROUPING SETS ((db_name, schema_name, suffix), ())
     UNION ALL BY NAME
     SELECT 'MEDICAL_SERVICE_LINES' AS table_name, db_name, schema_name, suffix,
-           count(*) - count(COLUMNS(* EXCLUDE (db_name, schema_name, suffix))) AS "\0", count(*) AS n
+           count(*) - count(COLUMNS(* EXCLUDE (db_name, schema_name, suffix))) AS "\0",
+           count(*) AS n
     FROM medical_service_lines GROUP BY GROUPING SETS ((db_name, schema_name, suffix), ())
     UNION ALL BY NAME
     SELECT 'PHARMACY' AS table_name, db_name, schema_name, suffix,
-           count(*) - count(COLUMNS(* EXCLUDE (db_name, schema_name, suffix))) AS "\0", count(*) AS n
+           count(*) - count(COLUMNS(* EXCLUDE (db_name, schema_name, suffix))) AS "\0",
+           count(*) AS n
     FROM pharmacy GROUP BY GROUPING SETS ((db_name, schema_name, suffix), ())
 ),
 counts AS (

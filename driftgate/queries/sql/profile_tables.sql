@@ -1,5 +1,7 @@
 -- The tables of the built-in profiles, with the columns and labels of their checks.
-SELECT *, if(profile = 'ht', ['patient_token_1', 'patient_token_2'], ['patient_id']) AS patient_columns,
+SELECT *,
+       if(profile = 'ht', ['patient_token_1', 'patient_token_2'], ['patient_id'])
+           AS patient_columns,
        event_id IS NOT NULL OR dates IS NOT NULL OR starts_with(table_name, 'PATIENT_')
            AS has_patients,
        table_name IN ('ALLOWED_AMOUNTS', 'VISIT_SUMMARIES') AS optional
@@ -20,7 +22,8 @@ FROM (
         ('ht', 'MEDICAL_SERVICE_LINES', NULL, NULL,
          ['service_to', 'service_from', 'date_of_service'],
          'MAX SERVICE_LINE DATE', 'SERVICE LINE DATE'),
-        ('ht', 'PHARMACY', 'claim_id', 'pharmacy', ['fill_date'], 'MAX RX FILL_DATE', 'RX FILL DATE')
+        ('ht', 'PHARMACY', 'claim_id', 'pharmacy',
+         ['fill_date'], 'MAX RX FILL_DATE', 'RX FILL DATE')
     ) AS events(profile, table_name, event_id, prefix, dates, label, bucket)
     UNION ALL BY NAME
     SELECT profile, unnest(names) AS table_name FROM (VALUES

@@ -38,7 +38,7 @@ def read_targets(spark: SparkSession, path: str) -> DataFrame:
 
     # A file with line breaks in its cells is read by one task, so the ids count its lines.
     columns = {"line_no": "monotonically_increasing_id() + 1"} if "line_no" not in names else {}
-    columns |= {name: "bigint(line_no)" if name == "line_no" else quote_name(name) for name in names}
+    columns |= {c: "bigint(line_no)" if c == "line_no" else quote_name(c) for c in names}
     columns |= {name: f"coalesce({name}, '')" for name in _REQUIRED}
     columns |= {name: "string(NULL)" for name in HEADERS if name not in names}
     return cells.toDF(*names).selectExpr(

@@ -58,4 +58,4 @@ class Reports:
             for target, location in table.locations().items():
                 paths[target].append(f"{table.path}/{location}".removeprefix(f"{self.folder}/"))
         schema = "db_name string, schema_name string, attachments array<string>"
-        return local_frame(self.spark, ((*target, found) for target, found in paths.items()), schema)
+        return local_frame(self.spark, ((*target, paths[target]) for target in paths), schema)

@@ -21,7 +21,7 @@ _LISTING_SCHEMA = ", ".join(f"{name} string" for name in SNAPSHOT)
 
 
 class SnapshotStore:
-    """The snapshots of ``tables`` under ``folder``, with a listing that knows the empty ones too."""
+    """The snapshots of ``tables`` under ``folder``, with a listing that knows empty ones too."""
 
     def __init__(self, spark: SparkSession, folder: str, tables: Sequence[Table]) -> None:
         self.spark = spark
@@ -65,7 +65,7 @@ class SnapshotStore:
             return with_columns_present(stored.read(), summed).selectExpr(*SNAPSHOT, *summed)
 
         written = [stored for stored in self._tables.values() if stored.exists()]
-        entries = with_columns_present(self._listing.read(), summed).selectExpr("*", "true AS entry")
+        entries = with_columns_present(self._listing.read(), summed).selectExpr("*", "1 AS entry")
         snapshots = aggregate(
             stack([*concurrently(self.spark, amounts, written), entries]),
             SNAPSHOT,

@@ -79,7 +79,7 @@ def track_duplicate_rate(rows: DataFrame, path: str, table: Table) -> StreamJob:
 
 
 def load_without_resends(rows: DataFrame, path: str) -> StreamJob:
-    """Append each row on its first arrival; a row that differs only in ``loaded_at`` is a resend."""
+    """Append each row on its first arrival; one that differs only in ``loaded_at`` is a resend."""
     stored = StoredTable(rows.sparkSession, path, schema=rows.schema)
     content = [quote_name(name) for name in rows.columns if name != "loaded_at"]
 

@@ -24,6 +24,7 @@ _VALUES = {
     "claim_note": [None, "", _LONG_NOTE + "a", _LONG_NOTE + "b"],
 }
 _DAYS = [None, None, date(1900, 1, 1), *(date(2024, 12, 30) + timedelta(days=n) for n in range(5))]
+_SUFFIXES = ["V9", "V10", "007", "1", "2"]
 _PAUSES = [0, 30, 60, 120, 121, 150, 240, 700, 1439, 1440]
 _MANIFESTS = [
     '["T_@", "PLANS_@", "PHARMACY_@"]',
@@ -33,6 +34,7 @@ _MANIFESTS = [
     ' "T\\u005f@" ',
     "T_@",
 ]
+# Corrupted on purpose.
 _BROKEN_MANIFESTS = [None, "", "[]", '["PLANS"]', '{"a": "T_@"', '["T_@"] x', '["T_@",]', "T_"]
 _STATUSES = ["QA", " QA\t", "qa", "LATEST", "\u3000LATEST", "ARCHIVED", "REJECTED", "", None]
 _CELLS = {
@@ -45,10 +47,16 @@ _CELLS = {
         "SERVICE LINE DATE LATEST",
         "SERVICE_DATE",
     ],
-    "RESULT": [None, "2024-02-29", "\t20240229 ", "02/29/2024", "2024-02-29T1", "2023-02-29", "2024-2-9"],
+    "RESULT": [
+        *("2024-02-29", "\t20240229 ", "02/29/2024", "2024-02-29T1", "2024-03-01"),
+        *(None, "2023-02-29", "2024-2-9"),
+    ],
     "TABLE_NAME": [None, "\xa0", " A_B "],
     "Table": ["", "_C_"],
-    "ROW_DELTA_PCT": [None, "2", "2.004", "-2.005", "+1e1", "NaN", "3,5", ".5e1", "7.", "1e999", "3d"],
+    "ROW_DELTA_PCT": [
+        *("2", "2.004", "-2.005", "+1e1", ".5e1", "7."),
+        *(None, "NaN", "3,5", "1e999", "3d"),
+    ],
     "patient_delta_pct": ["-2", " 1234567.125\n", "Infinity", "4.1%", "0x10"],
     "rx_duplicate_percentage": ["0", "-0.0", "0.004", "1.005"],
     "DUPLICATE_PERCENTAGE": ["12.5", "", "-3"],
@@ -87,7 +95,7 @@ def _deliver(
     for table in profile.tables:
         stored_in = table.name.lower() if table.event_id else "reference_rows"
         rows: list[dict] = []
-        for age, suffix in enumerate(["V9", "V10", "007", "1", "2"]):
+        for age, suffix in enumerate(_SUFFIXES):
             rows = _next_rows(random, stored_in, rows)
             snapshot = Snapshot(*target, table.name, suffix)
             warehouse.rows[stored_in] += [{**row, **snapshot._asdict()} for row in rows]
@@ -105,7 +113,7 @@ def _log_at_random(warehouse: Warehouse, random: Random, db_name: str) -> None:
             "db_name": db_name,
             "cohort_id": random.choice([None, "", "a", "B", "\uffff", "\U0001f600"]),
             "status": random.choice(_STATUSES),
-            "table_info": manifest and manifest.replace("@", random.choice(["V9", "007", "1", "2"])),
+            "table_info": manifest and manifest.replace("@", random.choice(_SUFFIXES)),
             "run_start_time": random.choice([None, START, START, START + timedelta(days=1)]),
         }
         warehouse.rows["cohort_metadata"] += [entry] * random.choice([1, 1, 2])

@@ -35,7 +35,8 @@ _CLAIM = f"feed:text provider_id:long code:text paid_cents:long loaded_at:time {
 _LAYOUTS = {
     "qa_targets": "line_no:long db_name:text schema_name:text fabric:text status:text email:text "
     "remark:text",
-    "cohort_metadata": "cohort_id:text db_name:text status:text table_info:text run_start_time:time",
+    "cohort_metadata": "cohort_id:text db_name:text status:text table_info:text "
+    "run_start_time:time",
     "table_catalog": "object_name:text db_name:text schema_name:text column_names:texts "
     "created_at:time",
     "medical_events": f"medical_event_id:long patient_id:long service_date:date {_CLAIM}",
@@ -78,8 +79,8 @@ class Warehouse:
         """Log a release a day after the last one, and list its tables in the catalog."""
         at = START + timedelta(days=len(self.rows["cohort_metadata"]))
         manifest = json.dumps([f"{table.name}_{suffix}" for table in profile.tables])
-        entry = {"cohort_id": suffix, "status": status, "table_info": manifest, "run_start_time": at}
-        self.add("cohort_metadata", db_name=db_name, **entry)
+        entry = {"status": status, "table_info": manifest, "run_start_time": at}
+        self.add("cohort_metadata", db_name=db_name, cohort_id=suffix, **entry)
         self.list_object(db_name, "INTERNAL", "COHORT_METADATA", [], START)
         for table in profile.tables:
             columns = [*table.key, *table.entity, *table.dates]
@@ -99,11 +100,9 @@ class Warehouse:
         self.add("table_catalog", **address, column_names=columns, created_at=at)
 
     def unlist(self, db_name: str, name: str, schema_name: str = "S") -> None:
-        self.rows["table_catalog"] = [
-            row
-            for row in self.rows["table_catalog"]
-            if (row["db_name"], row["schema_name"], row["object_name"]) != (db_name, schema_name, name)
-        ]
+        address = {"db_name": db_name, "schema_name": schema_name, "object_name": name}
+        listed = self.rows["table_catalog"]
+        listed[:] = [row for row in listed if not address.items() <= row.items()]
 
     def event(
         self, table: str, db_name: str, suffix: str, event_id: int | None, copies: int = 1, **values
@@ -114,7 +113,8 @@ class Warehouse:
     def write(self, folder: Path) -> str:
         folder.mkdir(parents=True, exist_ok=True)
         for table, schema in SCHEMAS.items():
-            pq.write_table(pa.Table.from_pylist(self.rows[table], schema), folder / f"{table}.parquet")
+            rows = pa.Table.from_pylist(self.rows[table], schema)
+            pq.write_table(rows, folder / f"{table}.parquet")
         return str(folder)
 
 

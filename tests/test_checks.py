@@ -136,7 +136,8 @@ def test_a_damaged_file_fails_only_the_checks_that_read_it(spark, tmp_path):
     warehouse.under_review("A", HT)
     warehouse.under_review("B", PLAID)
     folder = warehouse.write(tmp_path)
-    Path(folder, "medical_headers.parquet").write_text("deliberately corrupted for this test")
+    damaged = Path(folder, "medical_headers.parquet")
+    damaged.write_text("not Parquet")  # corruption made up for the test
     details = review_of(spark, folder).details
     outcomes = details.selectExpr("db_name", "check_name", "left(error, 12)").distinct()
     assert rows_of(outcomes) == [

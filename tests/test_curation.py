@@ -40,7 +40,8 @@ def test_kept_and_quarantined_rows_are_the_input_even_after_a_rerun(spark, hosti
     for _ in range(2):
         (copy,) = write_deduplicated(source, [MEDICAL_HEADERS], snapshots, str(tmp_path))
     given = read_selected(source, MEDICAL_HEADERS, snapshots)
-    assert rows_of(copy.accepted().unionByName(copy.quarantined()), *given.columns) == rows_of(given)
+    written = copy.accepted().unionByName(copy.quarantined())
+    assert rows_of(written, *given.columns) == rows_of(given)
     removed = sum(row["removed_rows"] for row in records(copy.accepted()))
     assert removed == copy.quarantined().count() > 0
 
@@ -88,7 +89,8 @@ def test_releases_are_merged_once_and_only_for_their_targets(spark, tmp_path):
         current.promote(third.withColumn("paid_cents", F.expr("bigint(db_name)")), third)
     assert states() == merged
     current.promote(third, third)
-    assert [row[-1] for row in states()] == ["deleted", "deleted", "unchanged", "inserted", "unchanged"]
+    later = ["deleted", "deleted", "unchanged", "inserted", "unchanged"]
+    assert [row[-1] for row in states()] == later
 
 
 def test_metrics_are_measured_again_only_for_snapshots_that_changed(spark, tmp_path):

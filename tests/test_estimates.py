@@ -43,7 +43,8 @@ def test_patient_estimates_are_within_one_percent(spark, data_dir, listed):
     assert found.keys() == listed.keys()
     for snapshot, row in found.items():
         exact = listed[snapshot]
-        assert key(row, ["row_count", "previous_suffix"]) == key(exact, ["row_count", "previous_suffix"])
+        assert row["row_count"] == exact["row_count"]
+        assert row["previous_suffix"] == exact["previous_suffix"]
         assert row["patient_estimate"] == pytest.approx(exact["patient_count"], rel=0.01)
         before = found.get((*snapshot[:3], row["previous_suffix"]), {}).get("patient_estimate")
         change = 100 * (row["patient_estimate"] / before - 1) if before else None
@@ -72,7 +73,8 @@ def test_sketches_keep_their_error_and_size_far_beyond_their_capacity(spark):
         "string(NULL) AS patient_token_2",
     )
     events = as_events(claims, PHARMACY)
-    series = events.select(*SNAPSHOT).distinct().selectExpr("*", "0 AS created_at", "0 AS previous_suffix")
+    named = events.select(*SNAPSHOT).distinct()
+    series = named.selectExpr("*", "0 AS created_at", "NULL AS previous_suffix")
     counts = {r["suffix"]: r for r in records(operators.approx_patient_drift(series, events))}
     assert counts["1"]["patient_estimate"] == pytest.approx(900_000, rel=0.01)
     assert counts["2"]["patient_estimate"] == pytest.approx(600_000, rel=0.01)
@@ -83,7 +85,8 @@ def test_sketches_keep_their_error_and_size_far_beyond_their_capacity(spark):
     assert shared["union_estimate"] == pytest.approx(1_100_000, rel=0.04)
     assert shared["shared_estimate"] == pytest.approx(400_000, abs=44_000)
 
-    unknown = events.where("int(patient_token_1) < 20000").withColumn("patient_token_1", F.lit(None))
+    few = events.where("int(patient_token_1) < 20000")
+    unknown = few.withColumn("patient_token_1", F.lit(None))
     (heavy,) = records(operators.heavy_patient_values(events.union(unknown)))
     assert key(heavy, PATIENT) == (None, None, None)
     assert heavy["row_estimate"] == pytest.approx(20_000, abs=0.005 * 1_520_000)
@@ -104,7 +107,8 @@ def test_heavy_values_are_all_found_and_light_ones_left_out(spark, data_dir, sna
     value = ["table_name", *PATIENT]
     exact = Counter(key(row, value) for rows in snapshots.values() for row in rows)
     totals = Counter(row["table_name"] for rows in snapshots.values() for row in rows)
-    found = {key(row, value): row for row in records(estimates.heavy_patient_values(spark, data_dir))}
+    reported = records(estimates.heavy_patient_values(spark, data_dir))
+    found = {key(row, value): row for row in reported}
     assert {at for at, count in exact.items() if count >= 0.01 * totals[at[0]]} <= found.keys()
     for at, row in found.items():
         assert row["table_rows"] == totals[at[0]]
@@ -113,7 +117,7 @@ def test_heavy_values_are_all_found_and_light_ones_left_out(spark, data_dir, sna
 
 def test_quantiles_are_amounts_of_the_right_rank(spark, data_dir, snapshots, listed):
     amounts = {
-        at: sorted(row["paid_cents"] for row in snapshots.get(at, []) if row["paid_cents"] is not None)
+        at: sorted(e["paid_cents"] for e in snapshots.get(at, []) if e["paid_cents"] is not None)
         for at in listed
     }
     rows = records(estimates.amount_quantile_drift(spark, data_dir))
@@ -122,7 +126,8 @@ def test_quantiles_are_amounts_of_the_right_rank(spark, data_dir, snapshots, lis
     for row in rows:
         values = amounts[key(row)]
         rank, slack = row["percentile"] * len(values) / 100, 0.001 * len(values) + 1
-        first, last = bisect_left(values, row["paid_cents"]) + 1, bisect_right(values, row["paid_cents"])
+        first = bisect_left(values, row["paid_cents"]) + 1
+        last = bisect_right(values, row["paid_cents"])
         assert row["value_count"] == len(values)
         assert first <= last and first - slack <= rank <= last + slack
         before = (*key(row, SERIES), listed[key(row)]["previous_suffix"], row["percentile"])

@@ -154,7 +154,8 @@ def test_non_inpatient_is_not_taken_for_inpatient(evaluate):
 
 
 def test_key_hash_tells_where_the_null_is(spark):
-    pairs = local_frame(spark, [("x", None), (None, "x"), (None, None), ("", "x")], "a string, b string")
+    keys = [("x", None), (None, "x"), (None, None), ("", "x")]
+    pairs = local_frame(spark, keys, "a string, b string")
     assert pairs.select(key_hash(["a", "b"])).distinct().count() == 4
 
 

@@ -17,7 +17,8 @@ LABELS_SQL = """
 SELECT DISTINCT db_name, schema_name, suffix,
        CASE status WHEN 'REJECTED' THEN 1 WHEN 'ARCHIVED' THEN 0 WHEN 'LATEST' THEN 0 END AS label
 FROM event_snapshots
-LEFT JOIN (SELECT db_name, suffix, arg_min(status, position) AS status FROM log_entries GROUP BY ALL)
+LEFT JOIN (SELECT db_name, suffix, arg_min(status, position) AS status
+           FROM log_entries GROUP BY ALL)
      USING (db_name, suffix)
 WHERE previous_suffix IS NOT NULL
 """
@@ -64,7 +65,8 @@ def test_the_shift_model_finds_a_change_that_only_two_columns_together_reveal(sp
     for event_id in range(3000):
         feed, row = event_id % 2, {"paid_cents": 2 ** (event_id % 7)}
         for suffix, code in (("1", feed), ("2", 1 - feed)):
-            warehouse.event("medical_events", "A", suffix, event_id, feed=f"{feed}", code=f"{code}", **row)
+            swapped = {"feed": f"{feed}", "code": f"{code}"}
+            warehouse.event("medical_events", "A", suffix, event_id, **swapped, **row)
             warehouse.event("pharmacy_events", "A", suffix, event_id, code=f"{event_id}", **row)
     rows = records(release_shift_model(spark, warehouse.write(tmp_path)))
 

@@ -34,7 +34,8 @@ def test_a_hot_group_is_numbered_across_tasks_like_in_a_window(spark):
         "if(id % 10 = 0, id % 70, NULL) AS g", "if(id % 3 = 0, id, NULL) AS x"
     )
     order = [F.desc_nulls_last("x")]
-    in_window = rows.withColumn("position", F.row_number().over(Window.partitionBy("g").orderBy(*order)))
+    window = Window.partitionBy("g").orderBy(*order)
+    in_window = rows.withColumn("position", F.row_number().over(window))
     with settings(spark, NO_COALESCING):
         numbered = number_rows(rows, ["g"], order, max_window_rows=100)
         assert rows_of(numbered) == rows_of(in_window)

@@ -19,7 +19,7 @@ SMALL = Profile("small", (MEDICAL_EVENTS, Table("PHARMACY_EVENTS", entity=("pati
 BOOK = (
     CheckBook()
     .with_profile(SMALL)
-    .with_check("own", "SELECT count(*) AS n FROM {{DB}}.{{SCHEMA}}.MEDICAL_EVENTS_{{LATEST_SUFFIX}}")
+    .with_check("own", "SELECT count(*) FROM {{DB}}.{{SCHEMA}}.MEDICAL_EVENTS_{{LATEST_SUFFIX}}")
 )
 
 
@@ -93,7 +93,8 @@ def test_snapshots_may_differ_in_their_column_types(spark, stacked, root):
 
 
 def test_a_damaged_log_stops_no_other_database(spark, stacked, root):
-    (root / "A/INTERNAL/COHORT_METADATA/z.parquet").write_text("deliberately corrupted for this test")
+    damaged = root / "A/INTERNAL/COHORT_METADATA/z.parquet"
+    damaged.write_text("not Parquet")  # corruption made up for the test
     registry = stacked.registry()
     review = Review.of_registry(FolderSource(spark, registry, str(root)), registry, START, BOOK)
     assert rows_of(review.summary, "db_name", "status", "error_count") == [

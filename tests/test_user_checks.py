@@ -32,14 +32,15 @@ def test_placeholders_are_bound_for_each_target(review_with):
                        (SELECT count(*) FROM {NEW}) AS later, count(*)::VARCHAR AS earlier
                 FROM {PREVIOUS};"""
     details = review_with(NO_CHECKS.with_check("sizes", check)).details
-    assert rows_of(details, "about", "later", "earlier") == [("B.S 1", 3, "1"), ("O'Neil.S 1", 3, "1")]
+    sizes = rows_of(details, "about", "later", "earlier")
+    assert sizes == [("B.S 1", 3, "1"), ("O'Neil.S 1", 3, "1")]
 
 
 def test_alert_inputs_are_found_by_name_in_any_case(review_with):
     dates = f"""SELECT 'fill_date latest' AS Test, max(fill_date) AS RESULT FROM {NEW}
                 UNION ALL SELECT 'fill_date previous', DATE '2020-01-01'
                 UNION ALL SELECT 'fill_date previous', max(fill_date) FROM {PREVIOUS}"""
-    changes = "SELECT 'MY_TABLE' AS `Table`, '-7.125' AS Row_Delta_Pct, 1 AS LAB_DUPLICATE_PERCENTAGE"
+    changes = "SELECT 'MY_TABLE' AS `Table`, '-7.125' AS Row_Delta_Pct, 1 AS DUPLICATE_PERCENTAGE"
     review = review_with(NO_CHECKS.with_check("a", dates, "krd").with_check("b", changes, "krd"))
     assert rows_of(review.alerts, "db_name", "alert_type", "message") == [
         ("B", "MY_TABLE DUPLICATES", "Duplicates detected -> 1.00%"),
@@ -102,7 +103,7 @@ def test_a_folder_gives_defaults_and_replacements_per_profile(spark, review_with
 
 def test_the_example_folder_agrees_with_sql_on_its_default_check(spark, sample_dir):
     rows = records(user_defined_checks(spark, sample_dir))
-    assert {row["check_name"] for row in rows} == {"paid_fills", "provider_roster", "last_discharge"}
+    assert {r["check_name"] for r in rows} == {"paid_fills", "provider_roster", "last_discharge"}
     assert {row["error"] for row in rows} <= {None, "MISSING_TABLE"}
     fills = {(r["db_name"], r["schema_name"]): r for r in rows if r["check_name"] == "paid_fills"}
     expected = duck(sample_dir, expected_sql("custom_check_run")).to_pylist()
