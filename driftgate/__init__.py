@@ -1,6 +1,6 @@
 """Release-over-release data quality checks on Spark."""
 
-from driftgate.checkbook import STANDARD_BOOK, CheckBook, ReleasePair, SqlCheck
+from driftgate.checkbook import STANDARD_BOOK, CheckBook
 from driftgate.columns import Snapshot
 from driftgate.plans.measuring import check_frames
 from driftgate.plans.review import Review, run_qa
@@ -11,6 +11,7 @@ from driftgate.sources.named import CatalogSource, FolderSource
 from driftgate.sources.registry import read_targets, write_targets
 from driftgate.sources.reports import Reports
 from driftgate.sources.stacked import StackedSource
+from driftgate.user_checks import ReleasePair, SqlCheck
 
 __all__ = [
     "STANDARD_BOOK",

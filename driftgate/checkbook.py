@@ -2,16 +2,11 @@
 
 from __future__ import annotations
 
-import re
-import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
-
-from driftgate.columns import Snapshot
-from driftgate.functions.text import quote_text
 from driftgate.profiles import BUILT_IN_PROFILES, Profile
+from driftgate.user_checks import SqlCheck, UserCheck
 
 FRESHNESS = "freshness"
 DUPLICATES = "duplicates"
@@ -19,73 +14,6 @@ VOLUME = "volume"
 STANDARD_CHECKS = (FRESHNESS, DUPLICATES, VOLUME)
 
 
-@dataclass(frozen=True)
-class ReleasePair:
-    """One target's release under review and its baseline, as handed to a user's check."""
-
-    spark: SparkSession
-    db_name: str
-    schema_name: str
-    new_suffix: str
-    previous_suffix: str
-    read_snapshot: Callable[[Snapshot], DataFrame]
-
-    def new(self, table: str) -> DataFrame:
-        return self._read(table, self.new_suffix)
-
-    def previous(self, table: str) -> DataFrame:
-        return self._read(table, self.previous_suffix)
-
-    def _read(self, table: str, suffix: str) -> DataFrame:
-        return self.read_snapshot(Snapshot(self.db_name, self.schema_name, table, suffix))
-
-
-UserCheck = Callable[[ReleasePair], DataFrame]
-
-_SNAPSHOT_NAME = r"\{\{DB\}\}\.\{\{SCHEMA\}\}\.(\w+)_\{\{(REVIEW|LATEST)_SUFFIX\}\}"
-_SNAPSHOT_USE = re.compile(rf"((?i:IDENTIFIER)\s*\(\s*')?{_SNAPSHOT_NAME}(?(1)'\s*\))")
-_PLACEHOLDER = re.compile(r"\{\{(DB|SCHEMA|REVIEW_SUFFIX|LATEST_SUFFIX)\}\}")
-_UNSIZED_VARCHAR = re.compile(r"(?i)::\s*VARCHAR\b(?!\s*\()")
-
-
-@dataclass(frozen=True)
-class SqlCheck:
-    """A check written as one Spark SQL query.
-
-    The query names a new snapshot ``{{DB}}.{{SCHEMA}}.<TABLE>_{{REVIEW_SUFFIX}}`` and its baseline
-    ``{{DB}}.{{SCHEMA}}.<TABLE>_{{LATEST_SUFFIX}}``, bare or inside ``IDENTIFIER('...')``. These
-    are bound to DataFrames, so the same text works on every kind of source. Inside other string
-    literals the four placeholders stand for their values. ``::VARCHAR`` is read as ``::STRING``.
-    """
-
-    text: str
-
-    def __call__(self, pair: ReleasePair) -> DataFrame:
-        values = {
-            "DB": pair.db_name,
-            "SCHEMA": pair.schema_name,
-            "REVIEW_SUFFIX": pair.new_suffix,
-            "LATEST_SUFFIX": pair.previous_suffix,
-        }
-        views: dict[tuple[str, str], str] = {}
-
-        def view_of(use: re.Match[str]) -> str:
-            _, table, side = use.groups()
-            if (table, side) not in views:
-                rows = pair.new(table) if side == "REVIEW" else pair.previous(table)
-                views[table, side] = f"{table}_{uuid.uuid4().hex}"
-                rows.createTempView(views[table, side])
-            return views[table, side]
-
-        try:
-            query = _SNAPSHOT_USE.sub(view_of, _UNSIZED_VARCHAR.sub("::STRING", self.text))
-            query = _PLACEHOLDER.sub(lambda use: quote_text(values[use[1]])[1:-1], query)
-            return pair.spark.sql(query)
-        finally:
-            for view in views.values():
-                pair.spark.catalog.dropTempView(view)
-
-
 @dataclass(frozen=True)
 class CheckBook:
     """Check definitions by profile and check name. The profile None holds the defaults.

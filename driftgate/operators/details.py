@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from driftgate.columns import TARGET
 from driftgate.failures import NO_DEFINITION
 from driftgate.functions.dates import instant
-from driftgate.functions.text import quote_name
+from driftgate.functions.text import quote_name, quote_text
 from driftgate.operators.assignment import CHECK
 
 _ROW_LABELS = ["test", "table_name", "version"]
@@ -31,20 +31,25 @@ def _as_cell(name: str, kind: T.DataType) -> str:
     return f"{'hex' if isinstance(kind, T.BinaryType) else 'string'}({name}) AS {name}"
 
 
-def as_result(rows: DataFrame) -> DataFrame:
-    """Fit whatever a user's check returned into the report, and keep its order in ``row_no``.
+def as_result(rows: DataFrame, check_name: str) -> DataFrame:
+    """Fit whatever a user's check returned, after the target's two columns, into the report.
 
     Names become lower case, and a name that is taken gets the prefix ``result_``. Values that CSV
-    cannot hold become text. ``row_no`` rises from row to row but may leave gaps.
+    cannot hold become text. ``row_no`` rises in the order of the rows, but may leave gaps.
     """
-    names: list[str] = []
-    for name in (column.lower() for column in rows.columns):
-        while name in names or name in OWN_COLUMNS:
+    fields = rows.schema.fields[len(TARGET) :]
+    kinds: dict[str, T.DataType] = {}
+    for field in fields:
+        name = field.name.lower()
+        while name in kinds or name in OWN_COLUMNS:
             name = f"result_{name}"
-        names.append(name)
-    kinds = (field.dataType for field in rows.schema)
-    cells = (_as_cell(quote_name(name), kind) for name, kind in zip(names, kinds, strict=True))
-    return rows.toDF(*names).selectExpr(*cells, "monotonically_increasing_id() + 1 AS row_no")
+        kinds[name] = field.dataType
+    return rows.toDF(*TARGET, *kinds).selectExpr(
+        *TARGET,
+        f"{quote_text(check_name)} AS check_name",
+        *(_as_cell(quote_name(name), kind) for name, kind in kinds.items()),
+        "monotonically_increasing_id() + 1 AS row_no",
+    )
 
 
 def unresolved_releases(gated: DataFrame) -> DataFrame:

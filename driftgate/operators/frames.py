@@ -23,6 +23,11 @@ MAX_PINNED_ROWS = 50_000
 MAX_PINNED_BYTES = 32 << 20
 
 
+def text_schema(names: Iterable[str]) -> str:
+    """Return the schema of a table that holds only text."""
+    return ", ".join(f"{name} string" for name in names)
+
+
 def local_frame(
     spark: SparkSession, rows: Iterable[Sequence[Any]], schema: StructType | str
 ) -> DataFrame:

@@ -1,15 +1,20 @@
-"""Running every assigned check, so that one that fails stops no other."""
+"""Running every assigned check, so that one that fails stops no other.
+
+Work is first tried for all targets at once. Only what fails that way, or cannot be done that way,
+runs as one Spark job per target and check, which confines a failure to the check that causes it.
+"""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections import defaultdict
+from collections.abc import Callable, Iterable
 from functools import partial
-from typing import Any
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from driftgate.checkbook import DUPLICATES, FRESHNESS, VOLUME, CheckBook, ReleasePair
+from driftgate.checkbook import DUPLICATES, FRESHNESS, VOLUME, CheckBook
 from driftgate.columns import RELEASE, SNAPSHOT, TARGET, Snapshot
 from driftgate.failures import SPARK_FAILURES, MissingSnapshot, describe, error_text
 from driftgate.functions.text import quote_text
@@ -17,20 +22,42 @@ from driftgate.operators.assignment import CHECK, assign_checks, check_inputs
 from driftgate.operators.catalog import listed_snapshots
 from driftgate.operators.checks import duplicate_scorecard, freshness_report, volume_report
 from driftgate.operators.details import as_result
-from driftgate.operators.frames import Pinned, local_frame, pin, stack, stack_mixed, stack_pinned
+from driftgate.operators.frames import (
+    Pinned,
+    local_frame,
+    pin,
+    stack,
+    stack_mixed,
+    stack_pinned,
+    text_schema,
+)
 from driftgate.plans.measuring import measure_snapshots
 from driftgate.profiles import Profile
 from driftgate.session import concurrently
 from driftgate.sources.base import Source
+from driftgate.user_checks import ReleasePair, SqlCheck, UserCheck
 
 logger = logging.getLogger(__name__)
 
-Assignment = dict[str, Any]
-
 # A user's check may return any number of rows. Results above this size stay on the cluster.
 MAX_HELD_RESULT_ROWS = 1_000
 
 
+class Assignment(NamedTuple):
+    """One check of one target."""
+
+    db_name: str
+    schema_name: str
+    check_name: str
+    new_suffix: str
+    previous_suffix: str
+    profile: str | None
+
+    @property
+    def name(self) -> tuple[str, str, str]:
+        return self.db_name, self.schema_name, self.check_name
+
+
 def run_checks(source: Source, targets: DataFrame, book: CheckBook) -> DataFrame:
     """Run the checks of ``book`` and return their rows as one sparse table.
 
@@ -43,25 +70,49 @@ def run_checks(source: Source, targets: DataFrame, book: CheckBook) -> DataFrame
     if book.profiles:
         results += _standard_results(source, inputs.where("kind = 'standard'"), book)
     if any(not isinstance(definition, Profile) for definition in book.definitions.values()):
-        results += _user_results(source, assigned.where("kind = 'user'"), book)
+        results += _UserChecks(source, assigned.where("kind = 'user'"), book).results()
     results.append(assigned.where("error IS NOT NULL").selectExpr(*CHECK, "error"))
     return stack_mixed(results)
 
 
+def _assignments(assigned: DataFrame) -> list[Assignment]:
+    listed = pin(assigned.selectExpr(*Assignment._fields))
+    return sorted(Assignment(**record) for record in listed.records())
+
+
+def _one_by_one(
+    spark: SparkSession, checks: Iterable[Assignment], run: Callable[[Assignment], Pinned]
+) -> tuple[list[Pinned], DataFrame]:
+    """Run each check as a Spark job of its own; return the results and a table of the failures."""
+
+    def attempt(check: Assignment) -> Pinned | tuple[str, ...]:
+        try:
+            return run(check)
+        except Exception as failure:  # a user's function may raise anything
+            logger.warning("check %s failed: %s", ".".join(check.name), describe(failure))
+            return (*check.name, error_text(failure))
+
+    outcomes = concurrently(spark, attempt, checks)
+    results = [outcome for outcome in outcomes if isinstance(outcome, Pinned)]
+    failures = [outcome for outcome in outcomes if not isinstance(outcome, Pinned)]
+    return results, local_frame(spark, failures, text_schema([*CHECK, "error"]))
+
+
 def _standard_results(source: Source, inputs: DataFrame, book: CheckBook) -> list[DataFrame]:
-    """Measure everything at once; only if that fails, go check by check to confine the damage."""
+    def measure(condition: str) -> Pinned:
+        return pin(measure_snapshots(source, inputs.where(condition), book))
 
     def measure_one(check: Assignment) -> Pinned:
-        own = " AND ".join(f"{name} = {quote_text(check[name])}" for name in CHECK)
-        return pin(measure_snapshots(source, inputs.where(own), book))
+        return measure(f"({', '.join(CHECK)}) = ({', '.join(map(quote_text, check.name))})")
 
     try:
-        return _reports(pin(measure_snapshots(source, inputs, book)).frame, book)
+        return _reports(measure("true").frame, book)
     except SPARK_FAILURES as failure:
-        logger.warning("running the checks one by one after: %s", describe(failure))
-    measured, failures = _one_by_one(assign_checks(inputs).where("error IS NULL"), measure_one)
-    measured.append(pin(measure_snapshots(source, inputs.where("false"), book)))
-    return [*_reports(stack(stack_pinned(measured)), book), failures]
+        logger.warning("running the standard checks one by one after: %s", describe(failure))
+    checks = _assignments(assign_checks(inputs).where("error IS NULL"))
+    measured, failures = _one_by_one(source.spark, checks, measure_one)
+    metrics = stack(stack_pinned(measured or [measure("false")]))
+    return [*_reports(metrics, book), failures]
 
 
 def _reports(metrics: DataFrame, book: CheckBook) -> list[DataFrame]:
@@ -77,44 +128,84 @@ def _reports(metrics: DataFrame, book: CheckBook) -> list[DataFrame]:
     ]
 
 
-def _user_results(source: Source, assigned: DataFrame, book: CheckBook) -> list[DataFrame]:
-    releases = assigned.selectExpr(*TARGET, "explode(array(new_suffix, previous_suffix)) AS suffix")
-    in_use = listed_snapshots(source.catalog()).join(releases, RELEASE, "left_semi")
-    listed = {Snapshot(**record) for record in pin(in_use.selectExpr(*SNAPSHOT)).records()}
-
-    def read_listed(snapshot: Snapshot) -> DataFrame:
-        for spelling in (snapshot, snapshot._replace(table_name=snapshot.table_name.upper())):
-            if spelling in listed:
-                return source.read_snapshot(spelling)
-        raise MissingSnapshot(str(snapshot))
-
-    def run_one(check: Assignment) -> Pinned:
-        names = (check[name] for name in (*TARGET, "new_suffix", "previous_suffix"))
-        definition = book.checks_of(check["profile"])[check["check_name"]]
-        rows = as_result(definition(ReleasePair(source.spark, *names, read_listed)))
-        labels = (f"{quote_text(check[name])} AS {name}" for name in CHECK)
-        return pin(rows.selectExpr(*labels, "*"), MAX_HELD_RESULT_ROWS)
-
-    results, failures = _one_by_one(assigned, run_one)
-    return [*stack_pinned(results), failures]
-
-
-def _one_by_one(
-    assigned: DataFrame, run: Callable[[Assignment], Pinned]
-) -> tuple[list[Pinned], DataFrame]:
-    """Run each assigned check as a Spark job of its own; return the results and the failures."""
-    spark = assigned.sparkSession
-
-    def attempt(check: Assignment) -> Pinned | tuple[str, ...]:
-        name = tuple(check[column] for column in CHECK)
+class _UserChecks:
+    """The assigned checks that users wrote, which may read only snapshots in the catalog."""
+
+    def __init__(self, source: Source, assigned: DataFrame, book: CheckBook) -> None:
+        self._source = source
+        self._book = book
+        self._checks = _assignments(assigned)
+        suffixes = "explode(array(new_suffix, previous_suffix)) AS suffix"
+        in_use = listed_snapshots(source.catalog()).join(
+            assigned.selectExpr(*TARGET, suffixes), RELEASE, "left_semi"
+        )
+        self._listed = {Snapshot(**row) for row in pin(in_use.selectExpr(*SNAPSHOT)).records()}
+        self._table_names = {snapshot.table_name for snapshot in self._listed}
+
+    def results(self) -> list[DataFrame]:
+        spark = self._source.spark
+        alone, groups = [], defaultdict(list)
+        for check in self._checks:
+            if self._can_share_a_plan(check):
+                groups[check.check_name, self._definition(check)].append(check)
+            else:
+                alone.append(check)
+
+        results = []
+        outcomes = concurrently(spark, self._try_together, groups.values())
+        for checks, outcome in zip(groups.values(), outcomes, strict=True):
+            if outcome is None:
+                alone += checks
+            else:
+                results.append(outcome)
+        singles, failures = _one_by_one(spark, alone, self._run_alone)
+        return [*stack_pinned(results + singles), failures]
+
+    def _definition(self, check: Assignment) -> UserCheck:
+        return self._book.checks_of(check.profile)[check.check_name]
+
+    def _pair(self, check: Assignment) -> ReleasePair:
+        names = (check.db_name, check.schema_name, check.new_suffix, check.previous_suffix)
+        return ReleasePair(self._source.spark, *names, self._read_listed)
+
+    def _spelling(self, table: str) -> str:
+        return table if table in self._table_names else table.upper()
+
+    def _read_listed(self, asked: Snapshot) -> DataFrame:
+        snapshot = asked._replace(table_name=self._spelling(asked.table_name))
+        if snapshot not in self._listed:
+            raise MissingSnapshot(f"there is no {snapshot}")
+        return self._source.read_snapshot(snapshot)
+
+    def _snapshots_of(self, check: Assignment) -> set[Snapshot]:
+        pair, inputs = self._pair(check), self._definition(check).inputs
+        return {pair.snapshot(self._spelling(table), version) for table, version in inputs}
+
+    def _can_share_a_plan(self, check: Assignment) -> bool:
+        definition = self._definition(check)
+        return (
+            self._source.is_stacked
+            and isinstance(definition, SqlCheck)
+            and definition.can_serve_many
+            and self._snapshots_of(check) <= self._listed
+        )
+
+    def _try_together(self, checks: list[Assignment]) -> Pinned | None:
+        definition, name = self._definition(checks[0]), checks[0].check_name
+        among = set().union(*map(self._snapshots_of, checks))
+        targets = pin(local_frame(self._source.spark, checks, text_schema(Assignment._fields)))
         try:
-            return run(check)
-        except Exception as failure:  # a user's function may raise anything
-            logger.warning("check %s failed: %s", ".".join(name), describe(failure))
-            return (*name, error_text(failure))
-
-    checks = sorted(pin(assigned).records(), key=lambda check: [check[name] for name in CHECK])
-    outcomes = concurrently(spark, attempt, checks)
-    failed = [outcome for outcome in outcomes if not isinstance(outcome, Pinned)]
-    failures = local_frame(spark, failed, ", ".join(f"{c} string" for c in (*CHECK, "error")))
-    return [outcome for outcome in outcomes if isinstance(outcome, Pinned)], failures
+            stacked = {
+                table: self._source.read([self._spelling(table)], among)
+                for table, _ in definition.inputs
+            }
+            rows = definition.for_targets(targets.for_join(), stacked)
+            return pin(as_result(rows, name), MAX_HELD_RESULT_ROWS)
+        except SPARK_FAILURES as failure:
+            logger.warning("running %s target by target after: %s", name, describe(failure))
+            return None
+
+    def _run_alone(self, check: Assignment) -> Pinned:
+        rows = self._definition(check)(self._pair(check))
+        owned = rows.selectExpr(quote_text(check.db_name), quote_text(check.schema_name), "*")
+        return pin(as_result(owned, check.check_name), MAX_HELD_RESULT_ROWS)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -25,7 +25,7 @@ from driftgate.operators.checks import (
     measure_volume,
     table_overview,
 )
-from driftgate.operators.frames import Pinned, local_frame, pin, stack
+from driftgate.operators.frames import Pinned, local_frame, pin, stack, text_schema
 from driftgate.profiles import Profile, Table
 from driftgate.session import concurrently
 from driftgate.sources.base import Source, named_snapshots
@@ -81,8 +81,7 @@ def check_frames(
     target = local_frame(
         source.spark,
         [("", "", profile.name, "new", "previous")],
-        "db_name string, schema_name string, profile string, "
-        "new_suffix string, previous_suffix string",
+        text_schema([*TARGET, "profile", "new_suffix", "previous_suffix"]),
     )
     book = STANDARD_BOOK.with_profile(profile)
     inputs = pin(check_inputs(target, source.catalog(), book))

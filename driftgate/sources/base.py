@@ -14,6 +14,9 @@ from driftgate.operators.frames import Pinned
 class Source(ABC):
     """Release logs, a table catalog and the snapshots themselves."""
 
+    # Whether the snapshots of a table share its columns and its files, so that one scan serves all.
+    is_stacked = False
+
     def __init__(self, spark: SparkSession) -> None:
         self.spark = spark
 

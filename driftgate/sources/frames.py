@@ -12,7 +12,7 @@ from driftgate.columns import SNAPSHOT, Snapshot
 from driftgate.failures import MissingSnapshot
 from driftgate.functions.text import quote_text
 from driftgate.operators.catalog import CATALOG_SCHEMA
-from driftgate.operators.frames import column_types, local_frame, stack_mixed
+from driftgate.operators.frames import column_types, local_frame, stack_mixed, text_schema
 from driftgate.operators.releases import LOG_SCHEMA
 from driftgate.sources.base import Source
 
@@ -20,7 +20,7 @@ from driftgate.sources.base import Source
 def stack_snapshots(spark: SparkSession, snapshots: Mapping[Snapshot, DataFrame]) -> DataFrame:
     """Union separate snapshots, adding the four columns that address each."""
     if not snapshots:
-        return local_frame(spark, [], ", ".join(f"{name} string" for name in SNAPSHOT))
+        return local_frame(spark, [], text_schema(SNAPSHOT))
     return stack_mixed(
         rows.drop(*SNAPSHOT).selectExpr(
             "*", *(f"{quote_text(value)} AS {name}" for name, value in snapshot._asdict().items())

@@ -10,14 +10,20 @@ from driftgate.columns import RELEASE, SNAPSHOT, TARGET, Snapshot
 from driftgate.failures import MissingSnapshot
 from driftgate.functions.text import quote_text
 from driftgate.operators.catalog import listed_snapshots
-from driftgate.operators.frames import aggregate, local_frame, stack, with_columns_present
+from driftgate.operators.frames import (
+    aggregate,
+    local_frame,
+    stack,
+    text_schema,
+    with_columns_present,
+)
 from driftgate.profiles import Table
 from driftgate.session import concurrently
 from driftgate.sources.base import Source
 from driftgate.sources.frames import stack_snapshots
 from driftgate.sources.stored import StoredTable
 
-_LISTING_SCHEMA = ", ".join(f"{name} string" for name in SNAPSHOT)
+_LISTING_SCHEMA = text_schema(SNAPSHOT)
 
 
 class SnapshotStore:

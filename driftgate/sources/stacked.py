@@ -31,6 +31,8 @@ class StackedSource(Source):
     tables by them, or write each release to files of its own, and other releases go unread.
     """
 
+    is_stacked = True
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark)
         self.folder = str(folder).rstrip("/")

@@ -11,7 +11,7 @@ from driftgate.checkbook import STANDARD_BOOK, CheckBook
 from driftgate.columns import TARGET
 from driftgate.functions.text import trimmed_or_empty
 from driftgate.operators.alerts import ALERT_COLUMNS, DEFAULT_THRESHOLD
-from driftgate.operators.frames import aggregate, pin, stack
+from driftgate.operators.frames import aggregate, pin, stack, text_schema
 from driftgate.operators.gate import release_gate
 from driftgate.operators.releases import LOG_SCHEMA, deciding_entries
 from driftgate.operators.skew import top_rows
@@ -78,7 +78,7 @@ def keep_alerts_current(
     the entries so far, only the few that can still decide the gate are kept.
     """
     spark = log.sparkSession
-    alerts = StoredTable(spark, path, schema=", ".join(f"{c} string" for c in _ALERT_COLUMNS))
+    alerts = StoredTable(spark, path, schema=text_schema(_ALERT_COLUMNS))
     entries = StoredTable(spark, f"{path}/_entries", schema=LOG_SCHEMA)
 
     def apply(batch: DataFrame, batch_id: int) -> None:

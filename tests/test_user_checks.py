@@ -2,13 +2,18 @@ from __future__ import annotations
 
 import json
 from datetime import date
+from random import Random
 
 import pytest
 
-from driftgate import CheckBook, Reports, Review, StackedSource, read_checks
+from driftgate import CheckBook, Reports, Review, SqlCheck, StackedSource, read_checks
+from driftgate.operators.frames import pin
+from driftgate.operators.gate import running_targets
+from driftgate.plans.checking import run_checks
 from driftgate.profiles import KRD, PLAID
 from driftgate.queries.expected import expected_sql
-from driftgate.queries.runs import user_defined_checks
+from driftgate.queries.inputs import open_gated
+from driftgate.queries.runs import EXAMPLE_CHECKS, user_defined_checks
 from tests.support import START, Warehouse, duck, records, rows_of
 
 NEW = "{{DB}}.{{SCHEMA}}.PHARMACY_EVENTS_{{REVIEW_SUFFIX}}"
@@ -27,6 +32,20 @@ def review_with(spark, tmp_path_factory):
     return lambda book: Review.of_registry(source, source.registry(), START, book)
 
 
+@pytest.fixture(scope="module")
+def few_targets(spark, tmp_path_factory):
+    """A source and its running targets, among which either or both releases are empty."""
+    random, warehouse = Random(2), Warehouse()
+    for db_name, suffixes in {"full": "12", "emptied": "1", "born": "2", "void": ""}.items():
+        warehouse.under_review(db_name, PLAID)
+        for suffix in suffixes * 8:
+            event_id, patient_id, cents = random.choices([None, 1, 2, 3, 6, 9], k=3)
+            row = {"patient_id": patient_id, "paid_cents": cents, "code": random.choice("abcdef")}
+            warehouse.event("pharmacy_events", db_name, suffix, event_id, **row)
+    source, gated = open_gated(spark, warehouse.write(tmp_path_factory.mktemp("few")))
+    return source, pin(running_targets(gated)).frame
+
+
 def test_placeholders_are_bound_for_each_target(review_with):
     check = f"""SELECT '{{{{DB}}}}.{{{{SCHEMA}}}} {{{{LATEST_SUFFIX}}}}' AS about,
                        (SELECT count(*) FROM {NEW}) AS later, count(*)::VARCHAR AS earlier
@@ -85,6 +104,52 @@ def test_results_of_any_shape_and_size_reach_the_written_report(spark, review_wi
     ]
 
 
+@pytest.mark.parametrize(
+    "text",
+    [
+        f"SELECT count(*), max(code) FROM {NEW} UNION ALL SELECT count(*), '' FROM {PREVIOUS};",
+        f"SELECT count(*) + 1 AS n FROM {NEW} WHERE paid_cents > 5 HAVING count(*) < 3",
+        f"SELECT count(*) AS n FROM (SELECT count(*) FROM {NEW}) AS counted",
+        f"SELECT patient_id FROM {NEW} EXCEPT SELECT patient_id FROM {PREVIOUS}",
+        f"SELECT n.code, p.feed FROM {NEW} n FULL JOIN {PREVIOUS} p USING (pharmacy_event_id)",
+        f"SELECT count(*) AS n FROM {NEW} WHERE code NOT IN (SELECT code FROM {PREVIOUS})",
+        f"""WITH keys AS (SELECT count(*) AS copies FROM {NEW} GROUP BY code HAVING count(*) > 1),
+                 repeats AS (SELECT sum(copies) AS repeated FROM keys),
+                 total AS (SELECT count(*) AS n FROM {NEW})
+            SELECT * FROM repeats, total""",
+        f"""SELECT v, n - lead(n) OVER (ORDER BY v) AS change
+            FROM (SELECT 'new' AS v, count(DISTINCT patient_id) AS n FROM {NEW}
+                  UNION ALL SELECT 'previous', count(DISTINCT patient_id) FROM {PREVIOUS})""",
+    ],
+)
+def test_one_plan_for_all_targets_answers_like_one_for_each(spark, few_targets, text):
+    source, targets = few_targets
+    book = NO_CHECKS.with_check("all", text).with_check("each", lambda pair: SqlCheck(text)(pair))
+    results = run_checks(source, targets, book).drop("row_no")
+    together, alone = (
+        rows_of(results.where(f"check_name = '{name}'").drop("check_name"))
+        for name in ("all", "each")
+    )
+    assert together == alone
+    assert results.where("error IS NOT NULL").isEmpty()
+
+
+def test_a_plain_sql_check_opens_no_snapshot_on_its_own(few_targets, monkeypatch):
+    source, targets = few_targets
+    monkeypatch.setattr(source, "read_snapshot", None)
+    text = (EXAMPLE_CHECKS / "paid_fills.sql").read_text()
+    results = run_checks(source, targets, NO_CHECKS.with_check("fills", text))
+    assert rows_of(results, "error") == [(None,)] * targets.count()
+    assert not SqlCheck(f"{text} ORDER BY abs(row_count)").can_serve_many
+
+
+def test_bad_data_fails_a_shared_check_only_for_its_own_target(few_targets):
+    text = f"SELECT 1 / count(*) FROM {NEW}"
+    results = run_checks(*few_targets, NO_CHECKS.with_check("inverse", text))
+    assert rows_of(results.where("error IS NOT NULL"), "db_name") == [("emptied",), ("void",)]
+    assert results.count() == 4
+
+
 def test_a_folder_gives_defaults_and_replacements_per_profile(spark, review_with, tmp_path):
     (tmp_path / "KRD").mkdir()
     (tmp_path / "extra.sql").write_text("SELECT 'default' AS origin")
