@@ -35,6 +35,11 @@ VOLUME_MEASURES = [
 ]
 SCORECARD_MEASURES = ["duplicate_rows", "total_rows", "duplicate_percentage"]
 
+# The counts as they are reported. An empty snapshot has no metrics, and counts 0.
+_ROWS = "coalesce(row_count, 0)"
+_ENTITIES = "if(spec.counts_entities, coalesce(patient_count, 0), NULL)"
+_DUPLICATE_ROWS = "if(duplicate_rows > 0, duplicate_rows, if(spec.null_when_clean, NULL, 0))"
+
 
 def checked_columns(rows: DataFrame, table: Table) -> DataFrame:
     """Reduce stacked snapshots to what the checks read, in a shape that all tables share."""
@@ -87,8 +92,8 @@ def volume_report(metrics: DataFrame) -> DataFrame:
     counts = metrics.where(VOLUME).selectExpr(
         *SERIES,
         "version",
-        "coalesce(row_count, 0) AS row_count",
-        "if(spec.counts_entities, coalesce(patient_count, 0), NULL) AS patient_count",
+        f"{_ROWS} AS row_count",
+        f"{_ENTITIES} AS patient_count",
     )
     in_order = f"OVER (PARTITION BY {', '.join(TARGET)} ORDER BY table_name, version)"
     paired = counts.selectExpr(
@@ -106,8 +111,7 @@ def duplicate_report(metrics: DataFrame) -> DataFrame:
         *SERIES,
         "spec.prefix",
         "coalesce(total_rows, 0) AS total_rows",
-        """CASE WHEN duplicate_rows > 0 THEN duplicate_rows
-                WHEN NOT spec.null_when_clean THEN 0 END AS duplicate_rows""",
+        f"{_DUPLICATE_ROWS} AS duplicate_rows",
     )
     return with_duplicate_percentage(counts)
 
@@ -131,25 +135,30 @@ def freshness_report(metrics: DataFrame) -> DataFrame:
 
 def table_overview(metrics: DataFrame) -> DataFrame:
     """Put the outcome of all three checks on one row per table."""
-    volume = volume_report(metrics).where("version = 'new'")
-    dates = aggregate(
-        metrics.where(FRESHNESS),
+
+    def of(version: str, value: str) -> str:
+        return f"max({value}) FILTER (WHERE version = '{version}')"
+
+    sides = aggregate(
+        metrics,
         SERIES,
-        "max(max_date) FILTER (WHERE version = 'new') AS new_date",
-        "max(max_date) FILTER (WHERE version = 'previous') AS previous_date",
+        f"{of('new', _ROWS)} AS row_count",
+        f"{of('previous', _ROWS)} AS previous_rows",
+        f"{of('new', _ENTITIES)} AS patient_count",
+        f"{of('previous', _ENTITIES)} AS previous_patients",
+        f"{of('new', 'max_date')} AS new_date",
+        f"{of('previous', 'max_date')} AS previous_date",
+        f"max({_DUPLICATE_ROWS}) FILTER (WHERE {DUPLICATES}) AS duplicate_rows",
+        "max(total_rows) AS total_rows",
     )
-    return (
-        volume.join(duplicate_report(metrics), SERIES, "full")
-        .join(dates, SERIES, "full")
-        .selectExpr(
-            *SERIES,
-            "row_count",
-            "row_delta_pct",
-            "patient_count AS entity_count",
-            "patient_delta_pct AS entity_delta_pct",
-            "duplicate_rows",
-            "duplicate_percentage",
-            "new_date",
-            "previous_date",
-        )
+    return with_duplicate_percentage(with_deltas(sides)).selectExpr(
+        *SERIES,
+        "row_count",
+        "row_delta_pct",
+        "patient_count AS entity_count",
+        "patient_delta_pct AS entity_delta_pct",
+        "duplicate_rows",
+        "duplicate_percentage",
+        "new_date",
+        "previous_date",
     )

@@ -12,6 +12,7 @@ from driftgate.failures import NO_DEFINITION
 from driftgate.functions.dates import instant
 from driftgate.functions.text import quote_name, quote_text
 from driftgate.operators.assignment import CHECK
+from driftgate.operators.skew import number_rows
 
 _ROW_LABELS = ["test", "table_name", "version"]
 _PROVENANCE = ["tablename", "qa_table", "prev_table", "error", "checked_at"]
@@ -35,7 +36,7 @@ def as_result(rows: DataFrame, check_name: str) -> DataFrame:
     """Fit whatever a user's check returned, after the target's two columns, into the report.
 
     Names become lower case, and a name that is taken gets the prefix ``result_``. Values that CSV
-    cannot hold become text. ``row_no`` rises in the order of the rows, but may leave gaps.
+    cannot hold become text. ``row_no`` records the order of the rows for ``with_row_numbers``.
     """
     fields = rows.schema.fields[len(TARGET) :]
     kinds: dict[str, T.DataType] = {}
@@ -52,6 +53,12 @@ def as_result(rows: DataFrame, check_name: str) -> DataFrame:
     )
 
 
+def with_row_numbers(results: DataFrame) -> DataFrame:
+    """Make ``row_no`` count the rows of each target's check from 1."""
+    numbered = number_rows(results, CHECK, ["row_no"], name="_row_no")
+    return numbered.drop("row_no").withColumnRenamed("_row_no", "row_no")
+
+
 def unresolved_releases(gated: DataFrame) -> DataFrame:
     """Return the one failure row of each target whose releases could not be named."""
     return gated.where("outcome = 'ERROR_SUFFIX'").selectExpr(

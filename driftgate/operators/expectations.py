@@ -12,7 +12,6 @@ from driftgate.operators.catalog import IN_SERIES
 from driftgate.operators.frames import aggregate
 from driftgate.operators.history import along_series
 from driftgate.operators.metrics import row_count
-from driftgate.operators.releases import with_release_status
 
 # Three standard deviations of normal data, in median absolute deviations.
 LIMIT_SPREADS = 4.4478
@@ -20,18 +19,18 @@ LIMIT_SPREADS = 4.4478
 _NEGLIGIBLE = 1e-6
 
 
-def row_counts(series: DataFrame, events: DataFrame) -> DataFrame:
-    """Add to each listed snapshot its ``row_count``."""
+def _row_counts(series: DataFrame, events: DataFrame) -> DataFrame:
     return along_series(series, row_count(with_snapshot_id(events), SNAPSHOT_ID), ["row_count"])
 
 
-def volume_forecast(counts: DataFrame, log: DataFrame) -> DataFrame:
+def volume_forecast(series: DataFrame, events: DataFrame, statuses: DataFrame) -> DataFrame:
     """Predict the rows of each series' last snapshot by a least-squares line through the others.
 
     The line runs over days of delivery, so uneven gaps between releases do not distort it, and it
-    leaves out releases that ``log`` calls rejected. Its sums are exact integers.
+    leaves out releases that ``release_statuses`` calls rejected. Its sums are exact integers.
     """
-    points = with_release_status(counts, log).selectExpr(
+    counts = _row_counts(series, events)
+    points = counts.join(statuses, ["db_name", "suffix"], "left").selectExpr(
         "*",
         f"CAST(unix_date({utc_day_sql('created_at')}) AS decimal(7,0)) AS day",
         "NOT is_last AND ever_rejected IS NOT TRUE AS trains",
@@ -61,7 +60,9 @@ def volume_forecast(counts: DataFrame, log: DataFrame) -> DataFrame:
     )
 
 
-def learned_delta_limits(counts: DataFrame, spreads: float = LIMIT_SPREADS) -> DataFrame:
+def learned_delta_limits(
+    series: DataFrame, events: DataFrame, spreads: float = LIMIT_SPREADS
+) -> DataFrame:
     """Judge each series' last row change by limits learned from that table's earlier changes.
 
     The limits are the median plus and minus ``spreads`` median absolute deviations over all
@@ -69,20 +70,21 @@ def learned_delta_limits(counts: DataFrame, spreads: float = LIMIT_SPREADS) -> D
     they are exact.
     """
     changes = (
-        counts.selectExpr("*", f"lag(row_count) {IN_SERIES} AS previous_rows")
+        _row_counts(series, events)
+        .selectExpr("*", f"lag(row_count) {IN_SERIES} AS previous_rows")
         .withColumn("row_delta_pct", change_pct("row_count", "previous_rows"))
         .where("row_delta_pct IS NOT NULL")
         .selectExpr(*SNAPSHOT, "is_last", "row_delta_pct", "round(100 * row_delta_pct) AS change")
     )
-    training = changes.where("NOT is_last")
-    centres = aggregate(training, ["table_name"], "median(change) AS centre")
-    limits = aggregate(
-        training.join(centres, "table_name"),
-        ["table_name", "centre"],
-        "count(*) AS training_values",
-        f"double({spreads!r} * CAST(median(abs(change - centre)) AS decimal(24,3))) AS margin",
+    per_table = "OVER (PARTITION BY table_name)"
+    spread = f"CAST(median(abs(past - centre)) {per_table} AS decimal(24,3))"
+    limits = (
+        changes.selectExpr("*", "if(is_last, NULL, change) AS past")
+        .selectExpr("*", f"count(past) {per_table} AS training_values")
+        .selectExpr("*", f"median(past) {per_table} AS centre")
+        .selectExpr("*", f"double({spreads!r} * {spread}) AS margin")
     )
-    return changes.where("is_last").join(limits, "table_name").selectExpr(
+    return limits.where("is_last AND training_values > 0").selectExpr(
         *SNAPSHOT,
         "row_delta_pct",
         "training_values",

@@ -11,7 +11,6 @@ from driftgate.operators.catalog import IN_SERIES
 from driftgate.operators.estimates import THETA_BITS
 from driftgate.operators.frames import aggregate
 from driftgate.operators.history import along_series
-from driftgate.operators.releases import with_release_status
 
 _WATCHED_FOR_NULLS = [*BUSINESS_KEY, "business_date", "feed", "provider_id", "code", "paid_cents"]
 
@@ -68,10 +67,11 @@ def release_symptoms(series: DataFrame, events: DataFrame) -> DataFrame:
     return aggregate(steps.where("previous_suffix IS NOT NULL"), RELEASE, *worst)
 
 
-def with_labels(releases: DataFrame, log: DataFrame) -> DataFrame:
+def with_labels(releases: DataFrame, statuses: DataFrame) -> DataFrame:
     """Add the ``label`` 1 to rejected releases, 0 to those that went live, and null to the rest."""
     label = "CASE WHEN status = 'REJECTED' THEN 1 WHEN status IN ('ARCHIVED', 'LATEST') THEN 0 END"
-    return with_release_status(releases, log).selectExpr(*releases.columns, f"{label} AS label")
+    decided = releases.join(statuses, ["db_name", "suffix"], "left")
+    return decided.selectExpr(*releases.columns, f"{label} AS label")
 
 
 def rejection_risks(labelled: DataFrame) -> DataFrame:

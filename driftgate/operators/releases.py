@@ -102,22 +102,21 @@ def release_history(log: DataFrame) -> DataFrame:
     )
 
 
-def with_release_status(releases: DataFrame, log: DataFrame) -> DataFrame:
-    """Add by ``db_name`` and ``suffix`` the newest entry's ``status``, and ``ever_rejected``."""
-    release = ["db_name", "suffix"]
-    # Coming out of a generator, the suffix draws no filter down to the entries of other databases.
-    entries = log.join(releases, "db_name", "left_semi").select(
+def release_statuses(log: DataFrame) -> DataFrame:
+    """Return by ``db_name`` and ``suffix`` the newest entry's ``status``, and ``ever_rejected``."""
+    # A join on the suffix implies a filter on it. The generator keeps that filter, and with it the
+    # parsing, from moving below whatever narrowed the log.
+    entries = log.select(
         "*",
         F.explode(F.array(first_suffix("table_info"))).alias("suffix"),
         trimmed_or_empty("status").alias("state"),
     )
-    statuses = aggregate(
+    return aggregate(
         entries,
-        release,
+        ["db_name", "suffix"],
         "max_by(state, struct(run_start_time, cohort_id, status)) AS status",
         "bool_or(state = 'REJECTED') AS ever_rejected",
     )
-    return releases.join(statuses, release, "left")
 
 
 def deciding_entries(log: DataFrame) -> DataFrame:

@@ -49,21 +49,22 @@ def number_rows(
     rows: DataFrame,
     by: Sequence[str],
     order: Sequence[Column | str],
+    name: str = "position",
     max_window_rows: int = MAX_WINDOW_ROWS,
 ) -> DataFrame:
-    """Number all rows of each group from 1 in ``position``, without gaps.
+    """Number all rows of each group from 1 in the column ``name``, without gaps.
 
     A window sorts a group in one task, so it serves only while no group is larger than
     ``max_window_rows``. Otherwise the table is sorted in ranges that cut across groups.
     """
     if rows.groupBy(*by).count().where(F.col("count") > max_window_rows).isEmpty():
         window = Window.partitionBy(*by).orderBy(*order)
-        return rows.withColumn("position", F.row_number().over(window))
-    return _number_in_ranges(rows, by, order)
+        return rows.withColumn(name, F.row_number().over(window))
+    return _number_in_ranges(rows, by, order, name)
 
 
 def _number_in_ranges(
-    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]
+    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], name: str
 ) -> DataFrame:
     # The input split breaks ties, so that even copies of one row spread over several ranges. The
     # checkpoint fixes the sampled range borders for the two passes that follow.
@@ -77,4 +78,4 @@ def _number_in_ranges(
     rows_so_far = F.sum("_rows").over(Window.partitionBy(*by).orderBy("_range"))
     shifts = pieces.select(*by, "_range", (rows_so_far - F.col("_last")).alias("_shift"))
     numbered = lookup(ranged, shifts, [*by, "_range"])
-    return numbered.selectExpr(*map(quote_name, rows.columns), "int(_serial + _shift) AS position")
+    return numbered.selectExpr(*map(quote_name, rows.columns), f"int(_serial + _shift) AS {name}")

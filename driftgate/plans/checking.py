@@ -21,7 +21,7 @@ from driftgate.functions.text import quote_text
 from driftgate.operators.assignment import CHECK, assign_checks, check_inputs
 from driftgate.operators.catalog import listed_snapshots
 from driftgate.operators.checks import duplicate_scorecard, freshness_report, volume_report
-from driftgate.operators.details import as_result
+from driftgate.operators.details import as_result, with_row_numbers
 from driftgate.operators.frames import (
     Pinned,
     local_frame,
@@ -159,7 +159,8 @@ class _UserChecks:
             else:
                 results.append(outcome)
         singles, failures = _one_by_one(spark, alone, self._run_alone)
-        return [*stack_pinned(results + singles), failures]
+        answers = stack_pinned(results + singles)
+        return [with_row_numbers(stack_mixed(answers)), failures] if answers else [failures]
 
     def _definition(self, check: Assignment) -> UserCheck:
         return self._book.checks_of(check.profile)[check.check_name]

@@ -87,13 +87,14 @@ def check_frames(
     inputs = pin(check_inputs(target, source.catalog(), book))
     if errors := {row["check_name"]: row["error"] for row in inputs.records() if row["error"]}:
         raise ValueError(f"the frames do not fit profile {profile.name!r}: {errors}")
-    return table_overview(pin(measure_snapshots(source, inputs.frame, book)).frame).drop(*TARGET)
+    return table_overview(measure_snapshots(source, inputs.frame, book)).drop(*TARGET)
 
 
 def _rows(source: Source, wanted: Pinned, tables: list[Table], checks: Sequence[str]) -> DataFrame:
     """Stack the rows that ``checks`` read, each with the ``id`` of its snapshot.
 
-    Tables that are checked by the same columns have the same *shape*, and share a scan.
+    Tables that are checked by the same columns have the same *shape*, and share a scan. The shape
+    is part of the join, because two profiles may count the patients of one table differently.
     """
 
     def is_needed(record: dict) -> bool:
@@ -107,13 +108,15 @@ def _rows(source: Source, wanted: Pinned, tables: list[Table], checks: Sequence[
         if table in needed:
             alike[shapes.index(shape)].append(table.name)
 
+    def scan_key(shape: int | str) -> str:
+        return f"xxhash64({SNAPSHOT_ID[0]}, {shape}) AS scan_key"
+
     def scan(shape: int) -> DataFrame:
         rows = checked_columns(source.read(sorted(set(alike[shape])), among), tables[shape])
-        return rows.selectExpr("*", f"{SNAPSHOT_ID[0]} ^ {shape} AS scan_key")
+        return rows.selectExpr("*", scan_key(shape))
 
     own_shape = f"array({', '.join(str(shapes.index(shape)) for shape in shapes)})[spec.number]"
-    ids = with_snapshot_id(wanted.frame.where(" OR ".join(checks))).selectExpr(
-        "id", f"{SNAPSHOT_ID[0]} ^ {own_shape} AS scan_key"
-    )
+    ids = with_snapshot_id(wanted.frame.where(" OR ".join(checks)))
+    # With nothing to measure, an empty scan of any shape gives the result its columns.
     rows = stack(concurrently(source.spark, scan, list(alike) or [0]))
-    return rows.join(wanted.for_join(ids), "scan_key")
+    return rows.join(wanted.for_join(ids.selectExpr("id", scan_key(own_shape))), "scan_key")

@@ -5,31 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from driftgate.operators import expectations, rejection, shift
-from driftgate.operators.frames import pin
+from driftgate.operators.releases import release_statuses
 from driftgate.queries.inputs import open_comparison, open_history
 from driftgate.sources.stacked import StackedSource
 
 
-def _row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pin(expectations.row_counts(*open_history(spark, data_dir))).frame
+def _statuses(spark: SparkSession, data_dir: str) -> DataFrame:
+    source = StackedSource(spark, data_dir)
+    return release_statuses(source.release_log().join(source.catalog(), "db_name", "left_semi"))
 
 
 def volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the rows of each table's newest release from the growth of its earlier ones."""
-    log = StackedSource(spark, data_dir).release_log()
-    return expectations.volume_forecast(_row_counts(spark, data_dir), log)
+    return expectations.volume_forecast(*open_history(spark, data_dir), _statuses(spark, data_dir))
 
 
 def learned_delta_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge the newest row changes by each table's usual change instead of a flat threshold."""
-    return expectations.learned_delta_limits(_row_counts(spark, data_dir))
+    return expectations.learned_delta_limits(*open_history(spark, data_dir))
 
 
 def release_rejection_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from past decisions how likely each release is to be rejected, to rank the queue."""
-    symptoms = pin(rejection.release_symptoms(*open_history(spark, data_dir))).frame
-    log = StackedSource(spark, data_dir).release_log()
-    return rejection.rejection_risks(rejection.with_labels(symptoms, log))
+    symptoms = rejection.release_symptoms(*open_history(spark, data_dir))
+    return rejection.rejection_risks(rejection.with_labels(symptoms, _statuses(spark, data_dir)))
 
 
 def release_shift_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -86,6 +86,6 @@ class FileSystem:
                 self._system, origin, self._system, destination, False, True, self._settings
             )
 
-    def remove_own(self, folder: str) -> None:
+    def remove_own(self, path: str) -> None:
         """Remove a folder that the caller itself created in this run."""
-        self._system.delete(self._path(folder), True)
+        self._system.delete(self._path(path), True)

@@ -11,13 +11,14 @@ import json
 import re
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass
+from itertools import count
 from urllib.parse import unquote, unquote_plus
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from driftgate.functions.text import quote_name
-from driftgate.operators.frames import local_frame, stack
+from driftgate.operators.frames import column_types, local_frame, stack, stack_mixed
 from driftgate.sources.files import FileSystem
 
 Partition = tuple[str, ...]
@@ -36,7 +37,7 @@ CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\0null\0"}
 
 _LABEL = "part"
 _SEPARATOR = "@"
-_VERSION = re.compile(r"v(\d{8})(?:\.json)?")
+_VERSION = re.compile(r"v\d{8}")
 
 # A reader has this many commits to finish before the writer clears away what it superseded.
 KEPT_COMMITS = 20
@@ -51,7 +52,7 @@ class _Commit:
 
 
 def _partition_of(folder: str) -> Partition:
-    _, labelled, label = folder.partition(f"/{_LABEL}=")
+    _, labelled, label = folder.partition("=")
     return tuple(map(unquote_plus, unquote(label).split(_SEPARATOR))) if labelled else ()
 
 
@@ -88,7 +89,7 @@ class StoredTable:
         self._order_by = order_by
         self._files = FileSystem(spark, path)
         self._head: _Commit | None = None
-        self._own_writes: dict[str, int] = {}
+        self._last_used: dict[str, int] = {}  # own writes, and the last commit that used each
 
     def exists(self) -> bool:
         return self._newest() is not None
@@ -121,9 +122,8 @@ class StoredTable:
                 raise FileNotFoundError(f"no table has been written to {self.path}")
             return local_frame(self.spark, [], self._schema)
         chosen = [f for f in head.folders if partitions is None or _partition_of(f) in partitions]
-        return stack(
-            self._read([folder for folder in chosen if _write_of(folder) in writes], schema)
-            for schema, writes in head.schemas.items()
+        return stack_mixed(
+            self._read(chosen, set(writes), schema) for schema, writes in head.schemas.items()
         )
 
     def overwrite(self, rows: DataFrame, batch_id: int | None = None) -> None:
@@ -131,7 +131,7 @@ class StoredTable:
         self._commit(rows.schema, [], self._write(rows), batch_id)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add ``rows`` without rewriting anything."""
+        """Add ``rows`` without rewriting anything. ``overwrite(read())`` merges many appends."""
         self._commit(rows.schema, self._folders(), self._write(rows), batch_id)
 
     def replace(
@@ -149,11 +149,11 @@ class StoredTable:
             rows = stack([rows, self.read().join(keys, keys.columns, "left_anti")])
         self.overwrite(rows, batch_id)
 
-    def _read(self, folders: list[str], schema_json: str) -> DataFrame:
+    def _read(self, folders: list[str], writes: set[str], schema_json: str) -> DataFrame:
         schema = StructType.fromJson(json.loads(schema_json))
-        if not folders:
+        paths = [f"{self.path}/{folder}" for folder in folders if _write_of(folder) in writes]
+        if not paths:
             return local_frame(self.spark, [], schema)
-        paths = [f"{self.path}/{folder}" for folder in folders]
         options = CSV_READ_OPTIONS if self._format == "csv" else {}
         return self.spark.read.load(paths, self._format, schema, **options)
 
@@ -164,31 +164,33 @@ class StoredTable:
     def _commit_path(self, number: int) -> str:
         return f"{self.path}/_commits/v{number:08}.json"
 
-    def _last_version(self, folder: str) -> int:
-        versions = map(_VERSION.fullmatch, self._files.names(folder))
-        return max((int(version[1]) for version in versions if version), default=0)
-
     def _newest(self) -> _Commit | None:
         if self._head is None or self._files.exists(self._commit_path(self._head.number + 1)):
-            number = self._last_version(f"{self.path}/_commits")
-            if number:
-                self._head = _Commit(**json.loads(self._files.read_text(self._commit_path(number))))
+            if commits := self._files.names(f"{self.path}/_commits"):
+                text = self._files.read_text(f"{self.path}/_commits/{commits[-1]}")
+                self._head = _Commit(**json.loads(text))
         return self._head
 
     def _write(self, rows: DataFrame) -> list[str]:
-        name = f"v{self._last_version(self.path) + 1:08}"
-        labels = [_LABEL] if self._partition_by else []
-        if labels:
+        head = self._newest()
+        names = (f"v{number:08}" for number in count(head.number + 1 if head else 1))
+        name = next(name for name in names if not self._files.exists(f"{self.path}/{name}"))
+        labels = []
+        if self._partition_by:
             # The files keep the partition columns, so that each one can be read on its own.
+            label = _LABEL
+            while label in column_types(rows):
+                label += "_"
             values = ", ".join(f"url_encode(string({quote_name(c)}))" for c in self._partition_by)
-            rows = rows.selectExpr("*", f"concat_ws('{_SEPARATOR}', {values}) AS {_LABEL}")
+            rows = rows.selectExpr("*", f"concat_ws('{_SEPARATOR}', {values}) AS {label}")
+            labels.append(label)
         if self._compact:
             rows = rows.hint("rebalance", *labels)
         if order := [name for name in self._order_by if name in rows.columns]:
             rows = rows.sortWithinPartitions(*labels, *order)
         options = CSV_OPTIONS if self._format == "csv" else {}
         rows.write.save(f"{self.path}/{name}", self._format, "errorifexists", labels, **options)
-        self._own_writes[name] = 0
+        self._last_used[f"{self.path}/{name}"] = 0
         if not labels:
             return [name]
         return [f"{name}/{part}" for part in self._files.names(f"{self.path}/{name}")]
@@ -197,7 +199,7 @@ class StoredTable:
         self, schema: StructType, kept: list[str], written: list[str], batch_id: int | None
     ) -> None:
         head = self._newest() or _Commit(0, [], {}, None)
-        schemas = {schema.json(): sorted(set(map(_write_of, written)))}
+        schemas = {schema.toNullable().json(): sorted(set(map(_write_of, written)))}
         for earlier, writes in head.schemas.items():
             if still_used := sorted(set(writes).intersection(map(_write_of, kept))):
                 schemas.setdefault(earlier, []).extend(still_used)
@@ -208,11 +210,11 @@ class StoredTable:
         self._clear_own_superseded(commit)
 
     def _clear_own_superseded(self, commit: _Commit) -> None:
-        """Keep a long-running stream from piling up copies, touching only this object's writes."""
-        used = set(map(_write_of, commit.folders))
-        for name, last_used in list(self._own_writes.items()):
-            if name in used:
-                self._own_writes[name] = commit.number
+        """Keep a long-running stream from piling up copies, touching only what this object made."""
+        used = {f"{self.path}/{_write_of(folder)}" for folder in commit.folders}
+        for path, last_used in list(self._last_used.items()):
+            if path in used:
+                self._last_used[path] = commit.number
             elif commit.number - last_used > KEPT_COMMITS:
-                self._files.remove_own(f"{self.path}/{name}")
-                del self._own_writes[name]
+                self._files.remove_own(path)
+                del self._last_used[path]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from driftgate.operators.registry import classify_lines, pending_targets
 from driftgate.sources.registry import read_targets, write_targets
-from tests.support import records, rows_of
+from tests.support import records, rows_of, settings
 
 
 @pytest.fixture
@@ -73,6 +73,14 @@ def test_a_saved_registry_can_be_edited_by_hand(spark, path):
     assert [row["db_name"] for row in records(read_targets(spark, str(path)))] == ["A", "B"]
 
 
+def test_a_registry_is_saved_in_place_on_a_mounted_hadoop_file_system(spark, path):
+    path.write_text("Database,Schema\nA,s\n")
+    mounted = f"viewfs://registries/site/{path.name}"
+    with settings(spark, {"fs.viewfs.mounttable.registries.link./site": path.parent.as_uri()}):
+        write_targets(read_targets(spark, mounted).withColumn("status", F.lit("new")), mounted)
+    assert path.read_text().splitlines()[1] == "A,s,,new,"
+
+
 def test_a_failed_save_leaves_the_old_file_whole(spark, path):
     path.write_text("Database,Schema\nA,s\n")
     failing = read_targets(spark, str(path)).withColumn("status", F.expr("string(int(db_name))"))

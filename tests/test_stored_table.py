@@ -40,7 +40,7 @@ def test_replace_touches_only_the_partitions_at_hand(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), ["a", "b"])
     table.overwrite(local_frame(spark, [(name, "s", 1) for name in "xyz"], SCHEMA))
     untouched = table.locations()["z", "s"]
-    wider = local_frame(spark, [("x", "s", 2, True)], f"{SCHEMA}, added boolean")
+    wider = local_frame(spark, [("x", "s", 2, True)], f"{SCHEMA}, part boolean")
     table.replace(wider, [("y", "s")])
     reopened = StoredTable(spark, str(tmp_path), ["a", "b"])
     assert rows_of(reopened.read()) == [("x", "s", 2, True), ("z", "s", 1, None)]
@@ -66,10 +66,11 @@ def test_an_unwritten_table_is_empty_only_if_its_schema_is_known(spark, tmp_path
 def test_a_writer_clears_away_only_what_it_wrote_itself(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(stored, "KEPT_COMMITS", 1)
     (tmp_path / "notes.txt").write_text("not part of the table")
-    StoredTable(spark, str(tmp_path)).overwrite(spark.range(1))
+    earlier = StoredTable(spark, str(tmp_path))
+    earlier.overwrite(spark.range(1))
     table = StoredTable(spark, str(tmp_path))
     for size in (2, 3, 4):
         table.overwrite(spark.range(size))
     assert [Path(folder).name for folder in table.superseded()] == ["v00000001", "v00000003"]
     assert (tmp_path / "notes.txt").exists()
-    assert table.read().count() == 4
+    assert table.read().count() == earlier.read().count() == 4
