@@ -58,15 +58,22 @@ class AlertRules:
     def covering(
         cls, profiles: Iterable[Profile], threshold: float = DEFAULT_THRESHOLD
     ) -> AlertRules:
-        """Return rules under which the tables of new profiles alert by their own names."""
+        """Return rules under which the tables of new profiles alert by their own names.
+
+        Labels and prefixes that a built-in profile uses keep their meaning.
+        """
+        built_in = [table for profile in BUILT_IN_PROFILES for table in profile.tables]
+        taken = {name for table in built_in for name in (table.duplicate_prefix, table.date_label)}
         buckets, sides, tables = {}, {}, {}
-        for profile in (profile for profile in profiles if profile not in BUILT_IN_PROFILES):
+        for profile in profiles:
+            endings = {"latest": profile.new_label, "previous": profile.previous_label}
             for table in profile.tables:
-                tables[f"{table.prefix}_{_DUPLICATE_ENDING}".upper()] = table.name
-                endings = {"latest": profile.new_label, "previous": profile.previous_label}
-                for side, ending in endings.items():
-                    label = f"{table.label} {ending}".upper()
-                    buckets[label], sides[label] = f"{table.name} DATE", side
+                if table.key and table.prefix not in taken:
+                    tables[f"{table.prefix}_{_DUPLICATE_ENDING}".upper()] = table.name
+                if table.dates and table.label not in taken:
+                    labels = {f"{table.label} {endings[side]}".upper(): side for side in endings}
+                    buckets |= dict.fromkeys(labels, f"{table.name} DATE")
+                    sides |= labels
         return cls(threshold, buckets, sides, tables)
 
 

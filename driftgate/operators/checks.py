@@ -11,9 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from driftgate.checkbook import DUPLICATES, FRESHNESS, VOLUME
-from driftgate.columns import SERIES, TARGET
+from driftgate.columns import SERIES, SNAPSHOT, TARGET
 from driftgate.functions.dates import business_date_sql
-from driftgate.functions.keys import SNAPSHOT_ID, with_snapshot_id
 from driftgate.functions.numbers import change_pct
 from driftgate.functions.text import quote_name, quote_text
 from driftgate.operators.frames import aggregate, column_types, slot_names, slots
@@ -41,12 +40,13 @@ _ENTITIES = "if(spec.counts_entities, coalesce(patient_count, 0), NULL)"
 _DUPLICATE_ROWS = "if(duplicate_rows > 0, duplicate_rows, if(spec.null_when_clean, NULL, 0))"
 
 
-def checked_columns(rows: DataFrame, table: Table) -> DataFrame:
-    """Reduce stacked snapshots to what the checks read, in a shape that all tables share."""
+def checked_columns(rows: DataFrame, table: Table, *more: str) -> DataFrame:
+    """Reduce stacked snapshots to what the checks read, under names that all tables share."""
     types = column_types(rows)
     entity, key = ([c for c in names if c.lower() in types] for names in (table.entity, table.key))
-    return with_snapshot_id(rows).selectExpr(
-        *SNAPSHOT_ID,
+    return rows.selectExpr(
+        *SNAPSHOT,
+        *more,
         *slots("entity_", ((quote_name(name), types[name.lower()]) for name in entity)),
         *slots("key_", ((quote_name(name), types[name.lower()]) for name in key)),
         f"{has_entity_sql(entity)} AS has_entity",

@@ -171,8 +171,8 @@ def shared_event_ids(events: DataFrame) -> DataFrame:
     ).where("patients > 1")
 
 
-def review_sample(comparison: Comparison, size: int = 5, seed: str = "review") -> DataFrame:
-    """Draw ``size`` of each feed's new business keys, with the feed's number of ``candidates``.
+def draw_new_keys(comparison: Comparison, size: int = 5, seed: str = "review") -> DataFrame:
+    """Draw ``size`` new business keys per ``pair_id`` and feed, with the number of ``candidates``.
 
     The keys with the smallest hashes are drawn, so each has the same chance however many rows it
     has, and the draw repeats.
@@ -185,7 +185,7 @@ def review_sample(comparison: Comparison, size: int = 5, seed: str = "review") -
     feed = [*PAIR, "feed"]
     drawn = top_rows(added, feed, [key_hash(["feed", *BUSINESS_KEY], seed), *BUSINESS_KEY], size)
     counted = lookup(drawn, aggregate(added, feed, "count(*) AS candidates"), feed)
-    return comparison.named(counted.selectExpr(*feed, *BUSINESS_KEY, "candidates"))
+    return counted.selectExpr(*feed, *BUSINESS_KEY, "candidates")
 
 
 def version_history(rows: DataFrame, series: DataFrame, version: Sequence[str]) -> DataFrame:

@@ -194,13 +194,13 @@ class _UserChecks:
     def _try_together(self, checks: list[Assignment]) -> Pinned | None:
         definition, name = self._definition(checks[0]), checks[0].check_name
         among = set().union(*map(self._snapshots_of, checks))
-        targets = pin(local_frame(self._source.spark, checks, text_schema(Assignment._fields)))
+        targets = local_frame(self._source.spark, checks, text_schema(Assignment._fields))
         try:
             stacked = {
                 table: self._source.read([self._spelling(table)], among)
                 for table, _ in definition.inputs
             }
-            rows = definition.for_targets(targets.for_join(), stacked)
+            rows = definition.for_targets(targets, stacked)
             return pin(as_result(rows, name), MAX_HELD_RESULT_ROWS)
         except SPARK_FAILURES as failure:
             logger.warning("running %s target by target after: %s", name, describe(failure))

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from driftgate.columns import BUSINESS_KEY, SERIES, TARGET
+from driftgate.columns import BUSINESS_KEY, TARGET
 from driftgate.operators.cleaning import (
     ACCEPTED,
     QUARANTINED,
@@ -14,9 +15,9 @@ from driftgate.operators.cleaning import (
     merge_release,
     validate,
 )
-from driftgate.operators.comparison import Comparison
+from driftgate.operators.comparison import PAIR, Comparison
 from driftgate.operators.frames import Pinned, pin
-from driftgate.operators.records import review_sample
+from driftgate.operators.records import draw_new_keys
 from driftgate.operators.skew import lookup
 from driftgate.plans.reading import read_selected
 from driftgate.profiles import Table
@@ -103,8 +104,9 @@ def write_review_sample(comparison: Comparison, path: str, size: int = 5) -> Sto
 
     The comparison must have been read with ``own_columns`` for the rows to be whole.
     """
-    drawn = pin(review_sample(comparison, size))
-    records = lookup(comparison.new_rows, drawn.for_join(), [*SERIES, "feed", *BUSINESS_KEY])
+    drawn = pin(draw_new_keys(comparison, size))
+    sampled = lookup(comparison.rows, drawn.for_join(), [*PAIR, "feed", *BUSINESS_KEY])
+    records = replace(comparison, rows=sampled).new_rows
     stored = StoredTable(records.sparkSession, path, compact=True)
     stored.overwrite(records.drop("has_patient", "id_kind", "is_keyed"))
     return stored

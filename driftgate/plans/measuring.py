@@ -108,15 +108,16 @@ def _rows(source: Source, wanted: Pinned, tables: list[Table], checks: Sequence[
         if table in needed:
             alike[shapes.index(shape)].append(table.name)
 
-    def scan_key(shape: int | str) -> str:
-        return f"xxhash64({SNAPSHOT_ID[0]}, {shape}) AS scan_key"
-
     def scan(shape: int) -> DataFrame:
-        rows = checked_columns(source.read(sorted(set(alike[shape])), among), tables[shape])
-        return rows.selectExpr("*", scan_key(shape))
+        rows = source.read(sorted(set(alike[shape])), among)
+        return checked_columns(rows, tables[shape], f"{shape} AS shape")
 
-    own_shape = f"array({', '.join(str(shapes.index(shape)) for shape in shapes)})[spec.number]"
-    ids = with_snapshot_id(wanted.frame.where(" OR ".join(checks)))
     # With nothing to measure, an empty scan of any shape gives the result its columns.
     rows = stack(concurrently(source.spark, scan, list(alike) or [0]))
-    return rows.join(wanted.for_join(ids.selectExpr("id", scan_key(own_shape))), "scan_key")
+    own_shape = f"array({', '.join(str(shapes.index(shape)) for shape in shapes)})[spec.number]"
+    ids = wanted.frame.where(" OR ".join(checks)).selectExpr("*", f"{own_shape} AS shape")
+    return _keyed(rows).join(wanted.for_join(_keyed(ids).select("id", "scan_key")), "scan_key")
+
+
+def _keyed(rows: DataFrame) -> DataFrame:
+    return with_snapshot_id(rows).selectExpr("*", f"xxhash64({SNAPSHOT_ID[0]}, shape) AS scan_key")

@@ -36,9 +36,12 @@ def read_targets(spark: SparkSession, path: str) -> DataFrame:
     if lacking := [HEADERS[name] for name in _REQUIRED if name not in names]:
         raise ValueError(f"registry {path} has no column {' or '.join(lacking)}")
 
-    # A file with line breaks in its cells is read by one task, so the ids count its lines.
-    columns = {"line_no": "monotonically_increasing_id() + 1"} if "line_no" not in names else {}
-    columns |= {c: "bigint(line_no)" if c == "line_no" else quote_name(c) for c in names}
+    columns = {name: quote_name(name) for name in names}
+    if "line_no" in names:
+        columns["line_no"] = "coalesce(bigint(line_no), raise_error('a line has no line_no'))"
+    else:
+        # A file that may have line breaks in its cells is read by one task, so the ids count lines.
+        columns = {"line_no": "monotonically_increasing_id() + 1", **columns}
     columns |= {name: f"coalesce({name}, '')" for name in _REQUIRED}
     columns |= {name: "string(NULL)" for name in HEADERS if name not in names}
     return cells.toDF(*names).selectExpr(

@@ -6,6 +6,7 @@ from collections.abc import Collection, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
 from driftgate.columns import RELEASE, Snapshot
 from driftgate.functions.text import is_among, quote_text
@@ -41,7 +42,7 @@ class StackedSource(Source):
     def table(self, name: str) -> DataFrame:
         """Return a whole table of the folder."""
         if name not in self._opened:
-            self._opened[name] = self.spark.read.parquet(self._path(name))
+            self._opened[name] = self._open(self._path(name))
         return self._opened[name]
 
     def registry(self) -> DataFrame:
@@ -73,6 +74,15 @@ class StackedSource(Source):
     def _file_names(self) -> set[str]:
         return set(FileSystem(self.spark, self.folder).names(self.folder))
 
+    def _open(self, path: str) -> DataFrame:
+        rows = self.spark.read.parquet(path)
+        if all(kind == "string" for name, kind in rows.dtypes if name in RELEASE):
+            return rows
+        # Spark took partition folders such as suffix=007 for numbers.
+        texts = {name: StructField(name, StringType()) for name in RELEASE}
+        schema = StructType([texts.get(field.name, field) for field in rows.schema])
+        return self.spark.read.schema(schema).parquet(path)
+
     def _read_own(self, name: str) -> DataFrame:
         return self.table(name).selectExpr("*", f"{quote_text(name)} AS table_name")
 

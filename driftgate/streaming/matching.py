@@ -6,7 +6,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
-from driftgate.columns import RELEASE
+from driftgate.columns import RELEASE, TARGET
 from driftgate.functions.dates import micros, time_cell_sql
 from driftgate.operators.frames import aggregate, stack
 from driftgate.operators.skew import lookup
@@ -27,7 +27,7 @@ def match_lines_to_headers(
     Here time is cut into cells twice as long as ``within``, so that a header covers the end of one
     cell and the start of the next. The state holds only how far each claim's cells are covered
     from either side. Lines that are not covered wait in a table of their own, which is read again
-    only for snapshots that receive rows.
+    only for targets that receive rows.
     """
     spark = lines.sparkSession
     counts = StoredTable(
@@ -36,7 +36,7 @@ def match_lines_to_headers(
     waiting = StoredTable(
         spark,
         f"{path}/_waiting",
-        RELEASE,
+        TARGET,
         schema=f"{_RELEASE_SCHEMA}, encounter_key bigint, cell bigint, at bigint, lines bigint",
         compact=True,
     )

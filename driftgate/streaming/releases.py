@@ -82,6 +82,8 @@ def keep_alerts_current(
     entries = StoredTable(spark, f"{path}/_entries", schema=LOG_SCHEMA)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         if not entries.has_batch(batch_id):
             entries.overwrite(deciding_entries(stack([entries.read(), batch])), batch_id)
         affected = registry.join(batch.select("db_name").distinct(), "db_name", "left_semi")

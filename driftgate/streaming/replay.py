@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -17,8 +18,8 @@ def replay(
 ) -> DataFrame:
     """Deliver whole tables to a job as files, in scattered order, and return the job's table.
 
-    The job is stopped after each delivery and built anew for the next, so it has to resume from
-    what it stored.
+    The job is stopped after the first delivery and built anew for the others, so it has to resume
+    from what it stored.
 
     Args:
         build: Makes the job from one stream per table and the folder for its results.
@@ -29,21 +30,22 @@ def replay(
     folder = work_folder(spark, "replay")
     files = FileSystem(spark, folder)
 
-    def split(number: int) -> None:
+    def split(number: int) -> DataFrame:
+        """Write a table's deliveries, and return the stream that takes about one per batch."""
         rows, schema = tables[number]
+        pending, inbox = f"{folder}/pending/{number}", f"{folder}/inbox/{number}"
         part = f"pmod(xxhash64(monotonically_increasing_id()), {deliveries}) AS delivery"
         parts = rows.to(StructType.fromDDL(schema)).selectExpr("*", part)
-        parts.write.partitionBy("delivery").parquet(f"{folder}/pending/{number}")
-        files.make_folder(f"{folder}/inbox/{number}")
-
-    concurrently(spark, split, range(len(tables)))
-    for delivery in range(deliveries):
-        streams = []
-        for number, (_, schema) in enumerate(tables):
-            pending = f"{folder}/pending/{number}/delivery={delivery}"
-            if files.exists(pending):
-                files.move(pending, f"{folder}/inbox/{number}/{delivery}")
-            streams.append(arriving_files(spark, f"{folder}/inbox/{number}", schema))
+        parts.write.partitionBy("delivery").parquet(pending)
+        files.make_folder(inbox)
+        return arriving_files(spark, inbox, schema, len(files.names(f"{pending}/delivery=0")))
+
+    streams = concurrently(spark, split, range(len(tables)))
+    for arrivals in ([0], range(1, deliveries)):
+        for number, delivery in product(range(len(tables)), arrivals):
+            delivered = f"{folder}/pending/{number}/delivery={delivery}"
+            if files.exists(delivered):
+                files.move(delivered, f"{folder}/inbox/{number}/{delivery}")
         job = build(*streams, f"{folder}/result")
         job.catch_up()
     files.remove_own(f"{folder}/inbox")

@@ -9,6 +9,7 @@ import pytest
 
 from driftgate import STANDARD_BOOK, Profile, Review, StackedSource, Table, check_frames
 from driftgate.operators import metrics
+from driftgate.operators.alerts import AlertRules
 from driftgate.operators.frames import local_frame
 from driftgate.profiles import HT, KRD, PLAID
 from driftgate.queries.diagnosis import silent_breaches
@@ -172,6 +173,11 @@ def test_a_new_profile_needs_only_its_declaration(spark):
     assert "shop" not in STANDARD_BOOK.profile_names
 
 
+def test_a_profile_that_reuses_built_in_tables_renames_no_alert():
+    book = STANDARD_BOOK.with_profile(Profile("mine", KRD.tables))
+    assert AlertRules.covering(book.profiles) == AlertRules()
+
+
 @pytest.mark.parametrize(
     ("name", "tables"),
     [

@@ -51,6 +51,12 @@ def test_a_file_without_database_or_schema_is_refused(spark, path, header):
         read_targets(spark, str(path))
 
 
+def test_a_file_that_numbers_its_lines_must_number_all(spark, path):
+    path.write_text("line_no,Database,Schema\n5,A,s\n,B,s\n")
+    with pytest.raises(PySparkException, match="a line has no line_no"):
+        read_targets(spark, str(path)).collect()
+
+
 def test_saving_in_place_keeps_order_extra_columns_and_awkward_text(spark, path):
     remarks = [' a, "b" ', "one\ntwo", "c:\\dir\\", '\\"', "再提出", "#no comment", "x\r\ny", ""]
     lines = [["Database", "Schema", "Fabric", "Status", "Email", "Owner's note.v2"]]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date
 from pathlib import Path
 
@@ -11,9 +12,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from driftgate import CatalogSource, CheckBook, FolderSource, Profile, Review, StackedSource, Table
+from driftgate.columns import Snapshot
 from driftgate.operators.catalog import snapshot_series
 from driftgate.profiles import MEDICAL_EVENTS
-from tests.support import SCHEMAS, START, Warehouse, rows_of
+from tests.support import SCHEMAS, START, Warehouse, plan_of, rows_of
 
 SMALL = Profile("small", (MEDICAL_EVENTS, Table("PHARMACY_EVENTS", entity=("patient_id",))))
 BOOK = (
@@ -80,6 +82,17 @@ def test_catalog_tables_agree_with_stacked_tables(spark, stacked, root):
     assert results(source, registry) == results(stacked, registry)
 
 
+def test_a_partitioned_stack_is_pruned_and_keeps_numeric_suffixes_as_text(spark, tmp_path):
+    for suffix in ("007", "7"):
+        folder = tmp_path / f"pharmacy.parquet/db_name=A/schema_name=1/suffix={suffix}"
+        folder.mkdir(parents=True)
+        pq.write_table(pa.table({"claim_id": [len(suffix)]}), folder / "part.parquet")
+    wanted = Snapshot("A", "1", "PHARMACY", "007")
+    rows = StackedSource(spark, str(tmp_path)).read(["PHARMACY"], [wanted])
+    assert rows_of(rows, "claim_id", *wanted._fields) == [(3, *wanted)]
+    assert re.search(r"DataFilters: \[\].*PartitionFilters: \[\w", plan_of(rows))
+
+
 def test_snapshots_may_differ_in_their_column_types(spark, stacked, root):
     texts = {"medical_event_id": ["007", "7"], "patient_id": ["x", "x"], "feed": [[1], [2]]}
     retyped = pa.table({**texts, "service_date": ["2024-06-01", None], "suffix": ["Jr", "Sr"]})
