@@ -30,6 +30,10 @@ class Snapshot(NamedTuple):
     table_name: str
     suffix: str
 
+    @property
+    def release(self) -> tuple[str, str, str]:
+        return self.db_name, self.schema_name, self.suffix
+
     @property
     def object_name(self) -> str:
         return f"{self.table_name}_{self.suffix}"

@@ -23,7 +23,7 @@ LOG_OBJECT_NAME = "COHORT_METADATA"
 IN_SERIES = f"OVER (PARTITION BY {', '.join(SERIES)} ORDER BY created_at, suffix)"
 
 
-def readable_logs(catalog: DataFrame) -> DataFrame:
+def listed_logs(catalog: DataFrame) -> DataFrame:
     """Return the ``db_name`` of each database whose release log exists."""
     is_log = f"schema_name = '{LOG_SCHEMA_NAME}' AND object_name = '{LOG_OBJECT_NAME}'"
     return catalog.where(is_log).select("db_name")

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from driftgate.columns import SERIES, TARGET
 from driftgate.functions.manifests import first_suffix, parse_table_info, table_list
 from driftgate.functions.text import trimmed_or_empty
-from driftgate.operators.catalog import readable_logs
 from driftgate.operators.registry import pending_targets
 from driftgate.operators.releases import release_head
 
@@ -50,7 +49,7 @@ def _described(entry: str) -> str:
              WHEN outcome = 'SKIPPED_RELEASED' THEN concat('cohort:', {entry}_id) END, '')"""
 
 
-def release_gate(registry: DataFrame, log: DataFrame, catalog: DataFrame) -> DataFrame:
+def release_gate(registry: DataFrame, log: DataFrame, readable_logs: DataFrame) -> DataFrame:
     """Give each pending target of the registry an ``outcome``.
 
     ERROR: its database has no readable log. NO_METADATA: the log is empty. SKIPPED_RELEASED: the
@@ -60,7 +59,7 @@ def release_gate(registry: DataFrame, log: DataFrame, catalog: DataFrame) -> Dat
     ``declared_names`` holds the table names in the newest one.
     """
     registered_log = log.join(registry.select("db_name"), "db_name", "left_semi")
-    logs = readable_logs(catalog).selectExpr("db_name", "true AS log_exists")
+    logs = readable_logs.selectExpr("db_name", "true AS log_exists")
     return (
         attach_releases(pending_targets(registry), registered_log)
         .join(logs, "db_name", "left")

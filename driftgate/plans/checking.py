@@ -64,13 +64,14 @@ def run_checks(source: Source, targets: DataFrame, book: CheckBook) -> DataFrame
     ``targets`` has ``profile``, ``new_suffix`` and ``previous_suffix``. A check that has no
     definition, lacks a table or column, or fails as it runs gives one row with ``error`` set.
     """
-    inputs = pin(check_inputs(targets, source.catalog(), book).drop("column_names")).frame
+    catalog = source.catalog_for(targets)
+    inputs = pin(check_inputs(targets, catalog, book).drop("column_names")).frame
     assigned = assign_checks(inputs)
     results = []
     if book.profiles:
         results += _standard_results(source, inputs.where("kind = 'standard'"), book)
     if any(not isinstance(definition, Profile) for definition in book.definitions.values()):
-        results += _UserChecks(source, assigned.where("kind = 'user'"), book).results()
+        results += _UserChecks(source, catalog, assigned.where("kind = 'user'"), book).results()
     results.append(assigned.where("error IS NOT NULL").selectExpr(*CHECK, "error"))
     return stack_mixed(results)
 
@@ -131,12 +132,14 @@ def _reports(metrics: DataFrame, book: CheckBook) -> list[DataFrame]:
 class _UserChecks:
     """The assigned checks that users wrote, which may read only snapshots in the catalog."""
 
-    def __init__(self, source: Source, assigned: DataFrame, book: CheckBook) -> None:
+    def __init__(
+        self, source: Source, catalog: DataFrame, assigned: DataFrame, book: CheckBook
+    ) -> None:
         self._source = source
         self._book = book
         self._checks = _assignments(assigned)
         suffixes = "explode(array(new_suffix, previous_suffix)) AS suffix"
-        in_use = listed_snapshots(source.catalog()).join(
+        in_use = listed_snapshots(catalog).join(
             assigned.selectExpr(*TARGET, suffixes), RELEASE, "left_semi"
         )
         self._listed = {Snapshot(**row) for row in pin(in_use.selectExpr(*SNAPSHOT)).records()}

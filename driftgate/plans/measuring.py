@@ -62,7 +62,7 @@ def measure_profile(
 ) -> DataFrame:
     """Return the metrics for some standard checks of those ``targets`` that have ``profile``."""
     book = CheckBook({(profile.name, name): profile for name in checks}, required=())
-    return measure_snapshots(source, check_inputs(targets, source.catalog(), book), book)
+    return measure_snapshots(source, check_inputs(targets, source.catalog_for(targets), book), book)
 
 
 def check_frames(

@@ -34,7 +34,7 @@ def _log_step(step: str) -> None:
 
 def gate_registry(source: Source, registry: DataFrame) -> DataFrame:
     """Pass the pending targets of ``registry`` through the release gate."""
-    return release_gate(registry, source.release_log(), source.catalog())
+    return release_gate(registry, source.release_log(), source.readable_logs())
 
 
 @dataclass

@@ -8,6 +8,7 @@ from collections.abc import Callable, Collection, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from driftgate.columns import SNAPSHOT, Snapshot
+from driftgate.operators.catalog import listed_logs
 from driftgate.operators.frames import Pinned
 
 
@@ -36,6 +37,14 @@ class Source(ABC):
         unread. With several of them the result may still hold rows of others.
         """
 
+    def readable_logs(self) -> DataFrame:
+        """Return the ``db_name`` of each database whose release log can be read."""
+        return listed_logs(self.catalog())
+
+    def catalog_for(self, targets: DataFrame) -> DataFrame:
+        """Return a catalog that has at least the new and previous releases of ``targets``."""
+        return self.catalog()
+
     def read_snapshot(self, snapshot: Snapshot) -> DataFrame:
         """Return one release of one table as it was delivered."""
         return self.read([snapshot.table_name], [snapshot]).drop(*SNAPSHOT)

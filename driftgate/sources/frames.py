@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import abstractmethod
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,26 +34,34 @@ class SeparateSnapshots(Source):
 
     @property
     @abstractmethod
-    def snapshots(self) -> Mapping[Snapshot, DataFrame]:
-        """Every snapshot that can be read."""
+    def addresses(self) -> list[Snapshot]:
+        """Every snapshot that exists."""
+
+    @abstractmethod
+    def open_snapshots(self, addresses: Iterable[Snapshot]) -> dict[Snapshot, DataFrame]:
+        """Return those of some existing snapshots that can be opened."""
+
+    def catalog(self) -> DataFrame:
+        return self._listing(self.addresses)
 
     def read(self, tables: Sequence[str], among: Collection[Snapshot] | None = None) -> DataFrame:
-        known = {at: rows for at, rows in self.snapshots.items() if at.table_name in tables}
-        chosen = {at: rows for at, rows in known.items() if among is None or at in among}
-        if chosen:
-            return stack_snapshots(self.spark, chosen)
-        return stack_snapshots(self.spark, known).where("false")
+        known = [at for at in self.addresses if at.table_name in tables]
+        if chosen := [at for at in known if among is None or at in among]:
+            return stack_snapshots(self.spark, self.open_snapshots(chosen))
+        one_of_each = {at.table_name: at for at in known}.values()
+        return stack_snapshots(self.spark, self.open_snapshots(one_of_each)).where("false")
 
     def read_snapshot(self, snapshot: Snapshot) -> DataFrame:
-        if snapshot not in self.snapshots:
-            raise MissingSnapshot(str(snapshot))
-        return self.snapshots[snapshot]
+        opened = self.open_snapshots({snapshot}.intersection(self.addresses))
+        if not opened:
+            raise MissingSnapshot(f"there is no {snapshot}")
+        return opened[snapshot]
 
-    def catalog(self) -> DataFrame:
-        """List the snapshots, with made-up creation times that keep them in their given order."""
+    def _listing(self, addresses: Iterable[Snapshot]) -> DataFrame:
+        """List snapshots, with nominal creation times that keep them in the given order."""
         listed = (
             (*at[:2], at.object_name, list(column_types(rows)), datetime.fromtimestamp(place, UTC))
-            for place, (at, rows) in enumerate(self.snapshots.items())
+            for place, (at, rows) in enumerate(self.open_snapshots(addresses).items())
         )
         return local_frame(self.spark, listed, CATALOG_SCHEMA)
 
@@ -66,8 +74,11 @@ class FrameSource(SeparateSnapshots):
         self._given = dict(snapshots)
 
     @property
-    def snapshots(self) -> Mapping[Snapshot, DataFrame]:
-        return self._given
+    def addresses(self) -> list[Snapshot]:
+        return list(self._given)
+
+    def open_snapshots(self, addresses: Iterable[Snapshot]) -> dict[Snapshot, DataFrame]:
+        return {at: self._given[at] for at in addresses}
 
     def release_log(self) -> DataFrame:
         return local_frame(self.spark, [], LOG_SCHEMA)

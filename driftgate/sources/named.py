@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from abc import abstractmethod
-from datetime import UTC, datetime
+from collections.abc import Iterable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,29 +14,28 @@ from driftgate.columns import TARGET, Snapshot
 from driftgate.failures import SPARK_FAILURES, describe
 from driftgate.functions.manifests import first_suffix, table_suffix
 from driftgate.functions.text import quote_name, quote_text
-from driftgate.operators.catalog import CATALOG_SCHEMA, LOG_OBJECT_NAME, LOG_SCHEMA_NAME
+from driftgate.operators.catalog import LOG_OBJECT_NAME, LOG_SCHEMA_NAME
 from driftgate.operators.frames import local_frame, stack
-from driftgate.operators.releases import ENTRY_ORDER, LOG_SCHEMA
+from driftgate.operators.releases import LOG_SCHEMA
 from driftgate.session import concurrently
 from driftgate.sources.files import FileSystem
 from driftgate.sources.frames import SeparateSnapshots
 
 logger = logging.getLogger(__name__)
 
-_EPOCH = datetime.fromtimestamp(0, UTC)
-
 
 class NamedTableSource(SeparateSnapshots):
     """The tables of the targets in a registry, opened one by one and checked together.
 
     Each database keeps its log in ``INTERNAL.COHORT_METADATA``. A log or snapshot that cannot be
-    opened is left out of the catalog, so that it fails only the targets and checks that need it.
-    A snapshot's ``created_at`` is the time of its release in the log.
+    opened counts as missing, so that it fails only the targets and checks that need it. A review
+    opens only the two releases that it compares, however many are kept.
     """
 
     def __init__(self, spark: SparkSession, registry: DataFrame) -> None:
         super().__init__(spark)
         self._targets = sorted(map(tuple, registry.select(*TARGET).distinct().toLocalIterator()))
+        self._opened: dict[Snapshot, DataFrame | None] = {}
 
     @abstractmethod
     def _object_names(self, db_name: str, schema_name: str) -> list[str]:
@@ -49,22 +48,28 @@ class NamedTableSource(SeparateSnapshots):
     def release_log(self) -> DataFrame:
         return stack([local_frame(self.spark, [], LOG_SCHEMA), *self._logs.values()])
 
+    def readable_logs(self) -> DataFrame:
+        return local_frame(self.spark, ((db_name,) for db_name in self._logs), "db_name string")
+
     def catalog(self) -> DataFrame:
+        """List all snapshots, each as created at the time of its release in the log."""
         released = (
             self.release_log()
             .groupBy("db_name", first_suffix("table_info").alias("suffix"))
             .agg(F.min("run_start_time").alias("released_at"))
         )
-        snapshots = (
-            super()
-            .catalog()
+        return (
+            self._listing(self.addresses)
             .withColumn("suffix", table_suffix("object_name"))
             .join(released, ["db_name", "suffix"], "left")
             .withColumn("created_at", F.coalesce("released_at", "created_at"))
             .drop("suffix", "released_at")
         )
-        logs = ((db, LOG_SCHEMA_NAME, LOG_OBJECT_NAME, ENTRY_ORDER, _EPOCH) for db in self._logs)
-        return stack([snapshots, local_frame(self.spark, logs, CATALOG_SCHEMA)])
+
+    def catalog_for(self, targets: DataFrame) -> DataFrame:
+        releases = targets.selectExpr(*TARGET, "explode(array(new_suffix, previous_suffix))")
+        wanted = set(map(tuple, releases.toLocalIterator()))
+        return self._listing(at for at in self.addresses if at.release in wanted)
 
     @cached_property
     def _logs(self) -> dict[str, DataFrame]:
@@ -73,11 +78,16 @@ class NamedTableSource(SeparateSnapshots):
         return {db: log for db, log in zip(databases, logs, strict=True) if log is not None}
 
     @cached_property
-    def snapshots(self) -> dict[Snapshot, DataFrame]:
+    def addresses(self) -> list[Snapshot]:
         listings = concurrently(self.spark, self._try_listing, self._targets)
-        found = [snapshot for listing in listings for snapshot in listing]
-        opened = concurrently(self.spark, self._try_snapshot, found)
-        return {at: rows for at, rows in zip(found, opened, strict=True) if rows is not None}
+        return [snapshot for listing in listings for snapshot in listing]
+
+    def open_snapshots(self, addresses: Iterable[Snapshot]) -> dict[Snapshot, DataFrame]:
+        addresses = list(addresses)
+        unseen = [at for at in addresses if at not in self._opened]
+        tried = concurrently(self.spark, self._try_snapshot, unseen)
+        self._opened.update(zip(unseen, tried, strict=True))
+        return {at: self._opened[at] for at in addresses if self._opened[at] is not None}
 
     def _try_log(self, db_name: str) -> DataFrame | None:
         try:

@@ -51,7 +51,7 @@ class SnapshotStore:
     def write(self, snapshot: Snapshot, rows: DataFrame) -> None:
         """Add or replace one snapshot, which may be empty, and leave the others as they are."""
         addressed = stack_snapshots(self.spark, {snapshot: rows})
-        self._tables[snapshot.table_name].replace(addressed, [_partition(snapshot)])
+        self._tables[snapshot.table_name].replace(addressed, [snapshot.release])
         entry = local_frame(self.spark, [snapshot], _LISTING_SCHEMA)
         self._listing.replace_keys(entry, entry)
 
@@ -60,7 +60,7 @@ class SnapshotStore:
         for name, stored in self._tables.items():
             snapshot = Snapshot(db_name, schema_name, name, object_name.removeprefix(f"{name}_"))
             if snapshot.object_name == object_name and self._holds(snapshot):
-                return stored.read([_partition(snapshot)]).drop("table_name")
+                return stored.read([snapshot.release]).drop("table_name")
         raise MissingSnapshot(f"{db_name}.{schema_name}.{object_name}")
 
     def inventory(self) -> DataFrame:
@@ -87,11 +87,7 @@ class SnapshotStore:
         )
 
     def _holds(self, snapshot: Snapshot) -> bool:
-        if _partition(snapshot) in self._tables[snapshot.table_name].locations():
+        if snapshot.release in self._tables[snapshot.table_name].locations():
             return True
         entry = (f"{name} = {quote_text(value)}" for name, value in snapshot._asdict().items())
         return not self._listing.read().where(" AND ".join(entry)).isEmpty()
-
-
-def _partition(snapshot: Snapshot) -> tuple[str, ...]:
-    return snapshot.db_name, snapshot.schema_name, snapshot.suffix

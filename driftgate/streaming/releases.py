@@ -87,7 +87,7 @@ def keep_alerts_current(
         if not entries.has_batch(batch_id):
             entries.overwrite(deciding_entries(stack([entries.read(), batch])), batch_id)
         affected = registry.join(batch.select("db_name").distinct(), "db_name", "left_semi")
-        gated = pin(release_gate(affected, entries.read(), source.catalog()))
+        gated = pin(release_gate(affected, entries.read(), source.readable_logs()))
         review = Review(source, gated, datetime.now(UTC), book, threshold)
         current = review.breaches.join(gated.for_join(), TARGET).selectExpr(*_ALERT_COLUMNS)
         alerts.replace_keys(current, gated.frame.selectExpr(*TARGET), batch_id)
