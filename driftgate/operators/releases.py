@@ -140,7 +140,7 @@ def review_release(log: DataFrame) -> DataFrame:
 
 
 def baseline_release(log: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Add to each row of ``review_release`` its ``review_position`` and its ``baseline``."""
+    """Add to ``review_release`` the ``review_position``, ``following`` entry and ``baseline``."""
     around = aggregate(
         lookup(_entries(log), reviews, ["db_name"]),
         ["db_name"],
@@ -150,7 +150,7 @@ def baseline_release(log: DataFrame, reviews: DataFrame) -> DataFrame:
               max(entry) FILTER (WHERE entry < review)) AS following""",
         *_FALLBACKS,
     )
-    return around.selectExpr("db_name", "review", "review_position", _BASELINE)
+    return around.selectExpr("db_name", "review", "review_position", "following", _BASELINE)
 
 
 def release_pairs(log: DataFrame) -> DataFrame:
@@ -166,6 +166,30 @@ def release_pairs(log: DataFrame) -> DataFrame:
     )
 
 
+def baseline_warnings(log: DataFrame) -> DataFrame:
+    """List the reasons to distrust the comparison that ``release_pairs`` chose for a database.
+
+    The baseline may be the 'SAME_RELEASE', 'NEWER' than the release under review, 'NEVER_LIVE' as
+    far as the log tells, or 'NOT_AS_REPORTED': reports name the entry after the one under review.
+    """
+    pairs = baseline_release(log, review_release(log)).where("baseline IS NOT NULL")
+    described = pairs.withColumns(
+        {
+            "new_suffix": first_suffix("review.table_info"),
+            "previous_suffix": first_suffix("baseline.entry.table_info"),
+            "previous_status": trimmed_or_empty("baseline.entry.status"),
+        }
+    )
+    warnings = """explode(array_compact(array(
+        if(new_suffix = previous_suffix, 'SAME_RELEASE', NULL),
+        if(baseline.entry > review, 'NEWER', NULL),
+        if(previous_status NOT IN ('LATEST', 'ARCHIVED'), 'NEVER_LIVE', NULL),
+        if(baseline.entry IS DISTINCT FROM following, 'NOT_AS_REPORTED', NULL)))) AS warning"""
+    return described.selectExpr(
+        "db_name", warnings, "new_suffix", "previous_suffix", "previous_status"
+    )
+
+
 def review_queue(log: DataFrame) -> DataFrame:
     """Describe the unbroken run of QA entries at the head of each log that starts with one."""
     # A QA entry and any other differ in status at the latest, so the manifest never decides.
