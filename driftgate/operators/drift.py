@@ -134,7 +134,8 @@ def silent_breaches(comparison: Comparison, threshold: float = DEFAULT_THRESHOLD
         "max(day) FILTER (WHERE is_previous) AS previous_date",
     )
     limit = Decimal(str(threshold))
-    first_seen = (limit * 100 // 1 + Decimal("0.5")) / 100
+    # The smallest change that still lies beyond the limit once it is rounded.
+    alerting = (limit * 100 // 1 + Decimal("0.5")) / 100
     change = "100 * abs(new_rows - previous_rows)"
     dates, counts = ("new_date", "previous_date"), ("new_rows", "previous_rows")
     findings = {
@@ -142,7 +143,7 @@ def silent_breaches(comparison: Comparison, threshold: float = DEFAULT_THRESHOLD
         "DATE_LOST": ("new_date IS NULL AND previous_date IS NOT NULL", *dates),
         "GROWTH_FROM_ZERO": ("previous_rows = 0", *counts),
         "ROUNDED_ROW_DELTA": (
-            f"{change} > {limit:f} * previous_rows AND {change} < {first_seen:f} * previous_rows",
+            f"{change} > {limit:f} * previous_rows AND {change} < {alerting:f} * previous_rows",
             *counts,
         ),
         "ROUNDED_DUPLICATES": ("repeated > 0 AND 20000 * repeated < new_rows", "repeated", "NULL"),

@@ -23,13 +23,15 @@ from driftgate.operators.skew import lookup
 
 HELD_OUT_SHARE = 1 / 3
 
-# What the models may see of a row. The load time is left out, since it always tells.
+_MAGNITUDE = "sign(paid_cents) * pow(2, floor(log2(abs(double(paid_cents)))))"
+
+# What the models may see of a row. Amounts are cut down to a power of two, and the load time is
+# left out, since it always tells.
 FEATURES = {
     "feed": "feed",
     "code": "code",
     "quarter": "trunc(business_date, 'quarter')",
-    "amount": "coalesce(try_cast(sign(paid_cents) * pow(2, floor(log2(abs(double(paid_cents))))) "
-    "AS bigint), paid_cents)",
+    "amount": f"coalesce(try_cast({_MAGNITUDE} AS bigint), paid_cents)",
     "unknowns": f"""concat_ws(' ', if(event_id IS NULL, 'id', NULL),
                               if({PATIENT_IDENTIFIED}, NULL, 'patient'),
                               if(provider_id IS NULL, 'provider', NULL))""",

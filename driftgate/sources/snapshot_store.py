@@ -27,19 +27,25 @@ _LISTING_SCHEMA = text_schema(SNAPSHOT)
 
 
 class SnapshotStore:
-    """The snapshots of ``tables`` under ``folder``, with a listing that knows empty ones too."""
+    """The snapshots of ``tables`` under ``folder``, with a listing that knows empty ones too.
 
-    def __init__(self, spark: SparkSession, folder: str, tables: Sequence[Table]) -> None:
+    Releases normally arrive in files of their own, and are then stored without a shuffle. Set
+    ``compact`` for input that mixes them, or every task will write a file for every snapshot.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, tables: Sequence[Table], compact: bool = False
+    ) -> None:
         self.spark = spark
         self._specs = list(tables)
         self._listing = StoredTable(spark, f"{folder}/listing", schema=_LISTING_SCHEMA)
         self._tables = {
-            table.name: StoredTable(spark, f"{folder}/tables/{table.name}", RELEASE)
-            for table in tables
+            name: StoredTable(spark, f"{folder}/tables/{name}", RELEASE, compact=compact)
+            for name in (table.name for table in tables)
         }
 
     def load(self, source: Source) -> None:
-        """Make the store a copy of all snapshots in ``source``, without shuffling their rows."""
+        """Make the store a copy of all snapshots in ``source``."""
 
         def copy(name: str) -> None:
             self._tables[name].overwrite(source.read([name]))

@@ -18,21 +18,12 @@ from driftgate.plans.metrics_table import MetricsTable
 from driftgate.plans.reading import new_snapshots, read_selected
 from driftgate.profiles import INPATIENT_EVENTS, MEDICAL_HEADERS, PHARMACY_EVENTS, PLAID
 from driftgate.queries.curation import review_sample
-from driftgate.queries.expected import standalone
+from driftgate.queries.expected import expected_sql
 from driftgate.queries.inputs import open_events, open_gated
 from driftgate.sources.snapshot_store import SnapshotStore
 from driftgate.sources.stored import StoredTable
 from tests.support import START, Warehouse, duck, records, rows_of
 
-CANDIDATES_SQL = """
--- uses: compared_rows
-SELECT DISTINCT db_name, schema_name, table_name, feed,
-                event_id, patient_id, patient_token_1, patient_token_2
-FROM compared_rows
-WHERE table_name <> 'MEDICAL_SERVICE_LINES'
-QUALIFY bool_and(is_new) OVER (PARTITION BY db_name, schema_name, table_name, business_key)
-"""
-
 
 def test_kept_and_quarantined_rows_are_the_input_even_after_a_rerun(spark, hostile_dir, tmp_path):
     source, gated = open_gated(spark, hostile_dir)
@@ -145,7 +136,8 @@ def test_the_store_reads_and_rewrites_single_snapshots(spark, tmp_path):
 
 
 def test_the_sample_has_five_true_candidates_per_feed(spark, data_dir, tmp_path):
-    candidates = {tuple(r.values()) for r in duck(data_dir, standalone(CANDIDATES_SQL)).to_pylist()}
+    expected = duck(data_dir, expected_sql("sample_candidates"))
+    candidates = {tuple(row.values()) for row in expected.to_pylist()}
     per_feed = Counter(candidate[:4] for candidate in candidates)
     sample = review_sample(spark, data_dir, str(tmp_path))
     drawn = rows_of(sample, *SERIES, "feed", *BUSINESS_KEY, "candidates")

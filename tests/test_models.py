@@ -8,25 +8,14 @@ from pyspark.sql import functions as F
 from driftgate.operators.frames import local_frame
 from driftgate.operators.rejection import SYMPTOMS, rejection_risks
 from driftgate.profiles import PLAID
-from driftgate.queries.expected import standalone
+from driftgate.queries.expected import expected_sql
 from driftgate.queries.models import release_rejection_model, release_shift_model
 from tests.support import Warehouse, assert_same_rows, duck, records, rows_of
 
-LABELS_SQL = """
--- uses: event_snapshots, log_entries
-SELECT DISTINCT db_name, schema_name, suffix,
-       CASE status WHEN 'REJECTED' THEN 1 WHEN 'ARCHIVED' THEN 0 WHEN 'LATEST' THEN 0 END AS label
-FROM event_snapshots
-LEFT JOIN (SELECT db_name, suffix, arg_min(status, position) AS status
-           FROM log_entries GROUP BY ALL)
-     USING (db_name, suffix)
-WHERE previous_suffix IS NOT NULL
-"""
-
 
 def test_every_release_with_a_predecessor_gets_its_label_and_a_risk(spark, data_dir):
     scored = release_rejection_model(spark, data_dir).toArrow()
-    assert_same_rows(scored.drop_columns("risk"), duck(data_dir, standalone(LABELS_SQL)))
+    assert_same_rows(scored.drop_columns("risk"), duck(data_dir, expected_sql("release_labels")))
     assert all(0 <= risk <= 1 for risk in scored["risk"].to_pylist())
 
 

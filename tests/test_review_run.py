@@ -11,7 +11,7 @@ import pytest
 from driftgate import Reports, StackedSource, read_targets, run_qa
 from driftgate.cli import main
 from driftgate.profiles import PLAID
-from driftgate.queries.expected import expected_sql, standalone
+from driftgate.queries.expected import expected_sql
 from driftgate.queries.inputs import REPORT_TIME
 from driftgate.queries.releases import export_registry
 from driftgate.queries.runs import notification_outbox
@@ -25,18 +25,6 @@ GONE,S,plaid,,
 A_B,C,krd,,two@example.org
 """
 
-OUTBOX_SQL = """
--- uses: release_gate, registry_load, qa_alert_report
-SELECT db_name, schema_name, recipient,
-       'QA Report & Alerts for ' || db_name || '.' || schema_name AS subject,
-       count(alert_type) AS alert_count, 1 + (count(alert_type) > 0)::INT AS attachment_count
-FROM release_gate
-JOIN registry_load USING (db_name, schema_name)
-LEFT JOIN qa_alert_report USING (db_name, schema_name)
-WHERE outcome IN ('RUN', 'ERROR_SUFFIX') AND disposition = 'PENDING' AND recipient <> ''
-GROUP BY ALL
-"""
-
 
 class Site:
     """A registry file, a warehouse in which only A_B.C raises an alert, and an output folder."""
@@ -86,7 +74,7 @@ def test_side_outputs_hold_the_rows_of_the_single_reports(spark, sample_dir, tmp
 def test_each_message_points_to_its_own_target_s_reports(spark, data_dir, tmp_path):
     outbox = notification_outbox(spark, data_dir, str(tmp_path))
     stated = outbox.drop("body", "attachments").toArrow()
-    assert_same_rows(stated, duck(data_dir, standalone(OUTBOX_SQL)))
+    assert_same_rows(stated, duck(data_dir, expected_sql("outbox_messages")))
     for message in records(outbox):
         target = (message["db_name"], message["schema_name"])
         assert ".".join(target) in message["body"]
@@ -115,6 +103,8 @@ def test_a_stopped_run_is_resumed_and_the_next_one_skips_what_is_done(site):
     assert alert["message"] == "MEDICAL EVENTS row delta > ±2% → -100.00%"
 
     in_place = resumed.details.locations()
+    for table in PLAID.tables:
+        Path(site.source.folder, f"{table.name.lower()}.parquet").write_text("must not be read")
     following = site.run(START + timedelta(days=1))
     assert rows_of(following.summary.read(), "db_name", "status") == [("GONE", "ERROR")]
     assert following.details.locations() == in_place

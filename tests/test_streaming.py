@@ -83,6 +83,15 @@ def test_a_repeat_in_a_later_batch_makes_the_first_row_a_duplicate_too(events, s
     assert rows_of(survive(job, events.stream), *columns) == [(3, 1, 2, True)]
 
 
+def test_a_patient_seen_in_several_batches_counts_once(events, survive):
+    job = partial(loads.track_snapshot_metrics, table=MEDICAL_EVENTS)
+    events.deliver({"patient_id": 1, **at(9)}, {"patient_id": None})
+    events.deliver({"patient_id": 1, **at(3)}, {"patient_id": 2, "service_date": START.date()})
+    columns = ("row_count", "patient_count", "max_date", "last_loaded_at")
+    stored = rows_of(survive(job, events.stream), *columns)
+    assert stored == [(4, 2, START.date(), at(9)["loaded_at"])]
+
+
 def test_a_resend_is_dropped_and_the_first_arrival_stays(events, survive):
     events.deliver({"code": "a", **at(5)})
     survive(loads.load_without_resends, events.stream)
