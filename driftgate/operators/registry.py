@@ -6,7 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftgate.columns import TARGET
-from driftgate.functions.text import normalize_profile, translated, trimmed, trimmed_or_empty
+from driftgate.functions.text import (
+    normalize_profile,
+    quote_name,
+    translated,
+    trimmed,
+    trimmed_or_empty,
+)
 from driftgate.operators.skew import top_rows
 
 REGISTRY_SCHEMA = (
@@ -25,6 +31,10 @@ STATUS_BY_OUTCOME = {
 }
 
 
+def _is_repeat() -> Column:
+    return F.row_number().over(Window.partitionBy(*TARGET).orderBy("line_no")) > 1
+
+
 def _is_done() -> Column:
     return F.lower(trimmed("status")).eqNullSafe(DONE.lower())
 
@@ -44,8 +54,7 @@ def classify_lines(registry: DataFrame) -> DataFrame:
     A line is REPEATED if an earlier one names the same target, DONE if its status says so, and
     otherwise PENDING.
     """
-    place = F.row_number().over(Window.partitionBy(*TARGET).orderBy("line_no"))
-    disposition = F.when(place > 1, "REPEATED").when(_is_done(), "DONE").otherwise("PENDING")
+    disposition = F.when(_is_repeat(), "REPEATED").when(_is_done(), "DONE").otherwise("PENDING")
     return registry.select(*_cleaned_cells(), disposition.alias("disposition"))
 
 
@@ -57,7 +66,7 @@ def pending_targets(registry: DataFrame) -> DataFrame:
 def update_target_status(
     registry: DataFrame, gated: DataFrame, failed: DataFrame | None = None
 ) -> DataFrame:
-    """Set the status of the lines that passed through the gate, and leave all other cells alone.
+    """Set the status on the first line of each gated target, and leave all other cells alone.
 
     Targets that occur in ``failed`` get 'ERROR' whatever their outcome.
     """
@@ -65,9 +74,6 @@ def update_target_status(
     if failed is not None:
         verdicts = failed.selectExpr(*TARGET, "'ERROR' AS verdict").distinct()
         gated, status = gated.join(verdicts, TARGET, "left"), F.coalesce("verdict", status)
-    handled = gated.select(F.expr("line_no AS _line_no"), status.alias("_status"))
-    return (
-        registry.join(handled, F.expr("line_no = _line_no"), "left")
-        .withColumn("status", F.coalesce("_status", "status"))
-        .drop("_line_no", "_status")
-    )
+    handled = registry.join(gated.select(*TARGET, status.alias("_status")), TARGET, "left")
+    updated = F.coalesce(F.when(~_is_repeat(), F.col("_status")), "status")
+    return handled.withColumn("status", updated).select(*map(quote_name, registry.columns))

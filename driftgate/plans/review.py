@@ -128,6 +128,7 @@ def run_qa(
 
     Of the lines that name the same target, only the first counts. The registry is saved last, so
     a run that stops earlier has marked nothing as done: start it again with the same ``run_time``.
+    It is read anew just before, so that edits made during a long run are kept.
 
     Args:
         registry_path: The registry's CSV file, which is read and then updated.
@@ -148,6 +149,7 @@ def run_qa(
     reports = Reports(source.spark, output_folder, run_time)
     review.write_reports(reports, on_step)
     failed = review.details.where("error IS NOT NULL") if retry_failed else None
-    write_targets(update_target_status(registry, review.gated.frame, failed), registry_path)
+    current = pin(read_targets(source.spark, registry_path)).frame
+    write_targets(update_target_status(current, review.gated.frame, failed), registry_path)
     on_step("registry")
     return reports

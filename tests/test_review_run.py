@@ -120,6 +120,15 @@ def test_repeating_a_finished_run_loses_and_doubles_nothing(site):
     assert contents(site.run()) == contents(site.run())
 
 
+def test_a_line_added_during_a_run_is_kept_and_stays_pending(site):
+    def edit(step):
+        if step == "outbox":
+            site.registry.write_text(REGISTRY.replace("Email\n", "Email\nLATE,S,krd,,\n"))
+
+    site.run(on_step=edit)
+    assert site.statuses() == ["", "QA done", "QA done", "QA done", "ERROR", ""]
+
+
 def test_the_command_line_runs_a_review_and_can_keep_failed_targets_pending(spark, site, capsys):
     places = ["--registry", str(site.registry), "--output", str(site.output)]
     main(["run", *places, "--stacked", site.source.folder, "--retry-failed"])
