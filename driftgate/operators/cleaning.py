@@ -27,6 +27,8 @@ PERIODS = (
     ("service_from", "service_to"),
 )
 
+_MIN_HEATS = 1024
+
 
 def _ranking(rows: DataFrame, preference: Sequence[str], fixed: Sequence[str]) -> list[str]:
     """Order by ``preference``, then by all else, so that a retried task decides ties alike."""
@@ -38,25 +40,28 @@ def _ranking(rows: DataFrame, preference: Sequence[str], fixed: Sequence[str]) -
 def deduplicate(rows: DataFrame, table: Table) -> DataFrame:
     """Give one row per snapshot and business key the ``verdict`` accepted, and quarantine the rest.
 
-    ``removed_rows`` tells on an accepted row how many others had its key. The choice is made in
-    two heats, within each input split and then among the splits' winners, while the losers stay
-    apart by split. No task ever sees more of one key than one split held.
+    ``removed_rows`` tells on an accepted row how many others had its key. A key's rows are first
+    dealt into heats, enough to occupy all tasks. The winners of the heats then meet in a final,
+    while the losers stay in their heats, so a hot key is never gathered in one task.
     """
+    ranking = _ranking(rows, PREFERENCE, [*SNAPSHOT, *table.key])
+    heats = max(_MIN_HEATS, 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    # The input split tells exact copies apart, and is the same when a task is retried.
+    dealt_by = ", ".join(["spark_partition_id()", *ranking[: len(PREFERENCE)]])
     # Sorting is fastest when the first column already tells most rows apart.
     key = ", ".join(map(quote_name, [*table.key, *RELEASE]))
-    ranking = _ranking(rows, PREFERENCE, [*SNAPSHOT, *table.key])
-    order = ", ".join(f"{name} DESC" for name in [*ranking, "_split"])
-    heat = f"PARTITION BY {key}, _split ORDER BY {order}"
+    order = ", ".join(f"{name} DESC" for name in [*ranking, "_heat"])
+    heat = f"PARTITION BY {key}, _heat ORDER BY {order}"
     whole_heat = f"{heat} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
     columns = list(map(quote_name, rows.columns))
-    finalists = rows.selectExpr("*", "spark_partition_id() AS _split").selectExpr(
+    finalists = rows.selectExpr("*", f"pmod(xxhash64({dealt_by}), {heats}) AS _heat").selectExpr(
         *columns,
         f"count(*) OVER ({whole_heat}) AS _rows",
-        f"if(row_number() OVER ({heat}) = 1, NULL, _split) AS _split",
+        f"if(row_number() OVER ({heat}) = 1, NULL, _heat) AS _heat",
     )
     judged = finalists.selectExpr(
         *columns,
-        f"_split IS NULL AND row_number() OVER ({heat}) = 1 AS _won",
+        f"_heat IS NULL AND row_number() OVER ({heat}) = 1 AS _won",
         f"sum(_rows) OVER ({whole_heat}) AS _all",
     )
     return judged.selectExpr(

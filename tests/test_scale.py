@@ -60,17 +60,19 @@ def test_top_rows_are_limited_before_the_shuffle(spark):
     assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan_of(top))
 
 
-def test_copies_of_one_row_are_deduplicated_across_tasks(spark):
-    copies = spark.range(0, 6400, numPartitions=64).selectExpr(
+@pytest.mark.parametrize(("splits", "cents"), [(64, "5L"), (1, "-id")])
+def test_the_rows_of_one_key_are_deduplicated_across_tasks(spark, tmp_path, splits, cents):
+    copies = spark.range(0, 6400, numPartitions=splits).selectExpr(
         "'A' AS db_name",
         "'S' AS schema_name",
         "'1' AS suffix",
         "bigint(NULL) AS medical_event_id",
         "7L AS patient_id",
-        "if(id = 4321, 9L, 5L) AS paid_cents",
+        f"if(id = 4321, 9L, {cents}) AS paid_cents",
     )
-    with settings(spark, NO_COALESCING):
-        judged = deduplicate(copies, MEDICAL_EVENTS)
+    copies.write.parquet(str(tmp_path / "copies"))
+    with settings(spark, NO_COALESCING | {"spark.sql.files.maxPartitionBytes": "1m"}):
+        judged = deduplicate(spark.read.parquet(str(tmp_path / "copies")), MEDICAL_EVENTS)
         kept = judged.where("verdict = 'accepted'")
         assert rows_of(kept, "paid_cents", "removed_rows") == [(9, 6399)]
         assert largest_share(judged.where("verdict = 'quarantined'")) < 0.3
