@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from driftgate.functions.text import quote_name
 from driftgate.operators.frames import aggregate
-from driftgate.session import checkpoint
+from driftgate.session import checkpoint, shuffle_partitions
 
 MAX_WINDOW_ROWS = 50_000
 
@@ -28,6 +28,24 @@ def lookup(
     return rows.join(values.withColumnsRenamed(twins), F.expr(same), how).drop(*twins.values())
 
 
+def salted_lookup(
+    rows: DataFrame,
+    values: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+) -> DataFrame:
+    """Like ``lookup``, but deal the rows of every key over the tasks by the columns ``spread_by``.
+
+    A value is repeated only for the salts that its key has, so a rare key costs one row and a hot
+    one at most two per task. This does not depend on adaptive execution. ``rows`` is read twice.
+    """
+    salts = 2 * shuffle_partitions(rows.sparkSession)
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(salts)))
+    wanted = lookup(salted.select(*keys, "_salt").distinct(), values, keys)
+    return lookup(salted, wanted, [*keys, "_salt"], how).drop("_salt")
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a scan before costly work per row. Large scans are left alone."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -45,6 +45,11 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Return the number of tasks over which the session deals a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 
@@ -72,6 +77,13 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def settle(frame: DataFrame) -> DataFrame:
+    """Checkpoint ``frame`` and free the shuffle files behind it without waiting for a collection."""
+    saved = checkpoint(frame)
+    frame._jdf.queryExecution().toRdd().cleanShuffleDependencies(True)
+    return saved
+
+
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
