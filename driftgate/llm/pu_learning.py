@@ -13,8 +13,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
-STEPS = 400
-LEARNING_RATE = 0.1
+STEPS = 300
+# The size of the first step; it falls evenly to zero.
+LEARNING_RATE = 0.2
 # Adam's decay rates for the mean and the square of the gradient.
 MOMENTUM, SQUARE_MOMENTUM = 0.9, 0.999
 
@@ -40,13 +41,16 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
 
 
 def risk_slopes(margins: np.ndarray, is_positive: np.ndarray, prior: float) -> np.ndarray:
-    """Return the derivative by each margin of what the next step lowers, under logistic loss."""
+    """Return the derivative by each margin of what the next step lowers.
+
+    The loss is the sigmoid, which is bounded, so a wrongly confirmed example does little harm.
+    """
     positive_share = prior * is_positive / is_positive.sum()
     negative_share = ~is_positive / (~is_positive).sum() - positive_share
     chance = sigmoid(margins)
-    if negative_share @ np.logaddexp(0, margins) < 0:
-        return -negative_share * chance
-    return positive_share * (chance - 1) + negative_share * chance
+    if negative_share @ chance < 0:
+        return -negative_share * chance * (1 - chance)
+    return (negative_share - positive_share) * chance * (1 - chance)
 
 
 def fit(
@@ -64,6 +68,6 @@ def fit(
         mean += (1 - MOMENTUM) * (gradient - mean)
         square += (1 - SQUARE_MOMENTUM) * (gradient**2 - square)
         scale = np.sqrt(square / (1 - SQUARE_MOMENTUM**step)) + 1e-12
-        point -= LEARNING_RATE * mean / (1 - MOMENTUM**step) / scale
+        point -= LEARNING_RATE * (1 - step / (STEPS + 1)) * mean / (1 - MOMENTUM**step) / scale
         np.maximum(point[:-1], 0, out=point[:-1])
     return point[:-1], float(point[-1])

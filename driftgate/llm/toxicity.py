@@ -37,7 +37,7 @@ MAX_TERMS = 1_000
 # A term is tried if so many toxic examples hold it, and its lead is so many standard errors.
 MIN_SUPPORT, MIN_LEAD = 2, 2.0
 # What a unit of weight costs, as the loss of so many toxic examples.
-WEIGHT_COST = 0.3
+WEIGHT_COST = 0.03
 THRESHOLD = 0.5
 
 
