@@ -29,6 +29,7 @@ class Scratch:
     """
 
     def __init__(self, location: str, memory_bytes: int) -> None:
+        self.memory_bytes = memory_bytes
         self.share = memory_bytes // 4
         self.spilled_bytes = 0
         self._location = f"{location}/{uuid.uuid4().hex}"

@@ -6,7 +6,8 @@ Fischer and Osipov, "Inducing Suffix and LCP Arrays in External Memory" (2013).
 A suffix is *falling* if it is larger than the one after it, else *rising*; a *seed* is a rising
 suffix right after a falling one. From the seeds in order, an ascending scan places all falling
 suffixes and a descending scan all rising ones: popping a suffix pushes the one before it. The order
-of the seeds comes from recursion on the text that names the stretches between them.
+of the seeds comes from recursion on the text that names the stretches between them. As in that
+paper, the recursion ends once its text can be sorted within the memory budget.
 
 A queued tuple holds a position and the prefix that it shares with its neighbour in the scan. Two
 suffixes pushed into one bucket share one symbol more than the least value popped between their
@@ -35,6 +36,7 @@ Blocks = Iterator[tuple[np.ndarray, np.ndarray]]
 # A tuple is ``position << 9 | given << 8 | common``; given suffixes were there before the scan.
 _POSITION_SHIFT, _GIVEN = 9, 1 << 8
 _BLOCK_BITS = BLOCK.bit_length()
+_IN_MEMORY_BYTES_PER_SYMBOL = 64
 
 
 def descending_suffixes(
@@ -79,7 +81,11 @@ class _Level:
             return
         reduced, names = self._reduce()
         # A name covers at least two symbols.
-        deeper = descending_suffixes(reduced, (max_common + 1) // 2, self._scratch, names)
+        max_names = (max_common + 1) // 2
+        if len(reduced) * _IN_MEMORY_BYTES_PER_SYMBOL <= self._scratch.memory_bytes:
+            deeper = _sorted_in_memory(reduced, max_names)
+        else:
+            deeper = descending_suffixes(reduced, max_names, self._scratch, names)
         for numbers, common in deeper:
             positions = seeds[numbers].astype(np.int64)
             yield positions, np.minimum(seeds[numbers + common] - positions, max_common)
@@ -179,6 +185,25 @@ class _Level:
         return heads[-2::-1] if from_top else heads[:-1]
 
 
+def _sorted_in_memory(names: np.ndarray, max_common: int) -> Blocks:
+    """Sort the suffixes of a small text by doubling the compared prefix of those still tied."""
+    length = len(names)
+    ranks = np.append(names.astype(np.int64), -1)
+    order, tied, depth = np.arange(length), np.arange(length), 1
+    while len(tied):
+        members = order[tied]
+        keys = ranks[members] * (length + 1) + ranks.take(members + depth, mode="clip")
+        by_key = keys.argsort()
+        order[tied] = members = members[by_key]
+        starts, counts = runs(keys[by_key])
+        ranks[members] = tied[starts].repeat(counts)
+        tied, depth = tied[(counts > 1).repeat(counts)], 2 * depth
+    order = np.append(length, order[::-1])
+    for first in range(0, length, BLOCK):
+        block = order[first : first + BLOCK + 1]
+        yield block[1:], _extend(names, block[:-1], block[1:], np.zeros_like(block[1:]), max_common)
+
+
 def _classify(text: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Yield, from the last block back, its start, which of its suffixes fall, and seeds."""
     next_falls = True

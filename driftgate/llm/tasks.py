@@ -94,7 +94,8 @@ def text_slices(batches: Batches, column: str = "text") -> Batches:
 
 def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Return where each run of equal neighbours starts, and its length."""
-    borders = np.ones(len(values) + 1, bool)
+    borders = np.empty(len(values) + 1, bool)
+    borders[0] = borders[-1] = True
     np.not_equal(values[1:], values[:-1], out=borders[1:-1])
     (places,) = borders.nonzero()
     return places[:-1], places[1:] - places[:-1]
