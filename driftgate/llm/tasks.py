@@ -24,7 +24,7 @@ from driftgate.sources.files import FileSystem
 Batches = Iterator[pa.RecordBatch]
 
 # The text that is worked on at once. Arrays derived from it are some tens of times larger.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 3 << 20
 
 _PACKAGE = Path(__file__).resolve().parents[1]
 _supplied_contexts: weakref.WeakSet = weakref.WeakSet()

@@ -7,11 +7,11 @@ from collections.abc import Callable, Sequence
 from pathlib import Path
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-# About 100 MB in each worker.
-MAX_REMEMBERED_WORDS = 600_000
-MAX_REMEMBERED_LENGTH = 64
+MEMO_BYTES = 48 << 20
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -23,25 +23,37 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
 
 
 class WordMemo:
-    """The results for the words that a worker has met, up to a fixed number of them."""
+    """The results for the words that a worker has met lately, in at most ``max_bytes``."""
 
-    def __init__(self, result_type: pa.DataType, capacity: int = MAX_REMEMBERED_WORDS) -> None:
-        self._result_type = result_type
-        self._capacity = capacity
-        self._known: dict[str, Any] = {}
+    def __init__(self, result_type: pa.DataType, max_bytes: int = MEMO_BYTES) -> None:
+        self._max_bytes = max_bytes
+        self._words, self._results = pa.array([], pa.large_string()), pa.array([], result_type)
+        self._idle_calls = np.empty(0, np.int32)
 
     def apply(self, solve: Callable[[list[str]], Sequence[Any]], words: pa.Array) -> pa.Array:
         """Return the result for each of ``words``, calling ``solve`` for the new ones only."""
-        known, coded = self._known, words.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        results = list(map(known.get, distinct))
-        new = [place for place, result in enumerate(results) if result is None]
-        for place, result in zip(new, solve([distinct[place] for place in new]), strict=True):
-            results[place] = result
-            if len(distinct[place]) <= MAX_REMEMBERED_LENGTH:
-                known[distinct[place]] = result
-        if len(known) > self._capacity:
-            # Frequent words are met early, so the latest are the cheapest to forget.
-            for _ in range(len(known) - self._capacity * 9 // 10):
-                known.popitem()
-        return pa.array(results, self._result_type).take(coded.indices)
+        coded = words.dictionary_encode()
+        distinct = coded.dictionary.cast(pa.large_string())
+        # Hashing the few words at hand is cheaper than hashing the many that are known.
+        numbers = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
+        met = np.flatnonzero(numbers >= 0)
+        places = np.full(len(distinct), -1)
+        places[numbers[met]] = met
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self._words) + np.arange(len(new))
+
+        new_words = distinct.take(new)
+        solved = solve(new_words.to_numpy(zero_copy_only=False).tolist())
+        self._words = pa.concat_arrays([self._words, new_words])
+        self._results = pa.concat_arrays([self._results, pa.array(solved, self._results.type)])
+        self._idle_calls = np.append(self._idle_calls + 1, np.zeros(len(new), np.int32))
+        self._idle_calls[met] = 0
+        results = self._results.take(places).take(coded.indices)
+        self._forget()
+        return results
+
+    def _forget(self) -> None:
+        while self._words.nbytes + self._results.nbytes > self._max_bytes and len(self._words):
+            kept = np.argsort(self._idle_calls, kind="stable")[: len(self._words) * 4 // 5]
+            self._words, self._results = self._words.take(kept), self._results.take(kept)
+            self._idle_calls = self._idle_calls[kept]

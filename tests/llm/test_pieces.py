@@ -86,7 +86,7 @@ def test_models_with_user_defined_pieces_are_refused(tmp_path):
 
 
 def test_a_full_memo_forgets_words_but_answers_all():
-    memo, words = WordMemo(pa.int64(), capacity=10), ["x" * n for n in range(30)] * 2
+    memo, words = WordMemo(pa.int64(), max_bytes=300), ["x" * n for n in range(30)] * 2
     for _ in range(2):
         lengths = memo.apply(lambda new: list(map(len, new)), pa.array(words))
         assert lengths.to_pylist() == list(map(len, words))
