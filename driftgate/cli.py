@@ -12,7 +12,6 @@ from pyspark.sql import SparkSession
 from driftgate.checkbook import STANDARD_BOOK
 from driftgate.columns import TARGET
 from driftgate.operators.alerts import DEFAULT_THRESHOLD
-from driftgate.operators.registry import pending_targets
 from driftgate.plans.review import run_qa
 from driftgate.queries.index import reports
 from driftgate.session import build_session
@@ -35,10 +34,16 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", required=True, help="the folder for the reports")
     where = run.add_mutually_exclusive_group(required=True)
     where.add_argument("--stacked", metavar="FOLDER", help="tables that stack all releases")
-    where.add_argument("--folders", metavar="ROOT", help="<ROOT>/<db>/<schema>/<TABLE>_<suffix>")
-    where.add_argument("--catalog", metavar="NAMESPACE", help="such as '{db}.{schema}'")
-    run.add_argument("--format", default="parquet", help="the file format under --folders")
+    _add_warehouse_options(run, where)
     run.add_argument("--checks", metavar="FOLDER", help="further checks as SQL files")
+    run.add_argument(
+        "--check-name",
+        metavar="FILE=CHECK",
+        type=lambda text: text.split("=", 1),
+        action="append",
+        default=[],
+        help="run the files of this name as another check, such as counts.sql=volume",
+    )
     run.add_argument("--threshold", type=float, default=DEFAULT_THRESHOLD, help="in percent")
     run.add_argument(
         "--run-time",
@@ -50,20 +55,31 @@ def _parser() -> argparse.ArgumentParser:
         "--retry-failed", action="store_true", help="keep targets with a failed check pending"
     )
 
-    report = commands.add_parser("report", help="produce one report from stacked tables")
+    report = commands.add_parser("report", help="produce one report")
     report.set_defaults(action=_report)
     report.add_argument("name", choices=reports(), metavar="NAME", help="see the command 'list'")
-    report.add_argument("data_dir", metavar="FOLDER", help="tables that stack all releases")
+    where = report.add_mutually_exclusive_group(required=True)
+    where.add_argument("stacked", metavar="FOLDER", nargs="?", help="tables that stack all releases")
+    _add_warehouse_options(report, where)
+    report.add_argument("--registry", help="the registry's CSV file, for --folders and --catalog")
     report.add_argument("--output", help="a new folder to write Parquet to, instead of printing")
 
     commands.add_parser("list", help="name and describe the reports").set_defaults(action=_list)
     return parser
 
 
+def _add_warehouse_options(command: argparse.ArgumentParser, where) -> None:
+    where.add_argument("--folders", metavar="ROOT", help="<ROOT>/<db>/<schema>/<TABLE>_<suffix>")
+    where.add_argument("--catalog", metavar="NAMESPACE", help="such as '{db}.{schema}'")
+    command.add_argument("--format", default="parquet", help="the file format under --folders")
+
+
 def _source(spark: SparkSession, options: argparse.Namespace) -> Source:
     if options.stacked:
         return StackedSource(spark, options.stacked)
-    registry = pending_targets(read_targets(spark, options.registry))
+    if not options.registry:
+        raise SystemExit("--folders and --catalog need --registry")
+    registry = read_targets(spark, options.registry)
     if options.folders:
         return FolderSource(spark, registry, options.folders, options.format)
     return CatalogSource(spark, registry, options.catalog)
@@ -71,12 +87,15 @@ def _source(spark: SparkSession, options: argparse.Namespace) -> Source:
 
 def _run(options: argparse.Namespace) -> None:
     spark = SparkSession.getActiveSession() or build_session()
+    book = STANDARD_BOOK
+    if options.checks:
+        book = read_checks(spark, options.checks, names=dict(options.check_name))
     written = run_qa(
         options.registry,
         _source(spark, options),
         options.output,
         options.run_time,
-        book=read_checks(spark, options.checks) if options.checks else STANDARD_BOOK,
+        book=book,
         threshold=options.threshold,
         retry_failed=options.retry_failed,
     )
@@ -86,7 +105,7 @@ def _run(options: argparse.Namespace) -> None:
 
 def _report(options: argparse.Namespace) -> None:
     spark = SparkSession.getActiveSession() or build_session()
-    rows = reports()[options.name](spark, options.data_dir)
+    rows = reports()[options.name](spark, _source(spark, options))
     if options.output:
         rows.write.parquet(options.output)
     else:

@@ -6,6 +6,7 @@ suffix; one such table is a *snapshot*, and the snapshots of one table form a *s
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from typing import NamedTuple
 
 TARGET = ["db_name", "schema_name"]
@@ -30,6 +31,10 @@ class Snapshot(NamedTuple):
     table_name: str
     suffix: str
 
+    @classmethod
+    def of(cls, record: Mapping[str, str]) -> Snapshot:
+        return cls(*(record[name] for name in SNAPSHOT))
+
     @property
     def release(self) -> tuple[str, str, str]:
         return self.db_name, self.schema_name, self.suffix

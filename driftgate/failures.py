@@ -2,8 +2,16 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable, Sequence
+
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from pyspark.errors import PySparkException, PythonException
+from pyspark.sql import SparkSession
+
+from driftgate.session import concurrently
+
+logger = logging.getLogger(__name__)
 
 NO_DEFINITION = "NO_DEFINITION"
 MISSING_TABLE = "MISSING_TABLE"
@@ -17,19 +25,80 @@ class MissingSnapshot(LookupError):
     """A snapshot was asked for by a name that does not exist."""
 
 
+class MissingColumn(LookupError):
+    """A snapshot's files lack a column that a check needs."""
+
+
 def describe(failure: Exception) -> str:
-    """Return the gist of a failure in one line."""
-    text = failure.java_exception.toString() if isinstance(failure, Py4JJavaError) else str(failure)
-    return text.strip().partition("\n")[0] or type(failure).__name__
+    """Return in one line the root cause of a failure, after the innermost one with an error class.
+
+    Spark wraps what went wrong in several layers, of which the outer say only that a job failed.
+    """
+    if isinstance(failure, PythonException):
+        return str(failure).strip().rpartition("\n")[2]
+    java = getattr(failure, "java_exception", None) or getattr(failure, "_origin", None)
+    if java is None:
+        return _first_line(f"{type(failure).__name__}: {failure}")
+    classified = root = None
+    while java is not None:
+        message = _first_line(java.getMessage() or "")
+        if message.startswith("["):
+            classified, root = message, None
+        else:
+            root = _first_line(java.toString())
+        java = java.getCause()
+    return " Caused by ".join(filter(None, (classified, root)))
+
+
+def _first_line(text: str) -> str:
+    return text.strip().partition("\n")[0]
 
 
-def error_text(failure: Exception) -> str:
-    """Return what the detail report says about a check that raised ``failure``."""
+def error_code(failure: Exception) -> str:
+    """Return how the detail report classes a check that raised ``failure``."""
     condition = (failure.getCondition() or "") if isinstance(failure, PySparkException) else ""
     if isinstance(failure, MissingSnapshot) or condition.endswith(
         ("TABLE_OR_VIEW_NOT_FOUND", "PATH_NOT_FOUND")
     ):
         return MISSING_TABLE
-    if condition.startswith("UNRESOLVED_COLUMN"):
+    if isinstance(failure, MissingColumn) or condition.startswith("UNRESOLVED_COLUMN"):
         return MISSING_COLUMN
-    return f"{CHECK_FAILED}: {describe(failure)}"
+    return CHECK_FAILED
+
+
+def halves[Item](items: Sequence[Item], _: Exception) -> list[Sequence[Item]]:
+    """Split work that failed without a hint of which part is to blame."""
+    return [items[: len(items) // 2], items[len(items) // 2 :]]
+
+
+def isolate[Item, Result](
+    spark: SparkSession,
+    groups: Sequence[Sequence[Item]],
+    run: Callable[[Sequence[Item]], Result],
+    split: Callable[[Sequence[Item], Exception], list[Sequence[Item]]] = halves,
+    survived: tuple[type[Exception], ...] = (*SPARK_FAILURES, MissingSnapshot, MissingColumn),
+) -> tuple[list[Result], dict[Item, Exception]]:
+    """Run each group as one job, splitting those that fail until single items are to blame.
+
+    Returns the results of all parts that succeeded, and the failure of each item that did not. One
+    bad item thus costs a few jobs of falling size, rather than a job for every item.
+    """
+
+    def attempt(items: Sequence[Item]) -> Result | Exception:
+        try:
+            return run(items)
+        except survived as failure:
+            logger.warning("%s, of %d, failed: %s", items[0], len(items), describe(failure))
+            return failure
+
+    results, failures = [], {}
+    while groups := [items for items in groups if items]:
+        tried, groups = zip(groups, concurrently(spark, attempt, groups), strict=True), []
+        for items, outcome in tried:
+            if not isinstance(outcome, Exception):
+                results.append(outcome)
+            elif len(items) == 1:
+                failures[items[0]] = outcome
+            else:
+                groups += split(items, outcome)
+    return results, failures

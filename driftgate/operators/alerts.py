@@ -187,11 +187,13 @@ def delta_alerts(rows: DataFrame, rules: AlertRules = AlertRules()) -> DataFrame
 def combine_alerts(details: DataFrame, rules: AlertRules = AlertRules()) -> DataFrame:
     """Apply all rules to a detail report.
 
-    ``check_name``, ``row_no`` and ``cell_no`` tell which row and cell raised each alert.
+    ``check_name``, ``row_no`` and ``cell_no`` tell which row and cell raised each alert. Dates are
+    paired within a check, so no check can withdraw the alert of another.
     """
     rows = as_cells(details)
+    by_check = rows.selectExpr("*", "row_id.check_name")
     found = [
-        stale_alerts(freshness_pairs(rows, TARGET, rules)),
+        stale_alerts(freshness_pairs(by_check, [*TARGET, "check_name"], rules)),
         duplicate_alerts(rows, rules),
         delta_alerts(rows, rules),
     ]

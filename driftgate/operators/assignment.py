@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 
 from driftgate.checkbook import DUPLICATES, FRESHNESS, STANDARD_CHECKS, VOLUME, CheckBook
 from driftgate.columns import SNAPSHOT, TARGET
-from driftgate.failures import MISSING_COLUMN, MISSING_TABLE, NO_DEFINITION
+from driftgate.failures import CHECK_FAILED, MISSING_COLUMN, MISSING_TABLE, NO_DEFINITION
 from driftgate.functions.text import is_among
-from driftgate.operators.frames import aggregate, local_frame
+from driftgate.operators.frames import aggregate, local_frame, with_columns_present
 from driftgate.profiles import Profile, Table
 
 CHECK = [*TARGET, "check_name"]
@@ -22,12 +22,19 @@ _NEEDS_SCHEMA = (
     "null_when_clean: boolean>"
 )
 
-_PER_CHECK = f"OVER (PARTITION BY {', '.join(CHECK)})"
-_ERROR = f"""
-    CASE WHEN kind IS NULL THEN '{NO_DEFINITION}'
-         WHEN bool_or(NOT optional AND column_names IS NULL) {_PER_CHECK} THEN '{MISSING_TABLE}'
-         WHEN bool_or(NOT optional AND NOT complete) {_PER_CHECK} THEN '{MISSING_COLUMN}'
-    END AS error"""
+# The first of a check's problems, in this order, becomes its error.
+_TABLE = "concat_ws('.', db_name, schema_name, object_name)"
+_LACKING = "array_join(array_except(needed, column_names), ', ')"
+_PROBLEM = f"""
+    min(CASE WHEN kind IS NULL THEN array('1', '{NO_DEFINITION}',
+                  format_string('profile %s defines no check %s', profile, check_name))
+             WHEN NOT optional AND column_names IS NULL THEN array('2', '{MISSING_TABLE}',
+                  format_string('there is no table %s', {_TABLE}))
+             WHEN NOT optional AND NOT complete AND fault IS NULL THEN array('3', '{MISSING_COLUMN}',
+                  format_string('table %s has no column %s', {_TABLE}, {_LACKING}))
+             WHEN fault IS NOT NULL THEN array('4', '{CHECK_FAILED}',
+                  format_string('table %s cannot be read: %s', {_TABLE}, fault))
+        END) OVER (PARTITION BY {", ".join(CHECK)}) AS problem"""
 
 
 def numbered_tables(book: CheckBook) -> list[Table]:
@@ -74,7 +81,9 @@ def _needs(book: CheckBook) -> Iterator[tuple]:
 
 
 def check_inputs(targets: DataFrame, catalog: DataFrame, book: CheckBook) -> DataFrame:
-    """Return one row per target, check and snapshot that the check reads, with the check's error.
+    """Return one row per target, check and snapshot that the check reads.
+
+    If the check cannot run, its rows have an ``error`` and, in words, its ``cause``.
 
     ``targets`` has ``profile``, ``new_suffix`` and ``previous_suffix``. A check that declares no
     snapshots has one row without a table. Only the catalog is consulted; no snapshot is opened.
@@ -83,23 +92,25 @@ def check_inputs(targets: DataFrame, catalog: DataFrame, book: CheckBook) -> Dat
     owner = f"if({is_among('profile', book.profile_names)}, profile, '') AS owner"
     suffix = "if(version = 'new', new_suffix, previous_suffix)"
     complete = "coalesce(array_size(array_except(needed, column_names)) = 0, false)"
+    tables = with_columns_present(catalog.drop("created_at"), {"fault": "string"})
     return (
         targets.selectExpr("*", owner)
         .join(needs, "owner")
         .selectExpr("*", f"{suffix} AS suffix", f"concat(table_name, '_', {suffix}) AS object_name")
-        .join(catalog.drop("created_at"), [*TARGET, "object_name"], "left")
+        .join(tables, [*TARGET, "object_name"], "left")
         .selectExpr("*", f"{complete} AS complete")
         .selectExpr(
             "*",
-            _ERROR,
+            _PROBLEM,
             f"bool_and(complete) OVER (PARTITION BY {', '.join(CHECK)}, table_name) AS available",
         )
+        .selectExpr("* EXCEPT (problem, fault)", "problem[1] AS error", "problem[2] AS cause")
     )
 
 
 def assign_checks(inputs: DataFrame) -> DataFrame:
     """Reduce ``check_inputs`` to one row per target and check."""
-    columns = [*CHECK, "profile", "error", "kind", "new_suffix", "previous_suffix"]
+    columns = [*CHECK, "profile", "error", "cause", "kind", "new_suffix", "previous_suffix"]
     return inputs.selectExpr(*columns).distinct()
 
 

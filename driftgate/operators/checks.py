@@ -41,9 +41,11 @@ _DUPLICATE_ROWS = "if(duplicate_rows > 0, duplicate_rows, if(spec.null_when_clea
 
 
 def checked_columns(rows: DataFrame, table: Table, *more: str) -> DataFrame:
-    """Reduce stacked snapshots to what the checks read, under names that all tables share."""
-    types = column_types(rows)
-    entity, key = ([c for c in names if c.lower() in types] for names in (table.entity, table.key))
+    """Reduce stacked snapshots to what the checks read, under names that all tables share.
+
+    A value keeps its type, so snapshots that differ in theirs can be stacked after this.
+    """
+    types, entity, key = column_types(rows), table.entity, table.key
     return rows.selectExpr(
         *SNAPSHOT,
         *more,

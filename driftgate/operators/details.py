@@ -14,11 +14,14 @@ from driftgate.functions.text import quote_name, quote_text
 from driftgate.operators.assignment import CHECK
 from driftgate.operators.skew import number_rows
 
+# Stands for the check where a target failed before any could run.
+NO_CHECK = "N/A"
+
 _ROW_LABELS = ["test", "table_name", "version"]
-_PROVENANCE = ["tablename", "qa_table", "prev_table", "error", "checked_at"]
+_PROVENANCE = ["tablename", "qa_table", "prev_table", "error", "cause", "checked_at"]
 
 # The columns of the report that no check's result may take over.
-OWN_COLUMNS = [*CHECK, *_PROVENANCE, "row_no"]
+OWN_COLUMNS = [*CHECK, *_PROVENANCE, "row_no", "sql_file"]
 
 _FIT_FOR_CSV = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType)
 _NESTED = (T.ArrayType, T.MapType, T.StructType)
@@ -62,7 +65,10 @@ def with_row_numbers(results: DataFrame) -> DataFrame:
 def unresolved_releases(gated: DataFrame) -> DataFrame:
     """Return the one failure row of each target whose releases could not be named."""
     return gated.where("outcome = 'ERROR_SUFFIX'").selectExpr(
-        *TARGET, "'N/A' AS check_name", "outcome AS error"
+        *TARGET,
+        f"'{NO_CHECK}' AS check_name",
+        "outcome AS error",
+        "'the log gives the release or its baseline no suffix of letters and digits' AS cause",
     )
 
 
@@ -85,6 +91,7 @@ def tag_provenance(results: DataFrame, gated: DataFrame, run_time: datetime) ->
             f"if({attempted}, qa_table, '') AS qa_table",
             f"if({attempted}, prev_table, '') AS prev_table",
             "error",
+            "cause",
             "checked_at",
             *map(quote_name, values),
         )

@@ -9,10 +9,10 @@ from dataclasses import dataclass
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import NumericType, StructType
+from pyspark.sql.types import DoubleType, FloatType, LongType, NumericType, StructType
 
 from driftgate.functions.text import quote_name
 from driftgate.session import checkpoint
@@ -55,21 +55,28 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return stack(frames[:middle]).unionByName(stack(frames[middle:]), allowMissingColumns=True)
 
 
-def stack_mixed(frames: Iterable[DataFrame]) -> DataFrame:
+def stack_mixed(frames: Iterable[DataFrame], keep_digits: bool = False) -> DataFrame:
     """Stack frames of foreign origin. A column on whose type they disagree becomes text.
 
-    Left to itself, Spark would refuse such a union or cast the text to the other type.
+    Left to itself, Spark would refuse such a union or cast the text to the other type. Numbers stay
+    numbers; with ``keep_digits``, long integers that meet floating-point ones are not rounded.
     """
     frames = list(frames)
     kinds = defaultdict(set)
     for field in (field for frame in frames for field in frame.schema):
-        numeric = isinstance(field.dataType, NumericType)
-        kinds[field.name.lower()].add("number" if numeric else field.dataType.simpleString())
+        kinds[field.name.lower()].add(field.dataType)
+    casts = {}
+    for name, types in kinds.items():
+        if not all(isinstance(kind, NumericType) for kind in types):
+            if len({kind.simpleString() for kind in types}) > 1:
+                casts[name] = "string"
+        elif keep_digits and LongType() in types and types & {DoubleType(), FloatType()}:
+            casts[name] = "decimal(38,18)"
 
     def agreed(frame: DataFrame) -> DataFrame:
-        disputed = [name for name in frame.columns if len(kinds[name.lower()]) > 1]
-        as_text = {name: F.col(quote_name(name)).cast("string") for name in disputed}
-        return frame.withColumns(as_text) if as_text else frame
+        disputed = [name for name in frame.columns if name.lower() in casts]
+        cast = {name: F.col(quote_name(name)).cast(casts[name.lower()]) for name in disputed}
+        return frame.withColumns(cast) if cast else frame
 
     return stack(map(agreed, frames))
 
@@ -130,35 +137,22 @@ class Pinned:
     def records(self) -> Iterator[dict[str, Any]]:
         """Go through the rows, for work that needs a plan of its own for each of them."""
         if self.local is None:
-            return (row.asDict() for row in self.frame.toLocalIterator())
+            return (row.asDict(recursive=True) for row in self.frame.toLocalIterator(True))
         return iter(self.local.to_pylist())
 
 
-def pin(frame: DataFrame, max_rows: int | None = None) -> Pinned:
-    """Compute a table that is expected to be small, and check that it is.
+def pin(frame: DataFrame) -> Pinned:
+    """Compute a control table once into the shared folder, measuring it on the way.
 
-    Within the limits it is held in memory, where it can prune scans and be broadcast. Beyond them
-    it is checkpointed in full and joined like any other table, so the limits never cost a row.
+    It is fetched, and may then be broadcast, only if that measure is within the limits. They decide
+    nothing but the strategy of its joins.
     """
-    spark = frame.sparkSession
-    limit = int(spark.conf.get(MAX_PINNED_ROWS_SETTING, str(MAX_PINNED_ROWS)))
-    if max_rows is not None:
-        limit = min(limit, max_rows)
-    head = frame.limit(limit + 1).toArrow()
-    if head.num_rows > limit or head.nbytes > MAX_PINNED_BYTES:
-        return Pinned(checkpoint(frame), None)
-    return Pinned(_from_arrow(spark, head, frame.schema), head)
-
-
-def stack_pinned(tables: Iterable[Pinned]) -> list[DataFrame]:
-    """Merge the small tables that share a schema, so that many results make a short plan."""
-    frames, small = [], defaultdict(list)
-    for table in tables:
-        if table.local is None:
-            frames.append(table.frame)
-        else:
-            small[table.frame.schema.json()].append(table)
-    for alike in small.values():
-        rows = pa.concat_tables(table.local for table in alike).combine_chunks()
-        frames.append(_from_arrow(alike[0].frame.sparkSession, rows, alike[0].frame.schema))
-    return frames
+    spark, size = frame.sparkSession, Observation()
+    measures = "count(*) AS rows", "coalesce(sum(octet_length(to_json(struct(*)))), 0) AS bytes"
+    saved = checkpoint(frame.observe(size, *map(F.expr, measures)))
+    measured = size.get
+    max_rows = int(spark.conf.get(MAX_PINNED_ROWS_SETTING, str(MAX_PINNED_ROWS)))
+    if measured["rows"] > max_rows or measured["bytes"] > MAX_PINNED_BYTES:
+        return Pinned(saved, None)
+    rows = saved.toArrow()
+    return Pinned(_from_arrow(spark, rows, frame.schema), rows)

@@ -11,7 +11,9 @@ from driftgate.checkbook import VOLUME
 from driftgate.columns import TARGET
 from driftgate.functions.dates import instant
 from driftgate.functions.labels import qualified_target
-from driftgate.operators.frames import aggregate
+from driftgate.operators.assignment import CHECK
+from driftgate.operators.details import NO_CHECK
+from driftgate.operators.frames import aggregate, stack
 from driftgate.operators.gate import UNDER_REVIEW
 
 # The subject and the text of a message; %s is the target.
@@ -50,6 +52,26 @@ def run_summary(gated: DataFrame, details: DataFrame, run_time: datetime) -> Dat
     )
 
 
+def check_outcomes(
+    gated: DataFrame, details: DataFrame, alerts: DataFrame, log_faults: DataFrame
+) -> DataFrame:
+    """Return one row per check with its ``error``, ``cause`` and ``alert_count``.
+
+    A target that failed before any check ran has one row too. ``log_faults`` holds the ``fault``
+    of each database whose log exists but cannot be read.
+    """
+    unlogged = gated.where("outcome = 'ERROR'").join(log_faults, "db_name", "left")
+    cause = "concat('the release log of ', db_name, ' cannot be read: ', nvl(fault, 'it is missing'))"
+    outcomes = [
+        details.select(*CHECK, "error", "cause").distinct(),
+        unlogged.selectExpr(
+            *TARGET, f"'{NO_CHECK}' AS check_name", "outcome AS error", f"{cause} AS cause"
+        ),
+    ]
+    raised = aggregate(alerts, CHECK, "count(*) AS alert_count")
+    return stack(outcomes).join(raised, CHECK, "left").fillna({"alert_count": 0})
+
+
 def notification_outbox(gated: DataFrame, alerts: DataFrame, attachments: DataFrame) -> DataFrame:
     """Prepare one message per target under review that has an owner, alerts or not.
 

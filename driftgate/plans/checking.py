@@ -1,119 +1,111 @@
 """Running every assigned check, so that one that fails stops no other.
 
-Work is first tried for all targets at once. Only what fails that way, or cannot be done that way,
-runs as one Spark job per target and check, which confines a failure to the check that causes it.
+Work is first tried for all targets at once. What fails that way is split, by the database that the
+failure names or else in halves, until the failure is confined to the checks that cause it.
 """
 
 from __future__ import annotations
 
-import logging
 from collections import defaultdict
-from collections.abc import Callable, Iterable
+from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from driftgate.checkbook import DUPLICATES, FRESHNESS, VOLUME, CheckBook
+from driftgate.checkbook import DUPLICATES, FRESHNESS, STANDARD_CHECKS, VOLUME, CheckBook
 from driftgate.columns import RELEASE, SNAPSHOT, TARGET, Snapshot
-from driftgate.failures import SPARK_FAILURES, MissingSnapshot, describe, error_text
-from driftgate.functions.text import quote_text
+from driftgate.failures import MissingSnapshot, describe, error_code, halves, isolate
+from driftgate.functions.text import is_among, quote_name, quote_text
 from driftgate.operators.assignment import CHECK, assign_checks, check_inputs
 from driftgate.operators.catalog import listed_snapshots
 from driftgate.operators.checks import duplicate_scorecard, freshness_report, volume_report
 from driftgate.operators.details import as_result, with_row_numbers
 from driftgate.operators.frames import (
     Pinned,
+    column_types,
     local_frame,
     pin,
     stack,
     stack_mixed,
-    stack_pinned,
     text_schema,
 )
 from driftgate.plans.measuring import measure_snapshots
 from driftgate.profiles import Profile
-from driftgate.session import concurrently
+from driftgate.session import checkpoint
 from driftgate.sources.base import Source
-from driftgate.user_checks import ReleasePair, SqlCheck, UserCheck
-
-logger = logging.getLogger(__name__)
-
-# A user's check may return any number of rows. Results above this size stay on the cluster.
-MAX_HELD_RESULT_ROWS = 1_000
+from driftgate.user_checks import Input, ReleasePair, SqlCheck, UserCheck
 
 
 class Assignment(NamedTuple):
-    """One check of one target."""
+    """One check of one target. Sorted, those that read the same tables are neighbours."""
 
+    check_name: str
+    profile: str
     db_name: str
     schema_name: str
-    check_name: str
     new_suffix: str
     previous_suffix: str
-    profile: str | None
 
     @property
     def name(self) -> tuple[str, str, str]:
         return self.db_name, self.schema_name, self.check_name
 
+    def __str__(self) -> str:
+        return ".".join(self.name)
+
 
 def run_checks(source: Source, targets: DataFrame, book: CheckBook) -> DataFrame:
     """Run the checks of ``book`` and return their rows as one sparse table.
 
     ``targets`` has ``profile``, ``new_suffix`` and ``previous_suffix``. A check that has no
-    definition, lacks a table or column, or fails as it runs gives one row with ``error`` set.
+    definition, lacks a table or column, or fails as it runs gives one row with ``error`` and
+    ``cause``. Rows of checks that were read from files name these in ``sql_file``.
     """
     catalog = source.catalog_for(targets)
-    inputs = pin(check_inputs(targets, catalog, book).drop("column_names")).frame
-    assigned = assign_checks(inputs)
+    inputs = pin(check_inputs(targets, catalog, book).drop("column_names"))
+    assigned = assign_checks(inputs.frame)
     results = []
     if book.profiles:
-        results += _standard_results(source, inputs.where("kind = 'standard'"), book)
+        results += _standard_results(source, inputs, book)
     if any(not isinstance(definition, Profile) for definition in book.definitions.values()):
-        results += _UserChecks(source, catalog, assigned.where("kind = 'user'"), book).results()
-    results.append(assigned.where("error IS NOT NULL").selectExpr(*CHECK, "error"))
+        results.append(_UserChecks(source, catalog, targets, book).run(_runnable(inputs, "user")))
+    results.append(assigned.where("error IS NOT NULL").selectExpr(*CHECK, "error", "cause"))
     return stack_mixed(results)
 
 
-def _assignments(assigned: DataFrame) -> list[Assignment]:
-    listed = pin(assigned.selectExpr(*Assignment._fields))
-    return sorted(Assignment(**record) for record in listed.records())
+def _runnable(inputs: Pinned, kind: str) -> list[Assignment]:
+    sound = (row for row in inputs.records() if row["kind"] == kind and not row["error"])
+    return sorted({Assignment(*(row[name] or "" for name in Assignment._fields)) for row in sound})
 
 
-def _one_by_one(
-    spark: SparkSession, checks: Iterable[Assignment], run: Callable[[Assignment], Pinned]
-) -> tuple[list[Pinned], DataFrame]:
-    """Run each check as a Spark job of its own; return the results and a table of the failures."""
+def _by_blame(checks: Sequence[Assignment], failure: Exception) -> list[Sequence[Assignment]]:
+    """Set apart the databases that a failure names, as in the path of a damaged file."""
+    cause = describe(failure)
+    named = {c.db_name for c in checks if f"{c.db_name}/" in cause or f"{c.db_name}." in cause}
+    parts = [[c for c in checks if (c.db_name in named) == side] for side in (True, False)]
+    return parts if all(parts) else halves(checks, failure)
 
-    def attempt(check: Assignment) -> Pinned | tuple[str, ...]:
-        try:
-            return run(check)
-        except Exception as failure:  # a user's function may raise anything
-            logger.warning("check %s failed: %s", ".".join(check.name), describe(failure))
-            return (*check.name, error_text(failure))
 
-    outcomes = concurrently(spark, attempt, checks)
-    results = [outcome for outcome in outcomes if isinstance(outcome, Pinned)]
-    failures = [outcome for outcome in outcomes if not isinstance(outcome, Pinned)]
-    return results, local_frame(spark, failures, text_schema([*CHECK, "error"]))
+def _failure_rows(spark: SparkSession, failures: Mapping[Assignment, Exception]) -> DataFrame:
+    rows = ((*check.name, error_code(error), describe(error)) for check, error in failures.items())
+    return local_frame(spark, rows, text_schema([*CHECK, "error", "cause"]))
 
 
-def _standard_results(source: Source, inputs: DataFrame, book: CheckBook) -> list[DataFrame]:
-    def measure(condition: str) -> Pinned:
-        return pin(measure_snapshots(source, inputs.where(condition), book))
+def _standard_results(source: Source, inputs: Pinned, book: CheckBook) -> list[DataFrame]:
+    spark, runnable = source.spark, _runnable(inputs, "standard")
 
-    def measure_one(check: Assignment) -> Pinned:
-        return measure(f"({', '.join(CHECK)}) = ({', '.join(map(quote_text, check.name))})")
+    def measure(checks: Sequence[Assignment]) -> DataFrame:
+        chosen = inputs.frame.where("kind = 'standard'")
+        if len(checks) < len(runnable):
+            names = local_frame(spark, (check.name for check in checks), text_schema(CHECK))
+            chosen = chosen.join(names, CHECK, "left_semi")
+        return pin(measure_snapshots(source, chosen, book)).frame
 
-    try:
-        return _reports(measure("true").frame, book)
-    except SPARK_FAILURES as failure:
-        logger.warning("running the standard checks one by one after: %s", describe(failure))
-    checks = _assignments(assign_checks(inputs).where("error IS NULL"))
-    measured, failures = _one_by_one(source.spark, checks, measure_one)
-    metrics = stack(stack_pinned(measured or [measure("false")]))
-    return [*_reports(metrics, book), failures]
+    measured, failures = isolate(spark, [runnable], measure, _by_blame)
+    reports = _reports(stack(measured or [measure([])]), book)
+    return [*reports, _failure_rows(spark, failures)] if failures else reports
 
 
 def _reports(metrics: DataFrame, book: CheckBook) -> list[DataFrame]:
@@ -130,86 +122,110 @@ def _reports(metrics: DataFrame, book: CheckBook) -> list[DataFrame]:
 
 
 class _UserChecks:
-    """The assigned checks that users wrote, which may read only snapshots in the catalog."""
+    """Runs the checks that users wrote, each once, leaving their results on the cluster.
+
+    A check may read only snapshots in the catalog. One that takes the place of a standard check is,
+    like that one, also held to the columns that the catalog lists.
+    """
 
     def __init__(
-        self, source: Source, catalog: DataFrame, assigned: DataFrame, book: CheckBook
+        self, source: Source, catalog: DataFrame, targets: DataFrame, book: CheckBook
     ) -> None:
-        self._source = source
-        self._book = book
-        self._checks = _assignments(assigned)
+        self._source, self._spark, self._book = source, source.spark, book
         suffixes = "explode(array(new_suffix, previous_suffix)) AS suffix"
         in_use = listed_snapshots(catalog).join(
-            assigned.selectExpr(*TARGET, suffixes), RELEASE, "left_semi"
+            targets.selectExpr(*TARGET, suffixes), RELEASE, "left_semi"
         )
-        self._listed = {Snapshot(**row) for row in pin(in_use.selectExpr(*SNAPSHOT)).records()}
+        listing = pin(in_use.selectExpr(*SNAPSHOT, "column_names")).records()
+        self._listed = {Snapshot.of(row): row["column_names"] for row in listing}
         self._table_names = {snapshot.table_name for snapshot in self._listed}
 
-    def results(self) -> list[DataFrame]:
-        spark = self._source.spark
-        alone, groups = [], defaultdict(list)
-        for check in self._checks:
-            if self._can_share_a_plan(check):
-                groups[check.check_name, self._definition(check)].append(check)
-            else:
-                alone.append(check)
-
-        results = []
-        outcomes = concurrently(spark, self._try_together, groups.values())
-        for checks, outcome in zip(groups.values(), outcomes, strict=True):
-            if outcome is None:
-                alone += checks
-            else:
-                results.append(outcome)
-        singles, failures = _one_by_one(spark, alone, self._run_alone)
-        answers = stack_pinned(results + singles)
-        return [with_row_numbers(stack_mixed(answers)), failures] if answers else [failures]
+    def run(self, checks: Sequence[Assignment]) -> DataFrame:
+        same_text = defaultdict(list)
+        for check in checks:
+            definition = self._definition(check)
+            shares = isinstance(definition, SqlCheck) and self._has_tables(check)
+            same_text[(check.check_name, definition) if shares else check].append(check)
+        sorted_out, unread = isolate(self._spark, list(same_text.values()), self._alike, _by_blame)
+        groups = [group for found in sorted_out for group in found]
+        # A user's function may raise anything.
+        answers, failures = isolate(self._spark, groups, self._answer, self._split, (Exception,))
+
+        results = [with_row_numbers(stack_mixed(answers))] if answers else []
+        rows = stack_mixed([*results, _failure_rows(self._spark, unread | failures)])
+        files = {c.name: getattr(self._definition(c), "file", None) for c in checks}
+        if not any(files.values()):
+            return rows
+        named = ((*name, file) for name, file in files.items())
+        return rows.join(local_frame(self._spark, named, text_schema([*CHECK, "sql_file"])), CHECK)
 
     def _definition(self, check: Assignment) -> UserCheck:
         return self._book.checks_of(check.profile)[check.check_name]
 
     def _pair(self, check: Assignment) -> ReleasePair:
         names = (check.db_name, check.schema_name, check.new_suffix, check.previous_suffix)
-        return ReleasePair(self._source.spark, *names, self._read_listed)
-
-    def _spelling(self, table: str) -> str:
-        return table if table in self._table_names else table.upper()
+        return ReleasePair(self._spark, *names, partial(self._read_listed, check))
 
-    def _read_listed(self, asked: Snapshot) -> DataFrame:
-        snapshot = asked._replace(table_name=self._spelling(asked.table_name))
-        if snapshot not in self._listed:
-            raise MissingSnapshot(f"there is no {snapshot}")
-        return self._source.read_snapshot(snapshot)
+    def _spelled(self, asked: Snapshot) -> Snapshot:
+        known = asked.table_name in self._table_names
+        return asked if known else asked._replace(table_name=asked.table_name.upper())
 
-    def _snapshots_of(self, check: Assignment) -> set[Snapshot]:
+    def _snapshots_of(self, check: Assignment) -> dict[Input, Snapshot]:
         pair, inputs = self._pair(check), self._definition(check).inputs
-        return {pair.snapshot(self._spelling(table), version) for table, version in inputs}
+        return {used: self._spelled(pair.snapshot(*used)) for used in inputs}
 
-    def _can_share_a_plan(self, check: Assignment) -> bool:
-        definition = self._definition(check)
-        return (
-            self._source.is_stacked
-            and isinstance(definition, SqlCheck)
-            and definition.can_serve_many
-            and self._snapshots_of(check) <= self._listed
-        )
+    def _has_tables(self, check: Assignment) -> bool:
+        snapshots = self._snapshots_of(check).values()
+        return bool(snapshots) and all(snapshot in self._listed for snapshot in snapshots)
 
-    def _try_together(self, checks: list[Assignment]) -> Pinned | None:
-        definition, name = self._definition(checks[0]), checks[0].check_name
-        among = set().union(*map(self._snapshots_of, checks))
-        targets = local_frame(self._source.spark, checks, text_schema(Assignment._fields))
-        try:
-            stacked = {
-                table: self._source.read([self._spelling(table)], among)
-                for table, _ in definition.inputs
-            }
+    def _visible(self, check: Assignment, at: Snapshot, types: Mapping[str, str]) -> dict[str, str]:
+        """Return the columns of a snapshot that can matter to a check, with their types."""
+        definition = self._definition(check)
+        allowed = self._listed[at] if check.check_name in STANDARD_CHECKS else types
+        may_read = definition.may_read if isinstance(definition, SqlCheck) else bool
+        return {c: types[c] for c in types if c not in SNAPSHOT and c in allowed and may_read(c)}
+
+    def _alike(self, checks: Sequence[Assignment]) -> list[Sequence[Assignment]]:
+        """Group the targets for which a query means the same: its columns agree in their types."""
+        if len(checks) == 1:
+            return [checks]
+        needs = {check: self._snapshots_of(check).values() for check in checks}
+        scans = self._source.scans({at for snapshots in needs.values() for at in snapshots})
+        types = {at: column_types(scan.rows) for scan in scans for at in scan.snapshots}
+        groups = defaultdict(list)
+        for check, snapshots in needs.items():
+            columns = (tuple(self._visible(check, at, types[at]).items()) for at in snapshots)
+            groups[*columns].append(check)
+        return list(groups.values())
+
+    def _read(self, check: Assignment, snapshots: set[Snapshot]) -> DataFrame:
+        frames = []
+        for held, rows in self._source.scans(snapshots):
+            visible = self._visible(check, min(held), column_types(rows))
+            own = rows.where(is_among("table_name", [min(held).table_name]))
+            frames.append(own.selectExpr(*map(quote_name, visible), *SNAPSHOT))
+        return stack(frames)
+
+    def _read_listed(self, check: Assignment, asked: Snapshot) -> DataFrame:
+        if (snapshot := self._spelled(asked)) not in self._listed:
+            raise MissingSnapshot(f"there is no table {snapshot}")
+        return self._read(check, {snapshot}).drop(*SNAPSHOT)
+
+    def _answer(self, checks: Sequence[Assignment]) -> DataFrame:
+        first, definition = checks[0], self._definition(checks[0])
+        if len(checks) == 1:
+            owner = quote_text(first.db_name), quote_text(first.schema_name)
+            rows = definition(self._pair(first)).selectExpr(*owner, "*")
+        else:
+            needs = list(map(self._snapshots_of, checks))
+            stacked = {used: self._read(first, {n[used] for n in needs}) for used in needs[0]}
+            targets = local_frame(self._spark, checks, text_schema(Assignment._fields))
             rows = definition.for_targets(targets, stacked)
-            return pin(as_result(rows, name), MAX_HELD_RESULT_ROWS)
-        except SPARK_FAILURES as failure:
-            logger.warning("running %s target by target after: %s", name, describe(failure))
-            return None
-
-    def _run_alone(self, check: Assignment) -> Pinned:
-        rows = self._definition(check)(self._pair(check))
-        owned = rows.selectExpr(quote_text(check.db_name), quote_text(check.schema_name), "*")
-        return pin(as_result(owned, check.check_name), MAX_HELD_RESULT_ROWS)
+        return checkpoint(as_result(rows, first.check_name))
+
+    @staticmethod
+    def _split(checks: Sequence[Assignment], failure: Exception) -> list[Sequence[Assignment]]:
+        """A query that Spark cannot plan for many targets cannot be planned for half of them."""
+        if isinstance(failure, AnalysisException):
+            return [[check] for check in checks]
+        return _by_blame(checks, failure)

@@ -16,6 +16,7 @@ from driftgate.checkbook import (
     CheckBook,
 )
 from driftgate.columns import TARGET, Snapshot
+from driftgate.failures import MissingColumn
 from driftgate.functions.keys import SNAPSHOT_ID, with_snapshot_id
 from driftgate.operators.assignment import check_inputs, numbered_tables, snapshots_to_measure
 from driftgate.operators.checks import (
@@ -25,12 +26,14 @@ from driftgate.operators.checks import (
     measure_volume,
     table_overview,
 )
-from driftgate.operators.frames import Pinned, local_frame, pin, stack, text_schema
+from driftgate.operators.frames import Pinned, column_types, local_frame, pin, stack, text_schema
 from driftgate.profiles import Profile, Table
 from driftgate.session import concurrently
-from driftgate.sources.base import Source, named_snapshots
+from driftgate.sources.base import Source
 from driftgate.sources.frames import FrameSource
 
+_PART_READ_BY = {VOLUME: "entity", DUPLICATES: "key", FRESHNESS: "dates"}
+
 
 def measure_snapshots(source: Source, inputs: DataFrame, book: CheckBook) -> DataFrame:
     """Return the metrics of each snapshot that a sound standard check in ``inputs`` reads.
@@ -96,28 +99,38 @@ def _rows(source: Source, wanted: Pinned, tables: list[Table], checks: Sequence[
     Tables that are checked by the same columns have the same *shape*, and share a scan. The shape
     is part of the join, because two profiles may count the patients of one table differently.
     """
-
-    def is_needed(record: dict) -> bool:
-        return any(record[name] for name in checks)
-
-    among = named_snapshots(wanted, is_needed)
-    needed = {tables[record["spec"]["number"]] for record in wanted.records() if is_needed(record)}
     shapes = [(table.entity, table.key, table.dates) for table in tables]
-    alike = defaultdict(list)
-    for table, shape in zip(tables, shapes, strict=True):
-        if table in needed:
-            alike[shapes.index(shape)].append(table.name)
-
-    def scan(shape: int) -> DataFrame:
-        rows = source.read(sorted(set(alike[shape])), among)
-        return checked_columns(rows, tables[shape], f"{shape} AS shape")
-
-    # With nothing to measure, an empty scan of any shape gives the result its columns.
-    rows = stack(concurrently(source.spark, scan, list(alike) or [0]))
+    uses: dict[int, dict[Snapshot, set[str]]] = defaultdict(lambda: defaultdict(set))
+    for record in wanted.records():
+        if parts := {_PART_READ_BY[name] for name in checks if record[name]}:
+            uses[shapes.index(shapes[record["spec"]["number"]])][Snapshot.of(record)] |= parts
+
+    def scan(shape: int) -> list[DataFrame]:
+        table, label = tables[shape], f"{shape} AS shape"
+        return [
+            checked_columns(rows, _as_used(table, held, rows, uses[shape]), label)
+            for held, rows in source.scans(uses[shape].keys())
+        ]
+
+    frames = [frame for scanned in concurrently(source.spark, scan, uses) for frame in scanned]
+    rows = stack(frames or [checked_columns(source.read([]), Table(""), "0 AS shape")])
     own_shape = f"array({', '.join(str(shapes.index(shape)) for shape in shapes)})[spec.number]"
     ids = wanted.frame.where(" OR ".join(checks)).selectExpr("*", f"{own_shape} AS shape")
     return _keyed(rows).join(wanted.for_join(_keyed(ids).select("id", "scan_key")), "scan_key")
 
 
+def _as_used(
+    table: Table, held: Collection[Snapshot], rows: DataFrame, uses: Mapping[Snapshot, set[str]]
+) -> Table:
+    """Reduce a table to the columns that the checks of one scan read, all of which must be there."""
+    types, used = column_types(rows), {}
+    for snapshot in held:
+        for part in uses[snapshot]:
+            used[part] = getattr(table, part)
+            if lacking := [name for name in used[part] if name.lower() not in types]:
+                raise MissingColumn(f"table {snapshot} has no column {', '.join(lacking)}")
+    return Table(table.name, **used)
+
+
 def _keyed(rows: DataFrame) -> DataFrame:
     return with_snapshot_id(rows).selectExpr("*", f"xxhash64({SNAPSHOT_ID[0]}, shape) AS scan_key")

@@ -61,7 +61,5 @@ class MetricsTable:
 
 def _narrowed(events: DataFrame, snapshots: Pinned) -> DataFrame:
     """Add a filter that reaches the scans, so that files of other releases are skipped."""
-    if snapshots.local is None:
-        return events
     named = list(snapshots.records())
     return events.where(" AND ".join(is_among(c, (row[c] for row in named)) for c in SNAPSHOT))

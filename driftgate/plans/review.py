@@ -15,12 +15,12 @@ from driftgate.columns import TARGET
 from driftgate.functions.dates import instant
 from driftgate.operators.alerts import ALERT_COLUMNS, DEFAULT_THRESHOLD, AlertRules, combine_alerts
 from driftgate.operators.details import tag_provenance, unresolved_releases
-from driftgate.operators.frames import Pinned, pin, stack
+from driftgate.operators.frames import Pinned, local_frame, pin, stack
 from driftgate.operators.gate import release_gate, running_targets
 from driftgate.operators.registry import classify_lines, update_target_status
-from driftgate.operators.summary import notification_outbox, run_summary
+from driftgate.operators.summary import check_outcomes, notification_outbox, run_summary
 from driftgate.plans.checking import run_checks
-from driftgate.session import concurrently
+from driftgate.session import checkpoint, concurrently
 from driftgate.sources.base import Source
 from driftgate.sources.registry import read_targets, write_targets
 from driftgate.sources.reports import Reports
@@ -64,13 +64,23 @@ class Review:
         gated = self.gated.frame
         checked = run_checks(self.source, running_targets(gated), self.book)
         results = stack([checked, unresolved_releases(gated)])
-        return pin(tag_provenance(results, self.gated.for_join(), self.run_time)).frame
+        return checkpoint(tag_provenance(results, self.gated.for_join(), self.run_time))
 
     @cached_property
     def breaches(self) -> DataFrame:
         """The alerts, each with the check, row and cell that raised it."""
-        rules = AlertRules.covering(self.book.profiles, self.threshold)
-        return pin(combine_alerts(self.details, rules)).frame
+        return checkpoint(combine_alerts(self.details, self.rules))
+
+    @property
+    def rules(self) -> AlertRules:
+        return AlertRules.covering(self.book.profiles, self.threshold)
+
+    @property
+    def outcomes(self) -> DataFrame:
+        """One row per check, or per target that got none, with any error and its root cause."""
+        faults = self.source.log_faults().items()
+        faults = local_frame(self.source.spark, faults, "db_name string, fault string")
+        return check_outcomes(self.gated.frame, self.details, self.breaches, faults)
 
     @property
     def alerts(self) -> DataFrame:
@@ -142,14 +152,14 @@ def run_qa(
         on_step: Called with 'details', 'alerts', 'summary', 'outbox' and 'registry' as each has
             been written.
     """
-    registry = pin(read_targets(source.spark, registry_path)).frame
-    for line in pin(classify_lines(registry).where("disposition = 'REPEATED'")).records():
+    registry = read_targets(source.spark, registry_path)
+    for line in classify_lines(registry).where("disposition = 'REPEATED'").toArrow().to_pylist():
         logger.warning("line %(line_no)s is rejected: it repeats %(db_name)s.%(schema_name)s", line)
     review = Review.of_registry(source, registry, run_time, book, threshold)
     reports = Reports(source.spark, output_folder, run_time)
     review.write_reports(reports, on_step)
     failed = review.details.where("error IS NOT NULL") if retry_failed else None
-    current = pin(read_targets(source.spark, registry_path)).frame
+    current = read_targets(source.spark, registry_path)
     write_targets(update_target_status(current, review.gated.frame, failed), registry_path)
     on_step("registry")
     return reports

@@ -1,6 +1,6 @@
-"""Ready-made reports over a folder of stacked tables.
+"""Ready-made reports over a folder of stacked tables, or over any other ``Source``.
 
-Each is a function of a session and that folder, and returns a DataFrame. Those that write do so in
+Each is a function of a session and that data, and returns a DataFrame. Those that write do so in
 a new folder below ``spark.checkpoint.dir``, or in the one they are given. Where a report has an
 exact answer, ``sql/<name>.sql`` states it independently in DuckDB's SQL.
 """

@@ -19,11 +19,10 @@ from driftgate.plans.curation import (
 )
 from driftgate.plans.reading import comparable_sides, new_snapshots
 from driftgate.profiles import EVENT_TABLES, KEYED_TABLES, MEDICAL_EVENTS, PHARMACY_EVENTS
-from driftgate.queries.inputs import open_comparison, open_gated
+from driftgate.queries.inputs import Data, open_comparison, open_gated, open_source
 from driftgate.session import work_folder
 from driftgate.sources.base import named_snapshots
 from driftgate.sources.snapshot_store import SnapshotStore
-from driftgate.sources.stacked import StackedSource
 from driftgate.sources.stored import StoredTable
 
 # The columns whose change restates a drug fill or a medical service.
@@ -31,16 +30,16 @@ _FILL_CONTENT = ["fill_date", "code", "paid_cents"]
 _SERVICE_CONTENT = ["service_date", "code", "paid_cents"]
 
 
-def snapshot_store(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def snapshot_store(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Store every event snapshot so that it can be read by name alone, and describe the store."""
     store = SnapshotStore(spark, output or work_folder(spark, "snapshots"), EVENT_TABLES)
-    store.load(StackedSource(spark, data_dir))
+    store.load(open_source(spark, data))
     return store.inventory()
 
 
-def release_dedup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def release_dedup(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Copy the releases under review with one row per business key, and quarantine the surplus."""
-    source, gated = open_gated(spark, data_dir)
+    source, gated = open_gated(spark, data)
     output = output or work_folder(spark, "deduplicated")
     copies = write_deduplicated(source, KEYED_TABLES, new_snapshots(gated, KEYED_TABLES), output)
     columns = [*SERIES, *BUSINESS_KEY, "loaded_at", "paid_cents", "removed_rows"]
@@ -50,21 +49,21 @@ def release_dedup(spark: SparkSession, data_dir: str, output: str | None = None)
 
 
 def release_row_validation(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data: Data, output: str | None = None
 ) -> DataFrame:
     """Quarantine rows with unusable keys or dates, and count each snapshot's rows by fault."""
     output = output or work_folder(spark, "validated")
-    copies = write_validated(StackedSource(spark, data_dir), EVENT_TABLES, output)
+    copies = write_validated(open_source(spark, data), EVENT_TABLES, output)
     return validation_summary(
         stack(copy.stored.read().selectExpr(*SNAPSHOT, "reasons") for copy in copies)
     )
 
 
 def release_promotion_merge(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data: Data, output: str | None = None
 ) -> DataFrame:
     """Merge the drug fills under review into a current table that starts from their baselines."""
-    source, gated = open_gated(spark, data_dir)
+    source, gated = open_gated(spark, data)
     sides = comparable_sides(source, gated, [PHARMACY_EVENTS])
     fills = Comparison.of(sides, source.read([PHARMACY_EVENTS.name], named_snapshots(sides)))
     output = output or work_folder(spark, "current")
@@ -75,10 +74,10 @@ def release_promotion_merge(
 
 
 def record_version_history(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data: Data, output: str | None = None
 ) -> DataFrame:
     """Write a history that shows in which releases each version of a medical event appeared."""
-    source = StackedSource(spark, data_dir)
+    source = open_source(spark, data)
     versions = version_history(
         source.read([MEDICAL_EVENTS.name]),
         snapshot_series(source.catalog(), [MEDICAL_EVENTS]),
@@ -89,8 +88,8 @@ def record_version_history(
     return stored.read()
 
 
-def review_sample(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def review_sample(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Write a repeatable sample of five new records per feed, to be read before an approval."""
-    comparison = open_comparison(spark, data_dir, KEYED_TABLES, own_columns)
+    comparison = open_comparison(spark, data, KEYED_TABLES, own_columns)
     sample = write_review_sample(comparison, output or work_folder(spark, "sample"))
     return sample.read().selectExpr(*SERIES, "feed", *BUSINESS_KEY, "candidates").distinct()

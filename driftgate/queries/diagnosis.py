@@ -8,70 +8,70 @@ from driftgate.operators import drift, identity, records
 from driftgate.operators.events import content_columns
 from driftgate.plans.reading import compare_releases, new_snapshots, only_selected, read_events
 from driftgate.profiles import DATED_TABLES, EVENT_TABLES, KEYED_TABLES, TOKEN_TABLES
-from driftgate.queries.inputs import open_comparison, open_gated
+from driftgate.queries.inputs import Data, open_comparison, open_gated
 
 
-def silent_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
+def silent_breaches(spark: SparkSession, data: Data) -> DataFrame:
     """Find faults that raise no alert: falling dates, growth from zero, breaches rounded away."""
-    return drift.silent_breaches(open_comparison(spark, data_dir))
+    return drift.silent_breaches(open_comparison(spark, data))
 
 
-def patient_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def patient_rollup(spark: SparkSession, data: Data) -> DataFrame:
     """Count the patients under review per table, target, database and overall, each only once."""
-    source, gated = open_gated(spark, data_dir)
+    source, gated = open_gated(spark, data)
     reviewed = new_snapshots(gated, EVENT_TABLES)
     events = read_events(source, EVENT_TABLES, reviewed)
     return drift.patient_rollup(only_selected(events, reviewed))
 
 
-def patient_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+def patient_churn(spark: SparkSession, data: Data) -> DataFrame:
     """Split each table's net change in patients into those kept, added and lost."""
-    return drift.patient_churn(open_comparison(spark, data_dir))
+    return drift.patient_churn(open_comparison(spark, data))
 
 
-def linked_patient_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+def linked_patient_churn(spark: SparkSession, data: Data) -> DataFrame:
     """Tell people who really left or joined from those whose tokens merely changed."""
-    source, gated = open_gated(spark, data_dir)
+    source, gated = open_gated(spark, data)
     linked = identity.link_pairs(read_events(source, TOKEN_TABLES))
     return identity.linked_patient_churn(compare_releases(source, gated, TOKEN_TABLES), linked)
 
 
-def top_patient_movers(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_patient_movers(spark: SparkSession, data: Data) -> DataFrame:
     """List the ten patients of each table whose number of rows changed most."""
-    return drift.top_patient_movers(open_comparison(spark, data_dir))
+    return drift.top_patient_movers(open_comparison(spark, data))
 
 
-def monthly_volume_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_volume_drift(spark: SparkSession, data: Data) -> DataFrame:
     """Break volume down by business month, to tell recent growth from lost or restated history."""
-    return drift.monthly_volume_drift(open_comparison(spark, data_dir, DATED_TABLES))
+    return drift.monthly_volume_drift(open_comparison(spark, data, DATED_TABLES))
 
 
-def feed_volume_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_volume_drift(spark: SparkSession, data: Data) -> DataFrame:
     """Trace each table's row change to its feeds, and find single feeds that went stale."""
-    return drift.feed_volume_drift(open_comparison(spark, data_dir))
+    return drift.feed_volume_drift(open_comparison(spark, data))
 
 
-def drift_slices(spark: SparkSession, data_dir: str) -> DataFrame:
+def drift_slices(spark: SparkSession, data: Data) -> DataFrame:
     """Find the ten slices by feed, code and year that explain most of each table's row change."""
-    return drift.drift_slices(open_comparison(spark, data_dir, DATED_TABLES))
+    return drift.drift_slices(open_comparison(spark, data, DATED_TABLES))
 
 
-def record_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+def record_diff(spark: SparkSession, data: Data) -> DataFrame:
     """List the records that a release added, removed or restated."""
-    return records.record_diff(open_comparison(spark, data_dir, KEYED_TABLES, content_columns))
+    return records.record_diff(open_comparison(spark, data, KEYED_TABLES, content_columns))
 
 
-def restated_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def restated_columns(spark: SparkSession, data: Data) -> DataFrame:
     """Show in which columns a release restated the records that it shares with its baseline."""
-    return records.restated_columns(open_comparison(spark, data_dir, KEYED_TABLES))
+    return records.restated_columns(open_comparison(spark, data, KEYED_TABLES))
 
 
-def claim_runout(spark: SparkSession, data_dir: str) -> DataFrame:
+def claim_runout(spark: SparkSession, data: Data) -> DataFrame:
     """Show how late newly added claims arrive, and so which recent months are still incomplete."""
     tables = [table for table in KEYED_TABLES if table.dates]
-    return records.claim_runout(open_comparison(spark, data_dir, tables))
+    return records.claim_runout(open_comparison(spark, data, tables))
 
 
-def duplicate_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_causes(spark: SparkSession, data: Data) -> DataFrame:
     """Explain a duplicate alert by its causes, and say whether the baseline had them already."""
-    return records.duplicate_causes(open_comparison(spark, data_dir, KEYED_TABLES, content_columns))
+    return records.duplicate_causes(open_comparison(spark, data, KEYED_TABLES, content_columns))

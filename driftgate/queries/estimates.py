@@ -6,35 +6,35 @@ from pyspark.sql import DataFrame, SparkSession
 
 from driftgate.operators import estimates
 from driftgate.profiles import KEYED_TABLES
-from driftgate.queries.inputs import open_events, open_history
+from driftgate.queries.inputs import Data, open_events, open_history
 from driftgate.session import work_folder
 from driftgate.sources.stored import StoredTable
 
 
-def approx_patient_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_patient_drift(spark: SparkSession, data: Data) -> DataFrame:
     """Estimate the patients of every release to within 1 %, and their change."""
-    return estimates.approx_patient_drift(*open_history(spark, data_dir))
+    return estimates.approx_patient_drift(*open_history(spark, data))
 
 
 def approx_patient_retention(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data: Data, output: str | None = None
 ) -> DataFrame:
     """Store a small summary of each snapshot, and estimate from these what two releases share."""
     sketches = StoredTable(spark, output or work_folder(spark, "sketches"))
-    sketches.overwrite(estimates.patient_sketches(open_events(spark, data_dir)))
+    sketches.overwrite(estimates.patient_sketches(open_events(spark, data)))
     return estimates.patient_retention(sketches.read())
 
 
-def sampled_duplicate_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def sampled_duplicate_rate(spark: SparkSession, data: Data) -> DataFrame:
     """Estimate each snapshot's duplicate rows from a tenth of its business keys."""
-    return estimates.sampled_duplicate_rate(open_events(spark, data_dir, KEYED_TABLES))
+    return estimates.sampled_duplicate_rate(open_events(spark, data, KEYED_TABLES))
 
 
-def heavy_patient_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def heavy_patient_values(spark: SparkSession, data: Data) -> DataFrame:
     """Find patient ids and token pairs so frequent that they are probably placeholders."""
-    return estimates.heavy_patient_values(open_events(spark, data_dir))
+    return estimates.heavy_patient_values(open_events(spark, data))
 
 
-def amount_quantile_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def amount_quantile_drift(spark: SparkSession, data: Data) -> DataFrame:
     """Compare quantiles of paid amounts between releases, to catch repricing and unit errors."""
-    return estimates.amount_quantile_drift(*open_history(spark, data_dir))
+    return estimates.amount_quantile_drift(*open_history(spark, data))

@@ -8,37 +8,36 @@ from driftgate.operators import history
 from driftgate.operators.catalog import snapshot_series
 from driftgate.plans.reading import read_tables
 from driftgate.profiles import DATED_TABLES, EVENT_TABLES, KEYED_TABLES
-from driftgate.queries.inputs import open_history
-from driftgate.sources.stacked import StackedSource
+from driftgate.queries.inputs import Data, open_history, open_source
 
 
-def volume_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def volume_history(spark: SparkSession, data: Data) -> DataFrame:
     """Count the rows and patients of every release, with the change from the one before."""
-    return history.volume_history(*open_history(spark, data_dir))
+    return history.volume_history(*open_history(spark, data))
 
 
-def duplicate_rate_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_rate_history(spark: SparkSession, data: Data) -> DataFrame:
     """Measure the duplicates of every release, and name the release that brought them in."""
-    return history.duplicate_rate_history(*open_history(spark, data_dir, KEYED_TABLES))
+    return history.duplicate_rate_history(*open_history(spark, data, KEYED_TABLES))
 
 
-def freshness_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def freshness_history(spark: SparkSession, data: Data) -> DataFrame:
     """Show how far each release's dates lag, how far they advanced, and how long they stalled."""
-    return history.freshness_history(*open_history(spark, data_dir, DATED_TABLES))
+    return history.freshness_history(*open_history(spark, data, DATED_TABLES))
 
 
-def threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def threshold_backtest(spark: SparkSession, data: Data) -> DataFrame:
     """Count the volume alerts that past releases would have raised at other thresholds."""
-    return history.threshold_backtest(volume_history(spark, data_dir))
+    return history.threshold_backtest(volume_history(spark, data))
 
 
-def null_rate_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def null_rate_drift(spark: SparkSession, data: Data) -> DataFrame:
     """Follow the share of nulls in every column, since null keys and dates distort all checks."""
-    source = StackedSource(spark, data_dir)
+    source = open_source(spark, data)
     series = snapshot_series(source.catalog(), EVENT_TABLES)
     return history.null_rate_drift(series, read_tables(source, EVENT_TABLES))
 
 
-def code_mix_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def code_mix_drift(spark: SparkSession, data: Data) -> DataFrame:
     """Measure shifts in the mix of codes, which steady row counts can hide."""
-    return history.code_mix_drift(*open_history(spark, data_dir))
+    return history.code_mix_drift(*open_history(spark, data))

@@ -39,7 +39,7 @@ TOPICS = (
 
 
 def reports() -> dict[str, Report]:
-    """Return every public function of a session and a data folder, topic by topic."""
+    """Return every public function of a session and its data, topic by topic."""
     return {
         name: member
         for topic in TOPICS
@@ -47,5 +47,5 @@ def reports() -> dict[str, Report]:
         if inspect.isfunction(member)
         and member.__module__ == topic.__name__
         and not name.startswith("_")
-        and list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]
+        and list(inspect.signature(member).parameters)[:2] == ["spark", "data"]
     }

@@ -1,4 +1,4 @@
-"""The usual ways in which a report opens its data folder."""
+"""The usual ways in which a report opens its data."""
 
 from __future__ import annotations
 
@@ -13,38 +13,46 @@ from driftgate.operators.events import ExtraColumns
 from driftgate.plans.reading import compare_releases, read_events
 from driftgate.plans.review import gate_registry
 from driftgate.profiles import EVENT_TABLES, Table
+from driftgate.sources.base import Source
 from driftgate.sources.stacked import StackedSource
 
+Data = str | Source
+
 # The time that stamps a report unless it is given another; fixed, so that reports repeat exactly.
 REPORT_TIME = datetime(2025, 7, 1, tzinfo=UTC)
 
 
-def open_gated(spark: SparkSession, data_dir: str) -> tuple[StackedSource, DataFrame]:
-    """Return the folder's source, and its registry after the release gate."""
-    source = StackedSource(spark, data_dir)
+def open_source(spark: SparkSession, data: Data) -> Source:
+    """Take a path for a folder of stacked tables, and any other source as it is."""
+    return data if isinstance(data, Source) else StackedSource(spark, data)
+
+
+def open_gated(spark: SparkSession, data: Data) -> tuple[Source, DataFrame]:
+    """Return the source, and its registry after the release gate."""
+    source = open_source(spark, data)
     return source, gate_registry(source, source.registry())
 
 
 def open_events(
-    spark: SparkSession, data_dir: str, tables: Sequence[Table] = EVENT_TABLES
+    spark: SparkSession, data: Data, tables: Sequence[Table] = EVENT_TABLES
 ) -> DataFrame:
     """Return the events of all targets and releases."""
-    return read_events(StackedSource(spark, data_dir), tables)
+    return read_events(open_source(spark, data), tables)
 
 
 def open_history(
-    spark: SparkSession, data_dir: str, tables: Sequence[Table] = EVENT_TABLES
+    spark: SparkSession, data: Data, tables: Sequence[Table] = EVENT_TABLES
 ) -> tuple[DataFrame, DataFrame]:
     """Return the listed snapshots in their series, and the events of all targets and releases."""
-    source = StackedSource(spark, data_dir)
+    source = open_source(spark, data)
     return snapshot_series(source.catalog(), tables), read_events(source, tables)
 
 
 def open_comparison(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     tables: Sequence[Table] = EVENT_TABLES,
     extra: ExtraColumns | None = None,
 ) -> Comparison:
     """Return every release under review beside its baseline."""
-    return compare_releases(*open_gated(spark, data_dir), tables, extra)
+    return compare_releases(*open_gated(spark, data), tables, extra)

@@ -15,56 +15,55 @@ from driftgate.profiles import (
     MEDICAL_SERVICE_LINES,
     TOKEN_TABLES,
 )
-from driftgate.queries.inputs import open_events
-from driftgate.sources.stacked import StackedSource
+from driftgate.queries.inputs import Data, open_events, open_source
 
 
-def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_keys(spark: SparkSession, data: Data) -> DataFrame:
     """List every business key that occurs more than once within a snapshot."""
-    events = open_events(spark, data_dir, KEYED_TABLES)
+    events = open_events(spark, data, KEYED_TABLES)
     return metrics.duplicate_keys(events, [*SNAPSHOT, *BUSINESS_KEY])
 
 
-def rekeyed_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+def rekeyed_duplicates(spark: SparkSession, data: Data) -> DataFrame:
     """Find claims that were sent again under a new id, which no check by key can see."""
     tables = [table for table in KEYED_TABLES if table.dates]
-    return records.rekeyed_duplicates(open_events(spark, data_dir, tables))
+    return records.rekeyed_duplicates(open_events(spark, data, tables))
 
 
-def shared_event_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def shared_event_ids(spark: SparkSession, data: Data) -> DataFrame:
     """Find event ids that were given to several patients, which the duplicate check lets pass."""
-    return records.shared_event_ids(open_events(spark, data_dir, KEYED_TABLES))
+    return records.shared_event_ids(open_events(spark, data, KEYED_TABLES))
 
 
-def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
+def orphan_references(spark: SparkSession, data: Data) -> DataFrame:
     """Count the claims whose patient or provider is on no roster of the same release."""
-    source = StackedSource(spark, data_dir)
+    source = open_source(spark, data)
     rosters = source.read(list(integrity.ROSTERS))
     return integrity.orphan_references(read_events(source, EVENT_TABLES), rosters)
 
 
-def header_line_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def header_line_reconciliation(spark: SparkSession, data: Data) -> DataFrame:
     """List the claims that lack their header or their lines, or whose amounts disagree."""
-    tables = read_tables(StackedSource(spark, data_dir), [MEDICAL_HEADERS, MEDICAL_SERVICE_LINES])
+    tables = read_tables(open_source(spark, data), [MEDICAL_HEADERS, MEDICAL_SERVICE_LINES])
     return integrity.header_line_reconciliation(*tables.values())
 
 
-def events_outside_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def events_outside_coverage(spark: SparkSession, data: Data) -> DataFrame:
     """Count the claims outside their patient's enrolment, a sign of tables that are out of step."""
-    source = StackedSource(spark, data_dir)
+    source = open_source(spark, data)
     spans = source.read(integrity.COVERAGE_TABLES)
     return integrity.events_outside_coverage(read_events(source, DATED_TABLES), spans)
 
 
-def events_after_death(spark: SparkSession, data_dir: str) -> DataFrame:
+def events_after_death(spark: SparkSession, data: Data) -> DataFrame:
     """Find patients with claims after their recorded death, a sign of wrongly linked records."""
-    source = StackedSource(spark, data_dir)
+    source = open_source(spark, data)
     tables = [table for table in DATED_TABLES if table not in TOKEN_TABLES]
     deaths = source.read(integrity.DEATH_TABLES)
     return integrity.events_after_death(read_events(source, tables), deaths)
 
 
-def token_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def token_identity_groups(spark: SparkSession, data: Data) -> DataFrame:
     """Link the token pairs that share a token into persons, over all targets and releases."""
-    linked = identity.link_pairs(open_events(spark, data_dir, TOKEN_TABLES))
+    linked = identity.link_pairs(open_events(spark, data, TOKEN_TABLES))
     return identity.with_group_sizes(linked)

@@ -6,31 +6,30 @@ from pyspark.sql import DataFrame, SparkSession
 
 from driftgate.operators import expectations, rejection, shift
 from driftgate.operators.releases import release_statuses
-from driftgate.queries.inputs import open_comparison, open_history
-from driftgate.sources.stacked import StackedSource
+from driftgate.queries.inputs import Data, open_comparison, open_history, open_source
 
 
-def _statuses(spark: SparkSession, data_dir: str) -> DataFrame:
-    source = StackedSource(spark, data_dir)
+def _statuses(spark: SparkSession, data: Data) -> DataFrame:
+    source = open_source(spark, data)
     return release_statuses(source.release_log().join(source.catalog(), "db_name", "left_semi"))
 
 
-def volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def volume_forecast(spark: SparkSession, data: Data) -> DataFrame:
     """Predict the rows of each table's newest release from the growth of its earlier ones."""
-    return expectations.volume_forecast(*open_history(spark, data_dir), _statuses(spark, data_dir))
+    return expectations.volume_forecast(*open_history(spark, data), _statuses(spark, data))
 
 
-def learned_delta_limits(spark: SparkSession, data_dir: str) -> DataFrame:
+def learned_delta_limits(spark: SparkSession, data: Data) -> DataFrame:
     """Judge the newest row changes by each table's usual change instead of a flat threshold."""
-    return expectations.learned_delta_limits(*open_history(spark, data_dir))
+    return expectations.learned_delta_limits(*open_history(spark, data))
 
 
-def release_rejection_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def release_rejection_model(spark: SparkSession, data: Data) -> DataFrame:
     """Learn from past decisions how likely each release is to be rejected, to rank the queue."""
-    symptoms = rejection.release_symptoms(*open_history(spark, data_dir))
-    return rejection.rejection_risks(rejection.with_labels(symptoms, _statuses(spark, data_dir)))
+    symptoms = rejection.release_symptoms(*open_history(spark, data))
+    return rejection.rejection_risks(rejection.with_labels(symptoms, _statuses(spark, data)))
 
 
-def release_shift_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def release_shift_model(spark: SparkSession, data: Data) -> DataFrame:
     """Find the columns, alone or in twos, by which a model tells new rows from the baseline's."""
-    return shift.release_shift(open_comparison(spark, data_dir))
+    return shift.release_shift(open_comparison(spark, data))

@@ -16,12 +16,11 @@ from driftgate.operators.assignment import CHECK
 from driftgate.operators.details import OWN_COLUMNS
 from driftgate.operators.frames import aggregate, stack, with_columns_present
 from driftgate.plans.review import Review, run_qa
-from driftgate.queries.inputs import REPORT_TIME
+from driftgate.queries.inputs import REPORT_TIME, Data, open_source
 from driftgate.queries.releases import export_registry
 from driftgate.session import work_folder
 from driftgate.sources.check_folder import read_checks
 from driftgate.sources.reports import Reports
-from driftgate.sources.stacked import StackedSource
 
 EXAMPLE_CHECKS = Path(__file__).resolve().parent.parent / "example_checks"
 
@@ -37,61 +36,61 @@ _VOLUME_RESULT = {
 
 def _review(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     run_time: datetime = REPORT_TIME,
     book: CheckBook = STANDARD_BOOK,
     threshold: float = DEFAULT_THRESHOLD,
 ) -> Review:
-    source = StackedSource(spark, data_dir)
+    source = open_source(spark, data)
     return Review.of_registry(source, source.registry(), run_time, book, threshold)
 
 
 def qa_run(
-    spark: SparkSession, data_dir: str, output: str | None = None, run_time: datetime = REPORT_TIME
+    spark: SparkSession, data: Data, output: str | None = None, run_time: datetime = REPORT_TIME
 ) -> DataFrame:
     """Run the whole review from a CSV copy of the registry, and return the written summary."""
-    source = StackedSource(spark, data_dir)
+    source = open_source(spark, data)
     output = output or work_folder(spark, "reports")
     return run_qa(export_registry(source), source, output, run_time).summary.read()
 
 
 def qa_detail_report(
-    spark: SparkSession, data_dir: str, output: str | None = None, run_time: datetime = REPORT_TIME
+    spark: SparkSession, data: Data, output: str | None = None, run_time: datetime = REPORT_TIME
 ) -> DataFrame:
     """Write each target's check results and failures as a CSV report, and return them."""
     reports = Reports(spark, output or work_folder(spark, "reports"), run_time)
-    _review(spark, data_dir, run_time).write_details(reports)
-    return reports.details.read()
+    _review(spark, data, run_time).write_details(reports)
+    return reports.details.read().drop("cause")
 
 
 def qa_alert_report(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     output: str | None = None,
     run_time: datetime = REPORT_TIME,
     threshold: float = DEFAULT_THRESHOLD,
 ) -> DataFrame:
     """Write each target's alerts on stale dates, duplicates and volume changes, and return them."""
     reports = Reports(spark, output or work_folder(spark, "reports"), run_time)
-    _review(spark, data_dir, run_time, threshold=threshold).write_alerts(reports)
+    _review(spark, data, run_time, threshold=threshold).write_alerts(reports)
     return reports.alerts.read()
 
 
 def notification_outbox(
-    spark: SparkSession, data_dir: str, output: str | None = None, run_time: datetime = REPORT_TIME
+    spark: SparkSession, data: Data, output: str | None = None, run_time: datetime = REPORT_TIME
 ) -> DataFrame:
     """Write the reports, and return for each target's owner a message that points to them."""
     reports = Reports(spark, output or work_folder(spark, "reports"), run_time)
-    _review(spark, data_dir, run_time).write_reports(reports)
+    _review(spark, data, run_time).write_reports(reports)
     return reports.outbox.read()
 
 
-def qa_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+def qa_run_restart(spark: SparkSession, data: Data) -> DataFrame:
     """Rehearse recovery: stop a run after its details, restart it, and run again a day later.
 
     Returns what the second and third run wrote for each target that they handled.
     """
-    source = StackedSource(spark, data_dir)
+    source = open_source(spark, data)
     registry, output = export_registry(source), work_folder(spark, "reports")
 
     def stop_after_details(step: str) -> None:
@@ -124,25 +123,25 @@ def _written_rows(reports: Reports, run_no: int) -> DataFrame:
     )
 
 
-def _user_results(spark: SparkSession, data_dir: str, book: CheckBook) -> DataFrame:
-    review = _review(spark, data_dir, book=book)
+def _user_results(spark: SparkSession, data: Data, book: CheckBook) -> DataFrame:
+    review = _review(spark, data, book=book)
     attempted = review.details.where("error IS DISTINCT FROM 'ERROR_SUFFIX'")
     return with_alert_types(with_columns_present(attempted, {"row_no": "bigint"}), review.breaches)
 
 
-def custom_check_run(spark: SparkSession, data_dir: str, sql: str | None = None) -> DataFrame:
+def custom_check_run(spark: SparkSession, data: Data, sql: str | None = None) -> DataFrame:
     """Run a volume check given as SQL text, by default on paid fills, for every running target."""
     sql = sql or (EXAMPLE_CHECKS / "paid_fills.sql").read_text(encoding="utf-8")
-    results = _user_results(spark, data_dir, _NO_CHECKS.with_check("custom", sql))
+    results = _user_results(spark, data, _NO_CHECKS.with_check("custom", sql))
     return with_columns_present(results, _VOLUME_RESULT).selectExpr(
         *TARGET, *_VOLUME_RESULT, "alert_types", "error"
     )
 
 
-def user_defined_checks(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def user_defined_checks(spark: SparkSession, data: Data, folder: str | None = None) -> DataFrame:
     """Run a folder of SQL checks, and return each result row as JSON with the alerts it raised."""
     book = read_checks(spark, folder or f"file:{EXAMPLE_CHECKS}", _NO_CHECKS)
-    results = _user_results(spark, data_dir, book)
+    results = _user_results(spark, data, book)
     cells = (quote_name(c) for c in results.columns if c not in (*OWN_COLUMNS, "alert_types"))
     result = f"if(error IS NULL, to_json(struct({', '.join(cells)})), NULL) AS result"
     return results.selectExpr(*CHECK, result, "alert_types", "error")

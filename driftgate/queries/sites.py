@@ -6,25 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from driftgate.columns import TARGET
 from driftgate.operators.alerts import delta_alerts, duplicate_alerts, freshness_pairs
-from driftgate.sources.stacked import StackedSource
+from driftgate.queries.inputs import Data, open_source
 
 _CELL_ALERT = ["row_id", "cell_no", "run_id", *TARGET, "pct", "table_name", "alert_type", "message"]
 
 
-def _site_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return StackedSource(spark, data_dir).table("site_check_rows")
+def _site_rows(spark: SparkSession, data: Data) -> DataFrame:
+    return open_source(spark, data).table("site_check_rows")
 
 
-def site_freshness_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def site_freshness_pairs(spark: SparkSession, data: Data) -> DataFrame:
     """Pair each run's labelled dates, however they are written, and flag those that stood still."""
-    return freshness_pairs(_site_rows(spark, data_dir), ["run_id", *TARGET]).drop("row_id")
+    return freshness_pairs(_site_rows(spark, data), ["run_id", *TARGET]).drop("row_id")
 
 
-def site_duplicate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def site_duplicate_alerts(spark: SparkSession, data: Data) -> DataFrame:
     """Raise an alert for each duplicate percentage above 0, finding its table by its name."""
-    return duplicate_alerts(_site_rows(spark, data_dir)).selectExpr(*_CELL_ALERT)
+    return duplicate_alerts(_site_rows(spark, data)).selectExpr(*_CELL_ALERT)
 
 
-def site_delta_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def site_delta_alerts(spark: SparkSession, data: Data) -> DataFrame:
     """Raise an alert for each row or patient change beyond the threshold, passing over junk."""
-    return delta_alerts(_site_rows(spark, data_dir)).selectExpr(*_CELL_ALERT)
+    return delta_alerts(_site_rows(spark, data)).selectExpr(*_CELL_ALERT)

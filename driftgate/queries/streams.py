@@ -17,9 +17,8 @@ from driftgate.profiles import (
     MEDICAL_SERVICE_LINES,
     PHARMACY_EVENTS,
 )
-from driftgate.queries.inputs import open_gated
+from driftgate.queries.inputs import Data, open_gated, open_source
 from driftgate.sources.base import named_snapshots
-from driftgate.sources.stacked import StackedSource
 from driftgate.streaming import loads
 from driftgate.streaming.matching import match_lines_to_headers
 from driftgate.streaming.releases import keep_alerts_current, watch_releases
@@ -44,42 +43,42 @@ _SERVICE_TIMES = f"{_RELEASE}, service_date date, loaded_at timestamp"
 _CLAIM_TIMES = f"{_RELEASE}, encounter_key bigint, loaded_at timestamp"
 
 
-def stream_qa_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_qa_alerts(spark: SparkSession, data: Data) -> DataFrame:
     """Check targets whenever their release log grows, and keep their stored alerts current."""
-    source = StackedSource(spark, data_dir)
+    source = open_source(spark, data)
     job = partial(keep_alerts_current, source=source, registry=source.registry())
     return replay(job, [(source.release_log(), LOG_SCHEMA)])
 
 
-def stream_release_watch(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_release_watch(spark: SparkSession, data: Data) -> DataFrame:
     """Follow the logs, keeping each database's newest release and whether it awaits review."""
-    log = StackedSource(spark, data_dir).release_log()
+    log = open_source(spark, data).release_log()
     return replay(watch_releases, [(log, _LOG_HEADS)]).drop("head")
 
 
-def stream_snapshot_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_snapshot_metrics(spark: SparkSession, data: Data) -> DataFrame:
     """Keep the rows, patients and newest date of each service-line snapshot while it loads."""
-    lines = StackedSource(spark, data_dir).table(MEDICAL_SERVICE_LINES.name)
+    lines = open_source(spark, data).table(MEDICAL_SERVICE_LINES.name)
     job = partial(loads.track_snapshot_metrics, table=MEDICAL_SERVICE_LINES)
     return replay(job, [(lines, _LINE_DATES)])
 
 
-def stream_duplicate_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_duplicate_rate(spark: SparkSession, data: Data) -> DataFrame:
     """Watch each snapshot's duplicate rate while its claim headers load."""
-    headers = StackedSource(spark, data_dir).table(MEDICAL_HEADERS.name)
+    headers = open_source(spark, data).table(MEDICAL_HEADERS.name)
     job = partial(loads.track_duplicate_rate, table=MEDICAL_HEADERS)
     return replay(job, [(headers, _HEADER_KEYS)])
 
 
-def stream_dedup_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedup_load(spark: SparkSession, data: Data) -> DataFrame:
     """Load arriving drug claims exactly once, dropping those that were sent again."""
-    claims = StackedSource(spark, data_dir).table("PHARMACY")
+    claims = open_source(spark, data).table("PHARMACY")
     return replay(loads.load_without_resends, [(claims, _DRUG_CLAIMS)]).drop("loaded_at")
 
 
-def stream_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_volume_alerts(spark: SparkSession, data: Data) -> DataFrame:
     """Compare the drug fills of loading releases with their baselines as rows arrive."""
-    source, gated = open_gated(spark, data_dir)
+    source, gated = open_gated(spark, data)
     sides = comparable_sides(source, gated, [PHARMACY_EVENTS])
     fills = Comparison.of(sides, source.read([PHARMACY_EVENTS.name], named_snapshots(sides)))
     job = partial(
@@ -99,14 +98,14 @@ def stream_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stream_load_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_load_sessions(spark: SparkSession, data: Data) -> DataFrame:
     """Find the bursts in which each snapshot's medical events were loaded."""
-    events = StackedSource(spark, data_dir).table(MEDICAL_EVENTS.name)
+    events = open_source(spark, data).table(MEDICAL_EVENTS.name)
     return replay(partial(track_load_sessions, table=MEDICAL_EVENTS), [(events, _SERVICE_TIMES)])
 
 
-def stream_header_line_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_header_line_match(spark: SparkSession, data: Data) -> DataFrame:
     """Count the service lines whose claim header does or does not load within two hours."""
-    source = StackedSource(spark, data_dir)
+    source = open_source(spark, data)
     tables = (MEDICAL_HEADERS, MEDICAL_SERVICE_LINES)
     return replay(match_lines_to_headers, [(source.table(t.name), _CLAIM_TIMES) for t in tables])

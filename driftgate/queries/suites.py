@@ -9,54 +9,54 @@ from driftgate.operators.checks import duplicate_scorecard, freshness_report, vo
 from driftgate.operators.gate import running_targets
 from driftgate.plans.measuring import measure_profile
 from driftgate.profiles import HT, KRD, PLAID, Profile
-from driftgate.queries.inputs import open_gated
+from driftgate.queries.inputs import Data, open_gated
 
 
-def _metrics(spark: SparkSession, data_dir: str, profile: Profile, check: str) -> DataFrame:
-    source, gated = open_gated(spark, data_dir)
+def _metrics(spark: SparkSession, data: Data, profile: Profile, check: str) -> DataFrame:
+    source, gated = open_gated(spark, data)
     return measure_profile(source, running_targets(gated), profile, [check])
 
 
-def plaid_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+def plaid_volume(spark: SparkSession, data: Data) -> DataFrame:
     """Count the rows and patients of the seven plaid tables in both releases, with the changes."""
-    return volume_report(_metrics(spark, data_dir, PLAID, VOLUME))
+    return volume_report(_metrics(spark, data, PLAID, VOLUME))
 
 
-def plaid_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+def plaid_duplicates(spark: SparkSession, data: Data) -> DataFrame:
     """Give the share of new plaid pharmacy and medical events that repeat a business key."""
-    return duplicate_scorecard(_metrics(spark, data_dir, PLAID, DUPLICATES), PLAID.prefixes)
+    return duplicate_scorecard(_metrics(spark, data, PLAID, DUPLICATES), PLAID.prefixes)
 
 
-def plaid_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+def plaid_freshness(spark: SparkSession, data: Data) -> DataFrame:
     """Give the newest plaid service and fill dates in both releases."""
-    return freshness_report(_metrics(spark, data_dir, PLAID, FRESHNESS))
+    return freshness_report(_metrics(spark, data, PLAID, FRESHNESS))
 
 
-def krd_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+def krd_volume(spark: SparkSession, data: Data) -> DataFrame:
     """Count the rows and patients of the eight krd tables in both releases, with the changes."""
-    return volume_report(_metrics(spark, data_dir, KRD, VOLUME))
+    return volume_report(_metrics(spark, data, KRD, VOLUME))
 
 
-def krd_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+def krd_duplicates(spark: SparkSession, data: Data) -> DataFrame:
     """Give the share of new krd fills, stays and other visits that repeat a business key."""
-    return duplicate_scorecard(_metrics(spark, data_dir, KRD, DUPLICATES), KRD.prefixes)
+    return duplicate_scorecard(_metrics(spark, data, KRD, DUPLICATES), KRD.prefixes)
 
 
-def krd_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+def krd_freshness(spark: SparkSession, data: Data) -> DataFrame:
     """Give the newest krd inpatient, service and fill dates in both releases."""
-    return freshness_report(_metrics(spark, data_dir, KRD, FRESHNESS))
+    return freshness_report(_metrics(spark, data, KRD, FRESHNESS))
 
 
-def ht_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+def ht_volume(spark: SparkSession, data: Data) -> DataFrame:
     """Count the rows and token pairs of the ten ht tables in both releases, with the changes."""
-    return volume_report(_metrics(spark, data_dir, HT, VOLUME))
+    return volume_report(_metrics(spark, data, HT, VOLUME))
 
 
-def ht_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+def ht_duplicates(spark: SparkSession, data: Data) -> DataFrame:
     """Give the share of new ht drug claims and medical headers that repeat a business key."""
-    return duplicate_scorecard(_metrics(spark, data_dir, HT, DUPLICATES), HT.prefixes)
+    return duplicate_scorecard(_metrics(spark, data, HT, DUPLICATES), HT.prefixes)
 
 
-def ht_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+def ht_freshness(spark: SparkSession, data: Data) -> DataFrame:
     """Give the newest ht service-line and fill dates in both releases."""
-    return freshness_report(_metrics(spark, data_dir, HT, FRESHNESS))
+    return freshness_report(_metrics(spark, data, HT, FRESHNESS))

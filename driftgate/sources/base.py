@@ -3,31 +3,62 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from driftgate.columns import SNAPSHOT, Snapshot
-from driftgate.operators.catalog import listed_logs
-from driftgate.operators.frames import Pinned
+from driftgate.failures import MissingSnapshot
+from driftgate.operators.frames import Pinned, local_frame, stack_mixed, text_schema
 
 
-class Source(ABC):
-    """Release logs, a table catalog and the snapshots themselves."""
+class Scan(NamedTuple):
+    """One scan of ``snapshots`` that agree in their columns and types.
+
+    ``rows`` has the four columns that address a snapshot, and may also hold rows of others.
+    """
 
-    # Whether the snapshots of a table share its columns and its files, so that one scan serves all.
-    is_stacked = False
+    snapshots: Collection[Snapshot]
+    rows: DataFrame
+
+
+class Source(ABC):
+    """A registry, release logs, a table catalog and the snapshots themselves."""
 
     def __init__(self, spark: SparkSession) -> None:
         self.spark = spark
 
+    @abstractmethod
+    def registry(self) -> DataFrame:
+        """Return the registry, with at least the columns that a run needs."""
+
     @abstractmethod
     def release_log(self) -> DataFrame:
         """Return the entries of all readable release logs, with their ``db_name``."""
 
+    @abstractmethod
+    def readable_logs(self) -> DataFrame:
+        """Return the ``db_name`` of each database whose release log can be read."""
+
+    @abstractmethod
+    def log_faults(self) -> dict[str, str]:
+        """Tell by database why a log that was tried cannot be read."""
+
     @abstractmethod
     def catalog(self) -> DataFrame:
-        """Return one row per existing table, with its lower-case columns and its creation time."""
+        """Return one row per existing table, with its lower-case columns and its creation time.
+
+        A source that knows a table to be unreadable says why in a further column, ``fault``.
+        """
+
+    @abstractmethod
+    def lists(self, snapshot: Snapshot) -> bool:
+        """Tell whether a snapshot exists, with rows or without."""
+
+    @abstractmethod
+    def scans(self, snapshots: Collection[Snapshot]) -> list[Scan]:
+        """Cover existing ``snapshots`` with few scans, none of which changes a value or a type."""
 
     @abstractmethod
     def read(self, tables: Sequence[str], among: Collection[Snapshot] | None = None) -> DataFrame:
@@ -37,24 +68,29 @@ class Source(ABC):
         unread. With several of them the result may still hold rows of others.
         """
 
-    def readable_logs(self) -> DataFrame:
-        """Return the ``db_name`` of each database whose release log can be read."""
-        return listed_logs(self.catalog())
+    def registry_lines(self) -> DataFrame:
+        """Return the registry with all its columns."""
+        return self.registry()
+
+    def table(self, name: str) -> DataFrame:
+        """Return all releases of one table, each row with its target and suffix."""
+        return self.read([name]).drop("table_name")
 
     def catalog_for(self, targets: DataFrame) -> DataFrame:
         """Return a catalog that has at least the new and previous releases of ``targets``."""
         return self.catalog()
 
     def read_snapshot(self, snapshot: Snapshot) -> DataFrame:
-        """Return one release of one table as it was delivered."""
-        return self.read([snapshot.table_name], [snapshot]).drop(*SNAPSHOT)
-
-
-def named_snapshots(
-    selection: Pinned, keep: Callable[[dict], bool] | None = None
-) -> set[Snapshot] | None:
-    """Return the snapshots of a pinned table for ``Source.read``; None if they are too many."""
-    if selection.local is None:
-        return None
-    records = filter(keep, selection.records())
-    return {Snapshot(*(record[name] for name in SNAPSHOT)) for record in records}
+        """Return one release of one table as it was delivered, or raise ``MissingSnapshot``."""
+        if not self.lists(snapshot):
+            raise MissingSnapshot(f"there is no table {snapshot}")
+        return self._stacked(scan.rows for scan in self.scans([snapshot])).drop(*SNAPSHOT)
+
+    def _stacked(self, frames: Iterable[DataFrame]) -> DataFrame:
+        frames = list(frames) or [local_frame(self.spark, [], text_schema(SNAPSHOT))]
+        return stack_mixed(frames, keep_digits=True)
+
+
+def named_snapshots(selection: Pinned) -> set[Snapshot]:
+    """Return the snapshots of a pinned table for ``Source.read``."""
+    return set(map(Snapshot.of, selection.records()))

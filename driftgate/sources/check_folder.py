@@ -2,18 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
 from driftgate.checkbook import STANDARD_BOOK, CheckBook
 from driftgate.profiles import PROFILE_ALIASES
 from driftgate.sources.files import FileSystem
+from driftgate.user_checks import SqlCheck
 
 
-def read_checks(spark: SparkSession, folder: str, book: CheckBook = STANDARD_BOOK) -> CheckBook:
+def read_checks(
+    spark: SparkSession,
+    folder: str,
+    book: CheckBook = STANDARD_BOOK,
+    names: Mapping[str, str] | None = None,
+) -> CheckBook:
     """Add the checks in ``folder`` to ``book``.
 
     ``<name>.sql`` is a default for every target, and ``<profile>/<name>.sql`` applies to one
-    profile, where it takes the place of a default or a standard check of the same name.
+    profile, where it takes the place of a default or a standard check of the same name. ``names``
+    gives files another check name: with ``{"counts.sql": "volume"}`` they replace the volume check.
     """
     files = FileSystem(spark, folder)
     if not files.is_folder(folder):
@@ -24,6 +33,8 @@ def read_checks(spark: SparkSession, folder: str, book: CheckBook = STANDARD_BOO
     for place, profile in owners.items():
         for name in files.names(place):
             if name.endswith(".sql"):
-                text = files.read_text(f"{place}/{name}")
-                book = book.with_check(name.removesuffix(".sql"), text, profile)
+                path = f"{place}/{name}"
+                check = SqlCheck(files.read_text(path), path.removeprefix(f"{folder}/"))
+                check_name = (names or {}).get(name, name.removesuffix(".sql"))
+                book = book.with_check(check_name, check, profile)
     return book

@@ -1,36 +1,38 @@
-"""Sources made of one DataFrame per snapshot."""
+"""Sources made of one table or DataFrame per snapshot."""
 
 from __future__ import annotations
 
 from abc import abstractmethod
+from collections import defaultdict
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from driftgate.columns import SNAPSHOT, Snapshot
-from driftgate.failures import MissingSnapshot
+from driftgate.columns import Snapshot
+from driftgate.failures import SPARK_FAILURES, describe
 from driftgate.functions.text import quote_text
 from driftgate.operators.catalog import CATALOG_SCHEMA
-from driftgate.operators.frames import column_types, local_frame, stack_mixed, text_schema
+from driftgate.operators.frames import local_frame, stack
+from driftgate.operators.registry import REGISTRY_SCHEMA
 from driftgate.operators.releases import LOG_SCHEMA
-from driftgate.sources.base import Source
+from driftgate.session import concurrently
+from driftgate.sources.base import Scan, Source
 
 
-def stack_snapshots(spark: SparkSession, snapshots: Mapping[Snapshot, DataFrame]) -> DataFrame:
-    """Union separate snapshots, adding the four columns that address each."""
-    if not snapshots:
-        return local_frame(spark, [], text_schema(SNAPSHOT))
-    return stack_mixed(
-        rows.drop(*SNAPSHOT).selectExpr(
-            "*", *(f"{quote_text(value)} AS {name}" for name, value in snapshot._asdict().items())
-        )
-        for snapshot, rows in snapshots.items()
-    )
+def labelled(rows: DataFrame, labels: Mapping[str, str]) -> DataFrame:
+    """Add constant text columns, such as a snapshot's address, in the place of any so named."""
+    constants = (f"{quote_text(value)} AS {name}" for name, value in labels.items())
+    return rows.drop(*labels).selectExpr("*", *constants)
 
 
 class SeparateSnapshots(Source):
-    """A source in which each snapshot is a DataFrame of its own."""
+    """A source in which each snapshot has a schema of its own."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        super().__init__(spark)
+        self._inspected: dict[Snapshot, StructType | Exception] = {}
 
     @property
     @abstractmethod
@@ -38,36 +40,58 @@ class SeparateSnapshots(Source):
         """Every snapshot that exists."""
 
     @abstractmethod
-    def open_snapshots(self, addresses: Iterable[Snapshot]) -> dict[Snapshot, DataFrame]:
-        """Return those of some existing snapshots that can be opened."""
+    def _schema_of(self, snapshot: Snapshot) -> StructType:
+        """Return the columns of an existing snapshot, reading none of its rows."""
+
+    @abstractmethod
+    def _open_alike(self, snapshots: Sequence[Snapshot], schema: StructType) -> DataFrame:
+        """Return the rows of snapshots that have ``schema``, with their addresses."""
 
     def catalog(self) -> DataFrame:
         return self._listing(self.addresses)
 
+    def lists(self, snapshot: Snapshot) -> bool:
+        return snapshot in self.addresses
+
+    def scans(self, snapshots: Collection[Snapshot]) -> list[Scan]:
+        alike = defaultdict(list)
+        for snapshot, schema in self._inspect(sorted(snapshots)).items():
+            if isinstance(schema, Exception):
+                raise schema
+            alike[schema].append(snapshot)
+        opened = concurrently(self.spark, lambda kind: self._open_alike(alike[kind], kind), alike)
+        return list(map(Scan, alike.values(), opened))
+
     def read(self, tables: Sequence[str], among: Collection[Snapshot] | None = None) -> DataFrame:
         known = [at for at in self.addresses if at.table_name in tables]
         if chosen := [at for at in known if among is None or at in among]:
-            return stack_snapshots(self.spark, self.open_snapshots(chosen))
+            return self._stacked(scan.rows for scan in self.scans(chosen))
         one_of_each = {at.table_name: at for at in known}.values()
-        return stack_snapshots(self.spark, self.open_snapshots(one_of_each)).where("false")
+        return self._stacked(scan.rows for scan in self.scans(one_of_each)).limit(0)
 
-    def read_snapshot(self, snapshot: Snapshot) -> DataFrame:
-        opened = self.open_snapshots({snapshot}.intersection(self.addresses))
-        if not opened:
-            raise MissingSnapshot(f"there is no {snapshot}")
-        return opened[snapshot]
+    def _inspect(self, snapshots: Sequence[Snapshot]) -> dict[Snapshot, StructType | Exception]:
+        def attempt(snapshot: Snapshot) -> StructType | Exception:
+            try:
+                return self._schema_of(snapshot)
+            except SPARK_FAILURES as failure:
+                return failure
+
+        unseen = [at for at in snapshots if at not in self._inspected]
+        self._inspected.update(zip(unseen, concurrently(self.spark, attempt, unseen), strict=True))
+        return {at: self._inspected[at] for at in snapshots}
 
     def _listing(self, addresses: Iterable[Snapshot]) -> DataFrame:
         """List snapshots, with nominal creation times that keep them in the given order."""
-        listed = (
-            (*at[:2], at.object_name, list(column_types(rows)), datetime.fromtimestamp(place, UTC))
-            for place, (at, rows) in enumerate(self.open_snapshots(addresses).items())
-        )
-        return local_frame(self.spark, listed, CATALOG_SCHEMA)
+        listed = []
+        for place, (at, schema) in enumerate(self._inspect(list(addresses)).items()):
+            fault = describe(schema) if isinstance(schema, Exception) else None
+            columns = [] if fault else [name.lower() for name in schema.names]
+            listed.append((*at[:2], at.object_name, columns, datetime.fromtimestamp(place, UTC), fault))
+        return local_frame(self.spark, listed, f"{CATALOG_SCHEMA}, fault string")
 
 
 class FrameSource(SeparateSnapshots):
-    """Snapshots that the caller already has as DataFrames, oldest first, without a release log."""
+    """Snapshots that the caller already has as DataFrames, oldest first, with no registry or log."""
 
     def __init__(self, spark: SparkSession, snapshots: Mapping[Snapshot, DataFrame]) -> None:
         super().__init__(spark)
@@ -77,8 +101,20 @@ class FrameSource(SeparateSnapshots):
     def addresses(self) -> list[Snapshot]:
         return list(self._given)
 
-    def open_snapshots(self, addresses: Iterable[Snapshot]) -> dict[Snapshot, DataFrame]:
-        return {at: self._given[at] for at in addresses}
+    def registry(self) -> DataFrame:
+        return local_frame(self.spark, [], REGISTRY_SCHEMA)
 
     def release_log(self) -> DataFrame:
         return local_frame(self.spark, [], LOG_SCHEMA)
+
+    def readable_logs(self) -> DataFrame:
+        return self.release_log().select("db_name")
+
+    def log_faults(self) -> dict[str, str]:
+        return {}
+
+    def _schema_of(self, snapshot: Snapshot) -> StructType:
+        return self._given[snapshot].schema
+
+    def _open_alike(self, snapshots: Sequence[Snapshot], schema: StructType) -> DataFrame:
+        return stack(labelled(self._given[at], at._asdict()) for at in snapshots)

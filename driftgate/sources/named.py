@@ -4,52 +4,76 @@ from __future__ import annotations
 
 import logging
 from abc import abstractmethod
-from collections.abc import Iterable
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from driftgate.columns import TARGET, Snapshot
-from driftgate.failures import SPARK_FAILURES, describe
+from driftgate.failures import SPARK_FAILURES, describe, isolate
 from driftgate.functions.manifests import first_suffix, table_suffix
-from driftgate.functions.text import quote_name, quote_text
+from driftgate.functions.text import quote_name
 from driftgate.operators.catalog import LOG_OBJECT_NAME, LOG_SCHEMA_NAME
-from driftgate.operators.frames import local_frame, stack
+from driftgate.operators.frames import local_frame, stack, text_schema
 from driftgate.operators.releases import LOG_SCHEMA
-from driftgate.session import concurrently
+from driftgate.session import checkpoint, concurrently
 from driftgate.sources.files import FileSystem
-from driftgate.sources.frames import SeparateSnapshots
+from driftgate.sources.frames import SeparateSnapshots, labelled
 
 logger = logging.getLogger(__name__)
 
+# A table's database, schema and own name.
+TableName = tuple[str, str, str]
+
+
+def _name_of(snapshot: Snapshot) -> TableName:
+    return snapshot.db_name, snapshot.schema_name, snapshot.object_name
+
+
+def _log_of(db_name: str) -> TableName:
+    return db_name, LOG_SCHEMA_NAME, LOG_OBJECT_NAME
+
 
 class NamedTableSource(SeparateSnapshots):
-    """The tables of the targets in a registry, opened one by one and checked together.
+    """The tables of the targets in a registry, found by their names and checked together.
 
     Each database keeps its log in ``INTERNAL.COHORT_METADATA``. A log or snapshot that cannot be
-    opened counts as missing, so that it fails only the targets and checks that need it. A review
-    opens only the two releases that it compares, however many are kept.
+    read fails only the targets and checks that need it. A review opens only the two releases that
+    it compares, however many are kept.
     """
 
     def __init__(self, spark: SparkSession, registry: DataFrame) -> None:
         super().__init__(spark)
+        self._registry = registry
         self._targets = sorted(map(tuple, registry.select(*TARGET).distinct().toLocalIterator()))
-        self._opened: dict[Snapshot, DataFrame | None] = {}
 
     @abstractmethod
     def _object_names(self, db_name: str, schema_name: str) -> list[str]:
         """List the tables of one schema."""
 
     @abstractmethod
-    def _open(self, db_name: str, schema_name: str, object_name: str) -> DataFrame:
-        """Open one table."""
+    def _schema(self, name: TableName) -> StructType:
+        """Return the columns of one table."""
+
+    @abstractmethod
+    def _open(self, labels: Mapping[TableName, Mapping[str, str]], schema: StructType) -> DataFrame:
+        """Read tables that have ``schema``, adding to the rows of each its labels as columns."""
+
+    def registry(self) -> DataFrame:
+        return self._registry
 
     def release_log(self) -> DataFrame:
-        return stack([local_frame(self.spark, [], LOG_SCHEMA), *self._logs.values()])
+        return stack([local_frame(self.spark, [], LOG_SCHEMA), *self._logs[0]])
 
     def readable_logs(self) -> DataFrame:
-        return local_frame(self.spark, ((db_name,) for db_name in self._logs), "db_name string")
+        readable = {(db_name,) for db_name, _ in self._targets if db_name not in self.log_faults()}
+        return local_frame(self.spark, sorted(readable), "db_name string")
+
+    def log_faults(self) -> dict[str, str]:
+        return self._logs[1]
 
     def catalog(self) -> DataFrame:
         """List all snapshots, each as created at the time of its release in the log."""
@@ -71,39 +95,39 @@ class NamedTableSource(SeparateSnapshots):
         wanted = set(map(tuple, releases.toLocalIterator()))
         return self._listing(at for at in self.addresses if at.release in wanted)
 
-    @cached_property
-    def _logs(self) -> dict[str, DataFrame]:
-        databases = sorted({db_name for db_name, _ in self._targets})
-        logs = concurrently(self.spark, self._try_log, databases)
-        return {db: log for db, log in zip(databases, logs, strict=True) if log is not None}
-
     @cached_property
     def addresses(self) -> list[Snapshot]:
         listings = concurrently(self.spark, self._try_listing, self._targets)
         return [snapshot for listing in listings for snapshot in listing]
 
-    def open_snapshots(self, addresses: Iterable[Snapshot]) -> dict[Snapshot, DataFrame]:
-        addresses = list(addresses)
-        unseen = [at for at in addresses if at not in self._opened]
-        tried = concurrently(self.spark, self._try_snapshot, unseen)
-        self._opened.update(zip(unseen, tried, strict=True))
-        return {at: self._opened[at] for at in addresses if self._opened[at] is not None}
+    def _schema_of(self, snapshot: Snapshot) -> StructType:
+        return self._schema(_name_of(snapshot))
 
-    def _try_log(self, db_name: str) -> DataFrame | None:
-        try:
-            log = self._open(db_name, LOG_SCHEMA_NAME, LOG_OBJECT_NAME).selectExpr(
-                f"{quote_text(db_name)} AS db_name",
+    def _open_alike(self, snapshots: Sequence[Snapshot], schema: StructType) -> DataFrame:
+        return self._open({_name_of(at): at._asdict() for at in snapshots}, schema)
+
+    @cached_property
+    def _logs(self) -> tuple[list[DataFrame], dict[str, str]]:
+        """The sound logs, read once, and what is wrong with each of the others."""
+        singly = [[db_name] for db_name in sorted({db_name for db_name, _ in self._targets})]
+        inspected, closed = isolate(self.spark, singly, lambda d: (*d, self._schema(_log_of(*d))))
+        schemas, alike = dict(inspected), defaultdict(list)
+        for db_name, schema in schemas.items():
+            alike[schema].append(db_name)
+
+        def read(databases: Sequence[str]) -> DataFrame:
+            labels = {_log_of(db_name): {"db_name": db_name} for db_name in databases}
+            log = self._open(labels, schemas[databases[0]]).selectExpr(
+                "db_name",
                 "string(cohort_id) AS cohort_id",
                 "string(status) AS status",
                 "string(table_info) AS table_info",
                 "timestamp(run_start_time) AS run_start_time",
             )
-            # Damaged files show only when they are read, and must not fail the other databases.
-            log.write.save(format="noop", mode="append")
-        except SPARK_FAILURES as failure:
-            logger.warning("cannot read the release log of %s: %s", db_name, describe(failure))
-            return None
-        return log
+            return checkpoint(log)
+
+        logs, damaged = isolate(self.spark, list(alike.values()), read)
+        return logs, {db_name: describe(failure) for db_name, failure in (closed | damaged).items()}
 
     def _try_listing(self, target: tuple[str, str]) -> list[Snapshot]:
         try:
@@ -113,16 +137,12 @@ class NamedTableSource(SeparateSnapshots):
             return []
         return [Snapshot(*target, table, suffix) for table, _, suffix in parts if table and suffix]
 
-    def _try_snapshot(self, snapshot: Snapshot) -> DataFrame | None:
-        try:
-            return self._open(snapshot.db_name, snapshot.schema_name, snapshot.object_name)
-        except SPARK_FAILURES as failure:
-            logger.warning("cannot open %s: %s", snapshot, describe(failure))
-            return None
-
 
 class FolderSource(NamedTableSource):
-    """Tables in folders ``<root>/<db>/<schema>/<TABLE>_<suffix>``, in any format Spark reads."""
+    """Tables in folders ``<root>/<db>/<schema>/<TABLE>_<suffix>``, in any format Spark reads.
+
+    All folders with the same columns are read by one scan, so a plan does not grow with the targets.
+    """
 
     def __init__(
         self,
@@ -137,13 +157,45 @@ class FolderSource(NamedTableSource):
         self._format = file_format
         self._options = options
         self._files = FileSystem(spark, root)
+        self._schemas_by_layout: dict[str, StructType] = {}
+        self._partitioned: set[TableName] = set()
 
     def _object_names(self, db_name: str, schema_name: str) -> list[str]:
         return self._files.names(f"{self._root}/{db_name}/{schema_name}")
 
-    def _open(self, db_name: str, schema_name: str, object_name: str) -> DataFrame:
-        path = f"{self._root}/{db_name}/{schema_name}/{object_name}"
-        return self.spark.read.load(path, self._format, **self._options)
+    def _schema(self, name: TableName) -> StructType:
+        folder = self._folder(name)
+        entries = self._files.names(folder)
+        if any("=" in entry for entry in entries):
+            self._partitioned.add(name)
+        if self._format != "parquet" or not entries or name in self._partitioned:
+            return self._load([name]).schema
+        layout = self._files.parquet_layout(f"{folder}/{entries[0]}")
+        if layout not in self._schemas_by_layout:
+            self._schemas_by_layout[layout] = self._load([name]).schema
+        return self._schemas_by_layout[layout]
+
+    def _open(self, labels: Mapping[TableName, Mapping[str, str]], schema: StructType) -> DataFrame:
+        # Spark cannot find partition columns below several roots at once.
+        apart = [name for name in labels if len(labels) == 1 or name in self._partitioned]
+        frames = [labelled(self._load([name], schema), labels[name]) for name in apart]
+        if together := sorted(labels.keys() - apart):
+            columns = list(labels[together[0]])
+            owners = [(self._files.uri(self._folder(n)), *labels[n].values()) for n in together]
+            depth = owners[0][0].count("/") + 1
+            folder = F.substring_index("_metadata.file_path", "/", depth)
+            rows = self._load(together, schema).withColumn("_folder", folder).drop(*columns)
+            # These rows are no more than the paths that the scan itself holds.
+            named = F.broadcast(local_frame(self.spark, owners, text_schema(["_folder", *columns])))
+            frames.append(rows.join(named, "_folder").drop("_folder"))
+        return stack(frames)
+
+    def _load(self, names: Sequence[TableName], schema: StructType | None = None) -> DataFrame:
+        folders = list(map(self._folder, names))
+        return self.spark.read.load(folders, self._format, schema, **self._options)
+
+    def _folder(self, name: TableName) -> str:
+        return "/".join((self._root, *name))
 
 
 class CatalogSource(NamedTableSource):
@@ -168,6 +220,12 @@ class CatalogSource(NamedTableSource):
         listed = self.spark.sql(f"SHOW TABLES IN {self._namespace(db_name, schema_name)}")
         return [row.tableName.upper() for row in listed.collect() if not row.isTemporary]
 
-    def _open(self, db_name: str, schema_name: str, object_name: str) -> DataFrame:
+    def _schema(self, name: TableName) -> StructType:
+        return self._table(*name).schema
+
+    def _open(self, labels: Mapping[TableName, Mapping[str, str]], schema: StructType) -> DataFrame:
+        return stack(labelled(self._table(*name), labels[name]) for name in labels)
+
+    def _table(self, db_name: str, schema_name: str, object_name: str) -> DataFrame:
         namespace = self._namespace(db_name, schema_name)
         return self.spark.table(f"{namespace}.{quote_name(object_name)}")

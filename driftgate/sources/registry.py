@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import csv
+import io
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from driftgate.functions.text import quote_name
+from driftgate.operators.frames import local_frame, text_schema
 from driftgate.sources.files import FileSystem
 from driftgate.sources.stored import CSV_OPTIONS
 
@@ -26,13 +29,17 @@ def read_targets(spark: SparkSession, path: str) -> DataFrame:
 
     Database and Schema are required, an absent Fabric, Status or Email is blank, and any further
     columns are kept. ``line_no`` is the line's place in the file, unless the file has such a
-    column of its own.
+    column of its own. A file that could not be saved again without loss is refused: one that
+    repeats a header, or has a line with more cells than headers.
     """
-    if FileSystem(spark, path).is_folder(path):
-        raise IsADirectoryError(f"a registry is a single file: {path}")
-    cells = spark.read.options(**CSV_OPTIONS).csv(path)
+    headers, *lines = _read_lines(spark, path)
     known = {"line_no": "line_no", **{header.lower(): name for name, header in HEADERS.items()}}
-    names = [known.get(header.strip().lower(), header) for header in cells.columns]
+    names = [known.get(h.strip().lower(), h or f"_c{place}") for place, h in enumerate(headers)]
+    if len({name.lower() for name in names}) < len(names):
+        raise ValueError(f"registry {path} repeats a header")
+    for number, line in enumerate(lines, start=1):
+        if any(line[len(names) :]):
+            raise ValueError(f"line {number} of registry {path} has more cells than headers")
     if lacking := [HEADERS[name] for name in _REQUIRED if name not in names]:
         raise ValueError(f"registry {path} has no column {' or '.join(lacking)}")
 
@@ -40,15 +47,24 @@ def read_targets(spark: SparkSession, path: str) -> DataFrame:
     if "line_no" in names:
         columns["line_no"] = "coalesce(bigint(line_no), raise_error('a line has no line_no'))"
     else:
-        # A file that may have line breaks in its cells is read by one task, so the ids count lines.
+        # The lines are in one partition, so the ids count them.
         columns = {"line_no": "monotonically_increasing_id() + 1", **columns}
     columns |= {name: f"coalesce({name}, '')" for name in _REQUIRED}
     columns |= {name: "string(NULL)" for name in HEADERS if name not in names}
-    return cells.toDF(*names).selectExpr(
+    padded = ([cell or None for cell in line + [""] * len(names)][: len(names)] for line in lines)
+    return local_frame(spark, padded, text_schema(map(quote_name, names))).selectExpr(
         *(f"{value} AS {quote_name(name)}" for name, value in columns.items())
     )
 
 
+def _read_lines(spark: SparkSession, path: str) -> list[list[str]]:
+    """Parse the file here, since Spark's reader rewrites line breaks in cells and drops cells."""
+    files = FileSystem(spark, path)
+    if files.is_folder(path):
+        raise IsADirectoryError(f"a registry is a single file: {path}")
+    return [line for line in csv.reader(io.StringIO(files.read_text(path), "")) if line] or [[]]
+
+
 def write_targets(registry: DataFrame, path: str) -> None:
     """Save a registry in line order, so that a stop at any moment leaves a whole file.
 
@@ -58,7 +74,7 @@ def write_targets(registry: DataFrame, path: str) -> None:
     files = FileSystem(spark, path)
     lines = registry.repartition(1).sortWithinPartitions("line_no").withColumnsRenamed(HEADERS)
     if files.exists(path):
-        headers = spark.read.options(**CSV_OPTIONS).csv(path).columns
+        headers = _read_lines(spark, path)[0]
         if "line_no" not in (header.strip().lower() for header in headers):
             lines = lines.drop("line_no")
 

@@ -20,7 +20,7 @@ from driftgate.operators.frames import (
 from driftgate.profiles import Table
 from driftgate.session import concurrently
 from driftgate.sources.base import Source
-from driftgate.sources.frames import stack_snapshots
+from driftgate.sources.frames import labelled
 from driftgate.sources.stored import StoredTable
 
 _LISTING_SCHEMA = text_schema(SNAPSHOT)
@@ -56,7 +56,7 @@ class SnapshotStore:
 
     def write(self, snapshot: Snapshot, rows: DataFrame) -> None:
         """Add or replace one snapshot, which may be empty, and leave the others as they are."""
-        addressed = stack_snapshots(self.spark, {snapshot: rows})
+        addressed = labelled(rows, snapshot._asdict())
         self._tables[snapshot.table_name].replace(addressed, [snapshot.release])
         entry = local_frame(self.spark, [snapshot], _LISTING_SCHEMA)
         self._listing.replace_keys(entry, entry)

@@ -2,23 +2,36 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Collection, Sequence
 from functools import cached_property
+from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from driftgate.columns import RELEASE, Snapshot
+from driftgate.columns import RELEASE, SNAPSHOT, Snapshot
+from driftgate.failures import describe, isolate
 from driftgate.functions.text import is_among, quote_text
-from driftgate.operators.catalog import CATALOG_SCHEMA
-from driftgate.operators.frames import stack
+from driftgate.operators.catalog import CATALOG_SCHEMA, listed_logs
+from driftgate.operators.frames import local_frame
 from driftgate.operators.registry import REGISTRY_SCHEMA
 from driftgate.operators.releases import LOG_SCHEMA
 from driftgate.profiles import EVENT_TABLES
 from driftgate.session import concurrently
-from driftgate.sources.base import Source
+from driftgate.sources.base import Scan, Source
 from driftgate.sources.files import FileSystem
-from driftgate.sources.frames import stack_snapshots
+
+_SHARED_TABLE, _LOG_TABLE = "reference_rows", "cohort_metadata"
+
+
+class _Partition(NamedTuple):
+    """A folder of files, one of these, and the address columns that the folder's name fixes."""
+
+    folder: str
+    file: str
+    values: dict[str, str]
 
 
 class StackedSource(Source):
@@ -29,66 +42,171 @@ class StackedSource(Source):
     too; otherwise its rows are those of ``reference_rows`` with its ``table_name``.
 
     Requests for certain snapshots become filters on the three address columns. Partition the
-    tables by them, or write each release to files of its own, and other releases go unread.
+    tables by them, and no file of another release is opened: each snapshot then keeps its own
+    columns and types, and a damaged file concerns only its own snapshot or log.
     """
 
-    is_stacked = True
-
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark)
         self.folder = str(folder).rstrip("/")
-        self._opened: dict[str, DataFrame] = {}
+        self._opened: dict[tuple[str, ...], DataFrame] = {}
+        self._partitioned: dict[str, list[_Partition]] = {}
 
     def table(self, name: str) -> DataFrame:
         """Return a whole table of the folder."""
-        if name not in self._opened:
-            self._opened[name] = self._open(self._path(name))
-        return self._opened[name]
+        return self._open(name, [self._path(name)])
 
     def registry(self) -> DataFrame:
-        """Return the columns of the registry that a run needs."""
         return self.spark.read.schema(REGISTRY_SCHEMA).parquet(self._path("qa_targets"))
 
+    def registry_lines(self) -> DataFrame:
+        return self.table("qa_targets")
+
     def release_log(self) -> DataFrame:
-        return self.spark.read.schema(LOG_SCHEMA).parquet(self._path("cohort_metadata"))
+        if not (faults := self.log_faults()):
+            return self._read_log([self._path(_LOG_TABLE)])
+        parts = self._partitions(_LOG_TABLE)
+        return self._read_log([p.folder for p in parts if p.values["db_name"] not in faults])
+
+    def readable_logs(self) -> DataFrame:
+        return listed_logs(self.catalog()).where(f"NOT {is_among('db_name', self.log_faults())}")
+
+    def log_faults(self) -> dict[str, str]:
+        return self._log_faults
 
     def catalog(self) -> DataFrame:
         return self._catalog
 
+    def lists(self, snapshot: Snapshot) -> bool:
+        names = zip(("db_name", "schema_name", "object_name"), (*snapshot[:2], snapshot.object_name))
+        return not self.catalog().where(" AND ".join(is_among(c, [v]) for c, v in names)).isEmpty()
+
+    def scans(self, snapshots: Collection[Snapshot]) -> list[Scan]:
+        by_holder = defaultdict(list)
+        for snapshot in sorted(snapshots):
+            by_holder[self._holder(snapshot.table_name)].append(snapshot)
+        opened = concurrently(self.spark, lambda item: self._scans_of(*item), by_holder.items())
+        return [scan for scans in opened for scan in scans]
+
     def read(self, tables: Sequence[str], among: Collection[Snapshot] | None = None) -> DataFrame:
-        own = [name for name in tables if self._has_own_table(name)]
-        frames = concurrently(self.spark, self._read_own, own)
-        if shared := [name for name in tables if name not in own]:
-            frames.append(self.table("reference_rows").where(is_among("table_name", shared)))
-        rows = stack(frames) if frames else stack_snapshots(self.spark, {})
-        if among is None:
-            return rows
-        wanted = [snapshot._asdict() for snapshot in among if snapshot.table_name in tables]
-        return rows.where(" AND ".join(is_among(c, (s[c] for s in wanted)) for c in RELEASE))
+        wanted = [snapshot for snapshot in among or () if snapshot.table_name in tables]
+        scanned = {self._holder(snapshot.table_name) for snapshot in wanted}
+        others = [name for name in dict.fromkeys(map(self._holder, tables)) if name not in scanned]
+
+        def read_whole(name: str) -> DataFrame:
+            if among is not None:
+                return self._columns_of(name)
+            groups = self._by_layout(self._partitions(name))
+            folders = [[part.folder for part in parts] for parts in groups] or [[self._path(name)]]
+            rows = self._stacked(self._addressed(name, alike) for alike in folders)
+            return rows.where(is_among("table_name", tables))
+
+        whole = concurrently(self.spark, read_whole, others)
+        return self._stacked([*(scan.rows for scan in self.scans(wanted)), *whole])
 
     @cached_property
     def _catalog(self) -> DataFrame:
         return self.spark.read.schema(CATALOG_SCHEMA).parquet(self._path("table_catalog"))
 
+    @cached_property
+    def _files(self) -> FileSystem:
+        return FileSystem(self.spark, self.folder)
+
     @cached_property
     def _file_names(self) -> set[str]:
-        return set(FileSystem(self.spark, self.folder).names(self.folder))
-
-    def _open(self, path: str) -> DataFrame:
-        rows = self.spark.read.parquet(path)
-        if all(kind == "string" for name, kind in rows.dtypes if name in RELEASE):
-            return rows
-        # Spark took partition folders such as suffix=007 for numbers.
-        texts = {name: StructField(name, StringType()) for name in RELEASE}
-        schema = StructType([texts.get(field.name, field) for field in rows.schema])
-        return self.spark.read.schema(schema).parquet(path)
-
-    def _read_own(self, name: str) -> DataFrame:
-        return self.table(name).selectExpr("*", f"{quote_text(name)} AS table_name")
-
-    def _has_own_table(self, name: str) -> bool:
-        is_event_table = any(table.name == name for table in EVENT_TABLES)
-        return is_event_table or f"{name.lower()}.parquet" in self._file_names
+        return set(self._files.names(self.folder))
+
+    @cached_property
+    def _log_faults(self) -> dict[str, str]:
+        folders = defaultdict(list)
+        for part in self._partitions(_LOG_TABLE):
+            folders[part.values["db_name"]].append(part.folder)
+
+        def read_through(databases: Sequence[str]) -> None:
+            log = self._read_log([folder for name in databases for folder in folders[name]])
+            log.write.save(format="noop", mode="append")
+
+        _, failures = isolate(self.spark, [list(folders)], read_through)
+        return {db_name: describe(failure) for db_name, failure in failures.items()}
+
+    def _read_log(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return local_frame(self.spark, [], LOG_SCHEMA)
+        return self.spark.read.load(folders, "parquet", LOG_SCHEMA, basePath=self._base(_LOG_TABLE))
+
+    def _scans_of(self, name: str, snapshots: list[Snapshot]) -> list[Scan]:
+        def scan(held: list[Snapshot], rows: DataFrame) -> Scan:
+            wanted = (is_among(c, (getattr(snapshot, c) for snapshot in held)) for c in SNAPSHOT)
+            return Scan(held, rows.where(" AND ".join(wanted)))
+
+        if not (partitions := self._partitions(name)):
+            return [scan(snapshots, self._addressed(name, [self._path(name)]))]
+        holding = defaultdict(list)
+        for snapshot in snapshots:
+            holding[tuple(getattr(snapshot, c) for c in partitions[0].values)].append(snapshot)
+        scans = []
+        for parts in self._by_layout([p for p in partitions if (*p.values.values(),) in holding]):
+            held = sorted({at for part in parts for at in holding[*part.values.values()]})
+            scans.append(scan(held, self._addressed(name, [part.folder for part in parts])))
+        # An empty snapshot has no folder, and borrows the columns of the widest that has.
+        if empty := set(snapshots).difference(*(found.snapshots for found in scans)):
+            widest = max((found.rows for found in scans), key=lambda r: len(r.columns), default=None)
+            scans.append(Scan(empty, self._columns_of(name) if widest is None else widest.limit(0)))
+        return scans
+
+    def _columns_of(self, name: str) -> DataFrame:
+        folders = [part.folder for part in self._partitions(name)[-1:]] or [self._path(name)]
+        return self._addressed(name, folders).limit(0)
+
+    def _partitions(self, name: str) -> list[_Partition]:
+        """List the folders of a table that is partitioned by address columns, reading no file."""
+        if name not in self._partitioned:
+            found = {}
+            if any("=" in entry for entry in self._files.names(self._path(name))):
+                listing = self.spark.read.schema("unread string").parquet(self._path(name))
+                for file in sorted(map(unquote, listing.inputFiles())):
+                    folder = file.rpartition("/")[0]
+                    levels = folder.rpartition(f"/{name.lower()}.parquet/")[2].split("/")
+                    pairs = (level.partition("=") for level in levels)
+                    if values := {key: unquote(text) for key, _, text in pairs if key in SNAPSHOT}:
+                        found.setdefault(folder, _Partition(folder, file, values))
+            self._partitioned[name] = list(found.values())
+        return self._partitioned[name]
+
+    def _by_layout(self, partitions: list[_Partition]) -> list[list[_Partition]]:
+        layouts = concurrently(self.spark, self._files.parquet_layout, [p.file for p in partitions])
+        alike = defaultdict(list)
+        for layout, partition in zip(layouts, partitions, strict=True):
+            alike[layout].append(partition)
+        return list(alike.values())
+
+    def _addressed(self, name: str, folders: Sequence[str]) -> DataFrame:
+        rows = self._open(name, folders)
+        own_name = f"{quote_text(name)} AS table_name"
+        return rows if name == _SHARED_TABLE else rows.selectExpr("*", own_name)
+
+    def _open(self, name: str, folders: Sequence[str]) -> DataFrame:
+        """Read with the columns of all files, since any one of them may lack some."""
+        if (*folders,) not in self._opened:
+            options = {"mergeSchema": "true", "basePath": self._base(name)}
+            rows = self.spark.read.load(folders, "parquet", **options)
+            if any(kind != "string" for column, kind in rows.dtypes if column in RELEASE):
+                # Spark took partition folders such as suffix=007 for numbers.
+                texts = {column: StructField(column, StringType()) for column in RELEASE}
+                schema = StructType([texts.get(field.name, field) for field in rows.schema])
+                rows = self.spark.read.load(folders, "parquet", schema, **options)
+            self._opened[*folders] = rows
+        return self._opened[*folders]
+
+    def _base(self, name: str) -> str:
+        """Return the folder below which partition folders are told from the table's own path."""
+        return self._path(name) if self._files.is_folder(self._path(name)) else self.folder
+
+    def _holder(self, table_name: str) -> str:
+        """Name the table of the folder that holds the rows of a delivered table."""
+        is_event_table = any(table.name == table_name for table in EVENT_TABLES)
+        has_own = is_event_table or f"{table_name.lower()}.parquet" in self._file_names
+        return table_name if has_own else _SHARED_TABLE
 
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name.lower()}.parquet"

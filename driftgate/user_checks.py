@@ -6,20 +6,35 @@ import re
 import uuid
 from collections.abc import Callable, Hashable, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from driftgate.columns import SNAPSHOT, Snapshot
-from driftgate.functions.text import quote_text
+from driftgate.functions.text import quote_name, quote_text
+from driftgate.session import checkpoint
 
 _SNAPSHOT_NAME = r"{{DB}}\.{{SCHEMA}}\.(?P<table>\w+)_{{(?P<side>REVIEW|LATEST)_SUFFIX}}"
 _SNAPSHOT_USE = re.compile(rf"((?i:IDENTIFIER)\s*\(\s*')?{_SNAPSHOT_NAME}(?(1)'\s*\))")
 _PLACEHOLDER = re.compile(r"{{(DB|SCHEMA|REVIEW_SUFFIX|LATEST_SUFFIX)}}")
-_UNSIZED_VARCHAR = re.compile(r"(?i)::\s*VARCHAR\b(?!\s*\()")
-_FINAL_ORDER = re.compile(r"(?i)\bORDER\s+BY\b(?:[^()]++|\((?:[^()]++|\([^()]*+\))*+\))*+\Z")
+_QUOTED = r"""(?P<quoted>'(?:[^'\\]|\\.|'')*'|"(?:[^"\\]|\\.)*"|`[^`]*`)"""
+_COMMENT = r"--[^\n]*|/\*(?!\+).*?\*/"
+_ALL_COLUMNS = re.compile(r"(?i)(?:SELECT|DISTINCT|ALL|[,.]|(?<!COUNT)\()\s*\*|\A\s*FROM\b")
+_FINAL_ORDER = re.compile(
+    r"(?i)\bORDER\s+BY\b(?P<keys>(?:[^()]|\((?:[^()]++|\([^()]*+\))*+\))*?)"
+    r"(?P<limit>\b(?:LIMIT|OFFSET)\s[^()]*)?\Z"
+)
+_ORDINAL = re.compile(r"(?i)(\([^()]*\))|(?:^|(?<=,))\s*(\d+)(?=\s*(?:,|$|ASC\b|DESC\b|NULLS\b))")
+
+# Warehouse SQL that Spark would refuse or read differently, and what takes its place.
+_DIALECT = {r"::\s*VARCHAR\b(?!\s*\()": "::STRING", r"(?<![\w.])HASH\s*\(": "struct("}
 
 _VERSIONS = {"REVIEW": "new", "LATEST": "previous"}
+_BOUND = {"DB": "_db", "SCHEMA": "_schema", "REVIEW_SUFFIX": "_new", "LATEST_SUFFIX": "_previous"}
+
+# A table that a query reads, with its version, 'new' or 'previous'.
+Input = tuple[str, str]
 
 
 @dataclass(frozen=True)
@@ -48,10 +63,21 @@ class ReleasePair:
 UserCheck = Callable[[ReleasePair], DataFrame]
 
 
-def _table_and_version(use: re.Match[str]) -> tuple[str, str]:
+def _table_and_version(use: re.Match[str]) -> Input:
     return use["table"], _VERSIONS[use["side"]]
 
 
+def _replace_unquoted(pattern: str, replacement: str, text: str) -> str:
+    return re.sub(f"(?is){_QUOTED}|{pattern}", lambda found: found["quoted"] or replacement, text)
+
+
+def _with_bound_columns(literal: re.Match[str]) -> str:
+    """Turn a text literal that holds placeholders into an expression over the target's columns."""
+    quote = literal[0][0]
+    spliced = _PLACEHOLDER.sub(lambda use: f"{quote}, {_BOUND[use[1]]}, {quote}", literal[0])
+    return literal[0] if spliced == literal[0] else f"concat({spliced})"
+
+
 @contextmanager
 def _as_views(frames: Mapping[Hashable, DataFrame]) -> Iterator[dict[Hashable, str]]:
     """Give each frame a view name of its own for as long as a query is being analysed."""
@@ -73,58 +99,88 @@ class SqlCheck:
     The query names a new snapshot ``{{DB}}.{{SCHEMA}}.<TABLE>_{{REVIEW_SUFFIX}}`` and its baseline
     ``{{DB}}.{{SCHEMA}}.<TABLE>_{{LATEST_SUFFIX}}``, bare or inside ``IDENTIFIER('...')``. These
     are bound to DataFrames, so the same text works on every kind of source. Inside other string
-    literals the four placeholders stand for their values. ``::VARCHAR`` is read as ``::STRING``.
+    literals the four placeholders stand for their values.
+
+    Templates written for a SQL warehouse need no editing. ``::VARCHAR`` is read as ``::STRING``.
+    ``HASH(a, b)`` becomes the tuple itself, since Spark's hash has 32 bits and skips nulls: counting
+    and grouping by it are exact, and arithmetic on it is refused as a mismatch of types.
+
+    Attributes:
+        file: Where the text came from, for the detail report.
     """
 
     text: str
+    file: str | None = field(default=None, compare=False)
 
-    @property
-    def inputs(self) -> set[tuple[str, str]]:
-        """The tables that the query reads, each with its version, 'new' or 'previous'."""
-        return set(map(_table_and_version, _SNAPSHOT_USE.finditer(self.text)))
+    @cached_property
+    def inputs(self) -> list[Input]:
+        """The tables that the query reads."""
+        return sorted(set(map(_table_and_version, _SNAPSHOT_USE.finditer(self._query))))
 
-    @property
-    def can_serve_many(self) -> bool:
-        """Whether ``for_targets`` may be tried: it fills in no literals and keeps no ORDER BY."""
-        rest = _SNAPSHOT_USE.sub("", self.text)
-        return bool(self.inputs) and not _PLACEHOLDER.search(rest) and not _FINAL_ORDER.search(rest)
+    def may_read(self, column: str) -> bool:
+        """Tell whether the query names a lower-case column, or asks for all columns."""
+        return self._words is None or self._words.issuperset(re.findall(r"\w+", column))
 
     def __call__(self, pair: ReleasePair) -> DataFrame:
-        values = {
-            "DB": pair.db_name,
-            "SCHEMA": pair.schema_name,
-            "REVIEW_SUFFIX": pair.new_suffix,
-            "LATEST_SUFFIX": pair.previous_suffix,
-        }
+        names = (pair.db_name, pair.schema_name, pair.new_suffix, pair.previous_suffix)
+        values = dict(zip(_BOUND, names, strict=True))
         snapshots = {used: pair.read_snapshot(pair.snapshot(*used)) for used in self.inputs}
         with _as_views(snapshots) as views:
-            query = self._reading(lambda table, version: views[table, version])
+            query = self._reading(views.get)
             filled = _PLACEHOLDER.sub(lambda use: quote_text(values[use[1]])[1:-1], query)
             return pair.spark.sql(filled)
 
-    def for_targets(self, targets: DataFrame, stacked: Mapping[str, DataFrame]) -> DataFrame:
+    def for_targets(self, targets: DataFrame, stacked: Mapping[Input, DataFrame]) -> DataFrame:
         """Answer the query for many targets; the result starts with the target's two columns.
 
         The query becomes a lateral subquery of the targets, which Spark rewrites into joins and
-        groupings by target. Each use of a ``stacked`` table is thus one scan for all of them.
+        groupings by target. Each use of a ``stacked`` table is thus one scan for all of them. A
+        final ``ORDER BY`` is applied to the finished result, within each target.
         """
 
-        def own_rows(table: str, version: str) -> str:
-            own = f"db_name = _db AND schema_name = _schema AND suffix = _{version}"
-            return f"(SELECT * EXCEPT ({', '.join(SNAPSHOT)}) FROM {views[table]} WHERE {own})"
-
-        bound = targets.selectExpr(
-            "db_name AS _db",
-            "schema_name AS _schema",
-            "new_suffix AS _new",
-            "previous_suffix AS _previous",
-        )
-        with _as_views({None: bound, **stacked}) as views:
-            query = self._reading(own_rows).rstrip().removesuffix(";")
-            return targets.sparkSession.sql(
+        def own_rows(used: Input) -> str:
+            own = f"db_name = _db AND schema_name = _schema AND suffix = _{used[1]}"
+            return f"(SELECT * EXCEPT ({', '.join(SNAPSHOT)}) FROM {views[used]} WHERE {own})"
+
+        spark = targets.sparkSession
+        bound = targets.select("db_name", "schema_name", "new_suffix", "previous_suffix")
+        with _as_views({None: bound.toDF(*_BOUND.values()), **stacked}) as views:
+            query = re.sub(f"(?s){_QUOTED}", _with_bound_columns, self._reading(own_rows))
+            if (order := _FINAL_ORDER.search(query)) and not order["limit"]:
+                query = query[: order.start()]
+            rows = spark.sql(
                 f"SELECT _db, _schema, found.* FROM {views[None]}, LATERAL (\n{query}\n) AS found"
             )
+        return _ordered(rows, order["keys"]) if order else rows
+
+    @cached_property
+    def _query(self) -> str:
+        text = _replace_unquoted(_COMMENT, " ", self.text)
+        for pattern, replacement in _DIALECT.items():
+            text = _replace_unquoted(pattern, replacement, text)
+        return text.strip().removesuffix(";")
+
+    @cached_property
+    def _words(self) -> set[str] | None:
+        if _ALL_COLUMNS.search(self._query) or re.search(r"(?i)\bNATURAL\b", self._query):
+            return None
+        return set(re.findall(r"\w+", self._query.lower()))
+
+    def _reading(self, relation: Callable[[Input], str]) -> str:
+        return _SNAPSHOT_USE.sub(lambda use: relation(_table_and_version(use)), self._query)
+
+
+def _ordered(rows: DataFrame, keys: str) -> DataFrame:
+    """Sort each target's rows. A sort samples its input first, so that is computed beforehand."""
+
+    def by_name(found: re.Match[str]) -> str:
+        return found[1] or quote_name(rows.columns[int(found[2]) + 1])
+
+    def sort(frame: DataFrame) -> DataFrame:
+        with _as_views({None: frame}) as views:
+            order = f"_db, _schema, {_ORDINAL.sub(by_name, keys)}"
+            return frame.sparkSession.sql(f"SELECT * FROM {views[None]} ORDER BY {order}")
 
-    def _reading(self, relation: Callable[[str, str], str]) -> str:
-        text = _UNSIZED_VARCHAR.sub("::STRING", self.text)
-        return _SNAPSHOT_USE.sub(lambda use: relation(*_table_and_version(use)), text)
+    # Keys that are no columns of the result fail here, before any work is done.
+    sort(rows)
+    return sort(checkpoint(rows))
