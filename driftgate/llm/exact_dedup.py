@@ -62,7 +62,9 @@ class DigestIndex:
 
     def unseen(self, digests: DataFrame) -> DataFrame:
         """Return the entries that the rows of ``text_digests`` would add."""
-        return self._merge(aggregate(digests, ["digest"], "max(doc_id) AS keep_id"), "left_anti")
+        # Without the checkpoint Spark would join first, and send all copies of a text to one task.
+        newest = checkpoint(aggregate(digests, ["digest"], "max(doc_id) AS keep_id"))
+        return self._merge(newest, "left_anti")
 
     def append(self, digests: DataFrame) -> None:
         """Add the unseen texts of a delivery, as one sorted file per bucket."""
