@@ -38,3 +38,11 @@ def key_hash(names: Sequence[str], seed: str = "") -> Column:
 def key_fraction(names: Sequence[str], seed: str = "") -> Column:
     """Map a key to a number spread evenly over [0, 1), the same in any row order or retry."""
     return F.pmod(key_hash(names, seed), F.lit(_STEPS)) / _STEPS
+
+
+def as_json_sql(names: Sequence[str]) -> str:
+    """Return SQL for a text that is equal just where all the columns ``names`` are, nulls too."""
+    times = "'yyyy-MM-dd HH:mm:ss.SSSSSS'"
+    options = f"'timestampFormat', {times}, 'timestampNTZFormat', {times}, 'timeZone', 'UTC'"
+    values = ", ".join(map(quote_name, names))
+    return f"to_json(struct({values}), map('ignoreNullFields', 'false', {options}))"

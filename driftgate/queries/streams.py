@@ -53,7 +53,7 @@ def stream_qa_alerts(spark: SparkSession, data: Data) -> DataFrame:
 def stream_release_watch(spark: SparkSession, data: Data) -> DataFrame:
     """Follow the logs, keeping each database's newest release and whether it awaits review."""
     log = open_source(spark, data).release_log()
-    return replay(watch_releases, [(log, _LOG_HEADS)]).drop("head")
+    return replay(watch_releases, [(log, _LOG_HEADS)]).drop("head", "bucket")
 
 
 def stream_snapshot_metrics(spark: SparkSession, data: Data) -> DataFrame:

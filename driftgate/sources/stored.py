@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass
 from itertools import count
 from urllib.parse import unquote, unquote_plus
@@ -41,6 +41,7 @@ _VERSION = re.compile(r"v\d{8}")
 
 # A reader has this many commits to finish before the writer clears away what it superseded.
 KEPT_COMMITS = 20
+MERGED_APPENDS = 8
 
 
 @dataclass(frozen=True)
@@ -121,18 +122,34 @@ class StoredTable:
             if self._schema is None:
                 raise FileNotFoundError(f"no table has been written to {self.path}")
             return local_frame(self.spark, [], self._schema)
-        chosen = [f for f in head.folders if partitions is None or _partition_of(f) in partitions]
-        return stack_mixed(
-            self._read(chosen, set(writes), schema) for schema, writes in head.schemas.items()
-        )
+        chosen = (f for f in head.folders if partitions is None or _partition_of(f) in partitions)
+        return self._read_folders(list(chosen))
 
     def overwrite(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Make ``rows`` the whole table."""
         self._commit(rows.schema, [], self._write(rows), batch_id)
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add ``rows`` without rewriting anything. ``overwrite(read())`` merges many appends."""
-        self._commit(rows.schema, self._folders(), self._write(rows), batch_id)
+    def append(
+        self,
+        rows: DataFrame,
+        batch_id: int | None = None,
+        condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
+        """Add ``rows``. Now and then they take the latest appends along, through ``condense``.
+
+        Appends are merged as the digits of a counter carry, so both the folders of the table and
+        the rewrites of a row grow with the logarithm of their number.
+        """
+        head, folders = self._newest(), self._folders()
+        number, merged = head.number + 1 if head else 1, 0
+        while number % MERGED_APPENDS == 0:
+            number, merged = number // MERGED_APPENDS, merged + MERGED_APPENDS - 1
+        latest = sorted(set(map(_write_of, folders)), reverse=True)[:merged]
+        if latest:
+            taken_along = self._read_folders([f for f in folders if _write_of(f) in latest])
+            rows = condense(stack([rows, taken_along]))
+        kept = [folder for folder in folders if _write_of(folder) not in latest]
+        self._commit(rows.schema, kept, self._write(rows), batch_id)
 
     def replace(
         self, rows: DataFrame, partitions: Collection[Partition] = (), batch_id: int | None = None
@@ -149,6 +166,10 @@ class StoredTable:
             rows = stack([rows, self.read().join(keys, keys.columns, "left_anti")])
         self.overwrite(rows, batch_id)
 
+    def _read_folders(self, folders: list[str]) -> DataFrame:
+        schemas = self._newest().schemas
+        return stack_mixed(self._read(folders, set(schemas[schema]), schema) for schema in schemas)
+
     def _read(self, folders: list[str], writes: set[str], schema_json: str) -> DataFrame:
         schema = StructType.fromJson(json.loads(schema_json))
         paths = [f"{self.path}/{folder}" for folder in folders if _write_of(folder) in writes]

@@ -24,6 +24,10 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+
+# The parts of a table that a batch may leave alone. More suit a large table and small batches.
+BUCKETS = 16
+
 _STARTING = threading.Lock()
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from driftgate.columns import RELEASE, TARGET
 from driftgate.functions.dates import business_date_sql
+from driftgate.functions.keys import as_json_sql
 from driftgate.functions.numbers import beyond
 from driftgate.functions.text import quote_name
 from driftgate.operators.alerts import DEFAULT_THRESHOLD
@@ -79,15 +80,21 @@ def track_duplicate_rate(rows: DataFrame, path: str, table: Table) -> StreamJob:
 
 
 def load_without_resends(rows: DataFrame, path: str) -> StreamJob:
-    """Append each row on its first arrival; one that differs only in ``loaded_at`` is a resend."""
+    """Append each row on its first arrival; one that differs only in ``loaded_at`` is a resend.
+
+    The state holds a SHA-256 of each distinct row, not the row.
+    """
     stored = StoredTable(rows.sparkSession, path, schema=rows.schema)
-    content = [quote_name(name) for name in rows.columns if name != "loaded_at"]
+    names = [name for name in rows.columns if name != "loaded_at"]
+    content = [f"any_value({name}, true) AS {name}" for name in map(quote_name, names)]
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        firsts = sightings(batch, content, "min(loaded_at) AS loaded_at").where("seen_before = 0")
+        seen = sightings(batch, ["_digest"], *content, "min(loaded_at) AS loaded_at")
+        firsts = seen.where("seen_before = 0")
         stored.append(firsts.selectExpr(*map(quote_name, rows.columns)), batch_id)
 
-    return StreamJob(with_running_counts(rows, content), stored, apply)
+    digested = rows.selectExpr("*", f"unhex(sha2({as_json_sql(names)}, 256)) AS _digest")
+    return StreamJob(with_running_counts(digested, ["_digest"]), stored, apply)
 
 
 def track_volume_alerts(

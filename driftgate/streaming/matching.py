@@ -3,63 +3,74 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from driftgate.columns import RELEASE, TARGET
+from driftgate.columns import RELEASE
 from driftgate.functions.dates import micros, time_cell_sql
 from driftgate.operators.frames import aggregate, stack
-from driftgate.operators.skew import lookup
+from driftgate.operators.skew import salted_lookup
+from driftgate.session import checkpoint
 from driftgate.sources.stored import StoredTable
-from driftgate.streaming.job import StreamJob
+from driftgate.streaming.job import BUCKETS, StreamJob
 
 _RELEASE_SCHEMA = "db_name string, schema_name string, suffix string"
+_LEDGER_SCHEMA = (
+    f"{_RELEASE_SCHEMA}, encounter_key bigint, cell bigint, at bigint, bucket bigint, "
+    "batch_id bigint, lines bigint"
+)
 _CELL = [*RELEASE, "encounter_key", "cell"]
+_MOMENT = [*_CELL, "at", "bucket"]
 _MATCHABLE = "encounter_key IS NOT NULL AND loaded_at IS NOT NULL"
 
 
 def match_lines_to_headers(
-    headers: DataFrame, lines: DataFrame, path: str, within: timedelta = timedelta(hours=2)
+    headers: DataFrame,
+    lines: DataFrame,
+    path: str,
+    within: timedelta = timedelta(hours=2),
+    buckets: int = BUCKETS,
 ) -> StreamJob:
     """Count each snapshot's lines with and without a header loaded ``within`` that time of them.
 
     A stream-to-stream join would pair every line of a claim with every header, and keep both.
     Here time is cut into cells twice as long as ``within``, so that a header covers the end of one
     cell and the start of the next. The state holds only how far each claim's cells are covered
-    from either side. Lines that are not covered wait in a table of their own, which is read again
-    only for targets that receive rows.
+    from either side.
+
+    Lines without a key or a time are counted at once. Others that are not covered wait, as counts,
+    in a ledger to which a batch only appends: a positive entry for lines that begin to wait, a
+    negative one for those that a header releases. The ledger is read only in those of its
+    ``buckets`` that receive a header.
     """
     spark = lines.sparkSession
     counts = StoredTable(
         spark, path, schema=f"{_RELEASE_SCHEMA}, matched_lines bigint, unmatched_lines bigint"
     )
-    waiting = StoredTable(
-        spark,
-        f"{path}/_waiting",
-        TARGET,
-        schema=f"{_RELEASE_SCHEMA}, encounter_key bigint, cell bigint, at bigint, lines bigint",
-        compact=True,
-    )
+    ledger = StoredTable(spark, f"{path}/_waiting", ["bucket"], schema=_LEDGER_SCHEMA, compact=True)
+    bucket = f"pmod(xxhash64({', '.join(_CELL)}), {int(buckets)}) AS bucket"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            touched = waiting.partitions_in(batch)
-            if not waiting.has_batch(batch_id):
-                waiting.replace(_still_waiting(waiting.read(touched), batch), touched, batch_id)
-            counts.overwrite(_recounted(counts.read(), batch, waiting.read(touched)), batch_id)
-        finally:
-            batch.unpersist()
-
-    placed = _placed_lines(lines, within)
+        batch = checkpoint(batch.selectExpr("*", bucket))
+        # A batch that is repeated after a stop must not see the entries that it made itself.
+        waiting = ledger.read(ledger.partitions_in(batch.where("is_header")))
+        entries = checkpoint(_entries(waiting.where(f"batch_id < {batch_id}"), batch, batch_id))
+        if not ledger.has_batch(batch_id):
+            ledger.append(entries, batch_id, partial(_netted, batch_id=batch_id))
+        counts.overwrite(_recounted(counts.read(), batch, entries), batch_id)
+
+    placed, covering = _placed_lines(lines, within), _header_cover(headers, within)
     # Lines take part in the aggregate so that each batch reports the cover of their cells.
     cover = aggregate(
-        stack([_header_cover(headers, within), placed.where("cell IS NOT NULL")]),
+        stack([covering, placed.where("cell IS NOT NULL")]),
         _CELL,
         "min(covered_from) AS covered_from",
         "max(covered_until) AS covered_until",
     )
-    return StreamJob(stack([placed, cover]), counts, apply)
+    arrivals = covering.selectExpr(*_CELL, "true AS is_header")
+    return StreamJob(stack([placed, arrivals, cover]), counts, apply)
 
 
 def _placed_lines(lines: DataFrame, within: timedelta) -> DataFrame:
@@ -82,27 +93,30 @@ def _header_cover(headers: DataFrame, within: timedelta) -> DataFrame:
     )
 
 
-def _still_waiting(waiting: DataFrame, batch: DataFrame) -> DataFrame:
-    arrived = batch.where("lines IS NOT NULL").select(*waiting.columns)
-    cover = batch.where("coalesce(covered_from, covered_until) IS NOT NULL").drop("at", "lines")
-    open_lines = lookup(stack([waiting, arrived]), cover, _CELL, "left").where(
-        "NOT coalesce(at >= covered_from OR at <= covered_until, false)"
-    )
-    return open_lines.select(*waiting.columns)
+def _entries(waiting: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
+    """Return by how many lines a batch changes what waits at each moment of each cell."""
+    arrived = batch.where("at IS NOT NULL").selectExpr(*_MOMENT, "lines AS arrived")
+    sums = "coalesce(sum(lines), 0) AS waiting", "coalesce(sum(arrived), 0) AS arrived"
+    moments = aggregate(stack([waiting, arrived]), _MOMENT, *sums)
+    cover = batch.where("coalesce(covered_from, covered_until) IS NOT NULL")
+    cover = cover.select(*_CELL, "covered_from", "covered_until")
+    change = "if(at >= covered_from OR at <= covered_until, -waiting, arrived) AS lines"
+    changes = salted_lookup(moments, cover, _CELL, ["at"], "left")
+    return changes.selectExpr(*_MOMENT, f"{batch_id}L AS batch_id", change).where("lines != 0")
+
 
+def _netted(entries: DataFrame, batch_id: int) -> DataFrame:
+    """Let the entries of earlier batches cancel out."""
+    dated = entries.withColumn("batch_id", F.greatest("batch_id", F.lit(batch_id - 1)))
+    return aggregate(dated, [*_MOMENT, "batch_id"], "sum(lines) AS lines").where("lines != 0")
 
-def _recounted(counts: DataFrame, batch: DataFrame, waiting: DataFrame) -> DataFrame:
+
+def _recounted(counts: DataFrame, batch: DataFrame, entries: DataFrame) -> DataFrame:
     parts = [
         counts.selectExpr(*RELEASE, "matched_lines + unmatched_lines AS lines", "unmatched_lines"),
-        batch.selectExpr(*RELEASE, "lines", "0L AS waiting"),
-        waiting.selectExpr(*RELEASE, "lines AS waiting"),
+        batch.selectExpr(*RELEASE, "lines", "if(at IS NULL, lines, 0) AS unmatched_lines"),
+        entries.selectExpr(*RELEASE, "lines AS unmatched_lines"),
     ]
-    totals = aggregate(
-        stack(parts),
-        RELEASE,
-        "sum(lines) AS lines",
-        "coalesce(sum(waiting), max(unmatched_lines)) AS unmatched_lines",
-    )
-    return totals.where("lines > 0").selectExpr(
-        *RELEASE, "lines - unmatched_lines AS matched_lines", "unmatched_lines"
-    )
+    sums = "sum(lines) AS lines", "sum(unmatched_lines) AS unmatched_lines"
+    totals = aggregate(stack(parts), RELEASE, *sums).where("lines > 0")
+    return totals.selectExpr(*RELEASE, "lines - unmatched_lines AS matched_lines", "unmatched_lines")

@@ -18,29 +18,32 @@ from driftgate.operators.skew import top_rows
 from driftgate.plans.review import Review
 from driftgate.sources.base import Source
 from driftgate.sources.stored import StoredTable
-from driftgate.streaming.job import StreamJob
+from driftgate.streaming.job import BUCKETS, StreamJob
 
 _WATCH_SCHEMA = (
     "db_name string, entries bigint, cohort_id string, run_start_time timestamp, status string, "
     "awaits_review boolean, previous_cohort_id string, "
-    "head array<struct<run_start_time: timestamp, cohort_id: string, status: string>>"
+    "head array<struct<run_start_time: timestamp, cohort_id: string, status: string>>, bucket long"
 )
 _ALERT_COLUMNS = [*TARGET, *ALERT_COLUMNS, "new_suffix", "previous_suffix"]
 
 
-def watch_releases(log: DataFrame, path: str) -> StreamJob:
+def watch_releases(log: DataFrame, path: str, buckets: int = BUCKETS) -> StreamJob:
     """Keep one row per database with its newest entry and whether that ``awaits_review``.
 
     The row carries the two newest entries in ``head``, which is all that a late entry needs to be
-    compared with.
+    compared with. The databases are hashed into ``buckets``, which must stay the same when the job
+    resumes, and a batch reads and replaces only those that it touches.
     """
-    stored = StoredTable(log.sparkSession, path, schema=_WATCH_SCHEMA)
+    stored = StoredTable(log.sparkSession, path, ["bucket"], schema=_WATCH_SCHEMA, compact=True)
+    bucket = f"pmod(xxhash64(db_name), {int(buckets)}) AS bucket"
     entries = log.selectExpr(
         "db_name", "1L AS entries", "array(struct(run_start_time, cohort_id, status)) AS head"
     )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        known = stack([stored.read().select(*batch.columns), batch])
+        touched = stored.partitions_in(batch.selectExpr(bucket))
+        known = stack([stored.read(touched).select(*batch.columns), batch])
         contenders = known.selectExpr("db_name", "explode(head) AS entry")
         heads = aggregate(
             stack([known.drop("head"), top_rows(contenders, ["db_name"], [F.desc("entry")], 2)]),
@@ -58,8 +61,9 @@ def watch_releases(log: DataFrame, path: str) -> StreamJob:
             "status = 'QA' AS awaits_review",
             "get(head, 1).cohort_id AS previous_cohort_id",
             "head",
+            bucket,
         )
-        stored.overwrite(state, batch_id)
+        stored.replace(state, batch_id=batch_id)
 
     return StreamJob(entries, stored, apply)
 
