@@ -5,12 +5,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from driftgate.columns import PLACEHOLDER_ID, PLACEHOLDER_TOKEN, RELEASE, SNAPSHOT, TARGET
 from driftgate.functions.dates import business_date_sql
+from driftgate.functions.keys import key_hash
 from driftgate.functions.text import quote_name
-from driftgate.operators.frames import aggregate, column_types, stack
+from driftgate.operators.frames import aggregate, column_types, pin, stack
 from driftgate.profiles import Table
+from driftgate.session import shuffle_partitions
 
 ACCEPTED = "accepted"
 QUARANTINED = "quarantined"
@@ -27,6 +30,7 @@ PERIODS = (
     ("service_from", "service_to"),
 )
 
+HOT_KEY_ROWS = 5_000
 _MIN_HEATS = 1024
 
 
@@ -37,37 +41,43 @@ def _ranking(rows: DataFrame, preference: Sequence[str], fixed: Sequence[str]) -
     return [quote_name(name) for name in names if name in held and name not in fixed]
 
 
-def deduplicate(rows: DataFrame, table: Table) -> DataFrame:
+def deduplicate(rows: DataFrame, table: Table, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Give one row per snapshot and business key the ``verdict`` accepted, and quarantine the rest.
 
-    ``removed_rows`` tells on an accepted row how many others had its key. A key's rows are first
-    dealt into heats, enough to occupy all tasks. The winners of the heats then meet in a final,
-    while the losers stay in their heats, so a hot key is never gathered in one task.
+    ``removed_rows`` tells on an accepted row how many others had its key. Rows are ranked by key
+    in one shuffle. A count of key hashes first finds the keys with more than ``hot_rows`` rows;
+    these are dealt into heats, enough to occupy all tasks, and only the winners meet in a final.
     """
     ranking = _ranking(rows, PREFERENCE, [*SNAPSHOT, *table.key])
-    heats = max(_MIN_HEATS, 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    # The input split tells exact copies apart, and is the same when a task is retried.
-    dealt_by = ", ".join(["spark_partition_id()", *ranking[: len(PREFERENCE)]])
     # Sorting is fastest when the first column already tells most rows apart.
-    key = ", ".join(map(quote_name, [*table.key, *RELEASE]))
-    order = ", ".join(f"{name} DESC" for name in [*ranking, "_heat"])
-    heat = f"PARTITION BY {key}, _heat ORDER BY {order}"
-    whole_heat = f"{heat} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-    columns = list(map(quote_name, rows.columns))
-    finalists = rows.selectExpr("*", f"pmod(xxhash64({dealt_by}), {heats}) AS _heat").selectExpr(
-        *columns,
-        f"count(*) OVER ({whole_heat}) AS _rows",
-        f"if(row_number() OVER ({heat}) = 1, NULL, _heat) AS _heat",
-    )
-    judged = finalists.selectExpr(
-        *columns,
-        f"_heat IS NULL AND row_number() OVER ({heat}) = 1 AS _won",
-        f"sum(_rows) OVER ({whole_heat}) AS _all",
-    )
+    key = [*table.key, *RELEASE]
+    hashed = rows.withColumn("_hash", key_hash(key))
+    hot = pin(aggregate(hashed, ["_hash"], "count(*) AS _count").where(f"_count > {int(hot_rows)}"))
+
+    def ranked(contenders: DataFrame, heat: str, weight: str) -> DataFrame:
+        order = ", ".join(f"{name} DESC" for name in [*ranking, "_heat"])
+        window = f"PARTITION BY {', '.join(map(quote_name, key))}, _heat ORDER BY {order}"
+        whole = f"{window} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+        return contenders.withColumn("_heat", F.expr(heat)).withColumns(
+            {
+                "_won": F.expr(f"row_number() OVER ({window}) = 1"),
+                "_rows": F.expr(f"sum({weight}) OVER ({whole})"),
+            }
+        )
+
+    judged = ranked(hashed.join(hot.for_join(), "_hash", "left_anti"), "bigint(NULL)", "1")
+    if not hot.frame.isEmpty():
+        heats = max(_MIN_HEATS, 4 * shuffle_partitions(rows.sparkSession))
+        # The input split tells exact copies apart, and is the same when a task is retried.
+        dealt_by = ", ".join(["spark_partition_id()", *ranking[: len(PREFERENCE)]])
+        dealt = hashed.selectExpr("*", f"pmod(xxhash64({dealt_by}), {heats}) AS _heat")
+        in_heats = ranked(dealt.join(hot.for_join(), "_hash", "left_semi"), "_heat", "1")
+        judged = stack([judged, ranked(in_heats, "if(_won, NULL, _heat)", "_rows")])
+    won = "_won AND _heat IS NULL"
     return judged.selectExpr(
-        *columns,
-        "if(_won, _all - 1, NULL) AS removed_rows",
-        f"if(_won, '{ACCEPTED}', '{QUARANTINED}') AS verdict",
+        *map(quote_name, rows.columns),
+        f"if({won}, _rows - 1, NULL) AS removed_rows",
+        f"if({won}, '{ACCEPTED}', '{QUARANTINED}') AS verdict",
     )
 
 
