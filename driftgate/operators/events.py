@@ -7,8 +7,9 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 
 from driftgate.columns import PLACEHOLDER_ID, PLACEHOLDER_TOKEN, SNAPSHOT
+from driftgate.failures import MissingColumn
 from driftgate.functions.dates import business_date_sql
-from driftgate.functions.text import quote_name
+from driftgate.functions.text import quote_name, quote_text
 from driftgate.operators.frames import column_types, slots
 from driftgate.operators.metrics import has_entity_sql
 from driftgate.profiles import Table
@@ -43,9 +44,13 @@ def as_events(rows: DataFrame, table: Table, extra: ExtraColumns | None = None)
     """Project the stacked snapshots of ``table`` onto the columns that all event tables share.
 
     Those that the table lacks are null. ``event_id``, ``business_date``, ``has_patient``,
-    ``id_kind`` and ``is_keyed`` come from the table's declaration.
+    ``id_kind`` and ``is_keyed`` come from the table's declaration, whose columns must exist: a key
+    without one of them would make distinct records look alike.
     """
     types = column_types(rows)
+    lacking = {name for name in (*table.key, *table.entity, *table.dates) if name.lower() not in types}
+    if lacking and types.keys() - SNAPSHOT:
+        raise MissingColumn(f"table {table.name} has no column {', '.join(sorted(lacking))}")
 
     def held(name: str | None, kind: str) -> str:
         return quote_name(name) if name and name.lower() in types else f"CAST(NULL AS {kind})"
@@ -72,12 +77,23 @@ def content_columns(table: Table, types: Mapping[str, str]) -> list[str]:
 
     Long text stands in by its SHA-256 digest, which bounds the width of a shuffled row.
     """
+    said = [name for name in types if name not in (*SNAPSHOT, *table.key, "loaded_at")]
+    return slots(CONTENT, ((_comparable(name, types[name]), types[name]) for name in said))
 
-    def comparable(name: str) -> str:
-        column = quote_name(name)
-        if types[name] != "string":
-            return column
-        return f"if(octet_length({column}) < {_DIGEST_LENGTH}, {column}, sha2({column}, 256))"
 
-    said = [name for name in types if name not in (*SNAPSHOT, *table.key, "loaded_at")]
-    return slots(CONTENT, ((comparable(name), types[name]) for name in said))
+def named_cells(table: Table, types: Mapping[str, str]) -> list[str]:
+    """Add as ``cells`` the name and the text of every column but the ids and the load time."""
+    ids = (*SNAPSHOT, *table.key, *table.entity, table.event_id, "loaded_at")
+    cells = ", ".join(
+        f"struct({quote_text(name)}, string({_comparable(name, kind)}))"
+        for name, kind in types.items()
+        if name not in ids
+    )
+    return [f"CAST(array({cells}) AS array<struct<name: string, value: string>>) AS cells"]
+
+
+def _comparable(name: str, kind: str) -> str:
+    column = quote_name(name)
+    if kind != "string":
+        return column
+    return f"if(octet_length({column}) < {_DIGEST_LENGTH}, {column}, sha2({column}, 256))"

@@ -18,7 +18,6 @@ from driftgate.operators.frames import aggregate, pin, slot_names
 from driftgate.operators.skew import lookup, top_rows
 
 _RECORD = [*PAIR, *BUSINESS_KEY]
-_RESTATABLE = ("business_date", "feed", "provider_id", "code", "paid_cents")
 
 
 def record_diff(comparison: Comparison) -> DataFrame:
@@ -45,27 +44,26 @@ def record_diff(comparison: Comparison) -> DataFrame:
 def restated_columns(comparison: Comparison) -> DataFrame:
     """Count per column the records whose value was ``filled`` in, ``emptied`` or ``altered``.
 
-    Only ``matched_records`` take part: the keys with exactly one row in each release.
+    Only ``matched_records`` take part: the keys with exactly one row in each release. The
+    comparison must have been read with ``named_cells``.
     """
-    values = f"struct({', '.join(_RESTATABLE)})"
     matched = aggregate(
         comparison.rows,
         [*BUSINESS_KEY, *PAIR],
-        f"any_value({values}) FILTER (WHERE is_new) AS now",
-        f"any_value({values}) FILTER (WHERE is_previous) AS was",
+        "any_value(cells) FILTER (WHERE is_new) AS now",
+        "any_value(cells.value) FILTER (WHERE is_previous) AS was",
         *ROWS_PER_SIDE,
     ).where("new_rows = 1 AND previous_rows = 1")
-    changes = ", ".join(
-        f"""struct('{name}' AS column_name,
-                   count_if(was.{name} IS NULL AND now.{name} IS NOT NULL) AS filled,
-                   count_if(was.{name} IS NOT NULL AND now.{name} IS NULL) AS emptied,
-                   count_if(was.{name} != now.{name}) AS altered)"""
-        for name in _RESTATABLE
+    counts = aggregate(
+        matched.selectExpr(*PAIR, "inline(arrays_zip(now, was))"),
+        [*PAIR, F.expr("now.name AS column_name")],
+        "count_if(was IS NULL AND now.value IS NOT NULL) AS filled",
+        "count_if(was IS NOT NULL AND now.value IS NULL) AS emptied",
+        "count_if(was != now.value) AS altered",
+        "count(*) AS matched_records",
     )
-    counts = aggregate(matched, PAIR, "count(*) AS matched_records", f"array({changes}) AS changes")
     restated_pct = safe_pct(F.expr("filled + emptied + altered"), "matched_records")
-    per_column = counts.selectExpr(*PAIR, "inline(changes)", "matched_records")
-    return comparison.named(per_column.withColumn("restated_pct", restated_pct))
+    return comparison.named(counts.withColumn("restated_pct", restated_pct))
 
 
 def claim_runout(comparison: Comparison) -> DataFrame:

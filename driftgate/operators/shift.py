@@ -1,10 +1,10 @@
 """Which columns give a new release away, found by trying to tell its rows from the baseline's.
 
-This is a classifier two-sample test (Lopez-Paz and Oquab, ICLR 2017). For every column and every
-two columns, a model learns on two thirds of the business keys which values are more common in the
-new release, and is then tried on the other third. A balanced accuracy of 0.5 means that the
-columns reveal nothing. The models are tables of counts, so those of all targets, tables and
-combinations are trained and tried by one aggregation.
+This is a classifier two-sample test (Lopez-Paz and Oquab, ICLR 2017). For the patient, every other
+column and every two coarse features, a model learns on two thirds of the business keys which values
+are more common in the new release, and is then tried on the other third. A balanced accuracy of 0.5
+means that the columns reveal nothing. The models are tables of counts, so those of all targets,
+tables and combinations are trained and tried by aggregation.
 """
 
 from __future__ import annotations
@@ -14,19 +14,19 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from driftgate.columns import BUSINESS_KEY
+from driftgate.columns import BUSINESS_KEY, PATIENT
 from driftgate.functions.keys import key_fraction
+from driftgate.functions.text import is_among
 from driftgate.operators.comparison import PAIR, Comparison
 from driftgate.operators.events import PATIENT_IDENTIFIED
-from driftgate.operators.frames import aggregate
-from driftgate.operators.skew import lookup
+from driftgate.operators.frames import aggregate, stack
 
 HELD_OUT_SHARE = 1 / 3
 
 _MAGNITUDE = "sign(paid_cents) * pow(2, floor(log2(abs(double(paid_cents)))))"
 
-# What the models may see of a row. Amounts are cut down to a power of two, and the load time is
-# left out, since it always tells.
+# What is also tried in twos, and so has few values: amounts are cut down to a power of two. No
+# model sees the load time, since it always tells.
 FEATURES = {
     "feed": "feed",
     "code": "code",
@@ -43,6 +43,7 @@ _SAMPLES = {
     "test_new": "is_new AND held_out",
     "test_previous": "is_previous AND held_out",
 }
+_COUNTS = [f"count_if({member}) AS {name}" for name, member in _SAMPLES.items()]
 
 
 def release_shift(comparison: Comparison) -> DataFrame:
@@ -50,9 +51,10 @@ def release_shift(comparison: Comparison) -> DataFrame:
 
     ``gain`` is what a combination adds to the better of its single columns, or a single column to
     chance. ``telling_values`` are the values whose share of the training rows differs most, with
-    both shares. A table with too few rows to train and try on both sides has no result.
+    both shares. A table with too few rows to train and try on both sides has no result. The
+    comparison must have been read with ``named_cells``.
     """
-    scores = _scores(_cells(_profiles(comparison)))
+    scores = _scores(_cells(comparison))
     alone = "map_from_entries(collect_list(struct(members, accuracy)) OVER (PARTITION BY pair_id))"
     to_beat = "array_max(transform(members, member -> try_element_at(alone, array(member))))"
     best_first = "PARTITION BY pair_id ORDER BY accuracy DESC, array_size(members), members"
@@ -71,35 +73,46 @@ def release_shift(comparison: Comparison) -> DataFrame:
     )
 
 
-def _profiles(comparison: Comparison) -> DataFrame:
-    """Count rows by all features. A record in both releases is held out of both or of neither."""
+def _cells(comparison: Comparison) -> DataFrame:
+    """Give each value, or pair of values, its share of the four samples.
+
+    A record in both releases is held out of both or of neither.
+    """
     rows = comparison.rows.withColumn("held_out", key_fraction(BUSINESS_KEY) < HELD_OUT_SHARE)
     features = [F.expr(f"{value} AS {name}") for name, value in FEATURES.items()]
-    counts = (f"count_if({member}) AS {name}" for name, member in _SAMPLES.items())
-    return aggregate(rows, [*PAIR, *features], *counts)
+    profiles = aggregate(rows, [*PAIR, *features], *_COUNTS)
+    totals = aggregate(profiles, PAIR, *(f"sum({name}) AS all_{name}" for name in _SAMPLES))
+    usable = totals.where(" AND ".join(f"all_{name} > 0" for name in _SAMPLES))
+    cells = stack([_feature_cells(profiles), _column_cells(rows)])
+    return cells.join(comparison.sides.for_join(usable), PAIR).selectExpr(
+        *PAIR,
+        "combination",
+        "cell",
+        "all_test_new + all_test_previous AS held_out_rows",
+        *(f"{name} / all_{name} AS {name}" for name in _SAMPLES),
+    )
 
 
-def _cells(profiles: DataFrame) -> DataFrame:
-    """Give each combination of values its share of the four samples."""
+def _feature_cells(profiles: DataFrame) -> DataFrame:
     sets = [[*PAIR, *names] for size in (1, 2) for names in combinations(FEATURES, size)]
     members = ", ".join(f"if(grouping({name}) = 0, '{name}', NULL)" for name in FEATURES)
     cells = profiles.groupingSets(sets, *PAIR, *FEATURES).agg(
         F.expr(f"concat_ws('+', {members}) AS combination"),
         *(F.expr(f"sum({name}) AS {name}") for name in _SAMPLES),
     )
-    totals = aggregate(profiles, PAIR, *(f"sum({name}) AS all_{name}" for name in _SAMPLES))
-    usable = totals.where(" AND ".join(f"all_{name} > 0" for name in _SAMPLES))
     values = ", ".join(
         f"if(contains(combination, '{name}'), '{name}=' || coalesce(string({name}), 'null'), NULL)"
         for name in FEATURES
     )
-    return lookup(cells, usable, PAIR).selectExpr(
-        *PAIR,
-        "combination",
-        f"concat_ws(', ', {values}) AS cell",
-        "all_test_new + all_test_previous AS held_out_rows",
-        *(f"{name} / all_{name} AS {name}" for name in _SAMPLES),
-    )
+    return cells.selectExpr(*PAIR, "combination", f"concat_ws(', ', {values}) AS cell", *_SAMPLES)
+
+
+def _column_cells(rows: DataFrame) -> DataFrame:
+    """Count the exact values of the patient and of each column that is no feature as it stands."""
+    patient = f"struct('patient' AS name, to_json(struct({', '.join(PATIENT)})) AS value)"
+    values = rows.selectExpr("*", f"inline(array_append(cells, {patient}))")
+    cell = map(F.expr, ("name AS combination", "name || '=' || coalesce(value, 'null') AS cell"))
+    return aggregate(values.where(f"NOT {is_among('name', FEATURES)}"), [*PAIR, *cell], *_COUNTS)
 
 
 def _scores(cells: DataFrame) -> DataFrame:

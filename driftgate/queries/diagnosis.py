@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from driftgate.operators import drift, identity, records
-from driftgate.operators.events import content_columns
+from driftgate.operators.events import content_columns, named_cells
 from driftgate.plans.reading import compare_releases, new_snapshots, only_selected, read_events
 from driftgate.profiles import DATED_TABLES, EVENT_TABLES, KEYED_TABLES, TOKEN_TABLES
 from driftgate.queries.inputs import Data, open_comparison, open_gated
@@ -63,7 +63,7 @@ def record_diff(spark: SparkSession, data: Data) -> DataFrame:
 
 def restated_columns(spark: SparkSession, data: Data) -> DataFrame:
     """Show in which columns a release restated the records that it shares with its baseline."""
-    return records.restated_columns(open_comparison(spark, data, KEYED_TABLES))
+    return records.restated_columns(open_comparison(spark, data, KEYED_TABLES, named_cells))
 
 
 def claim_runout(spark: SparkSession, data: Data) -> DataFrame:

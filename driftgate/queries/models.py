@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from driftgate.operators import expectations, rejection, shift
+from driftgate.operators.events import named_cells
 from driftgate.operators.releases import release_statuses
 from driftgate.queries.inputs import Data, open_comparison, open_history, open_source
 
@@ -32,4 +33,4 @@ def release_rejection_model(spark: SparkSession, data: Data) -> DataFrame:
 
 def release_shift_model(spark: SparkSession, data: Data) -> DataFrame:
     """Find the columns, alone or in twos, by which a model tells new rows from the baseline's."""
-    return shift.release_shift(open_comparison(spark, data))
+    return shift.release_shift(open_comparison(spark, data, extra=named_cells))

@@ -1,14 +1,15 @@
 -- Per column, the records with one row in each release whose value changed.
--- uses: compared_rows
+-- uses: compared_rows, profile_tables
 WITH cells AS (
-    SELECT db_name, schema_name, table_name, business_key, is_new,
-           unnest(['business_date', 'feed', 'provider_id', 'code', 'paid_cents']) AS column_name,
-           unnest([business_date::VARCHAR, feed, provider_id::VARCHAR, code, paid_cents::VARCHAR])
-               AS cell
-    FROM (SELECT * FROM compared_rows
-          WHERE table_name <> 'MEDICAL_SERVICE_LINES'
+    SELECT db_name, schema_name, table_name, business_key, is_new, column_name,
+           whole ->> column_name AS cell
+    FROM (SELECT *, to_json(r) AS whole FROM compared_rows r
           QUALIFY count(*) OVER (
               PARTITION BY db_name, schema_name, table_name, business_key, is_new) = 1)
+    JOIN (SELECT DISTINCT table_name,
+                 unnest(coalesce(dates, ['claim_note'])
+                        || ['feed', 'provider_id', 'code', 'paid_cents']) AS column_name
+          FROM profile_tables WHERE event_id IS NOT NULL) USING (table_name)
 ),
 counts AS (
     SELECT db_name, schema_name, table_name, column_name,
