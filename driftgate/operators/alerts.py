@@ -76,6 +76,17 @@ class AlertRules:
                     sides |= labels
         return cls(threshold, buckets, sides, tables)
 
+    def bucket_of(self, label: Column) -> Column:
+        """Name the kind of date that an upper-case label speaks of; null if it is unknown."""
+        return F.coalesce(translated(label, self.buckets), freshness_bucket(label))
+
+    def table_of(self, metric: Column) -> Column:
+        """Name the table that an upper-case scorecard column is about; null if it is unknown."""
+        return F.coalesce(translated(metric, self.scorecard_tables), duplicate_column_table(metric))
+
+    def table_of_prefix(self, prefix: Column) -> Column:
+        return self.table_of(F.concat_ws("_", F.upper(prefix), F.lit(_DUPLICATE_ENDING)))
+
 
 def as_cells(details: DataFrame) -> DataFrame:
     """Turn the columns of a detail report that any rule reads into cells."""
@@ -109,7 +120,7 @@ def freshness_pairs(
     )
     label = F.col("label")
     reading = F.struct(
-        F.coalesce(translated(label, rules.buckets), freshness_bucket(label)).alias("bucket"),
+        rules.bucket_of(label).alias("bucket"),
         F.coalesce(translated(label, rules.sides), freshness_side(label)).alias("side"),
         lenient_date("value").alias("day"),
     )
@@ -156,11 +167,7 @@ def _alerts(breaches: DataFrame, rows: DataFrame, kind: Column, message: Column)
 def duplicate_alerts(rows: DataFrame, rules: AlertRules = AlertRules()) -> DataFrame:
     """Alert on each cell whose name ends in DUPLICATE_PERCENTAGE and whose value is above 0."""
     metric = F.col("metric")
-    table = F.coalesce(
-        translated(metric, rules.scorecard_tables),
-        duplicate_column_table(metric),
-        result_table_name("cells"),
-    )
+    table = F.coalesce(rules.table_of(metric), result_table_name("cells"))
     breaches = unpivot_percentages(rows, metric.endswith(_DUPLICATE_ENDING)).where("pct > 0")
     message = F.format_string("Duplicates detected -> %s%%", two_decimals("cell.val"))
     return _alerts(breaches.withColumn("table_name", table), rows, F.lit("DUPLICATES"), message)

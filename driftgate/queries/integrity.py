@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from driftgate.columns import BUSINESS_KEY, SNAPSHOT
 from driftgate.operators import identity, integrity, metrics, records
+from driftgate.operators.spans import span_faults
 from driftgate.plans.reading import read_events, read_tables
 from driftgate.profiles import (
     DATED_TABLES,
@@ -55,6 +56,11 @@ def events_outside_coverage(spark: SparkSession, data: Data) -> DataFrame:
     return integrity.events_outside_coverage(read_events(source, DATED_TABLES), spans)
 
 
+def coverage_span_faults(spark: SparkSession, data: Data) -> DataFrame:
+    """Count each snapshot's reversed, repeated and overlapping spans of cover, and its gaps."""
+    return span_faults(open_source(spark, data).read(integrity.COVERAGE_TABLES))
+
+
 def events_after_death(spark: SparkSession, data: Data) -> DataFrame:
     """Find patients with claims after their recorded death, a sign of wrongly linked records."""
     source = open_source(spark, data)

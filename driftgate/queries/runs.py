@@ -14,7 +14,8 @@ from driftgate.functions.text import quote_name
 from driftgate.operators.alerts import DEFAULT_THRESHOLD, with_alert_types
 from driftgate.operators.assignment import CHECK
 from driftgate.operators.details import OWN_COLUMNS
-from driftgate.operators.frames import aggregate, stack, with_columns_present
+from driftgate.operators.frames import stack, with_columns_present
+from driftgate.plans.evidence import write_evidence
 from driftgate.plans.review import Review, run_qa
 from driftgate.queries.inputs import REPORT_TIME, Data, open_source
 from driftgate.queries.releases import export_registry
@@ -85,6 +86,27 @@ def notification_outbox(
     return reports.outbox.read()
 
 
+def check_outcomes(
+    spark: SparkSession,
+    data: Data,
+    output: str | None = None,
+    run_time: datetime = REPORT_TIME,
+    book: CheckBook = STANDARD_BOOK,
+) -> DataFrame:
+    """Write the reports, and tell of each check why it failed or how many alerts it raised."""
+    review = _review(spark, data, run_time, book)
+    review.write_reports(Reports(spark, output or work_folder(spark, "reports"), run_time))
+    return review.outcomes
+
+
+def evidence_for_alerts(
+    spark: SparkSession, data: Data, output: str | None = None, run_time: datetime = REPORT_TIME
+) -> DataFrame:
+    """Write out the rows, patients or repeated keys behind every alert, and count them."""
+    reports = Reports(spark, output or work_folder(spark, "reports"), run_time)
+    return write_evidence(_review(spark, data, run_time), reports)
+
+
 def qa_run_restart(spark: SparkSession, data: Data) -> DataFrame:
     """Rehearse recovery: stop a run after its details, restart it, and run again a day later.
 
@@ -100,29 +122,13 @@ def qa_run_restart(spark: SparkSession, data: Data) -> DataFrame:
     with suppress(InterruptedError):
         run_qa(registry, source, output, REPORT_TIME, on_step=stop_after_details)
     later_runs = {2: REPORT_TIME, 3: REPORT_TIME + timedelta(days=1)}
+    columns = [*TARGET, "status", "error_count", "detail_rows", "alert_rows"]
     return stack(
-        _written_rows(run_qa(registry, source, output, run_time), run_no)
+        run_qa(registry, source, output, run_time).tally().selectExpr(f"{run_no} AS run_no", *columns)
         for run_no, run_time in later_runs.items()
     )
 
 
-def _written_rows(reports: Reports, run_no: int) -> DataFrame:
-    in_run = [*TARGET, "checked_at"]
-    return (
-        reports.summary.read()
-        .join(aggregate(reports.details.read(), in_run, "count(*) AS details"), in_run, "left")
-        .join(aggregate(reports.alerts.read(), in_run, "count(*) AS alerts"), in_run, "left")
-        .selectExpr(
-            f"{run_no} AS run_no",
-            *TARGET,
-            "status",
-            "error_count",
-            "coalesce(details, 0) AS detail_rows",
-            "coalesce(alerts, 0) AS alert_rows",
-        )
-    )
-
-
 def _user_results(spark: SparkSession, data: Data, book: CheckBook) -> DataFrame:
     review = _review(spark, data, book=book)
     attempted = review.details.where("error IS DISTINCT FROM 'ERROR_SUFFIX'")

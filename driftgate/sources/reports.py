@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from driftgate.columns import TARGET
 from driftgate.functions.dates import as_utc
-from driftgate.operators.frames import Pinned, local_frame
+from driftgate.operators.frames import Pinned, aggregate, local_frame
 from driftgate.sources.stored import Partition, StoredTable
 
 _ROW_ORDER = [*TARGET, "check_name", "row_no", "table_name", "version", "test", "alert_type"]
@@ -24,8 +24,9 @@ class Reports:
     """The reports of the run at ``run_time``, in a folder that all runs share.
 
     ``details`` holds the newest CSV report of every target ever checked. ``runs/<time>`` holds
-    that run's ``summary``, its ``alerts`` as a CSV report per target, and its ``outbox``. Writing
-    replaces only what concerns the targets at hand, so a run can be repeated at any point.
+    that run's ``summary``, its ``alerts`` as a CSV report per target, any ``evidence`` for them, and
+    its ``outbox``. Writing replaces only what concerns the targets at hand, so a run can be repeated
+    at any point.
     """
 
     def __init__(self, spark: SparkSession, folder: str, run_time: datetime) -> None:
@@ -35,6 +36,7 @@ class Reports:
         report = partial(StoredTable, spark, file_format="csv", compact=True, order_by=_ROW_ORDER)
         self.details = report(f"{self.folder}/details", TARGET)
         self.alerts = report(f"{run}/alerts", TARGET)
+        self.evidence = StoredTable(spark, f"{run}/evidence", TARGET, compact=True)
         self.summary = report(f"{run}/summary")
         self.outbox = StoredTable(spark, f"{run}/outbox", compact=True)
 
@@ -45,12 +47,23 @@ class Reports:
         """Write a report for each target with alerts; other ``handled`` targets have none after."""
         self.alerts.replace(alerts, _targets(handled))
 
+    def write_evidence(self, evidence: DataFrame, handled: Pinned) -> None:
+        self.evidence.replace(evidence, _targets(handled))
+
     def write_summary(self, summary: DataFrame, handled: Pinned) -> None:
         self.summary.replace_keys(summary, handled.frame.select(*TARGET))
 
     def write_outbox(self, outbox: DataFrame, handled: Pinned) -> None:
         self.outbox.replace_keys(outbox, handled.frame.select(*TARGET))
 
+    def tally(self) -> DataFrame:
+        """Read the summary back, with the ``detail_rows`` and ``alert_rows`` that the run wrote."""
+        tallied, in_run = self.summary.read(), [*TARGET, "checked_at"]
+        for name, table in {"detail_rows": self.details, "alert_rows": self.alerts}.items():
+            written = aggregate(table.read(), in_run, f"count(*) AS {name}")
+            tallied = tallied.join(written, in_run, "left").fillna({name: 0})
+        return tallied.selectExpr("* EXCEPT (checked_at)", "checked_at")
+
     def attachments(self) -> DataFrame:
         """List each target's detail report, then its alert report, relative to the folder."""
         paths = defaultdict(list)
