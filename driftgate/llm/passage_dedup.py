@@ -52,7 +52,6 @@ MAX_RARE = 8
 # A long document owns one group for each such stretch, which bounds the groups of rare anchors.
 OWNED_BYTES = 1 << 16
 
-_SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64())])
 _RANGES = "doc_id long, start long, end long"
 
 
@@ -285,7 +284,8 @@ def _cut_repeats(length: int, batches: Batches) -> Batches:
         stretches = np.diff(np.column_stack((lows, highs)).ravel(), prepend=0, append=len(content))
         kept = content[np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)]
         kept_offsets = offsets - offsets_of(highs - lows)[first_spans]
-        spans = pa.StructArray.from_arrays([lows - offsets[rows], highs - offsets[rows]], type=_SPAN)
+        edges = [lows - offsets[rows], highs - offsets[rows]]
+        spans = pa.StructArray.from_arrays(edges, ["start", "end"])
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],

@@ -77,7 +77,8 @@ class PieceModel:
             surface.removeprefix(b" " * (kind == _Kind.NORMAL and bool(trims or self._prefix)))
             for surface, kind in zip(self.surfaces, kinds)
         ]
-        self.ends_opening = np.array([*map(bool, self.opening_surfaces if trims else self.surfaces)])
+        shown = self.opening_surfaces if trims else self.surfaces
+        self.ends_opening = np.array([bool(surface) for surface in shown])
         rewrites = normalizer.precompiled_charsmap or trims
         self._normalizer = SentencePieceProcessor(model_proto=serialized) if rewrites else None
         self._unknown_runs = re.compile(f"([^{re.escape(''.join(sorted(self.alphabet)))}]+)")

@@ -41,7 +41,7 @@ OCTETS = [
     *([f"{n:0{width}}" for n in range(10 ** (width - 1))] for width in (2, 3)),
 ]
 
-_FEISTEL_STEPS = 8
+_FEISTEL_STEPS = range(8)
 # Longer values are replaced in parts of this many characters, which keeps the work linear.
 _PART_LENGTH = 128
 
@@ -137,9 +137,9 @@ class Surrogates:
         size, number = math.prod(map(len, classes)), 0
         for sign, alike in zip(signs, classes):
             number = number * len(alike) + alike.index(sign)
-        place = self._permute(purpose, number, size, range(_FEISTEL_STEPS))
+        place = self._permute(purpose, number, size, _FEISTEL_STEPS)
         for step in range(1, size + 1):
-            number = self._permute(purpose, (place + step) % size, size, range(_FEISTEL_STEPS)[::-1])
+            number = self._permute(purpose, (place + step) % size, size, _FEISTEL_STEPS[::-1])
             new_signs = []
             for alike in reversed(classes):
                 number, digit = divmod(number, len(alike))

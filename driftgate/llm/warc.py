@@ -49,7 +49,9 @@ _WRITTEN = (
     "archive string, ordinal long, page_id long, record_id string, uri string, date string, "
     "payload_digest string, payload_bytes long"
 )
-_INDEX = "archive string, offset long, length long, record_id string, record_type string, uri string"
+_INDEX = (
+    "archive string, offset long, length long, record_id string, record_type string, uri string"
+)
 _RECORDS = (
     "record_id string, record_type string, uri string, refers_to string, payload_digest string, "
     "payload_bytes long, payload binary"

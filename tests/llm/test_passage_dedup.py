@@ -81,7 +81,8 @@ def test_the_memory_of_a_sort_does_not_follow_its_text(tmp_path):
         text = np.frombuffer(prose(1, words).encode(), np.uint8)
         tracemalloc.start()
         with Scratch(str(tmp_path), memory_bytes=1 << 20) as scratch:
-            assert sum(len(block) for block, _ in descending_suffixes(text, 9, scratch)) == len(text)
+            blocks = descending_suffixes(text, 9, scratch)
+            assert sum(len(positions) for positions, _ in blocks) == len(text)
         peaks.append(tracemalloc.get_traced_memory()[1])
         tracemalloc.stop()
     assert peaks[1] < 2 * peaks[0]

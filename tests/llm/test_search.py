@@ -54,7 +54,7 @@ def test_blocks_ties_and_odd_vectors_match_brute_force(spark):
     odd = [[0] * 8, [], [3], [-1] * 9, [2**30 + 1] * 3, [2**30 + 1, 2**30, 2**30 + 1]]
     rows = list(enumerate([*odd, *clustered(200, 1.0).tolist(), *[[40] * 8] * 100]))
     unusable = [(None, [1]), (900, None), (901, [1, None]), (902, [2**62])]
-    vectors = local_frame(spark, [*rows, *rows[:9], *unusable], "vec_id long, embedding array<long>")
+    vectors = local_frame(spark, rows + rows[:9] + unusable, "vec_id long, embedding array<long>")
     vectors = vectors.withColumns({name: F.lit("other") for name in ("id", "norm", "block")})
     found = top_inner_products(vectors, vectors, 5, block_size=40)
     assert rows_of(found) == brute_force(rows, rows, 5)
