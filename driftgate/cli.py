@@ -59,7 +59,7 @@ def _parser() -> argparse.ArgumentParser:
     report.set_defaults(action=_report)
     report.add_argument("name", choices=reports(), metavar="NAME", help="see the command 'list'")
     where = report.add_mutually_exclusive_group(required=True)
-    where.add_argument("stacked", metavar="FOLDER", nargs="?", help="tables that stack all releases")
+    where.add_argument("stacked", metavar="FOLDER", nargs="?", help="stacked tables")
     _add_warehouse_options(report, where)
     report.add_argument("--registry", help="the registry's CSV file, for --folders and --catalog")
     report.add_argument("--output", help="a new folder to write Parquet to, instead of printing")

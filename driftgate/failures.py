@@ -34,6 +34,8 @@ def describe(failure: Exception) -> str:
 
     Spark wraps what went wrong in several layers, of which the outer say only that a job failed.
     """
+    if isinstance(failure, MissingSnapshot | MissingColumn):
+        return str(failure)
     if isinstance(failure, PythonException):
         return str(failure).strip().rpartition("\n")[2]
     java = getattr(failure, "java_exception", None) or getattr(failure, "_origin", None)

@@ -30,7 +30,7 @@ _PROBLEM = f"""
                   format_string('profile %s defines no check %s', profile, check_name))
              WHEN NOT optional AND column_names IS NULL THEN array('2', '{MISSING_TABLE}',
                   format_string('there is no table %s', {_TABLE}))
-             WHEN NOT optional AND NOT complete AND fault IS NULL THEN array('3', '{MISSING_COLUMN}',
+             WHEN NOT (optional OR complete) AND fault IS NULL THEN array('3', '{MISSING_COLUMN}',
                   format_string('table %s has no column %s', {_TABLE}, {_LACKING}))
              WHEN fault IS NOT NULL THEN array('4', '{CHECK_FAILED}',
                   format_string('table %s cannot be read: %s', {_TABLE}, fault))

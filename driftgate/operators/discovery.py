@@ -35,7 +35,8 @@ def discover_targets(
     of that profile, and ``finding`` compares it with the ``declared_profile`` of the first line.
     """
     listed = listed_snapshots(catalog, [table for profile in profiles for table in profile.tables])
-    releases = aggregate(listed, RELEASE, "max(created_at) AS at", "collect_set(table_name) AS held")
+    held = "collect_set(table_name) AS held"
+    releases = aggregate(listed, RELEASE, "max(created_at) AS at", held)
     last = aggregate(releases, TARGET, "max(struct(at, suffix, held)) AS last")
     fits = ", ".join(map(_fit_sql, profiles))
     best = f"array_min(filter(array({fits}), candidate -> -candidate.misfit > {MIN_FIT})) AS best"
@@ -62,8 +63,9 @@ def proposed_registry(registry: DataFrame, discovered: DataFrame) -> DataFrame:
         corrections.selectExpr("line_no", "found_profile AS _found"), "line_no", "left"
     ).selectExpr("* EXCEPT (fabric, _found)", "coalesce(_found, fabric) AS fabric")
     last_line = registry.selectExpr("coalesce(max(line_no), 0)").first()[0]
-    added = number_rows(discovered.where("finding = 'UNREGISTERED'"), ["finding"], TARGET)
-    added = added.selectExpr(f"position + {last_line}L AS line_no", *TARGET, "found_profile AS fabric")
+    numbered = number_rows(discovered.where("finding = 'UNREGISTERED'"), ["finding"], TARGET)
+    line_no = f"position + {last_line}L AS line_no"
+    added = numbered.selectExpr(line_no, *TARGET, "found_profile AS fabric")
     return stack([corrected, added]).select(*map(quote_name, registry.columns))
 
 

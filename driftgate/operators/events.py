@@ -48,7 +48,7 @@ def as_events(rows: DataFrame, table: Table, extra: ExtraColumns | None = None)
     without one of them would make distinct records look alike.
     """
     types = column_types(rows)
-    lacking = {name for name in (*table.key, *table.entity, *table.dates) if name.lower() not in types}
+    lacking = {name.lower() for name in (*table.key, *table.entity, *table.dates)} - types.keys()
     if lacking and types.keys() - SNAPSHOT:
         raise MissingColumn(f"table {table.name} has no column {', '.join(sorted(lacking))}")
 

@@ -61,7 +61,7 @@ def check_outcomes(
     of each database whose log exists but cannot be read.
     """
     unlogged = gated.where("outcome = 'ERROR'").join(log_faults, "db_name", "left")
-    cause = "concat('the release log of ', db_name, ' cannot be read: ', nvl(fault, 'it is missing'))"
+    cause = "'the release log of ' || db_name || ' cannot be read: ' || nvl(fault, 'not found')"
     outcomes = [
         details.select(*CHECK, "error", "cause").distinct(),
         unlogged.selectExpr(

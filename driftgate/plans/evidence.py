@@ -44,7 +44,7 @@ class _Reading(NamedTuple):
 
 
 def write_evidence(review: Review, reports: Reports) -> DataFrame:
-    """Write each alert's evidence, and return its items ``only_new``, ``only_previous``, ``in_both``.
+    """Write each alert's evidence, and count its items on either side and on both.
 
     The evidence holds every one-sided item with its ``side`` and ``copies``, and for duplicates
     also the keys that repeat on ``both`` sides. Only the snapshots of tables that alerted are read.
@@ -60,9 +60,9 @@ def write_evidence(review: Review, reports: Reports) -> DataFrame:
     compared = checkpoint(_compared(items))
 
     named = alerts.frame.select("alert_id", *_ALERT)
-    sides = "stack(3, 'new', only_new, 'previous', only_previous, 'both', in_both) AS (side, copies)"
+    sides = "stack(3, 'new', only_new, 'previous', only_previous, 'both', in_both)"
     listed = compared.where("item IS NOT NULL").join(alerts.for_join(named), "alert_id")
-    evidence = listed.selectExpr(*_ALERT, "items", "item", sides)
+    evidence = listed.selectExpr(*_ALERT, "items", "item", f"{sides} AS (side, copies)")
     wanted = f"copies > 0 AND (side != 'both' OR items = '{KEYS}')"
     reports.write_evidence(evidence.where(wanted).drop("items"), review.gated)
     totals = aggregate(compared, ["alert_id"], *(f"sum({side}) AS {side}" for side in _SIDES))
@@ -115,7 +115,7 @@ def _readings(alert: Mapping[str, Any], table: Table) -> Iterator[tuple[Snapshot
     columns = tuple(name.lower() for name in names)
     for side in held:
         if held[side].issuperset(columns):
-            snapshot = Snapshot(*(alert[name] for name in TARGET), table.name, alert[f"{side}_suffix"])
+            snapshot = Snapshot(*map(alert.get, TARGET), table.name, alert[f"{side}_suffix"])
             yield snapshot, _Reading(alert["alert_id"], side == "new", alert["items"], columns)
 
 

@@ -122,7 +122,7 @@ def _rows(source: Source, wanted: Pinned, tables: list[Table], checks: Sequence[
 def _as_used(
     table: Table, held: Collection[Snapshot], rows: DataFrame, uses: Mapping[Snapshot, set[str]]
 ) -> Table:
-    """Reduce a table to the columns that the checks of one scan read, all of which must be there."""
+    """Reduce a table to the columns that the checks of one scan read, which must be there."""
     types, used = column_types(rows), {}
     for snapshot in held:
         for part in uses[snapshot]:

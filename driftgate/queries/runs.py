@@ -123,10 +123,8 @@ def qa_run_restart(spark: SparkSession, data: Data) -> DataFrame:
         run_qa(registry, source, output, REPORT_TIME, on_step=stop_after_details)
     later_runs = {2: REPORT_TIME, 3: REPORT_TIME + timedelta(days=1)}
     columns = [*TARGET, "status", "error_count", "detail_rows", "alert_rows"]
-    return stack(
-        run_qa(registry, source, output, run_time).tally().selectExpr(f"{run_no} AS run_no", *columns)
-        for run_no, run_time in later_runs.items()
-    )
+    tallies = {n: run_qa(registry, source, output, at).tally() for n, at in later_runs.items()}
+    return stack(tally.selectExpr(f"{n} AS run_no", *columns) for n, tally in tallies.items())
 
 
 def _user_results(spark: SparkSession, data: Data, book: CheckBook) -> DataFrame:

@@ -78,7 +78,7 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 
 def settle(frame: DataFrame) -> DataFrame:
-    """Checkpoint ``frame`` and free the shuffle files behind it without waiting for a collection."""
+    """Checkpoint ``frame`` and at once free the shuffle files behind it."""
     saved = checkpoint(frame)
     frame._jdf.queryExecution().toRdd().cleanShuffleDependencies(True)
     return saved

@@ -39,16 +39,16 @@ class FileSystem:
 
     def uri(self, path: str) -> str:
         """Spell a path as Spark does in the metadata column of a scan."""
-        return self._path(self._system.makeQualified(self._path(path)).toString()).toUri().toString()
+        qualified = self._system.makeQualified(self._path(path)).toString()
+        return self._path(qualified).toUri().toString()
 
     def parquet_layout(self, path: str) -> str:
         """Return the columns and types in a Parquet file's footer, without starting a Spark job."""
         inputs = getattr(self._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile")
         readers = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
         options = getattr(self._jvm, "org.apache.parquet.HadoopReadOptions")
-        reader = readers.open(
-            inputs.fromPath(self._path(path), self._settings), options.builder(self._settings).build()
-        )
+        file = inputs.fromPath(self._path(path), self._settings)
+        reader = readers.open(file, options.builder(self._settings).build())
         try:
             return reader.getFileMetaData().getSchema().toString()
         finally:

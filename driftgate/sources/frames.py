@@ -86,12 +86,13 @@ class SeparateSnapshots(Source):
         for place, (at, schema) in enumerate(self._inspect(list(addresses)).items()):
             fault = describe(schema) if isinstance(schema, Exception) else None
             columns = [] if fault else [name.lower() for name in schema.names]
-            listed.append((*at[:2], at.object_name, columns, datetime.fromtimestamp(place, UTC), fault))
+            created_at = datetime.fromtimestamp(place, UTC)
+            listed.append((at.db_name, at.schema_name, at.object_name, columns, created_at, fault))
         return local_frame(self.spark, listed, f"{CATALOG_SCHEMA}, fault string")
 
 
 class FrameSource(SeparateSnapshots):
-    """Snapshots that the caller already has as DataFrames, oldest first, with no registry or log."""
+    """Snapshots that the caller already has as DataFrames, oldest first, and nothing else."""
 
     def __init__(self, spark: SparkSession, snapshots: Mapping[Snapshot, DataFrame]) -> None:
         super().__init__(spark)

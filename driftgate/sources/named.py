@@ -141,7 +141,7 @@ class NamedTableSource(SeparateSnapshots):
 class FolderSource(NamedTableSource):
     """Tables in folders ``<root>/<db>/<schema>/<TABLE>_<suffix>``, in any format Spark reads.
 
-    All folders with the same columns are read by one scan, so a plan does not grow with the targets.
+    All folders with the same columns are read by one scan, however many targets there are.
     """
 
     def __init__(

@@ -24,9 +24,9 @@ class Reports:
     """The reports of the run at ``run_time``, in a folder that all runs share.
 
     ``details`` holds the newest CSV report of every target ever checked. ``runs/<time>`` holds
-    that run's ``summary``, its ``alerts`` as a CSV report per target, any ``evidence`` for them, and
-    its ``outbox``. Writing replaces only what concerns the targets at hand, so a run can be repeated
-    at any point.
+    that run's ``summary``, its ``alerts`` as a CSV report per target, any ``evidence`` for them,
+    and its ``outbox``. Writing replaces only what concerns the targets at hand, so a run can be
+    repeated at any point.
     """
 
     def __init__(self, spark: SparkSession, folder: str, run_time: datetime) -> None:

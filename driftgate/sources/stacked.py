@@ -78,8 +78,9 @@ class StackedSource(Source):
         return self._catalog
 
     def lists(self, snapshot: Snapshot) -> bool:
-        names = zip(("db_name", "schema_name", "object_name"), (*snapshot[:2], snapshot.object_name))
-        return not self.catalog().where(" AND ".join(is_among(c, [v]) for c, v in names)).isEmpty()
+        name = map(quote_text, (snapshot.db_name, snapshot.schema_name, snapshot.object_name))
+        is_named = f"(db_name, schema_name, object_name) = ({', '.join(name)})"
+        return not self.catalog().where(is_named).isEmpty()
 
     def scans(self, snapshots: Collection[Snapshot]) -> list[Scan]:
         by_holder = defaultdict(list)
@@ -150,8 +151,8 @@ class StackedSource(Source):
             scans.append(scan(held, self._addressed(name, [part.folder for part in parts])))
         # An empty snapshot has no folder, and borrows the columns of the widest that has.
         if empty := set(snapshots).difference(*(found.snapshots for found in scans)):
-            widest = max((found.rows for found in scans), key=lambda r: len(r.columns), default=None)
-            scans.append(Scan(empty, self._columns_of(name) if widest is None else widest.limit(0)))
+            frames = [found.rows for found in scans] or [self._columns_of(name)]
+            scans.append(Scan(empty, max(frames, key=lambda rows: len(rows.columns)).limit(0)))
         return scans
 
     def _columns_of(self, name: str) -> DataFrame:

@@ -119,4 +119,5 @@ def _recounted(counts: DataFrame, batch: DataFrame, entries: DataFrame) -> DataF
     ]
     sums = "sum(lines) AS lines", "sum(unmatched_lines) AS unmatched_lines"
     totals = aggregate(stack(parts), RELEASE, *sums).where("lines > 0")
-    return totals.selectExpr(*RELEASE, "lines - unmatched_lines AS matched_lines", "unmatched_lines")
+    matched = "lines - unmatched_lines AS matched_lines"
+    return totals.selectExpr(*RELEASE, matched, "unmatched_lines")

@@ -102,8 +102,8 @@ class SqlCheck:
     literals the four placeholders stand for their values.
 
     Templates written for a SQL warehouse need no editing. ``::VARCHAR`` is read as ``::STRING``.
-    ``HASH(a, b)`` becomes the tuple itself, since Spark's hash has 32 bits and skips nulls: counting
-    and grouping by it are exact, and arithmetic on it is refused as a mismatch of types.
+    ``HASH(a, b)`` becomes the tuple itself, since Spark's hash has 32 bits and skips nulls:
+    counting and grouping by it are exact, and arithmetic on it is refused as a mismatch of types.
 
     Attributes:
         file: Where the text came from, for the detail report.
@@ -135,7 +135,8 @@ class SqlCheck:
 
         The query becomes a lateral subquery of the targets, which Spark rewrites into joins and
         groupings by target. Each use of a ``stacked`` table is thus one scan for all of them. A
-        final ``ORDER BY`` is applied to the finished result, within each target.
+        final ``ORDER BY`` is applied to the finished result, within each target. Spark refuses
+        some queries in this form, such as those with a placeholder directly beside an aggregate.
         """
 
         def own_rows(used: Input) -> str:

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+from itertools import product
 from random import Random
 
 import pytest
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from driftgate.operators.frames import local_frame
 from driftgate.operators.rejection import SYMPTOMS, rejection_risks
-from driftgate.profiles import PLAID
+from driftgate.profiles import HT, PLAID
 from driftgate.queries.expected import expected_sql
 from driftgate.queries.models import release_rejection_model, release_shift_model
 from tests.support import Warehouse, assert_same_rows, duck, records, rows_of
@@ -70,3 +71,16 @@ def test_the_shift_model_finds_a_change_that_only_two_columns_together_reveal(sp
 def test_the_shift_model_copes_with_hostile_rows(spark, hostile_dir):
     rows = records(release_shift_model(spark, hostile_dir))
     assert rows and all(0 <= row["accuracy"] <= 1 and None not in row.values() for row in rows)
+
+
+def test_the_shift_model_notices_new_tokens_and_new_providers(spark, tmp_path):
+    warehouse = Warehouse()
+    warehouse.under_review("A", HT)
+    for key, suffix in product(range(600), "12"):
+        warehouse.event("pharmacy", "A", suffix, key, patient_token_1=f"{suffix}-{key % 20}")
+        warehouse.event("medical_headers", "A", suffix, key, provider_id=key % 9 + 9 * int(suffix))
+    found = release_shift_model(spark, warehouse.write(tmp_path)).where("accuracy > 0.55")
+    assert rows_of(found, "table_name", "columns", "accuracy") == [
+        ("MEDICAL_HEADERS", "provider_id", 1.0),
+        ("PHARMACY", "patient", 1.0),
+    ]

@@ -93,3 +93,19 @@ def test_a_failed_save_leaves_the_old_file_whole(spark, path):
     with pytest.raises(PySparkException):
         write_targets(failing, str(path))
     assert path.read_text() == "Database,Schema\nA,s\n"
+
+
+def test_line_breaks_in_cells_survive_in_a_file_with_windows_line_ends(spark, path):
+    path.write_bytes(b'Database,Schema,Note\r\nA,s,"x\r\ny"\r\nB,s,"x\ny\rz"\r\n')
+    write_targets(read_targets(spark, str(path)), str(path))
+    assert rows_of(read_targets(spark, str(path)), "line_no", "Note") == [
+        (1, "x\r\ny"),
+        (2, "x\ny\rz"),
+    ]
+
+
+@pytest.mark.parametrize("text", ["Database,Schema\nA,s\nB,s,extra\n", "Database,Schema,schema\n"])
+def test_a_file_that_would_lose_cells_is_refused(spark, path, text):
+    path.write_text(text)
+    with pytest.raises(ValueError, match="line 2 .* more cells than headers|repeats a header"):
+        read_targets(spark, str(path))

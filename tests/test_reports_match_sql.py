@@ -2,19 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
 from driftgate.queries.expected import SQL_FOLDER, expected_sql
 from driftgate.queries.index import reports
+from driftgate.sources.stored import StoredTable
 from tests.support import assert_same_rows, duck, plan_of
 
 EXACT = {name: run for name, run in reports().items() if (SQL_FOLDER / f"{name}.sql").exists()}
 
 
 @pytest.fixture(scope="module")
-def outcomes(request, spark, data_dir) -> dict[str, Future]:
+def written_plans() -> Iterator[list[str]]:
+    """The plans of all rows that the reports write before they read them back."""
+    plans, write = [], StoredTable._write
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(StoredTable, "_write", lambda *a: plans.append(plan_of(a[1])) or write(*a))
+        yield plans
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, data_dir, written_plans) -> dict[str, Future]:
     """Run the selected reports side by side, since each alone leaves most cores idle."""
 
     def run(name: str):
@@ -35,7 +46,8 @@ def test_report_matches_its_sql(outcomes, data_dir, name):
 
 
 @pytest.mark.parametrize("name", EXACT)
-def test_report_pairs_no_rows_blindly_and_stays_in_the_jvm(outcomes, name):
+def test_report_pairs_no_rows_blindly_and_stays_in_the_jvm(outcomes, written_plans, name):
     _, plan = outcomes[name].result()
     for unwanted in ("CartesianProduct", "NestedLoopJoin", "EvalPython", "InPandas"):
         assert unwanted not in plan
+        assert not any(unwanted in written for written in written_plans)

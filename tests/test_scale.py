@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from driftgate.operators.cleaning import deduplicate
 from driftgate.operators.components import connected_components
 from driftgate.operators.frames import MAX_PINNED_ROWS_SETTING, local_frame, pin
-from driftgate.operators.skew import lookup, number_rows, top_rows
+from driftgate.operators.skew import lookup, number_rows, salted_lookup, top_rows
 from driftgate.profiles import MEDICAL_EVENTS
 from driftgate.queries.expected import expected_sql
 from driftgate.queries.index import reports
@@ -78,6 +78,21 @@ def test_the_rows_of_one_key_are_deduplicated_across_tasks(spark, tmp_path, spli
         assert largest_share(judged.where("verdict = 'quarantined'")) < 0.3
 
 
+def test_rows_with_ordinary_keys_are_shuffled_once_to_be_deduplicated(spark):
+    release = "'A' AS db_name", "'S' AS schema_name", "'1' AS suffix"
+    rows = spark.range(999).selectExpr(*release, "id DIV 2 AS medical_event_id", "7L AS patient_id")
+    assert plan_of(deduplicate(rows, MEDICAL_EVENTS)).count("Exchange hashpartitioning") == 1
+
+
+def test_a_salted_lookup_spreads_a_hot_key_without_adaptive_execution(spark):
+    rows = spark.range(9000).selectExpr("if(id % 3 = 0, id, NULL) AS k", "id")
+    values = rows.groupBy("k").count().where("k IS DISTINCT FROM 3")
+    with settings(spark, NO_BROADCAST | {"spark.sql.adaptive.enabled": "false"}):
+        joined = salted_lookup(rows, values, ["k"], ["id"], "left")
+        assert rows_of(joined) == rows_of(lookup(rows, values, ["k"], "left"))
+        assert largest_share(joined) < 0.3
+
+
 def test_components_agree_with_merging_sets_on_chains_stars_and_tangles(spark):
     random = Random(11)
     chain = random.sample(range(1000, 1500), 500)
@@ -94,7 +109,9 @@ def test_components_agree_with_merging_sets_on_chains_stars_and_tangles(spark):
 
 
 def test_a_table_beyond_the_limit_is_checkpointed_whole_and_not_broadcast(spark):
-    large = pin(spark.range(100), max_rows=99)
+    with settings(spark, {MAX_PINNED_ROWS_SETTING: "99"}):
+        large = pin(spark.range(100))
+    assert pin(spark.range(3).selectExpr("repeat(string(id), 20000000)")).local is None
     assert large.local is None
     assert sorted(record["id"] for record in large.records()) == list(range(100))
     with settings(spark, NO_BROADCAST):

@@ -15,6 +15,7 @@ from driftgate import CatalogSource, CheckBook, FolderSource, Profile, Review, S
 from driftgate.columns import Snapshot
 from driftgate.operators.catalog import snapshot_series
 from driftgate.profiles import MEDICAL_EVENTS
+from driftgate.queries.diagnosis import patient_churn
 from tests.support import SCHEMAS, START, Warehouse, plan_of, rows_of
 
 SMALL = Profile("small", (MEDICAL_EVENTS, Table("PHARMACY_EVENTS", entity=("patient_id",))))
@@ -72,6 +73,12 @@ def test_folders_agree_with_stacked_tables(spark, stacked, root):
     assert rows_of(series, "position", "suffix") == [(1, "V9"), (2, "V10")]
 
 
+def test_reports_run_on_folders_with_one_scan_for_all_targets(spark, stacked, root):
+    source = FolderSource(spark, stacked.registry(), str(root))
+    assert plan_of(source.read(["MEDICAL_EVENTS"])).count("FileScan") == 1
+    assert rows_of(patient_churn(spark, source)) == rows_of(patient_churn(spark, stacked))
+
+
 def test_catalog_tables_agree_with_stacked_tables(spark, stacked, root):
     for folder in root.glob("*/*/*"):
         namespace = f"{folder.parent.parent.name}__{folder.parent.name}"

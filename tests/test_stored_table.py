@@ -74,3 +74,12 @@ def test_a_writer_clears_away_only_what_it_wrote_itself(spark, tmp_path, monkeyp
     assert [Path(folder).name for folder in table.superseded()] == ["v00000001", "v00000003"]
     assert (tmp_path / "notes.txt").exists()
     assert table.read().count() == earlier.read().count() == 4
+
+
+def test_many_appends_end_up_in_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("driftgate.sources.stored.MERGED_APPENDS", 3)
+    table = StoredTable(spark, str(tmp_path))
+    for number in range(13):
+        table.append(spark.range(number, number + 1, numPartitions=1))
+    assert rows_of(table.read()) == [(number,) for number in range(13)]
+    assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 3

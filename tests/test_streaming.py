@@ -124,7 +124,8 @@ def test_a_late_row_joins_two_sessions(events, survive):
     assert rows_of(survive(job, events.stream), "row_count") == [(1,), (3,)]
 
 
-def test_lines_match_headers_that_come_before_or_after_them(spark, tmp_path, survive):
+def test_lines_match_headers_that_come_before_or_after_them(spark, tmp_path, survive, monkeypatch):
+    monkeypatch.setattr("driftgate.sources.stored.MERGED_APPENDS", 2)
     headers = Inbox(spark, tmp_path, "medical_headers")
     lines = Inbox(spark, tmp_path, "medical_service_lines")
 
@@ -140,6 +141,35 @@ def test_lines_match_headers_that_come_before_or_after_them(spark, tmp_path, sur
     assert counts() == [(3, 2)]
 
 
+def stored_rows(folder: Path) -> int:
+    """Count the rows of all files ever written to the stored tables below ``folder``."""
+    return sum(pq.read_metadata(path).num_rows for path in folder.rglob("v*/**/*.parquet"))
+
+
+def test_a_small_batch_does_not_rewrite_the_waiting_lines(spark, tmp_path):
+    headers = Inbox(spark, tmp_path, "medical_headers")
+    lines = Inbox(spark, tmp_path, "medical_service_lines")
+    job = match_lines_to_headers(headers.stream, lines.stream, str(tmp_path / "result"))
+    lines.deliver(*({"encounter_key": key, **at(0)} for key in [*range(1000), *[None] * 1000]))
+    job.catch_up()
+    assert stored_rows(tmp_path / "result/_waiting") == 1000
+    lines.deliver({"encounter_key": 1, **at(1)})
+    headers.deliver({"encounter_key": 2, **at(0)})
+    job.catch_up()
+    assert stored_rows(tmp_path / "result/_waiting") == 1002
+    assert rows_of(job.table.read(), "matched_lines", "unmatched_lines") == [(1, 2000)]
+
+
+def test_a_small_batch_rewrites_only_the_bucket_of_its_database(spark, tmp_path):
+    log = Inbox(spark, tmp_path, "cohort_metadata")
+    job = watch_releases(log.stream, str(tmp_path / "result"))
+    for databases in (range(1000), [7]):
+        log.deliver(*({"db_name": str(number)} for number in databases))
+        job.catch_up()
+    assert stored_rows(tmp_path / "result") < 1100
+    assert rows_of(job.table.read().groupBy("entries").count()) == [(1, 999), (2, 1)]
+
+
 def test_a_late_entry_takes_its_place_in_the_log(spark, tmp_path, survive):
     log = Inbox(spark, tmp_path, "cohort_metadata")
     log.deliver({"cohort_id": "c", "status": " QA", "run_start_time": START}, {"cohort_id": "a"})

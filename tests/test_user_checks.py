@@ -5,16 +5,18 @@ from datetime import date
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from driftgate import CheckBook, Reports, Review, SqlCheck, StackedSource, read_checks
-from driftgate.operators.frames import pin
+from driftgate.checkbook import STANDARD_BOOK
+from driftgate.operators.frames import MAX_PINNED_ROWS_SETTING, pin
 from driftgate.operators.gate import running_targets
 from driftgate.plans.checking import run_checks
 from driftgate.profiles import KRD, PLAID
 from driftgate.queries.expected import expected_sql
 from driftgate.queries.inputs import open_gated
 from driftgate.queries.runs import EXAMPLE_CHECKS, user_defined_checks
-from tests.support import START, Warehouse, duck, records, rows_of
+from tests.support import START, Warehouse, duck, records, rows_of, settings
 
 NEW = "{{DB}}.{{SCHEMA}}.PHARMACY_EVENTS_{{REVIEW_SUFFIX}}"
 PREVIOUS = "IDENTIFIER('{{DB}}.{{SCHEMA}}.pharmacy_events_{{LATEST_SUFFIX}}')"
@@ -134,13 +136,54 @@ def test_one_plan_for_all_targets_answers_like_one_for_each(spark, few_targets,
     assert results.where("error IS NOT NULL").isEmpty()
 
 
-def test_a_plain_sql_check_opens_no_snapshot_on_its_own(few_targets, monkeypatch):
+def test_a_plain_sql_check_is_not_run_target_by_target(few_targets, monkeypatch):
     source, targets = few_targets
-    monkeypatch.setattr(source, "read_snapshot", None)
+    monkeypatch.setattr(SqlCheck, "__call__", None)
     text = (EXAMPLE_CHECKS / "paid_fills.sql").read_text()
     results = run_checks(source, targets, NO_CHECKS.with_check("fills", text))
     assert rows_of(results, "error") == [(None,)] * targets.count()
-    assert not SqlCheck(f"{text} ORDER BY abs(row_count)").can_serve_many
+
+
+@pytest.mark.parametrize("order", ["ORDER BY lower(side) DESC; -- it's last", "ORDER BY 1 DESC"])
+def test_a_final_order_and_placeholders_in_text_share_the_plan_too(few_targets, monkeypatch, order):
+    monkeypatch.setattr(SqlCheck, "__call__", None)
+    text = f"""WITH a AS (SELECT count(*) AS n FROM {PREVIOUS}), b AS (SELECT count(*) FROM {NEW})
+               SELECT '{{{{DB}}}}: {{{{LATEST_SUFFIX}}}}' AS side, * FROM a
+               UNION ALL SELECT '{{{{DB}}}}: {{{{REVIEW_SUFFIX}}}}', * FROM b {order}"""
+    results = run_checks(*few_targets, NO_CHECKS.with_check("sides", text))
+    found = rows_of(results.where("db_name = 'born'"), "row_no", "side", "n")
+    assert found == [(1, "born: 2", 8), (2, "born: 1", 0)]
+
+
+def test_a_warehouse_hash_tells_all_pairs_apart(review_with):
+    text = """SELECT count(DISTINCT Hash(a, b)) AS pairs, 'HASH(a)::VARCHAR' AS quoted
+              FROM VALUES ('x', NULL), (NULL, 'x'), (NULL, NULL), (NULL, 'x') AS tokens(a, b)"""
+    details = review_with(NO_CHECKS.with_check("pairs", text, "krd")).details
+    assert rows_of(details, "pairs", "quoted") == [(3, "HASH(a)::VARCHAR")]
+
+
+def test_a_large_result_is_computed_once(spark, review_with):
+    calls = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda value: calls.add(1) or value, "long")
+    book = NO_CHECKS.with_check("large", lambda _: spark.range(1001).select(counted("id")), "krd")
+    with settings(spark, {MAX_PINNED_ROWS_SETTING: "0"}):
+        assert review_with(book).details.count() == calls.value == 1001
+
+
+def test_no_check_withdraws_the_alert_of_another(review_with):
+    moved = "FROM VALUES ('FILL_DATE LATEST', '2024-09-01') AS dates(test, result)"
+    alerts = review_with(STANDARD_BOOK.with_check("later", moved, "krd")).alerts
+    assert ("B", "RX FILL DATE STALE") in rows_of(alerts, "db_name", "alert_type")
+
+
+def test_a_file_of_any_name_can_replace_a_standard_check(spark, review_with, tmp_path):
+    (tmp_path / "krd").mkdir()
+    text = "SELECT 'PHARMACY_EVENTS' AS table_name, 200 AS row_delta_pct"
+    (tmp_path / "krd" / "counts.sql").write_text(text)
+    review = review_with(read_checks(spark, str(tmp_path), names={"counts.sql": "volume"}))
+    assert review.alerts.where("db_name = 'B' AND alert_type LIKE '%ROW DELTA'").count() == 1
+    from_files = review.details.where("sql_file IS NOT NULL")
+    assert rows_of(from_files, "check_name", "sql_file") == [("volume", "krd/counts.sql")]
 
 
 def test_bad_data_fails_a_shared_check_only_for_its_own_target(few_targets):
@@ -148,6 +191,7 @@ def test_bad_data_fails_a_shared_check_only_for_its_own_target(few_targets):
     results = run_checks(*few_targets, NO_CHECKS.with_check("inverse", text))
     assert rows_of(results.where("error IS NOT NULL"), "db_name") == [("emptied",), ("void",)]
     assert results.count() == 4
+    assert results.where("cause LIKE '[DIVIDE_BY_ZERO]%'").count() == 2
 
 
 def test_a_folder_gives_defaults_and_replacements_per_profile(spark, review_with, tmp_path):
