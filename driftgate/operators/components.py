@@ -7,22 +7,25 @@ A node's neighbours are never listed: its smallest one comes from an aggregate a
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from driftgate.operators.frames import aggregate
-from driftgate.operators.skew import lookup
-from driftgate.session import checkpoint
+from driftgate.operators.skew import lookup, salted_lookup
+from driftgate.session import settle
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, salted: bool = False) -> DataFrame:
     """Map each ``node`` of a two-column edge table to the smallest node it can reach, its ``root``.
 
-    A node that is its own root has no row.
+    A node that is its own root has no row. Set ``salted`` if one component may hold much of the
+    graph: the edges of its root are then spread over all tasks, at the price of two more shuffles.
     """
     edges = edges.toDF("a", "b").where("a != b")
-    edges = checkpoint(edges.selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct())
+    edges = settle(edges.selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct())
     while not _are_stars(edges):
-        edges = checkpoint(_small_star(_large_star(edges)))
+        edges = settle(_small_star(_large_star(edges, salted)))
     return edges.toDF("node", "root")
 
 
@@ -30,9 +33,10 @@ def _parents(edges: DataFrame) -> DataFrame:
     return aggregate(edges, ["high"], "min(low) AS parent")
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, salted: bool) -> DataFrame:
     """Hand each node's larger neighbours on to its smallest one."""
-    joined = lookup(edges, _parents(edges).withColumnRenamed("high", "low"), ["low"], "left")
+    join = partial(salted_lookup, spread_by=["high"]) if salted else lookup
+    joined = join(edges, _parents(edges).withColumnRenamed("high", "low"), ["low"], how="left")
     return joined.selectExpr("high", "coalesce(parent, low) AS low").distinct()
 
 
