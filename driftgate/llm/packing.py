@@ -29,6 +29,7 @@ from driftgate.llm.tasks import (
     offsets_of,
     pack_bytes,
     ranges,
+    readable,
     text_slices,
     unpack_bytes,
     unpack_lists,
@@ -80,7 +81,8 @@ def tokenize_pieces(
                 }
             )
 
-    return map_batches(identified_texts(docs, id_column, text_column), cut, _PIECES)
+    texts = identified_texts(docs, id_column, text_column)
+    return map_batches(texts.withColumn("text", readable("text")), cut, _PIECES)
 
 
 def pack_pieces(pieces: DataFrame, window: int = WINDOW, shards: int = RANK_SHARDS) -> DataFrame:

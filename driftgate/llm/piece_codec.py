@@ -25,6 +25,7 @@ from driftgate.llm.tasks import (
     offsets_of,
     pack_bytes,
     ranges,
+    readable,
     unpack_bytes,
     unpack_lists,
 )
@@ -46,7 +47,7 @@ def encode_pieces(
     Null and empty texts give an empty list. Every row is kept, with all its other columns.
     """
     encode = _on_executors(docs, model_path, PieceCodec.encode, "array<int>")
-    return docs.withColumn(output, encode(named(text_column).cast("string")))
+    return docs.withColumn(output, encode(readable(text_column)))
 
 
 def decode_pieces(
@@ -71,7 +72,7 @@ def encode_and_verify(
     """
     result_type = "struct<ids: array<int>, restored: boolean>"
     verify = _on_executors(docs, model_path, PieceCodec.round_trip, result_type)
-    return docs.withColumn(output, verify(named(text_column).cast("string")))
+    return docs.withColumn(output, verify(readable(text_column)))
 
 
 def _on_executors(

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from driftgate.llm.entities import GIVEN_NAMES, NAME_KINDS, Entity, find_entities
 from driftgate.llm.surrogates import Surrogates, canonical, spelled_like
-from driftgate.llm.tasks import column_function, named
+from driftgate.llm.tasks import column_function, named, readable
 from driftgate.operators.frames import aggregate
 
 MAX_ATTEMPTS = 32
@@ -42,9 +42,10 @@ def replace_personal_data(
     """Rewrite ``text_column``, and list what was replaced in ``entities_column`` unless it is None.
 
     Each mention has its ``kind``, its characters from ``start`` up to ``end`` in the new text, and
-    a keyed ``entity_id``; the original is not kept. Formatted values get distinct surrogates
-    throughout the corpus. Names come from a smaller stock, so they are checked per document: one
-    that the document already uses, or gives to another person, yields to the next.
+    a keyed ``entity_id``; the original is not kept. An entity has the same surrogate throughout the
+    corpus, unless that collides within a document with an original or with another's surrogate:
+    there it yields to the next. Formatted values never share their usual surrogate. Names come from
+    a smaller stock and may do so across documents, which ``shared_surrogates`` shows.
 
     Whole texts are read, a null text stays null, and a text without entities is unchanged. Every
     row is kept with its other columns; one that is already named ``entities_column`` is replaced.
@@ -66,7 +67,7 @@ def replace_personal_data(
         return pa.array(results, _RESULT)
 
     function = column_function(docs.sparkSession, rewrite_all, _RESULT_DDL)
-    result = function(named(text_column).cast("string"))
+    result = function(readable(text_column))
     listed = {entities_column: result["entities"]} if entities_column else {}
     return docs.withColumns({text_column: result["text"], **listed})
 

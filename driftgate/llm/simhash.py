@@ -26,7 +26,7 @@ from driftgate.llm.tasks import Batches, column_function, identified_texts, map_
 from driftgate.operators.components import connected_components
 from driftgate.operators.frames import aggregate
 from driftgate.operators.skew import salted_lookup
-from driftgate.session import checkpoint, settle
+from driftgate.session import checkpoint
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -98,7 +98,7 @@ def group_fingerprints(
     tiles = _tiles(prints.select("fingerprint").distinct(), max_distance, keyed_chain, tile_size)
     in_order = tiles.repartition("tile").sortWithinPartitions("tile", "start")
     links = map_batches(in_order, partial(_spanning_links, max_distance), "a long, b long")
-    roots = connected_components(settle(links.distinct())).toDF("fingerprint", "root")
+    roots = connected_components(links, salted=True).toDF("fingerprint", "root")
 
     rooted = salted_lookup(prints, roots, ["fingerprint"], ["doc_id"], "left")
     rooted = checkpoint(rooted.withColumn("root", F.coalesce("root", "fingerprint")))

@@ -50,6 +50,11 @@ def named(name: str) -> Column:
     return F.col(quote_name(name))
 
 
+def readable(name: str) -> Column:
+    """Return a column as text that Python can decode: bytes that are no UTF-8 become U+FFFD."""
+    return F.make_valid_utf8(named(name).cast("string"))
+
+
 def identified_texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """Reduce ``docs`` to ``doc_id`` and ``text``. Null text is empty; rows without an id go."""
     doc_id = named(id_column).cast("long").alias("doc_id")

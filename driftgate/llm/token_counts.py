@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from driftgate.llm.piece_model import START, PieceModel
-from driftgate.llm.tasks import column_function, named, offsets_of
+from driftgate.llm.tasks import column_function, offsets_of, readable
 from driftgate.llm.words import WordMemo
 
 MAX_REMEMBERED_PAIRS = 300_000
@@ -34,7 +34,7 @@ def count_tokens(
     spark = docs.sparkSession
     counter = spark.sparkContext.broadcast(TokenCounter(PieceModel(model_path)))
     count = column_function(spark, lambda texts: counter.value.count(texts), "long")
-    return docs.withColumn(output, count(named(text_column).cast("string")))
+    return docs.withColumn(output, count(readable(text_column)))
 
 
 class TokenCounter:

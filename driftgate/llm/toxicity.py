@@ -1,6 +1,6 @@
 """Scoring toxicity with a model learnt from confirmed toxic examples and unlabelled text.
 
-Reviewers confirm what is toxic far more often than what is clean, so training needs no clean
+Moderators confirm what is toxic far more often than what is clean, so training needs no clean
 examples: only the corpus itself and the share of it that is thought to be toxic. Spark draws a
 bounded sample, finds the terms that are more common in the toxic examples, and counts them; numpy
 fits their weights (``pu_learning``); scoring is one pass over all texts without a shuffle.
@@ -24,6 +24,7 @@ from driftgate.llm.tasks import (
     identified_texts,
     map_batches,
     named,
+    readable,
     text_slices,
     unpack_lists,
 )
@@ -82,8 +83,8 @@ def train_toxicity(
     confirmed = toxic_ids.select(named(id_column).alias("doc_id"))
     positives = _draw(texts.join(confirmed, "doc_id", "left_semi"), max_positives, True)
     drawn = positives.union(_draw(texts, max_unlabelled, False))
-    sample = texts.join(F.broadcast(drawn), "doc_id").select("is_positive", "text").distinct()
-    sample = checkpoint(sample)
+    joined = texts.join(F.broadcast(drawn), "doc_id")
+    sample = checkpoint(joined.select("is_positive", readable("text").alias("text")).distinct())
     sizes = dict(sample.groupBy("is_positive").count().collect())
     if len(sizes) < 2 or prior == 0:
         return ToxicityModel(np.empty(0, np.int64), np.empty(0), -np.inf)
@@ -115,7 +116,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, text_column: str = "text")
 def toxicity_score(docs: DataFrame, model: ToxicityModel, text_column: str) -> Column:
     """Return the score of each row of ``docs`` as a column."""
     score = column_function(docs.sparkSession, model.scores, "double")
-    return score(named(text_column).cast("string"))
+    return score(readable(text_column))
 
 
 def _draw(texts: DataFrame, size: int, is_positive: bool) -> DataFrame:

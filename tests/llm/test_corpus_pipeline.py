@@ -56,3 +56,11 @@ def test_a_run_packs_the_clean_part_of_the_sample(spark, sample_dir):
     labelled = read_table(spark, sample_dir, "labels").join(packed, "doc_id", "left")
     kept = dict(labelled.groupBy("toxic").agg(F.count("start") / F.count("*")).collect())
     assert kept[0] > 0.85 and kept[1] < 0.3
+
+
+def test_bytes_that_are_no_utf8_stop_no_stage(spark, tmp_path):
+    # The broken text is made up for this test.
+    docs = documents(spark, [(n, prose(n, 20) + " zwarx" * (n < 8)) for n in range(40)])
+    docs = docs.withColumn("text", F.expr("text || string(X'20FFC3')"))
+    *_, packed = stage_results(spark, docs, write_labels(spark, tmp_path, range(8), 40))
+    assert rows_of(packed, "doc_id") == [(n,) for n in range(8, 40)]
