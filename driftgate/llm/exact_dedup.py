@@ -8,7 +8,9 @@ appended. Only digests and ids cross the network, never texts.
 
 from __future__ import annotations
 
-import hashlib
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,22 +45,16 @@ class DigestIndex:
     """
 
     def __init__(self, spark: SparkSession, location: str, buckets: int | None = None) -> None:
-        self._spark = spark
-        self._table = f"digest_index_{hashlib.sha256(location.encode()).hexdigest()[:24]}"
+        self._spark, self._location = spark, location
         files, layout = FileSystem(spark, location), f"{location}/_buckets"
         if not files.exists(layout):
             files.create_text(layout, str(buckets or shuffle_partitions(spark)))
         self.buckets = int(files.read_text(layout))
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self._table} (digest binary, keep_id bigint) "
-            f"USING parquet CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS "
-            f"LOCATION {quote_text(location)}"
-        )
 
     def entries(self) -> DataFrame:
-        """Return ``digest`` and ``keep_id`` of every indexed text."""
-        self._spark.catalog.refreshTable(self._table)
-        return self._spark.table(self._table)
+        """Return ``digest`` and ``keep_id`` of every text that is indexed by now."""
+        with self._as_table() as table:
+            return self._spark.table(table)
 
     def unseen(self, digests: DataFrame) -> DataFrame:
         """Return the entries that the rows of ``text_digests`` would add."""
@@ -68,7 +64,8 @@ class DigestIndex:
 
     def append(self, digests: DataFrame) -> None:
         """Add the unseen texts of a delivery, as one sorted file per bucket."""
-        self.unseen(digests).write.insertInto(self._table)
+        with self._as_table() as table:
+            self.unseen(digests).write.insertInto(table)
 
     def verdicts(self, digests: DataFrame) -> DataFrame:
         """Tell for each appended row which document stays for it.
@@ -98,6 +95,20 @@ class DigestIndex:
         self.append(digests)
         return self.verdicts(digests)
 
+    @contextmanager
+    def _as_table(self) -> Iterator[str]:
+        """Spark knows buckets only through its catalog, so lend that an external table."""
+        table = f"digest_index_{uuid.uuid4().hex}"
+        self._spark.sql(
+            f"CREATE EXTERNAL TABLE {table} (digest binary, keep_id bigint) USING parquet "
+            f"CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS "
+            f"LOCATION {quote_text(self._location)}"
+        )
+        try:
+            yield table
+        finally:
+            self._spark.sql(f"DROP TABLE {table}")
+
     def _merge(self, groups: DataFrame, how: str) -> DataFrame:
         in_buckets = groups.repartition(self.buckets, "digest")
         return in_buckets.join(self.entries().hint("merge"), "digest", how)

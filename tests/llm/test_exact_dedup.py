@@ -43,13 +43,12 @@ def test_a_stored_index_is_continued_and_a_delivery_may_be_repeated(spark, tmp_p
     assert first.deduplicate(documents(spark, [])).count() == 0
     first.deduplicate(documents(spark, [(1, "old"), (2, "older")]))
 
-    # Another spelling of the folder is unknown to the catalog, as it would be in a new session.
     reopened = DigestIndex(spark, f"file://{tmp_path}/index", buckets=16)
     delivery = documents(spark, [(10, "old"), (11, "new"), (12, "new")])
     for _ in range(2):
         verdicts = rows_of(reopened.deduplicate(delivery), *VERDICT)
         assert verdicts == [(10, 1, 1, False), (11, 12, 2, False), (12, 12, 2, True)]
-    assert reopened.buckets == 4
+    assert reopened.buckets == 4 and spark.sql("SHOW TABLES LIKE 'digest*'").isEmpty()
     assert rows_of(reopened.entries(), "keep_id") == [(1,), (2,), (12,)]
 
 
