@@ -37,6 +37,15 @@ class FileSystem:
         found = (entry.getPath().getName() for entry in self._system.listStatus(self._path(folder)))
         return sorted(name for name in found if not name.startswith((".", "_")))
 
+    def any_name(self, folder: str) -> str:
+        """Name one entry of a folder that is not hidden, or none, without listing the others."""
+        if self.is_folder(folder):
+            entries = self._system.listStatusIterator(self._path(folder))
+            while entries.hasNext():
+                if not (name := entries.next().getPath().getName()).startswith((".", "_")):
+                    return name
+        return ""
+
     def uri(self, path: str) -> str:
         """Spell a path as Spark does in the metadata column of a scan."""
         qualified = self._system.makeQualified(self._path(path)).toString()

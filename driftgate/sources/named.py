@@ -165,12 +165,12 @@ class FolderSource(NamedTableSource):
 
     def _schema(self, name: TableName) -> StructType:
         folder = self._folder(name)
-        entries = self._files.names(folder)
-        if any("=" in entry for entry in entries):
+        entry = self._files.any_name(folder)
+        if "=" in entry:
             self._partitioned.add(name)
-        if self._format != "parquet" or not entries or name in self._partitioned:
+        if self._format != "parquet" or not entry or name in self._partitioned:
             return self._load([name]).schema
-        layout = self._files.parquet_layout(f"{folder}/{entries[0]}")
+        layout = self._files.parquet_layout(f"{folder}/{entry}")
         if layout not in self._schemas_by_layout:
             self._schemas_by_layout[layout] = self._load([name]).schema
         return self._schemas_by_layout[layout]

@@ -163,7 +163,7 @@ class StackedSource(Source):
         """List the folders of a table that is partitioned by address columns, reading no file."""
         if name not in self._partitioned:
             found = {}
-            if any("=" in entry for entry in self._files.names(self._path(name))):
+            if "=" in self._files.any_name(self._path(name)):
                 listing = self.spark.read.schema("unread string").parquet(self._path(name))
                 for file in sorted(map(unquote, listing.inputFiles())):
                     folder = file.rpartition("/")[0]

@@ -28,7 +28,11 @@ _FINAL_ORDER = re.compile(
 _ORDINAL = re.compile(r"(?i)(\([^()]*\))|(?:^|(?<=,))\s*(\d+)(?=\s*(?:,|$|ASC\b|DESC\b|NULLS\b))")
 
 # Warehouse SQL that Spark would refuse or read differently, and what takes its place.
-_DIALECT = {r"::\s*VARCHAR\b(?!\s*\()": "::STRING", r"(?<![\w.])HASH\s*\(": "struct("}
+_DIALECT = {
+    r"::\s*VARCHAR\b(?!\s*\()": "::STRING",
+    r"(?<![\w.])HASH\s*\(": "struct(",
+    r"(?<!\*)/(?!\*)": " * 1.0 / ",
+}
 
 _VERSIONS = {"REVIEW": "new", "LATEST": "previous"}
 _BOUND = {"DB": "_db", "SCHEMA": "_schema", "REVIEW_SUFFIX": "_new", "LATEST_SUFFIX": "_previous"}
@@ -102,8 +106,9 @@ class SqlCheck:
     literals the four placeholders stand for their values.
 
     Templates written for a SQL warehouse need no editing. ``::VARCHAR`` is read as ``::STRING``.
-    ``HASH(a, b)`` becomes the tuple itself, since Spark's hash has 32 bits and skips nulls:
-    counting and grouping by it are exact, and arithmetic on it is refused as a mismatch of types.
+    Integers are divided as decimals, so that exact halves round away from zero. ``HASH(a, b)``
+    becomes the tuple itself, since Spark's hash has 32 bits and skips nulls: counting and grouping
+    by it are exact, and arithmetic on it is refused as a mismatch of types.
 
     Attributes:
         file: Where the text came from, for the detail report.

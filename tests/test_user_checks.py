@@ -155,6 +155,21 @@ def test_a_final_order_and_placeholders_in_text_share_the_plan_too(few_targets,
     assert found == [(1, "born: 2", 8), (2, "born: 1", 0)]
 
 
+def test_a_template_in_the_style_of_a_warehouse_shares_one_plan(few_targets, monkeypatch):
+    monkeypatch.setattr(SqlCheck, "__call__", None)
+    text = f"""
+        WITH unused AS (SELECT '{{{{DB}}}}' AS owner),  -- a site's own note
+        sides AS (
+            SELECT 'b' AS side, COUNT(*) AS n, COUNT(DISTINCT HASH(FEED, FEED)) AS feeds FROM {NEW}
+            UNION ALL SELECT 'a', COUNT(*), NULL FROM {PREVIOUS})
+        SELECT side, feeds, n - LAG(n) OVER (ORDER BY side) AS growth,
+               ROUND(((growth + 15) / (LAG(n) OVER (ORDER BY side) + 160)) * 100, 2)::VARCHAR AS pct
+        FROM sides ORDER BY side;"""
+    results = run_checks(*few_targets, NO_CHECKS.with_check("growth", text))
+    found = rows_of(results.where("db_name = 'born'"), "row_no", "side", "feeds", "pct")
+    assert found == [(1, "a", None, None), (2, "b", 1, "14.38")]
+
+
 def test_a_warehouse_hash_tells_all_pairs_apart(review_with):
     text = """SELECT count(DISTINCT Hash(a, b)) AS pairs, 'HASH(a)::VARCHAR' AS quoted
               FROM VALUES ('x', NULL), (NULL, 'x'), (NULL, NULL), (NULL, 'x') AS tokens(a, b)"""
