@@ -41,21 +41,19 @@ def anchor_runs(content: np.ndarray, offsets: np.ndarray, length: int) -> Runs:
     firsts = range(0, len(content) - length + 1, _WINDOWS_AT_ONCE)
     choices = (_choices(content, first, length) for first in firsts)
     changes, anchors, places = map(np.concatenate, zip(*choices))
+    moves = _differs(places)
+    changes, anchors = changes[moves], anchors[moves]
 
     starts = np.sort(np.concatenate((changes, openings)), kind="stable")
     rows = np.searchsorted(offsets, starts, "right") - 1
     ends = np.minimum(np.append(starts[1:], len(content)), last_ends[rows])
     inside = np.flatnonzero(ends > starts)
-    rows, chosen = rows[inside], np.searchsorted(changes, starts[inside], "right") - 1
+    rows, anchors = rows[inside], anchors[np.searchsorted(changes, starts[inside], "right") - 1]
     starts, ends = starts[inside] - offsets[rows], ends[inside] - offsets[rows]
-    anchors, places = anchors[chosen], places[chosen]
 
-    opens = _differs(rows) | _differs(anchors)
-    opens |= _differs(starts // MAX_RUN) & _differs(places)
-    heads = np.flatnonzero(opens)
-    occurrences = np.add.reduceat(opens | _differs(places), heads)
+    heads = np.flatnonzero(_differs(rows) | _differs(anchors) | _differs(starts // MAX_RUN))
     tails = np.append(heads[1:], len(rows)) - 1
-    return Runs(rows[heads], starts[heads], ends[tails], anchors[heads], occurrences)
+    return Runs(rows[heads], starts[heads], ends[tails], anchors[heads], tails - heads + 1)
 
 
 def _differs(values: np.ndarray) -> np.ndarray:

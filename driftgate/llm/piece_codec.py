@@ -3,7 +3,8 @@
 Words of equal length form a matrix and advance together, one character per step. The hashes of all
 substrings that end at the step probe the sorted keys of the pieces, and one maximum over them gives
 every word its best score and backpointer. No step shuffles; a worker holds the vocabulary, one
-slice of text and a bounded memo.
+slice of text and a bounded memo. A step costs the same for one word as for thousands, so a lone
+word of a million characters takes about a minute.
 """
 
 from __future__ import annotations
