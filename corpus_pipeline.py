@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, the documents that the stage before kept, and the data folder. All
-but the last return the columns that they were given. Rows without a ``doc_id`` go at the first
-deduplication, a repeated row stays once, and null text counts as empty but stays null.
+but the last return the columns that they were given, whatever these are called. Every stage reads
+whole texts, however long, and turns an empty table into an empty result.
 """
 
 from __future__ import annotations
@@ -19,23 +19,36 @@ from driftgate.session import work_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model, learnt from the confirmed toxic ones, rejects."""
+    """Drop the documents that a model, learnt from the confirmed toxic ones, rejects.
+
+    Null text scores as empty. Repeated rows and rows without an id are judged like any other, and
+    without a toxic label nothing is dropped.
+    """
     return drop_toxic(docs, learn_toxicity(docs, read_table(spark, sf_dir, "labels")))
 
 
 def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of identical texts, keep the one with the largest id."""
+    """Of identical texts, keep the one with the largest id.
+
+    Null equals the empty text. A repeated row stays once, and a row without an id goes.
+    """
     verdicts = DigestIndex(spark, work_folder(spark, "digest-index")).deduplicate(docs)
     return _only(docs, verdicts.where("kept"))
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of linked SimHash fingerprints, keep the document with the smallest id."""
+    """Of each group of linked SimHash fingerprints, keep the document with the smallest id.
+
+    Null, empty and blank texts are one group. A repeated row stays once; a row without an id goes.
+    """
     return _only(docs, near_duplicates(docs).where("doc_id = component_id"))
 
 
 def replace_private(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put surrogates in place of personal data, and count the characters anew."""
+    """Put surrogates in place of personal data, and count the characters anew.
+
+    Every row stays, repeated ones too, and null text stays null.
+    """
     replaced = replace_personal_data(docs, surrogate_key(spark), entities_column=None)
     if "n_chars" not in docs.columns:
         return replaced
@@ -43,7 +56,10 @@ def replace_private(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and lay their pieces out in sequences."""
+    """Tokenise the documents and lay their pieces out in sequences.
+
+    A null or empty text is one end token. Repeated rows are all packed, rows without an id not.
+    """
     return packing_layout(docs)
 
 
