@@ -62,8 +62,9 @@ def test_side_outputs_hold_the_rows_of_the_single_reports(spark, sample_dir, tmp
     source = StackedSource(spark, sample_dir)
     registry = export_registry(source)
     reports = run_qa(registry, source, str(tmp_path), REPORT_TIME)
+    assert reports.details.read().where("isnull(error) != isnull(cause)").isEmpty()
     written = {
-        "qa_detail_report": reports.details.read(),
+        "qa_detail_report": reports.details.read().drop("cause"),
         "qa_alert_report": reports.alerts.read(),
         "registry_status_merge": read_targets(spark, registry),
     }
