@@ -54,6 +54,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument(
         "--retry-failed", action="store_true", help="keep targets with a failed check pending"
     )
+    run.add_argument(
+        "--reuse-baselines", action="store_true", help="take baselines as earlier runs found them"
+    )
 
     report = commands.add_parser("report", help="produce one report")
     report.set_defaults(action=_report)
@@ -98,6 +101,7 @@ def _run(options: argparse.Namespace) -> None:
         book=book,
         threshold=options.threshold,
         retry_failed=options.retry_failed,
+        reuse_baselines=options.reuse_baselines,
     )
     summary = written.summary.read().drop("review_table", "latest_table")
     summary.orderBy(*TARGET).show(_SHOWN_ROWS, truncate=False)

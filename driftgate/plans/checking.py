@@ -18,7 +18,7 @@ from driftgate.checkbook import DUPLICATES, FRESHNESS, STANDARD_CHECKS, VOLUME,
 from driftgate.columns import RELEASE, SNAPSHOT, TARGET, Snapshot
 from driftgate.failures import MissingSnapshot, describe, error_code, halves, isolate
 from driftgate.functions.text import is_among, quote_name, quote_text
-from driftgate.operators.assignment import CHECK, assign_checks, check_inputs
+from driftgate.operators.assignment import CHECK, assign_checks, check_inputs, numbered_tables
 from driftgate.operators.catalog import listed_snapshots
 from driftgate.operators.checks import duplicate_scorecard, freshness_report, volume_report
 from driftgate.operators.details import as_result, with_row_numbers
@@ -31,6 +31,7 @@ from driftgate.operators.frames import (
     stack_mixed,
     text_schema,
 )
+from driftgate.plans.baselines import Baselines
 from driftgate.plans.measuring import measure_snapshots
 from driftgate.profiles import Profile
 from driftgate.session import checkpoint
@@ -56,7 +57,9 @@ class Assignment(NamedTuple):
         return ".".join(self.name)
 
 
-def run_checks(source: Source, targets: DataFrame, book: CheckBook) -> DataFrame:
+def run_checks(
+    source: Source, targets: DataFrame, book: CheckBook, baselines: Baselines | None = None
+) -> DataFrame:
     """Run the checks of ``book`` and return their rows as one sparse table.
 
     ``targets`` has ``profile``, ``new_suffix`` and ``previous_suffix``. A check that has no
@@ -68,7 +71,7 @@ def run_checks(source: Source, targets: DataFrame, book: CheckBook) -> DataFrame
     assigned = assign_checks(inputs.frame)
     results = []
     if book.profiles:
-        results += _standard_results(source, inputs, book)
+        results += _standard_results(source, inputs, book, baselines)
     if any(not isinstance(definition, Profile) for definition in book.definitions.values()):
         results.append(_UserChecks(source, catalog, targets, book).run(_runnable(inputs, "user")))
     results.append(assigned.where("error IS NOT NULL").selectExpr(*CHECK, "error", "cause"))
@@ -93,7 +96,9 @@ def _failure_rows(spark: SparkSession, failures: Mapping[Assignment, Exception])
     return local_frame(spark, rows, text_schema([*CHECK, "error", "cause"]))
 
 
-def _standard_results(source: Source, inputs: Pinned, book: CheckBook) -> list[DataFrame]:
+def _standard_results(
+    source: Source, inputs: Pinned, book: CheckBook, baselines: Baselines | None
+) -> list[DataFrame]:
     spark, runnable = source.spark, _runnable(inputs, "standard")
 
     def measure(checks: Sequence[Assignment]) -> DataFrame:
@@ -101,10 +106,13 @@ def _standard_results(source: Source, inputs: Pinned, book: CheckBook) -> list[D
         if len(checks) < len(runnable):
             names = local_frame(spark, (check.name for check in checks), text_schema(CHECK))
             chosen = chosen.join(names, CHECK, "left_semi")
-        return pin(measure_snapshots(source, chosen, book)).frame
+        return pin(measure_snapshots(source, chosen, book, baselines)).frame
 
     measured, failures = isolate(spark, [runnable], measure, _by_blame)
-    reports = _reports(stack(measured or [measure([])]), book)
+    metrics = stack(measured or [measure([])])
+    if baselines is not None:
+        baselines.remember(metrics, numbered_tables(book))
+    reports = _reports(metrics, book)
     return [*reports, _failure_rows(spark, failures)] if failures else reports
 
 

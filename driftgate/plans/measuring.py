@@ -15,7 +15,7 @@ from driftgate.checkbook import (
     VOLUME,
     CheckBook,
 )
-from driftgate.columns import TARGET, Snapshot
+from driftgate.columns import SNAPSHOT, TARGET, Snapshot
 from driftgate.failures import MissingColumn
 from driftgate.functions.keys import SNAPSHOT_ID, with_snapshot_id
 from driftgate.operators.assignment import check_inputs, numbered_tables, snapshots_to_measure
@@ -27,6 +27,7 @@ from driftgate.operators.checks import (
     table_overview,
 )
 from driftgate.operators.frames import Pinned, column_types, local_frame, pin, stack, text_schema
+from driftgate.plans.baselines import Baselines
 from driftgate.profiles import Profile, Table
 from driftgate.session import concurrently
 from driftgate.sources.base import Source
@@ -35,15 +36,20 @@ from driftgate.sources.frames import FrameSource
 _PART_READ_BY = {VOLUME: "entity", DUPLICATES: "key", FRESHNESS: "dates"}
 
 
-def measure_snapshots(source: Source, inputs: DataFrame, book: CheckBook) -> DataFrame:
+def measure_snapshots(
+    source: Source, inputs: DataFrame, book: CheckBook, baselines: Baselines | None = None
+) -> DataFrame:
     """Return the metrics of each snapshot that a sound standard check in ``inputs`` reads.
 
     Volume and freshness share one scan of both releases. Duplicates take another, over the key
     columns of the new release only. Rows cross the shuffles under a number for their snapshot.
+    What ``baselines`` already knows is not scanned.
     """
-    numbered = snapshots_to_measure(inputs).selectExpr("*", "monotonically_increasing_id() AS id")
-    wanted = pin(numbered)
-    tables = numbered_tables(book)
+    tables, needed, recalled = numbered_tables(book), snapshots_to_measure(inputs), []
+    if baselines is not None:
+        recalled = [baselines.recall(needed, tables)]
+        needed = needed.join(recalled[0], [*SNAPSHOT, "version", "spec"], "left_anti")
+    wanted = pin(needed.selectExpr("*", "monotonically_increasing_id() AS id"))
     standard = book.standard_checks
 
     passes = []
@@ -57,7 +63,7 @@ def measure_snapshots(source: Source, inputs: DataFrame, book: CheckBook) -> Dat
     metrics = wanted.frame
     for measure, checks in passes:
         metrics = metrics.join(measure(_rows(source, wanted, tables, checks), ["id"]), "id", "left")
-    return metrics
+    return stack([metrics, *recalled])
 
 
 def measure_profile(

@@ -51,7 +51,7 @@ def read_events(
     among = None if near is None else named_snapshots(near)
 
     def read_one(table: Table) -> DataFrame:
-        return as_events(source.read([table.name], among), table, extra)
+        return as_events(source.read([table.name], among, table.key + table.entity), table, extra)
 
     return stack(concurrently(source.spark, read_one, tables))
 

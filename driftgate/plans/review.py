@@ -19,6 +19,7 @@ from driftgate.operators.frames import Pinned, local_frame, pin, stack
 from driftgate.operators.gate import release_gate, running_targets
 from driftgate.operators.registry import classify_lines, update_target_status
 from driftgate.operators.summary import check_outcomes, notification_outbox, run_summary
+from driftgate.plans.baselines import Baselines
 from driftgate.plans.checking import run_checks
 from driftgate.session import checkpoint, concurrently
 from driftgate.sources.base import Source
@@ -46,6 +47,7 @@ class Review:
     run_time: datetime
     book: CheckBook = STANDARD_BOOK
     threshold: float = DEFAULT_THRESHOLD
+    baselines: Baselines | None = None
 
     @classmethod
     def of_registry(
@@ -55,14 +57,16 @@ class Review:
         run_time: datetime,
         book: CheckBook = STANDARD_BOOK,
         threshold: float = DEFAULT_THRESHOLD,
+        baselines: Baselines | None = None,
     ) -> Review:
-        return cls(source, pin(gate_registry(source, registry)), run_time, book, threshold)
+        gated = pin(gate_registry(source, registry))
+        return cls(source, gated, run_time, book, threshold, baselines)
 
     @cached_property
     def details(self) -> DataFrame:
         """Every result and failure, with its provenance."""
         gated = self.gated.frame
-        checked = run_checks(self.source, running_targets(gated), self.book)
+        checked = run_checks(self.source, running_targets(gated), self.book, self.baselines)
         results = stack([checked, unresolved_releases(gated)])
         return checkpoint(tag_provenance(results, self.gated.for_join(), self.run_time))
 
@@ -133,6 +137,7 @@ def run_qa(
     threshold: float = DEFAULT_THRESHOLD,
     retry_failed: bool = False,
     on_step: Callable[[str], None] = _log_step,
+    reuse_baselines: bool = False,
 ) -> Reports:
     """Check the release under review of every pending target, report, and save the registry.
 
@@ -151,12 +156,15 @@ def run_qa(
             next run takes it up again.
         on_step: Called with 'details', 'alerts', 'summary', 'outbox' and 'registry' as each has
             been written.
+        reuse_baselines: Keep the metrics of each reviewed release in the output folder, and use
+            them when it becomes a baseline. The run then scans only the new releases.
     """
     registry = read_targets(source.spark, registry_path)
     for line in classify_lines(registry).where("disposition = 'REPEATED'").toArrow().to_pylist():
         logger.warning("line %(line_no)s is rejected: it repeats %(db_name)s.%(schema_name)s", line)
-    review = Review.of_registry(source, registry, run_time, book, threshold)
     reports = Reports(source.spark, output_folder, run_time)
+    baselines = Baselines(source.spark, f"{reports.folder}/baselines") if reuse_baselines else None
+    review = Review.of_registry(source, registry, run_time, book, threshold, baselines)
     review.write_reports(reports, on_step)
     failed = review.details.where("error IS NOT NULL") if retry_failed else None
     current = read_targets(source.spark, registry_path)

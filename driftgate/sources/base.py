@@ -9,8 +9,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from driftgate.columns import SNAPSHOT, Snapshot
-from driftgate.failures import MissingSnapshot
-from driftgate.operators.frames import Pinned, local_frame, stack_mixed, text_schema
+from driftgate.failures import MissingColumn, MissingSnapshot
+from driftgate.operators.frames import Pinned, column_types, local_frame, stack_mixed, text_schema
 
 
 class Scan(NamedTuple):
@@ -61,12 +61,27 @@ class Source(ABC):
         """Cover existing ``snapshots`` with few scans, none of which changes a value or a type."""
 
     @abstractmethod
-    def read(self, tables: Sequence[str], among: Collection[Snapshot] | None = None) -> DataFrame:
+    def _parts(self, tables: Sequence[str], among: Collection[Snapshot] | None) -> list[DataFrame]:
+        """Return what ``read`` stacks, as frames whose snapshots agree in their columns."""
+
+    def read(
+        self,
+        tables: Sequence[str],
+        among: Collection[Snapshot] | None = None,
+        needed: Collection[str] = (),
+    ) -> DataFrame:
         """Return the stacked snapshots of ``tables``, with the four columns that address them.
 
         ``among`` names the snapshots that the caller is after, so that others can be skipped
-        unread. With several of them the result may still hold rows of others.
+        unread. With several of them the result may still hold rows of others. A column that a
+        snapshot lacks is null in its rows, or raises ``MissingColumn`` if it is ``needed``.
         """
+        parts = self._parts(tables, among)
+        for part in parts if needed else ():
+            if lacking := sorted({name.lower() for name in needed} - column_types(part).keys()):
+                place = min(part.inputFiles(), default=tables[0])
+                raise MissingColumn(f"{place} has no column {', '.join(lacking)}")
+        return self._stacked(parts)
 
     def registry_lines(self) -> DataFrame:
         """Return the registry with all its columns."""

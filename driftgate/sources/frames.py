@@ -62,12 +62,12 @@ class SeparateSnapshots(Source):
         opened = concurrently(self.spark, lambda kind: self._open_alike(alike[kind], kind), alike)
         return list(map(Scan, alike.values(), opened))
 
-    def read(self, tables: Sequence[str], among: Collection[Snapshot] | None = None) -> DataFrame:
+    def _parts(self, tables: Sequence[str], among: Collection[Snapshot] | None) -> list[DataFrame]:
         known = [at for at in self.addresses if at.table_name in tables]
         if chosen := [at for at in known if among is None or at in among]:
-            return self._stacked(scan.rows for scan in self.scans(chosen))
+            return [scan.rows for scan in self.scans(chosen)]
         one_of_each = {at.table_name: at for at in known}.values()
-        return self._stacked(scan.rows for scan in self.scans(one_of_each)).limit(0)
+        return [scan.rows.limit(0) for scan in self.scans(one_of_each)]
 
     def _inspect(self, snapshots: Sequence[Snapshot]) -> dict[Snapshot, StructType | Exception]:
         def attempt(snapshot: Snapshot) -> StructType | Exception:

@@ -89,21 +89,19 @@ class StackedSource(Source):
         opened = concurrently(self.spark, lambda item: self._scans_of(*item), by_holder.items())
         return [scan for scans in opened for scan in scans]
 
-    def read(self, tables: Sequence[str], among: Collection[Snapshot] | None = None) -> DataFrame:
-        wanted = [snapshot for snapshot in among or () if snapshot.table_name in tables]
-        scanned = {self._holder(snapshot.table_name) for snapshot in wanted}
-        others = [name for name in dict.fromkeys(map(self._holder, tables)) if name not in scanned]
-
-        def read_whole(name: str) -> DataFrame:
-            if among is not None:
-                return self._columns_of(name)
+    def _parts(self, tables: Sequence[str], among: Collection[Snapshot] | None) -> list[DataFrame]:
+        holders = list(dict.fromkeys(map(self._holder, tables)))
+        if among is not None:
+            scans = self.scans([snapshot for snapshot in among if snapshot.table_name in tables])
+            return [scan.rows for scan in scans] or list(map(self._columns_of, holders))
+
+        def read_whole(name: str) -> list[DataFrame]:
             groups = self._by_layout(self._partitions(name))
             folders = [[part.folder for part in parts] for parts in groups] or [[self._path(name)]]
-            rows = self._stacked(self._addressed(name, alike) for alike in folders)
-            return rows.where(is_among("table_name", tables))
+            return [self._addressed(name, alike) for alike in folders]
 
-        whole = concurrently(self.spark, read_whole, others)
-        return self._stacked([*(scan.rows for scan in self.scans(wanted)), *whole])
+        opened = concurrently(self.spark, read_whole, holders)
+        return [rows.where(is_among("table_name", tables)) for parts in opened for rows in parts]
 
     @cached_property
     def _catalog(self) -> DataFrame:

@@ -10,10 +10,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from driftgate import CheckBook, FolderSource, Profile, Review, StackedSource
-from driftgate.columns import RELEASE, Snapshot
-from driftgate.failures import MissingSnapshot, isolate
-from driftgate.operators.frames import MAX_PINNED_ROWS_SETTING
+from driftgate.columns import TARGET, Snapshot
+from driftgate.failures import MissingColumn, MissingSnapshot, isolate
+from driftgate.operators.frames import MAX_PINNED_ROWS_SETTING, local_frame, text_schema
+from driftgate.plans.baselines import Baselines
+from driftgate.plans.checking import run_checks
 from driftgate.profiles import MEDICAL_EVENTS
+from driftgate.queries.diagnosis import duplicate_causes, record_diff
 from driftgate.queries.integrity import duplicate_keys
 from tests.support import SCHEMAS, START, Warehouse, rows_of, settings
 
@@ -41,7 +44,7 @@ class Site:
             entries = [row for row in made.rows["cohort_metadata"] if row["db_name"] == db_name]
             log = pa.Table.from_pylist(entries, SCHEMAS["cohort_metadata"])
             pq.write_table(log.drop_columns("db_name"), self.log(db_name))
-        for name in ("qa_targets", "table_catalog"):
+        for name in SCHEMAS.keys() - {"medical_events", "cohort_metadata"}:
             rows = pa.Table.from_pylist(made.rows[name], SCHEMAS[name])
             pq.write_table(rows, root / f"{name}.parquet")
 
@@ -57,6 +60,12 @@ class Site:
         columns = {name: values for name, values in (SOUND | changes).items() if values}
         pq.write_table(pa.table(columns), self.file(db_name, suffix))
 
+    def wipe_rows(self, db_name: str, suffix: str) -> None:
+        """Make a snapshot unreadable behind a footer that is still sound."""
+        content = self.file(db_name, suffix).read_bytes()
+        footer = content[-int.from_bytes(content[-8:-4], "little") - 8 :]
+        self.file(db_name, suffix).write_bytes(footer.rjust(len(content), b"\xff"))
+
     def source(self):
         stacked = StackedSource(self.spark, str(self.root))
         if self.is_stacked:
@@ -90,12 +99,29 @@ def test_old_releases_and_finished_targets_are_not_opened_at_any_size(spark, sit
         assert site.failures() == []
 
 
+def test_a_remembered_baseline_is_not_read_again(spark, site, tmp_path):
+    baselines = Baselines(spark, str(tmp_path / "baselines"))
+    site.deliver("A", "2", patient_id=[1, 2, 3, None], service_date=[date(2024, 4, 1)] * 4)
+
+    def results(new: str, previous: str, known: Baselines | None) -> list[tuple]:
+        names = text_schema([*TARGET, "profile", "new_suffix", "previous_suffix"])
+        target = local_frame(spark, [("A", "S", SERVICES.name, new, previous)], names)
+        return rows_of(run_checks(site.source(), target, BOOK, known))
+
+    measured = results("3", "2", None)
+    results("2", "1", baselines)
+    site.wipe_rows("A", "2")
+    assert results("3", "2", baselines) == measured
+
+
 def test_another_snapshots_columns_and_types_change_no_figure(spark, site):
     site.deliver("A", "1", medical_event_id=None)
     site.deliver("A", "3", medical_event_id=[1.0, 2.0, 3.0, 4.5])
     assert site.failures() == []
-    if not site.is_stacked:
-        assert rows_of(duplicate_keys(spark, site.source()), *RELEASE) == [("A", "S", "1")]
+    assert record_diff(spark, site.source()).where("db_name = 'B'").isEmpty()
+    assert duplicate_causes(spark, site.source()).isEmpty()
+    with pytest.raises(MissingColumn, match="1/part.parquet has no column medical_event_id"):
+        duplicate_keys(spark, site.source())
 
 
 def test_a_bad_column_fails_only_the_check_that_needs_it(site):
@@ -107,9 +133,7 @@ def test_a_bad_column_fails_only_the_check_that_needs_it(site):
 
 
 def test_damage_behind_a_sound_footer_is_traced_to_its_file(site):
-    content = site.file("A", "2").read_bytes()
-    footer = int.from_bytes(content[-8:-4], "little") + 8
-    site.file("A", "2").write_bytes(b"\xff" * (len(content) - footer) + content[-footer:])
+    site.wipe_rows("A", "2")
     failures = site.failures()
     assert [row[:2] for row in failures] == [("A", "freshness"), ("A", "volume")]
     for _, _, error, cause in failures:
