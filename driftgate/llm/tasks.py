@@ -65,7 +65,12 @@ def identified_texts(docs: DataFrame, id_column: str, text_column: str) -> DataF
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Pass the batches of each partition through ``work``."""
     ship_library(rows.sparkSession)
-    return rows.mapInArrow(lambda batches: work(batches), schema)
+
+    def in_task(batches: Batches) -> Batches:
+        _release_memory()
+        return work(batches)
+
+    return rows.mapInArrow(in_task, schema)
 
 
 def column_function(
@@ -75,12 +80,18 @@ def column_function(
     ship_library(spark)
 
     def in_slices(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        _release_memory()
         for values in columns:
             yield from map(work, slices(values, values))
 
     return F.arrow_udf(in_slices, result_type)
 
 
+def _release_memory() -> None:
+    """Workers outlive their tasks, and Arrow would keep what an earlier operator has freed."""
+    pa.default_memory_pool().release_unused()
+
+
 def slices[Rows: (pa.Array, pa.RecordBatch)](rows: Rows, values: pa.Array) -> Iterator[Rows]:
     """Cut ``rows`` so that each part has at most ``SLICE_BYTES`` of ``values`` plus one row."""
     is_list = pa.types.is_list(values.type) or pa.types.is_large_list(values.type)
