@@ -6,13 +6,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from driftgate.columns import TARGET
+from driftgate.columns import SNAPSHOT, TARGET
+from driftgate.failures import MissingColumn
 from driftgate.functions.keys import SNAPSHOT_ID, with_snapshot_id
 from driftgate.functions.text import quote_text
 from driftgate.operators.catalog import listed_snapshots
 from driftgate.operators.comparison import Comparison, pair_sides
 from driftgate.operators.events import ExtraColumns, as_events
-from driftgate.operators.frames import Pinned, pin, stack
+from driftgate.operators.frames import Pinned, column_types, pin, stack
 from driftgate.operators.gate import comparable_tables, running_targets
 from driftgate.profiles import Table
 from driftgate.session import concurrently
@@ -47,11 +48,17 @@ def read_events(
     """Stack event tables in their shared shape.
 
     With ``near``, the source skips what it can of the snapshots that this table does not name.
+    ``MissingColumn`` is raised if a snapshot lacks a key or patient column, which would make its
+    records look alike, or if all lack a date column.
     """
     among = None if near is None else named_snapshots(near)
 
     def read_one(table: Table) -> DataFrame:
-        return as_events(source.read([table.name], among, table.key + table.entity), table, extra)
+        rows = source.read([table.name], among, table.key + table.entity)
+        held = column_types(rows).keys() - SNAPSHOT
+        if held and (lacking := [name for name in table.dates if name.lower() not in held]):
+            raise MissingColumn(f"table {table.name} has no column {', '.join(lacking)}")
+        return as_events(rows, table, extra)
 
     return stack(concurrently(source.spark, read_one, tables))
 
