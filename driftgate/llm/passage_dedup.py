@@ -11,8 +11,9 @@ so that all copies of a window meet in one and the result is exact for the corpu
 4. Groups are packed into shards, and ``suffix_sort`` lists equal windows side by side. The first of
    each kind is new; every other window of an excerpt is a repeat.
 
-The distinct excerpts of a group that is too large for one shard, such as the surroundings of a line
-that a third of the corpus has, are split into single windows and reduced as in step 3.
+A passage is one excerpt after step 3, however often it was copied. A group whose distinct excerpts
+are still too large for one shard, such as the surroundings of a line that a third of the corpus
+has, is split into single windows and reduced as in step 3.
 """
 
 from __future__ import annotations
@@ -42,7 +43,7 @@ from driftgate.llm.tasks import (
     unpack_bytes,
     unpack_lists,
 )
-from driftgate.operators.frames import aggregate
+from driftgate.operators.frames import aggregate, pin
 from driftgate.operators.skew import salted_lookup
 from driftgate.session import settle, work_folder
 
@@ -91,7 +92,7 @@ def remove_repeated_passages(
     if not 0 < length <= MAX_COMMON:
         raise ValueError(f"passages must have 1 to {MAX_COMMON} bytes, not {length}")
     texts = identified_texts(docs, id_column, text_column)
-    suspects = settle(_suspects(texts, length, limits))
+    suspects = settle(_suspects(texts, length))
     new = settle(_new_windows(_distinct_excerpts(texts, suspects, length), length, limits))
     bounds = suspects.selectExpr("doc_id", "suspects.start AS starts", "suspects.end AS ends")
     marked = texts.join(bounds, "doc_id", "left").join(new, "doc_id", "left")
@@ -99,7 +100,7 @@ def remove_repeated_passages(
     return map_batches(marked, partial(_cut_repeats, length), schema)
 
 
-def _suspects(texts: DataFrame, length: int, limits: ShardLimits) -> DataFrame:
+def _suspects(texts: DataFrame, length: int) -> DataFrame:
     """List for each document the runs of windows that may be repeated, with their groups."""
     schema = f"{_RANGES}, anchor long, lane long, occurrences long"
     found = map_batches(texts, partial(_find_anchors, length), schema)
@@ -107,23 +108,9 @@ def _suspects(texts: DataFrame, length: int, limits: ShardLimits) -> DataFrame:
     alike = alike.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     owner = F.first(F.expr(f"xxhash64(doc_id, start DIV {OWNED_BYTES})")).over(alike)
     counted = found.withColumns({"total": F.sum("occurrences").over(alike), "owner": owner})
-    is_frequent = f"total > {MAX_RARE}"
-    shared = counted.where("total > 1").selectExpr(
-        "doc_id",
-        "start",
-        "end",
-        f"if({is_frequent}, anchor, owner) AS group_id",
-        f"{is_frequent} AS is_frequent",
-    )
-    shared = settle(shared)
-
-    frequent = shared.where("is_frequent")
-    sizes = aggregate(frequent, ["group_id"], f"sum(end - start + {length - 1}) AS size")
-    crowds = sizes.where(F.col("size") > limits.shard_bytes)
-    frequent = salted_lookup(frequent, crowds, ["group_id"], ["doc_id", "start"], "left")
-    every = frequent.unionByName(shared.where("NOT is_frequent"), allowMissingColumns=True)
-    run = "struct(start, end, group_id, size IS NOT NULL AS is_crowded)"
-    return aggregate(every, ["doc_id"], f"sort_array(collect_set({run})) AS suspects")
+    shared = counted.where("total > 1")
+    run = f"struct(start, end, if(total > {MAX_RARE}, anchor, owner) AS group_id)"
+    return aggregate(shared, ["doc_id"], f"sort_array(collect_set({run})) AS suspects")
 
 
 def _find_anchors(length: int, batches: Batches) -> Batches:
@@ -149,9 +136,9 @@ def _find_anchors(length: int, batches: Batches) -> Batches:
 
 
 def _distinct_excerpts(texts: DataFrame, suspects: DataFrame, length: int) -> DataFrame:
-    schema = "doc_id long, start long, group_id long, is_crowded boolean, content binary"
+    schema = "doc_id long, start long, group_id long, content binary"
     excerpts = map_batches(texts.join(suspects, "doc_id"), partial(_cut_excerpts, length), schema)
-    return settle(_first_of_each(excerpts, "group_id", "is_crowded", "content"))
+    return settle(_first_of_each(excerpts, "group_id", "content"))
 
 
 def _first_of_each(rows: DataFrame, *keys: str) -> DataFrame:
@@ -178,7 +165,6 @@ def _cut_excerpts(length: int, batches: Batches) -> Batches:
                 "doc_id": batch["doc_id"].take(rows[heads]),
                 "start": starts[heads],
                 "group_id": groups[heads],
-                "is_crowded": suspects.field("is_crowded").take(heads),
                 "content": pa.array(excerpts, pa.binary()),
             }
         )
@@ -187,6 +173,7 @@ def _cut_excerpts(length: int, batches: Batches) -> Batches:
 def _new_windows(excerpts: DataFrame, length: int, limits: ShardLimits) -> DataFrame:
     """List for each document the ranges of suspected windows that occur nowhere earlier."""
     folder = work_folder(excerpts.sparkSession, "suffixes")
+    excerpts = _mark_crowds(excerpts, limits.shard_bytes)
     in_order = (
         excerpts.where("NOT is_crowded")
         .repartition("group_id")
@@ -204,6 +191,17 @@ def _new_windows(excerpts: DataFrame, length: int, limits: ShardLimits) -> DataF
     return aggregate(sorted_out.union(reduced), ["doc_id"], *lists)
 
 
+def _mark_crowds(excerpts: DataFrame, shard_bytes: int) -> DataFrame:
+    """Add ``is_crowded``: whether the excerpt's group would overfill a shard."""
+    sizes = aggregate(excerpts, ["group_id"], "sum(length(content)) AS size")
+    crowds = pin(sizes.where(F.col("size") > shard_bytes))
+    if crowds.local is None:
+        marked = salted_lookup(excerpts, crowds.frame, ["group_id"], ["doc_id", "start"], "left")
+    else:
+        marked = excerpts.join(crowds.for_join(), "group_id", "left")
+    return marked.withColumn("is_crowded", F.col("size").isNotNull()).drop("size")
+
+
 def _sort_shards(length: int, limits: ShardLimits, folder: str, batches: Batches) -> Batches:
     for _, parts in groupby(_number_shards(batches, limits.shard_bytes), itemgetter(0)):
         with Scratch(folder, limits.memory_bytes) as scratch:

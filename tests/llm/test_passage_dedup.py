@@ -11,12 +11,15 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from driftgate.llm import passage_dedup
 from driftgate.llm.anchors import anchor_runs
 from driftgate.llm.passage_dedup import ShardLimits, remove_repeated_passages
 from driftgate.llm.queries import repeated_passages
 from driftgate.llm.spill import Scratch
 from driftgate.llm.suffix_sort import descending_suffixes
 from driftgate.llm.tasks import offsets_of
+from driftgate.operators.frames import MAX_PINNED_ROWS_SETTING, pin
+from tests import support
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 from tests.support import rows_of
 
@@ -122,6 +125,20 @@ def test_the_result_does_not_depend_on_the_shards(spark, length, limits):
     assert rows_of(found) == [*expected, expected[-1]]
 
 
+@pytest.mark.parametrize(("context_words", "pinned_rows"), [(0, "1000"), (20, "1000"), (20, "0")])
+def test_copies_are_sorted_however_many_and_only_varied_groups_are_split(
+    spark, monkeypatch, context_words, pinned_rows
+):
+    crowds = []
+    monkeypatch.setattr(passage_dedup, "pin", lambda rows: crowds.append(rows) or pin(rows))
+    texts = [prose(n, context_words) + prose(1000, 40) for n in range(200)]
+    with support.settings(spark, {MAX_PINNED_ROWS_SETTING: pinned_rows}):
+        docs = documents(spark, enumerate(texts))
+        found = remove_repeated_passages(docs, limits=ShardLimits(shard_bytes=3000))
+        assert rows_of(found) == brute_force(texts)
+    assert crowds[0].isEmpty() == (context_words == 0)
+
+
 @pytest.mark.parametrize("texts", [[], [None, ""], [prose(1, 400_000) + prose(1, 30_000)]], ids=len)
 def test_empty_and_very_long_input(spark, texts):
     found = remove_repeated_passages(documents(spark, enumerate(texts)))
