@@ -64,8 +64,7 @@ class DigestIndex:
 
     def append(self, digests: DataFrame) -> None:
         """Add the unseen texts of a delivery, as one sorted file per bucket."""
-        with self._as_table() as table:
-            self.unseen(digests).write.insertInto(table)
+        self._insert(self.unseen(digests))
 
     def verdicts(self, digests: DataFrame) -> DataFrame:
         """Tell for each appended row which document stays for it.
@@ -95,6 +94,21 @@ class DigestIndex:
         self.append(digests)
         return self.verdicts(digests)
 
+    def compact_into(self, location: str, buckets: int | None = None) -> DigestIndex:
+        """Copy the index to a new folder, as one sorted file per bucket, and return the copy.
+
+        Every delivery adds a file to each bucket, so do this now and then; it is also how an index
+        that has outgrown its ``buckets`` gets more. A stopped copy is completed by repeating it.
+        This index stays as it is.
+        """
+        copy = DigestIndex(self._spark, location, buckets or self.buckets)
+        copy._insert(copy._merge(self.entries(), "left_anti"))
+        return copy
+
+    def _insert(self, entries: DataFrame) -> None:
+        with self._as_table() as table:
+            entries.write.insertInto(table)
+
     @contextmanager
     def _as_table(self) -> Iterator[str]:
         """Spark knows buckets only through its catalog, so lend that an external table."""

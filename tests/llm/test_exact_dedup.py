@@ -4,6 +4,7 @@ import hashlib
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 
 from driftgate.llm.exact_dedup import DigestIndex, text_digests
 from driftgate.llm.expected import EXACT_DUPLICATES_SQL
@@ -63,3 +64,18 @@ def test_the_index_is_sorted_and_merged_without_a_shuffle(spark, tmp_path):
     index_side = plan[plan.rindex("+- Sort") :]
     assert "SortMergeJoin" in plan and "LeftAnti" in plan
     assert "Bucketed: true" in index_side and "Exchange" not in index_side
+
+
+@pytest.mark.parametrize("buckets", [None, 5])
+def test_a_compacted_index_has_one_sorted_file_per_bucket_and_goes_on(spark, tmp_path, buckets):
+    index = DigestIndex(spark, f"{tmp_path}/old", buckets=2)
+    for first in (0, 100):
+        rows = [(n, str(n)) for n in range(first, first + 100)]
+        index.append(text_digests(documents(spark, rows)))
+    for _ in range(2):
+        copy = index.compact_into(f"{tmp_path}/new", buckets)
+    files = [pq.read_table(path)["digest"].to_pylist() for path in tmp_path.glob("new/part-*")]
+    assert len(files) == (buckets or 2) and all(held == sorted(held) for held in files)
+    assert rows_of(copy.entries()) == rows_of(index.entries())
+    verdicts = copy.deduplicate(documents(spark, [(500, "7"), (501, "new")]))
+    assert rows_of(verdicts, "doc_id", "keep_id") == [(500, 7), (501, 501)]
