@@ -20,7 +20,7 @@ import zlib
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import UTC, datetime
-from itertools import batched, chain, groupby
+from itertools import chain, groupby
 from operator import itemgetter
 from typing import Any, BinaryIO
 
@@ -31,7 +31,15 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from driftgate.llm import warc_format
-from driftgate.llm.tasks import Batches, map_batches, named, open_location, text_slices
+from driftgate.llm.tasks import (
+    SLICE_BYTES,
+    Batches,
+    map_batches,
+    named,
+    open_location,
+    readable,
+    text_slices,
+)
 from driftgate.llm.warc_format import BLANK_LINE, DamagedArchive, read_block, read_head
 from driftgate.operators.frames import aggregate
 from driftgate.operators.skew import salted_lookup
@@ -84,7 +92,7 @@ def write_archives(
 
     narrow = pages.select(
         named(id_column).cast("long").alias("page_id"),
-        named(url_column).cast("string").alias("url"),
+        readable(url_column).alias("url"),
         named(html_column).cast("binary").alias("payload"),
     )
     return checkpoint(_map_rows(narrow, "payload", write, _WRITTEN))
@@ -177,12 +185,25 @@ def _map_rows(frame: DataFrame, sized_by: str, work, schema: str) -> DataFrame:
 
     def run(batches: Batches) -> Batches:
         rows = (row for batch in text_slices(batches, sized_by) for row in batch.to_pylist())
-        for results in batched(work(rows), _ROWS_PER_BATCH):
-            yield pa.RecordBatch.from_pylist(list(results), arrow_schema)
+        for results in _portions(work(rows)):
+            yield pa.RecordBatch.from_pylist(results, arrow_schema)
 
     return map_batches(frame, run, schema)
 
 
+def _portions(rows: Iterable[Row]) -> Iterator[list[Row]]:
+    """Gather rows until they are many or their payloads are large."""
+    held, size = [], 0
+    for row in rows:
+        held.append(row)
+        size += len(row.get("payload") or b"")
+        if len(held) == _ROWS_PER_BATCH or size >= SLICE_BYTES:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
+
+
 def _new_name(folder: str) -> str:
     return f"{folder}/{uuid.uuid4().hex}.warc.gz"
 

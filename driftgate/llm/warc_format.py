@@ -14,7 +14,8 @@ BLANK_LINE = b"\r\n\r\n"
 # The standard's name for a revisit whose payload equals that of another record.
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
-MAX_HEAD_BYTES = CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 20
+MAX_HEAD_BYTES = 64 << 20
 
 
 class DamagedArchive(ValueError):
@@ -98,11 +99,12 @@ def read_head(stream: BinaryIO) -> Head | None:
         return None
     if not line.startswith(b"WARC/"):
         raise DamagedArchive(f"a record starts with {line[:20]!r}")
-    lines = [line]
+    lines, room = [line], MAX_HEAD_BYTES - len(line)
     while line not in (b"\r\n", b"\n"):
-        lines.append(line := stream.readline())
+        lines.append(line := stream.readline(room))
         if not line:
-            raise DamagedArchive("a header is cut off")
+            raise DamagedArchive("a header is cut off" if room else "a header does not end")
+        room -= len(line)
     raw = b"".join(lines)
     head = Head(raw, {name.lower(): value for name, value in _fields(raw)})
     if not head.fields.get("content-length", "").isdecimal():

@@ -1,14 +1,16 @@
 from __future__ import annotations
 
 import gzip
+import io
 import random
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
-from driftgate.llm import warc
+from driftgate.llm import warc, warc_format
 from driftgate.llm.expected import ARCHIVED_PAGES_SQL
 from driftgate.llm.queries import archived_pages
 from driftgate.operators.frames import local_frame
@@ -86,3 +88,25 @@ def test_each_record_becomes_a_member_that_the_index_finds(spark, tmp_path):
 def test_a_damaged_archive_is_named(spark, tmp_path, content):
     with pytest.raises(PythonException, match=r"DamagedArchive: .*input\.warc\.gz"):
         normalised(spark, tmp_path, content)
+
+
+def test_a_header_without_an_end_is_not_read_whole(monkeypatch):
+    # This header is damaged on purpose.
+    monkeypatch.setattr(warc_format, "MAX_HEAD_BYTES", 100)
+    stream = io.BytesIO(b"WARC/1.1\r\nX-Note: " + b"x" * 10_000)
+    with pytest.raises(warc_format.DamagedArchive, match="does not end"):
+        warc_format.read_head(stream)
+    assert stream.tell() == 100
+
+
+def test_large_payloads_leave_a_task_a_few_at_a_time():
+    rows = [{"payload": bytes(2 << 20)}] * 4 + [{"payload": None}] * 300
+    assert [len(portion) for portion in warc._portions(rows)] == [2, 2, 256, 44]
+
+
+def test_a_url_that_is_no_utf8_is_escaped(spark, tmp_path):
+    # The broken URL is made up for this test.
+    pages = local_frame(spark, [(1, "http://example.org/", "body", None)], PAGES)
+    pages = pages.withColumn("url", F.expr("url || string(X'FF')"))
+    written = warc.write_archives(pages, str(tmp_path), START)
+    assert rows_of(written, "uri") == [("http://example.org/%EF%BF%BD",)]
