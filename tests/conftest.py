@@ -22,7 +22,8 @@ def spark(tmp_path_factory) -> SparkSession:
         # Far from UTC, so that any result that depends on the session's zone shows up.
         "spark.sql.session.timeZone": "Pacific/Kiritimati",
     }
-    session = build_session("local[*]", settings)
+    # As on a cluster, a task that fails is tried again.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
