@@ -2,7 +2,8 @@
 
 ``tokenize_pieces`` cuts a document only where it exceeds the window. ``pack_pieces`` counts the
 pieces by length, has ``packing_plan`` solve the packing on that histogram, and gives each piece the
-place that the plan holds for its length and rank. ``assemble_sequences`` joins the ids.
+place that the plan holds for its length and rank. ``assemble_sequences`` joins the ids, and
+``lay_out`` describes a packing without moving them.
 """
 
 from __future__ import annotations
@@ -16,11 +17,11 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from driftgate.llm.packing_plan import Pattern, plan_packing
+from driftgate.llm.packing_plan import MAX_EXCESS, Pattern, chain_loose, plan_packing
 from driftgate.llm.tasks import (
     Batches,
     identified_texts,
@@ -35,7 +36,7 @@ from driftgate.llm.tasks import (
     unpack_lists,
 )
 from driftgate.llm.words import WordMemo
-from driftgate.operators.frames import aggregate, local_frame
+from driftgate.operators.frames import aggregate, local_frame, pin
 from driftgate.session import checkpoint
 
 WINDOW = 4096
@@ -85,13 +86,23 @@ def tokenize_pieces(
     return map_batches(texts.withColumn("text", readable("text")), cut, _PIECES)
 
 
-def pack_pieces(pieces: DataFrame, window: int = WINDOW, shards: int = RANK_SHARDS) -> DataFrame:
+def pack_pieces(
+    pieces: DataFrame,
+    window: int = WINDOW,
+    shards: int = RANK_SHARDS,
+    max_excess: float = MAX_EXCESS,
+) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows that have ``doc_id``, ``start`` and ``length``.
 
     Sequences are numbered from 0 and filled from offset 0 without gaps. Pieces of equal length are
     ordered by their ids, so the result does not depend on the partitioning, and repeated rows each
     get a place. Other columns are carried along; those with the two new names are replaced. No
     pieces give no rows, and a length that is null or not from 1 to ``window`` is a ValueError.
+
+    Args:
+        max_excess: The share by which the sequences may outnumber the fewest possible. If whole
+            pieces need more, some are cut in two rows, each with its own ``start``, ``length`` and
+            part of ``ids``, if there is such a column. With ``math.inf`` none is cut.
     """
     carried = F.struct(*map(named, pieces.drop("sequence_id", "offset").columns)).alias("piece")
     shard = F.pmod(F.xxhash64("doc_id", "start"), F.lit(shards)).alias("shard")
@@ -102,14 +113,49 @@ def pack_pieces(pieces: DataFrame, window: int = WINDOW, shards: int = RANK_SHAR
     histogram = dict(rows.groupBy(valid_length).count().collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length from 1 to {window}")
-    slots = local_frame(pieces.sparkSession, _slots(plan_packing(histogram, window)), _SLOTS)
+    patterns = chain_loose(plan_packing(histogram, window), window, max_excess)
+    slots = local_frame(pieces.sparkSession, _slots(patterns), _SLOTS)
 
-    placed = _rank_by_length(rows).join(F.broadcast(slots), "length")
-    return placed.where("rank >= first AND rank < until").selectExpr(
-        "piece.*",
+    offered = _rank_by_length(rows).join(F.broadcast(slots), "length")
+    placed = offered.where("rank >= first AND rank < until").selectExpr(
+        "piece",
         "sequence_id + (rank - first) DIV copies AS sequence_id",
         "offset + (rank - first) % copies * length AS offset",
     )
+    return _wrap(placed, window, has_ids=("ids", "binary") in pieces.dtypes)
+
+
+def lay_out(
+    docs: DataFrame,
+    tokenizer_path: Path | str,
+    end_id: int,
+    window: int = WINDOW,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> DataFrame:
+    """Tokenise and pack ``docs``, with the check sum ``ids_crc32`` in place of each piece's ids.
+
+    Odd rows fare as in ``tokenize_pieces``. The ids are not kept, so a document is tokenised a
+    second time if the packing cuts one of its pieces.
+    """
+    texts = identified_texts(docs, id_column, text_column)
+    pieces = tokenize_pieces(texts, tokenizer_path, end_id, window)
+    summed = pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens")
+    packed = checkpoint(pack_pieces(summed, window))
+    is_whole = F.expr(f"start % {window} = 0 AND length = least(doc_tokens - start, {window})")
+    if packed.where(~is_whole).isEmpty():
+        return packed
+
+    parts = pin(packed.where(~is_whole).withColumn("origin", F.expr(f"start - start % {window}")))
+    cut_texts = texts.join(parts.for_join(), "doc_id", "left_semi").distinct()
+    origins = tokenize_pieces(cut_texts, tokenizer_path, end_id, window).selectExpr(
+        "doc_id", "start AS origin", "crc32(ids) AS ids_crc32", "ids"
+    )
+    matched = origins.join(parts.for_join(), ["doc_id", "origin", "ids_crc32"])
+    own_ids = _some_ids(F.col("ids"), F.col("start") - F.col("origin"), F.col("length"))
+    resummed = matched.withColumn("ids_crc32", F.crc32(own_ids)).select(*packed.columns)
+    # Rows that share an id may differ as texts and yet have a piece in common.
+    return packed.where(is_whole).union(resummed.distinct())
 
 
 def assemble_sequences(packed: DataFrame, pad_id: int = 0, window: int = WINDOW) -> DataFrame:
@@ -137,6 +183,27 @@ def _rank_by_length(rows: DataFrame) -> DataFrame:
     return rows.join(earlier, keys).withColumn("rank", F.col("earlier") + place - 1)
 
 
+def _wrap(placed: DataFrame, window: int, has_ids: bool) -> DataFrame:
+    """Carry what lies beyond the end of its sequence over into the following ones."""
+    room = f"least({window} - offset % {window}, piece.length)"
+    head = f"struct(0L AS skipped, {room} AS taken)"
+    tail = f"struct({room} AS skipped, piece.length - {room} AS taken)"
+    parts = placed.selectExpr("*", f"inline(filter(array({head}, {tail}), part -> part.taken > 0))")
+    whole, skipped, taken = F.col("piece"), F.col("skipped"), F.col("taken")
+    part = whole.withField("start", whole["start"] + skipped).withField("length", taken)
+    if has_ids:
+        part = part.withField("ids", _some_ids(whole["ids"], skipped, taken))
+    return parts.withColumn("piece", part).selectExpr(
+        "piece.*",
+        f"sequence_id + (offset + skipped) DIV {window} AS sequence_id",
+        f"(offset + skipped) % {window} AS offset",
+    )
+
+
+def _some_ids(ids: Column, skipped: Column, taken: Column) -> Column:
+    return F.substring(ids, (4 * skipped + 1).cast("int"), (4 * taken).cast("int"))
+
+
 def _slots(patterns: Iterable[Pattern]) -> Iterator[tuple[int, ...]]:
     """Tell for each length of each pattern which ranks it takes and where they go."""
     taken: Counter[int] = Counter()

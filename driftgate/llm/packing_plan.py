@@ -8,6 +8,9 @@ carried out as far as the stock allows, and the rest is packed greedily.
 Lengths enter the least squares in ``BINS`` classes, which keeps it small for any window. No room
 is lost to that: the shortest member of a combination gives way to whatever fills its place best.
 The plan's size depends on the window, not on the number of documents.
+
+Some histograms have no tight packing, such as that of a corpus full of copies of just over half a
+window. ``chain_loose`` takes their emptiest sequences apart, to be filled end to end instead.
 """
 
 from __future__ import annotations
@@ -22,6 +25,8 @@ import numpy as np
 
 BINS = 128
 DEPTH = 4
+# The share by which a plan may exceed the fewest possible sequences before pieces are cut.
+MAX_EXCESS = 0.002
 
 
 class Pattern(NamedTuple):
@@ -40,6 +45,27 @@ def plan_packing(histogram: Mapping[int, int], window: int, depth: int = DEPTH)
     return [*patterns, *stock.draw((), math.inf)]
 
 
+def chain_loose(
+    patterns: Sequence[Pattern], window: int, max_excess: float = MAX_EXCESS
+) -> list[Pattern]:
+    """Merge the emptiest patterns into one chain, until the plan is within ``max_excess``.
+
+    The chain comes last. It runs on over as many sequences as it fills, so the pieces that lie
+    across their ends must be cut. A plan that is tight enough gets an empty chain.
+    """
+    kept = sorted(patterns, key=_tokens, reverse=True)
+    fewest = -(-sum(_tokens(pattern) * pattern.repeats for pattern in kept) // window)
+    sequences = sum(pattern.repeats for pattern in kept)
+    chain: Counter[int] = Counter()
+    chained_tokens = 0
+    while sequences + -(-chained_tokens // window) > (1 + max_excess) * fewest:
+        loose = kept.pop()
+        chain.update({length: copies * loose.repeats for length, copies in loose.lengths.items()})
+        chained_tokens += _tokens(loose) * loose.repeats
+        sequences -= loose.repeats
+    return [*kept, Pattern(chain, 1)]
+
+
 def solve_repeats(
     histogram: Mapping[int, int], window: int, depth: int = DEPTH
 ) -> list[tuple[list[int], int]]:
@@ -86,6 +112,10 @@ def non_negative_least_squares(matrix: np.ndarray, target: np.ndarray) -> np.nda
     return solution
 
 
+def _tokens(pattern: Pattern) -> int:
+    return sum(length * copies for length, copies in pattern.lengths.items())
+
+
 def _class_of(length: int, window: int) -> int:
     return (2 * length * min(BINS, window) + window) // (2 * window)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from driftgate.llm import warc
 from driftgate.llm.exact_dedup import DigestIndex, text_digests
-from driftgate.llm.packing import pack_pieces, tokenize_pieces
+from driftgate.llm.packing import lay_out
 from driftgate.llm.passage_dedup import remove_repeated_passages
 from driftgate.llm.piece_codec import encode_and_verify
 from driftgate.llm.pii import replace_personal_data
@@ -48,11 +48,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
 
 def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack ``docs``, and describe each piece by its place and a check sum of its ids."""
-    tokenizer = tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)
-    pieces = tokenize_pieces(docs, tokenizer, END_OF_DOCUMENT)
-    return pack_pieces(
-        pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens")
-    )
+    return lay_out(docs, tokenizer_file(PACKING_TOKENIZER, tokenizer_dir), END_OF_DOCUMENT)
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import math
 import zlib
 from collections import Counter, defaultdict
 
@@ -10,10 +11,16 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from driftgate.llm.packing import assemble_sequences, pack_pieces, tokenize_pieces
-from driftgate.llm.packing_plan import non_negative_least_squares, plan_packing, solve_repeats
+from driftgate.llm.packing_plan import (
+    chain_loose,
+    non_negative_least_squares,
+    plan_packing,
+    solve_repeats,
+)
 from driftgate.llm.queries import PACKING_TOKENIZER, packed_pieces, packing_layout
 from driftgate.llm.words import tokenizer_file
-from driftgate.operators.frames import local_frame
+from driftgate.operators.frames import MAX_PINNED_ROWS_SETTING, local_frame
+from tests import support
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 from tests.support import records, rows_of
 
@@ -56,6 +63,38 @@ def test_odd_texts_are_laid_out(spark, texts):
     assert_laid_out(records(packing_layout(docs)), texts)
 
 
+@pytest.mark.parametrize("pinned_rows", ["1000", "0"])
+def test_copies_of_just_over_half_a_window_leave_little_padding(spark, pinned_rows):
+    copy = " ".join(["one two three four five six seven"] * 300)
+    texts = [*[copy] * 40, " ".join([copy] * 3), *ODD_TEXTS]
+    with support.settings(spark, {MAX_PINNED_ROWS_SETTING: pinned_rows}):
+        assert_laid_out(records(packing_layout(documents(spark, enumerate(texts)))), texts)
+
+
+def test_cutting_repeated_rows_neither_loses_nor_doubles_ids(spark):
+    rows = [(1, f"{letter} " * 2099) for letter in "aaaAAbbb"]
+    pieces = records(packing_layout(documents(spark, rows)))
+    assert sorted(sequence_lengths(pieces)) == [8 * 2100 - 4 * 4096, *[4096] * 4]
+
+
+def test_a_cut_piece_shares_out_its_ids_unless_cutting_is_ruled_out(spark):
+    ids = np.arange(5, dtype="<u4").tobytes()
+    schema = "doc_id long, start long, length long, ids binary, taken string"
+    pieces = local_frame(spark, [(n, 0, 5, ids, "mine") for n in range(8)], schema)
+    parts = records(pack_pieces(pieces, window=8))
+    assert sequence_lengths(parts) == [8] * 5
+    for part in parts:
+        assert part["ids"] == ids[4 * part["start"] :][: 4 * part["length"]]
+        assert part["taken"] == "mine"
+    assert sequence_lengths(records(pack_pieces(pieces, window=8, max_excess=math.inf))) == [5] * 8
+
+
+def test_only_loose_patterns_are_chained():
+    *kept, chain = chain_loose(plan_packing({5: 2 * 10**12, 7: 10**12}, 10), 10)
+    assert kept == [({5: 2}, 10**12)] and chain == ({7: 10**12}, 1)
+    assert chain_loose(plan_packing({5: 2000, 7: 2}, 10), 10)[-1] == ({}, 1)
+
+
 @pytest.mark.parametrize("name", [PACKING_TOKENIZER, "byte_bpe_50k.json"])
 def test_assembled_sequences_give_the_documents_back(spark, name):
     docs = documents(spark, enumerate(ODD_TEXTS))
