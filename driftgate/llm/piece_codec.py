@@ -3,14 +3,16 @@
 Words of equal length form a matrix and advance together, one character per step. The hashes of all
 substrings that end at the step probe the sorted keys of the pieces, and one maximum over them gives
 every word its best score and backpointer. No step shuffles; a worker holds the vocabulary, one
-slice of text and a bounded memo. A step costs the same for one word as for thousands, so a lone
-word of a million characters takes about a minute.
+slice of text and a bounded memo. A step costs the same for one word as for thousands, so a very
+long word with few equals has its substrings probed a stretch at a time instead.
 """
 
 from __future__ import annotations
 
+from array import array
 from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 from itertools import batched, pairwise
 from pathlib import Path
 
@@ -33,7 +35,10 @@ from driftgate.llm.tasks import (
 from driftgate.llm.words import WordMemo
 
 WORDS_PER_MATRIX = 4096
+# Words of more characters than this form a matrix only if there are so many of them.
+LONG_WORD, MIN_LONG_WORDS = 256, 16
 
+_STRETCH = 1 << 14
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _FILTER_BITS = _PAIR_SLOT_BITS = 20
 # Each byte that is no part of a character decodes to one replacement character.
@@ -134,9 +139,12 @@ class PieceCodec:
         for word in plain + [run for split in parts.values() for run in split[::2] if run]:
             by_length[len(word)].append(word)
         encoded = {"": b""}
-        for alike in by_length.values():
+        for length, alike in by_length.items():
             for matrix in batched(alike, WORDS_PER_MATRIX):
-                encoded.update(zip(matrix, self._trace_back(self._search(matrix))))
+                if length > LONG_WORD and len(matrix) < MIN_LONG_WORDS:
+                    encoded.update((word, self._encode_alone(word)) for word in matrix)
+                else:
+                    encoded.update(zip(matrix, self._trace_back(self._search(matrix))))
         for word, split in parts.items():
             encoded[word] = b"".join(
                 np.array(model.unknown_ids(run), np.int32).tobytes() if place % 2 else encoded[run]
@@ -167,6 +175,36 @@ class PieceCodec:
             last[end] = pieces[cells.searchsorted(winners)]
         return last
 
+    def _encode_alone(self, word: str) -> bytes:
+        """Walk the lattice of one word match by match, with the tie rule of ``_search``."""
+        any_order, may_follow = not self._model.is_bpe, lru_cache(_STRETCH)(self._model.may_follow)
+        best = array("d", [0.0]) + array("d", [-np.inf]) * len(word)
+        last = array("i", [START]) * len(best)
+        for start, end, piece, score in self._matches(word):
+            total = best[start] + score
+            if total > best[end] and (any_order or may_follow(last[start], piece)):
+                best[end], last[end] = total, piece
+        ids, end = array("i"), len(word)
+        while end:
+            ids.append(last[end])
+            end -= self._lengths.item(last[end])
+        return ids[::-1].tobytes()
+
+    def _matches(self, word: str) -> Iterator[tuple[int, int, int, float]]:
+        """Yield the start, end, id and score of every piece in ``word``, by rising start."""
+        codes = np.frombuffer(word.encode("utf-32-le"), np.uint32)
+        for first in range(0, len(codes), _STRETCH):
+            hashes, found = np.ones(_STRETCH, np.uint64), []
+            for shift in range(first, first + self._lengths.max()):
+                following = codes[shift : shift + _STRETCH]
+                hashes = (hashes[: len(following)] + following) * _MULTIPLIER
+                found.append(self._probe(hashes))
+            places, pieces = map(np.concatenate, zip(*found))
+            order = places.argsort()
+            starts, pieces = first + places[order], pieces[order]
+            fields = starts, starts + self._lengths[pieces], pieces, self._scores[pieces]
+            yield from zip(*(field.tolist() for field in fields))
+
     def _probe(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Return the places of the hashes that are pieces, and the ids of these."""
         (cells,) = self._may_be_key[_top_bits(hashes, _FILTER_BITS)].nonzero()

@@ -69,6 +69,12 @@ def test_pieces_glued_at_random_match_the_library(tools):
     assert_agree(tools, [library.decode(chance.sample(range(300, 31000), 6)) for _ in range(3000)])
 
 
+def test_very_long_words_match_the_library_alone_and_in_a_matrix(tools):
+    chance = random.Random(4)
+    equals = ["".join(chance.choices("aent", k=400)) for _ in range(20)]
+    assert_agree(tools, ["a" * 200_001, "".join(chance.choices("aent", k=50_000)), *equals])
+
+
 def test_any_ids_decode_as_in_the_library():
     path, chance = tokenizer_file(PIECE_MODEL), random.Random(3)
     library, codec = SentencePieceProcessor(model_file=str(path)), PieceCodec(PieceModel(path))
