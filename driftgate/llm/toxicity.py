@@ -124,7 +124,8 @@ def _draw(texts: DataFrame, size: int, is_positive: bool) -> DataFrame:
     ids = texts.select("doc_id")
     share = min(1.0, (1.2 * size + 100) / max(ids.count(), 1))
     ticket = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 52))
-    drawn = ids.where(ticket <= int(share * (1 << 52))).orderBy(ticket, "doc_id").limit(size)
+    entered = ids.where(ticket <= int(share * (1 << 52))).distinct()
+    drawn = entered.orderBy(ticket, "doc_id").limit(size)
     return drawn.withColumn("is_positive", F.lit(is_positive))
 
 

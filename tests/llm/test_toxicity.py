@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from driftgate.llm.pu_learning import risk_slopes
 from driftgate.llm.queries import IS_HELD_OUT, learn_toxicity, read_table, toxicity_scores
 from driftgate.llm.terms import count_terms, document_frequencies
-from driftgate.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
+from driftgate.llm.toxicity import _draw, drop_toxic, score_toxicity, train_toxicity
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 from tests.support import plan_of, rows_of
 
@@ -72,6 +72,11 @@ def test_without_toxic_examples_nothing_is_toxic(spark, rows):
     assert rows_of(scored, "score", "predicted") == [(0.0, 0)] * len(rows)
 
 
+def test_a_repeated_row_takes_one_place_in_the_sample(spark):
+    docs = documents(spark, [(n, "text") for n in range(5)] * 100)
+    assert rows_of(_draw(docs, 400, False), "doc_id") == [(n,) for n in range(5)]
+
+
 def test_a_negative_estimate_of_the_risk_is_raised_instead_of_lowered():
     is_positive = np.array([True, False, False])
     assert risk_slopes(np.zeros(3), is_positive, prior=0.3)[0] < 0
