@@ -7,7 +7,7 @@ import corpus_pipeline
 from driftgate.llm.queries import read_table
 from driftgate.session import checkpoint
 from tests.llm.corpora import documents, prose
-from tests.support import rows_of
+from tests.support import plan_of, rows_of
 
 
 def stage_results(spark, docs, folder: str) -> list:
@@ -45,6 +45,22 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, tmp_path):
     assert rows_of(packed.where("start = 0"), "doc_id") == [(n,) for n in private]
 
 
+def test_near_copies_are_found_without_broadcasting_their_buckets(spark, monkeypatch):
+    frame_type, plans = type(spark.range(0)), []
+    save = frame_type.checkpoint
+
+    def save_and_note(frame):
+        saved = save(frame)
+        plans.append(plan_of(frame))
+        return saved
+
+    monkeypatch.setattr(frame_type, "checkpoint", save_and_note)
+    docs = documents(spark, [(1, prose(402, 50_000)), (2, prose(402, 50_001)), (3, prose(3, 50))])
+    assert rows_of(corpus_pipeline.remove_near_copies(spark, docs, ""), "doc_id") == [(1,), (3,)]
+    bucketing = [plan for plan in plans if "Generate" in plan]
+    assert bucketing and not any("Broadcast" in plan for plan in bucketing)
+
+
 @pytest.mark.parametrize("labels", [0, 50])
 def test_an_empty_corpus_passes_through(spark, tmp_path, labels):
     folder = write_labels(spark, tmp_path, range(10), labels)

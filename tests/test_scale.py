@@ -93,6 +93,14 @@ def test_a_salted_lookup_spreads_a_hot_key_without_adaptive_execution(spark):
         assert largest_share(joined) < 0.3
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_lookup_does_not_broadcast_an_exploded_table(spark, how):
+    rows = spark.range(50).selectExpr("id", "explode(sequence(1, 400)) AS k")
+    joined = salted_lookup(rows, rows.groupBy("k").count(), ["k"], ["id"], how)
+    assert joined.toArrow()["count"].to_pylist() == [50] * 20_000
+    assert "Broadcast" not in plan_of(joined)
+
+
 def test_components_agree_with_merging_sets_on_chains_stars_and_tangles(spark):
     random = Random(11)
     chain = random.sample(range(1000, 1500), 500)
