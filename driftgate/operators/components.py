@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from driftgate.operators.frames import aggregate
 from driftgate.operators.skew import lookup, salted_lookup
-from driftgate.session import settle
+from driftgate.session import forget_size, settle
 
 
 def connected_components(edges: DataFrame, salted: bool = False) -> DataFrame:
@@ -23,9 +23,10 @@ def connected_components(edges: DataFrame, salted: bool = False) -> DataFrame:
     graph: the edges of its root are then spread over all tasks, at the price of two more shuffles.
     """
     edges = edges.toDF("a", "b").where("a != b")
-    edges = settle(edges.selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct())
+    edges = edges.selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct()
+    edges = forget_size(settle(edges))
     while not _are_stars(edges):
-        edges = settle(_small_star(_large_star(edges, salted)))
+        edges = forget_size(settle(_small_star(_large_star(edges, salted))))
     return edges.toDF("node", "root")
 
 

@@ -116,6 +116,17 @@ def test_components_agree_with_merging_sets_on_chains_stars_and_tangles(spark):
     assert rows_of(connected_components(local_frame(spark, edges, "a int, b int"))) == expected
 
 
+@pytest.mark.parametrize("salted", [False, True])
+def test_the_size_estimate_of_components_does_not_grow_with_the_passes(spark, salted):
+    estimates = []
+    for links in (1, 16):
+        roots = connected_components(spark.range(links).selectExpr("id", "id + 1"), salted)
+        assert rows_of(roots) == [(node + 1, 0) for node in range(links)]
+        statistics = roots._jdf.queryExecution().optimizedPlan().stats()
+        estimates.append(statistics.simpleString())
+    assert estimates[0] == estimates[1]
+
+
 def test_a_table_beyond_the_limit_is_checkpointed_whole_and_not_broadcast(spark):
     with settings(spark, {MAX_PINNED_ROWS_SETTING: "99"}):
         large = pin(spark.range(100))
