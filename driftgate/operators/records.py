@@ -14,8 +14,8 @@ from driftgate.functions.numbers import safe_pct
 from driftgate.functions.text import normalize_code, quote_name
 from driftgate.operators.comparison import PAIR, ROWS_PER_SIDE, SUM_PER_SIDE, Comparison
 from driftgate.operators.events import CONTENT, PATIENT_IDENTIFIED
-from driftgate.operators.frames import aggregate, pin, slot_names
-from driftgate.operators.skew import lookup, top_rows
+from driftgate.operators.frames import aggregate, pin, slot_names, stack
+from driftgate.operators.skew import TASK_ROWS, deal_groups, lookup, top_rows
 
 _RECORD = [*PAIR, *BUSINESS_KEY]
 
@@ -154,18 +154,22 @@ def rekeyed_duplicates(events: DataFrame) -> DataFrame:
     ).where("event_ids > 1")
 
 
-def shared_event_ids(events: DataFrame) -> DataFrame:
+def shared_event_ids(events: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
     """Find event ids that a snapshot gives to several identified patients.
 
     The business key includes the patient, so the duplicate check takes these for distinct claims.
+    A task counts about ``task_rows`` events, which bounds its memory and does not alter the result.
     """
     event = [*SNAPSHOT, "event_id"]
     claimed = events.where(f"event_id IS NOT NULL AND {PATIENT_IDENTIFIED}")
-    return aggregate(
-        aggregate(claimed, [*event, *PATIENT], "count(*) AS copies"),
-        event,
-        "count(*) AS patients",
-        "sum(copies) AS row_count",
+    return stack(
+        aggregate(
+            aggregate(part, [*event, *PATIENT], "count(*) AS copies"),
+            event,
+            "count(*) AS patients",
+            "sum(copies) AS row_count",
+        )
+        for part in deal_groups(claimed.select(*event, *PATIENT), ["event_id"], task_rows)
     ).where("patients > 1")
 
 
